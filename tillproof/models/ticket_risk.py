@@ -25,7 +25,11 @@ from tillproof.operators.sides import both_sides, of_candidate, side_totals, sid
 from tillproof.scope import day_key
 from tillproof.sources.scratch import materialize
 
-# Keeps the weight of a trait finite when all tickets that have it turn out the same.
+# Each kind of ticket is drawn towards the overall mismatch rate as if by this many more tickets,
+# which keeps a trait's weight finite even if all tickets that have it turn out the same.
+_PRIOR_TICKETS = 0.1
+
+# Lets the fit go through when a trait never occurs or always comes with another.
 _RIDGE = 1e-4
 
 # Weights are rounded, so that noise in their last digits can't reach the scores.
@@ -42,16 +46,22 @@ class RiskModel:
     @classmethod
     def fit(cls, tickets: DataFrame) -> RiskModel:
         """Learn from rows of ``ticket_traits``. Unless both outcomes occur, no trait counts."""
-        wrong, right = tickets.agg(F.count_if("is_mismatch"), F.expr("count_if(NOT is_mismatch)")).first()
-        if not wrong or not right:
-            return cls(log((wrong + 1) / (right + 1)), {})
-
         traits = list(_traits())
-        kinds = tickets.groupBy(*traits, F.col("is_mismatch").cast("double").alias("label")).count()
-        in_order = materialize(kinds.repartition(1).sortWithinPartitions(*kinds.columns), "kinds")
-        examples = VectorAssembler(inputCols=traits, outputCol="features").transform(in_order)
-        regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=_RIDGE)
-        fitted = regression.fit(examples)
+        kinds = tickets.groupBy(*traits).agg(
+            F.count("*").alias("tickets"), F.count_if("is_mismatch").alias("wrong")
+        )
+        # In one file and a fixed order, the few rows give the same fit in every run.
+        kinds = materialize(kinds.repartition(1).sortWithinPartitions(*traits), "ticket-kinds")
+        count, wrong = kinds.agg(or_zero(F.sum("tickets")), or_zero(F.sum("wrong"))).first()
+        if wrong in (0, count):
+            return cls(log((wrong + 1) / (count - wrong + 1)), {})
+
+        label = (F.col("wrong") + _PRIOR_TICKETS * wrong / count) / (F.col("tickets") + _PRIOR_TICKETS)
+        assembler = VectorAssembler(inputCols=traits, outputCol="features")
+        regression = GeneralizedLinearRegression(
+            family="binomial", weightCol="tickets", regParam=_RIDGE, tol=1e-4
+        )
+        fitted = regression.fit(assembler.transform(kinds.withColumn("label", label)))
         weights = (round(float(weight), _WEIGHT_PLACES) for weight in fitted.coefficients)
         return cls(round(fitted.intercept, _WEIGHT_PLACES), dict(zip(traits, weights)))
 

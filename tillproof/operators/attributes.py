@@ -38,7 +38,7 @@ def with_sales_attributes(lines: DataFrame, rules: AttributeRules = DEFAULT_RULE
     """Classify lines that have their item roles, store, online order and item master columns.
 
     * ``sales_method_group`` is ONLINE or IN_STORE, and ``sales_method_sub_group`` the order's mode
-      or COUNTER. ``sales_method_type`` is A_LA_CARTE, COMBO or COMBO_COMPONENT.
+      or Counter. ``sales_method_type`` is A_LA_CARTE, COMBO or COMBO_COMPONENT.
     * ``vip_type`` is MEMBER with a loyalty card and GUEST without; ``vip_pool_skey`` is a stable
       key of the card. ``deliver_info_skey`` is one of the order, if it is delivered.
     * ``is_groupbuy`` marks what is sold under a voucher or with a group-buy discount.
@@ -54,7 +54,7 @@ def with_sales_attributes(lines: DataFrame, rules: AttributeRules = DEFAULT_RULE
         {
             "sales_method_group": F.when(online, "ONLINE").otherwise("IN_STORE"),
             "sales_method_sub_group": (
-                F.when(~online, "COUNTER").when(is_missing(mode), "UNKNOWN").otherwise(F.upper(mode))
+                F.when(~online, "Counter").when(is_missing(mode), "Unknown").otherwise(mode)
             ),
             "sales_method_type": (
                 F.when(~F.col("in_combo"), "A_LA_CARTE")

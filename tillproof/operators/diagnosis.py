@@ -1,5 +1,6 @@
 """Finding out why the two facts differ."""
 
+from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Row
@@ -192,17 +193,22 @@ def root_causes(lines: DataFrame, warehouse: DataFrame, limit: int = 10) -> Data
 
 
 def _best_slice(cells: DataFrame) -> Row | None:
-    slices = cells
-    for name in _SLICE_COLUMNS:
-        # A cell counts once with the column left open and, unless it is null, once with its value.
-        choices = F.expr(f"explode(array_distinct(array({name}, NULL)))")
-        slices = slices.withColumn(name, choices)
+    """The slice with the highest positive score; the first in key order among equals."""
+    shapes = [
+        ["brand", *fixed] for size in (1, 2, 3) for fixed in combinations(_SLICE_COLUMNS, size)
+    ]
+    # A slice may leave a column open, but it can't ask for the rows in which it is null.
+    no_null_asked = " AND ".join(f"({c} IS NOT NULL OR grouping({c}) = 1)" for c in _SLICE_COLUMNS)
     score = F.expr("differing - agreeing")
     return (
-        slices.dropna(how="all", subset=_SLICE_COLUMNS)
-        .groupBy("brand", *_SLICE_COLUMNS)
-        .agg(F.sum("differing").alias("differing"), F.sum("agreeing").alias("agreeing"))
-        .where(score > 0)
+        cells.groupingSets(shapes, "brand", *_SLICE_COLUMNS)
+        .agg(
+            F.sum("differing").alias("differing"),
+            F.sum("agreeing").alias("agreeing"),
+            F.expr(no_null_asked).alias("is_slice"),
+        )
+        .where(F.col("is_slice") & (score > 0))
+        .drop("is_slice")
         .orderBy(score.desc(), "brand", *_SLICE_COLUMNS)
         .first()
     )

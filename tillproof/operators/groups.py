@@ -99,8 +99,9 @@ class SpreadGroups(Groups):
             .withColumns({name: merge(name).over(earlier) for name, merge in columns.items()})
             .withColumn("_opens", F.lit(True))
         )
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         running = SMALL_GROUPS.accumulate(
-            stack([sliced, openings]),
+            stack([sliced, openings]).repartitionById(tasks, "_slice"),
             [*keys, "_slice"],
             [F.asc_nulls_last("_opens"), *order],
             **columns,

@@ -1,7 +1,6 @@
 """Choosing one row per key, and stacking and dividing tables."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +24,12 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFram
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, repeats included; a column that a table lacks is null there."""
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)
+    tables = list(tables)
+    if len(tables) < 2:
+        return tables[0]
+    # Spark analyses both sides of every union anew, so halves are much cheaper than a chain.
+    half = len(tables) // 2
+    return stack(tables[:half]).unionByName(stack(tables[half:]), allowMissingColumns=True)
 
 
 def split_at(rows: DataFrame, name: str, splits: Iterable[Column]) -> list[DataFrame]:

@@ -1,9 +1,8 @@
 """Day parts and hour ranges: lookups by the second of the day.
 
 A band covers ``start_sec <= t < end_sec``. One that starts after it ends wraps midnight and covers
-both ends of its own day. Bands may overlap or leave gaps, so they are first cut into *stretches*
-that do neither and that lie within one clock hour. Lines then find their stretch with an equi-join
-on the hour, and can't be multiplied.
+both ends of its own day. Bands may overlap or leave gaps. They are listed per clock hour, so a line
+finds the few that may cover it with an equi-join that can't multiply it.
 """
 
 from collections.abc import Sequence
@@ -12,13 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillproof.functions.amounts import or_zero
-from tillproof.functions.columns import all_of
 from tillproof.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, second_of_day, weekday_no
+from tillproof.operators.joins import join_per_key
 from tillproof.operators.rows import stack
 
 # Hour ranges hold on every day; the coverage report lists them under this weekday.
 _EVERY_DAY = 0
 
+_BOUNDS = ("weekday_no", "start_sec", "end_sec")
+
 
 def with_day_part(lines: DataFrame, day_parts: DataFrame) -> DataFrame:
     """Add ``weekday_no``, ``second_of_day`` and the newest day part that covers them, if any."""
@@ -38,11 +39,10 @@ def with_hour_range(lines: DataFrame, hour_ranges: DataFrame) -> DataFrame:
 
 def band_coverage(lines: DataFrame, day_parts: DataFrame, hour_ranges: DataFrame) -> DataFrame:
     """The gaps and overlaps of both lookups, each with the number of lines that fall into it."""
-    bounds = ("weekday_no", "start_sec", "end_sec")
     bands = stack(
         [
-            day_parts.where(F.col("weekday_no").between(1, 7)).select(*bounds),
-            hour_ranges.withColumn("weekday_no", F.lit(_EVERY_DAY)).select(*bounds),
+            day_parts.where(F.col("weekday_no").between(1, 7)).select(*_BOUNDS),
+            hour_ranges.withColumn("weekday_no", F.lit(_EVERY_DAY)).select(*_BOUNDS),
         ]
     )
     # A backdrop over each whole day makes stretches of the seconds that no real band covers.
@@ -52,10 +52,9 @@ def band_coverage(lines: DataFrame, day_parts: DataFrame, hour_ranges: DataFrame
         F.lit(SECONDS_PER_DAY).alias("end_sec"),
     )
     faults = (
-        _stretches(stack([bands, backdrops]), ["weekday_no"], [])
-        .withColumn("band_count", (F.size("covering") - 1).cast("bigint"))
+        _stretches(stack([bands, backdrops]))
+        .withColumn("band_count", F.col("band_count") - 1)
         .where(F.col("band_count") != 1)
-        .drop("covering")
     )
     traffic = (
         lines.groupBy(
@@ -64,15 +63,19 @@ def band_coverage(lines: DataFrame, day_parts: DataFrame, hour_ranges: DataFrame
         )
         .agg(F.count("*").alias("line_count"))
         .withColumn("weekday_no", F.explode(F.array("weekday_no", F.lit(_EVERY_DAY))))
+        .withColumn("hour", _hour_of("second_of_day"))
+    )
+    affected = traffic.join(faults, ["weekday_no", "hour"]).where(
+        "start_sec <= second_of_day AND second_of_day < end_sec"
     )
     counted = (
-        stack([faults, _join_stretches(traffic, faults, ["weekday_no"], "inner")])
-        .groupBy(*bounds, "band_count")
+        stack([faults, affected])
+        .groupBy(*_BOUNDS, "band_count")
         .agg(or_zero(F.sum("line_count")).alias("line_count"))
     )
     table_name = F.when(F.col("weekday_no") == _EVERY_DAY, "hour_ranges").otherwise("day_parts")
     return _join_neighbours(counted).select(
-        table_name.alias("table_name"), *bounds, "band_count", "line_count"
+        table_name.alias("table_name"), *_BOUNDS, "band_count", "line_count"
     )
 
 
@@ -96,46 +99,38 @@ def _with_newest_band(
     lines: DataFrame, bands: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     """Add the ``values`` of the covering band whose first value is greatest."""
-    newest = F.array_max("covering")
-    winners = _stretches(bands, keys, values).withColumns({name: newest[name] for name in values})
-    joined = _join_stretches(lines, winners.drop("covering"), keys, "left")
-    return joined.drop("hour", "start_sec", "end_sec")
-
-
-def _join_stretches(
-    rows: DataFrame, stretches: DataFrame, keys: Sequence[str], how: str
-) -> DataFrame:
-    partners = {key: f"_band_{key}" for key in keys}
-    second = F.col("second_of_day")
-    within = all_of(
-        [
-            *(F.col(key) == F.col(partner) for key, partner in partners.items()),
-            _hour_of(second) == F.col("hour"),
-            second >= F.col("start_sec"),
-            second < F.col("end_sec"),
-        ]
+    timed = lines.withColumn("hour", _hour_of("second_of_day"))
+    return (
+        join_per_key(timed, _bands_per_hour(bands, keys, values), [*keys, "hour"])
+        .withColumn("band", F.array_max(_covering("second_of_day")))
+        .selectExpr(*lines.columns, *(f"band.{name}" for name in values))
     )
-    return rows.join(stretches.withColumnsRenamed(partners), within, how).drop(*partners.values())
 
 
-def _stretches(bands: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Cut each hour wherever a band starts or ends; ``covering`` lists a stretch's bands."""
-    per_hour = (
-        _hourly_pieces(bands)
-        .groupBy(*keys, "hour")
-        .agg(F.collect_list(F.struct(*values, "start_sec", "end_sec")).alias("pieces"))
-        .withColumn("cuts", F.sort_array(F.array_union("pieces.start_sec", "pieces.end_sec")))
-    )
-    start = F.col("start_sec")
-    covering = F.filter("pieces", lambda band: (band.start_sec <= start) & (start < band.end_sec))
+def _stretches(bands: DataFrame) -> DataFrame:
+    """Cut each weekday's hours wherever a band starts or ends, and count each stretch's bands."""
+    cuts = F.sort_array(F.array_union("pieces.start_sec", "pieces.end_sec"))
     return (
-        per_hour.select("*", F.posexplode("cuts").alias("cut_no", "start_sec"))
+        _bands_per_hour(bands, ["weekday_no"], [])
+        .withColumn("cuts", cuts)
+        .select("*", F.posexplode("cuts").alias("cut_no", "start_sec"))
         .withColumn("end_sec", F.get("cuts", F.col("cut_no") + 1))
         .where(F.col("end_sec").isNotNull())
-        .select(*keys, "hour", "start_sec", "end_sec", covering.alias("covering"))
+        .select(*_BOUNDS, "hour", F.size(_covering("start_sec")).cast("bigint").alias("band_count"))
     )
 
 
+def _bands_per_hour(bands: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    piece = F.struct(*values, "start_sec", "end_sec")
+    return _hourly_pieces(bands).groupBy(*keys, "hour").agg(F.collect_list(piece).alias("pieces"))
+
+
+def _covering(name: str) -> Column:
+    """Those of an hour's ``pieces`` that cover the second in the named column."""
+    second = F.col(name)
+    return F.filter("pieces", lambda piece: (piece.start_sec <= second) & (second < piece.end_sec))
+
+
 def _hourly_pieces(bands: DataFrame) -> DataFrame:
     """Each band cut at midnight and at every full hour; nothing outside the day is left."""
     start, end = F.col("start_sec"), F.col("end_sec")
@@ -156,5 +151,5 @@ def _hourly_pieces(bands: DataFrame) -> DataFrame:
     )
 
 
-def _hour_of(second: Column) -> Column:
-    return (second / SECONDS_PER_HOUR).cast("int")
+def _hour_of(name: str) -> Column:
+    return (F.col(name) / SECONDS_PER_HOUR).cast("int")

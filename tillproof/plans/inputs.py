@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillproof.functions.amounts import or_zero
-from tillproof.operators.item_copies import PRIMARY, audit_copies, chosen_copy, current_versions
+from tillproof.operators.item_copies import (
+    BASELINE,
+    PRIMARY,
+    audit_copies,
+    both_copies,
+    chosen_copy,
+    current_versions,
+    one_copy,
+)
 from tillproof.operators.rows import stack
 from tillproof.scope import EVERYTHING, Scope
 from tillproof.sources.tables import Source
@@ -25,6 +33,24 @@ _SHARED_LOOKUPS = (
 _ITEM_LOOKUPS = ("scd_items", "item_master")
 
 
+@dataclass(frozen=True)
+class WithWarehouse:
+    """A source that takes the baseline fact and the baseline item copies from the warehouse."""
+
+    own: Source
+    warehouse: Source
+
+    def read(self, name: str, scope: Scope = EVERYTHING) -> DataFrame:
+        """A table's rows within the scope, from wherever they belong."""
+        if name == "warehouse_fact":
+            return self.warehouse.read(name, scope)
+        own = self.own.read(name, scope)
+        if name not in _ITEM_LOOKUPS:
+            return own
+        theirs = self.warehouse.read(name, scope)
+        return both_copies(one_copy(own, PRIMARY), one_copy(theirs, BASELINE))
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The nine tables behind the fact. Each item lookup serves the main and the detail item."""

@@ -21,7 +21,6 @@ def resume(validation: Validation, logs: RunLogs) -> Outcome:
     """
     pending = materialize(logs.unfinished(validation.brand_days), "pending-days")
     outcome = validation.only(pending).run()
-    logs.items.clear(outcome.failures())
     outcome.replace_in(logs)
     return outcome
 

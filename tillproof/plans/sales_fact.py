@@ -3,6 +3,10 @@
 Everything that looks across lines stays within a ticket. So the feed is shuffled once, by ticket,
 and item roles, online orders and duplicate handling all work on that partitioning. Tickets too
 large for one task are set apart and go through the same stages without being gathered.
+
+Keys, lookups and measures make a line several times wider, and so they come last, after all
+shuffles. Surplus copies are marked early but dropped only at the end, which lets every stage before
+that be checked against the number of input rows.
 """
 
 from collections.abc import Mapping
@@ -44,20 +48,25 @@ class FactBuilder:
     rules: AttributeRules = DEFAULT_RULES
     constants: Mapping[str, Any] = field(default_factory=DEFAULT_CONSTANTS.copy)
 
-    def fact(self, lines: DataFrame) -> DataFrame:
-        """One row per kept line, in the fact's layout."""
-        return self.stages(lines)["final_rows"]
+    def store(self, lines: DataFrame, table: StoredTable) -> None:
+        """Build the fact of whole brand-days of lines, and store it in place of those days."""
+        merged = self._across_lines(lines)["merged_rows"]
+        table.replace(self._line_by_line(table.balance(merged))["final_rows"], balanced=True)
 
     def stages(self, lines: DataFrame) -> Stages:
-        """The rows after each of the fifteen stages."""
+        """The rows after each of the fifteen stages. Those of ``final_rows`` are the fact."""
+        across = self._across_lines(lines)
+        stages = {**across, **self._line_by_line(across["merged_rows"])}
+        return {name: stages[name] for name in STAGE_COUNTS}
+
+    def _across_lines(self, lines: DataFrame) -> Stages:
+        """The stages that look at several lines together, up to the merge of the branches."""
         parts = [self._within_tickets(*part) for part in split_hot_groups(lines, TICKET)]
         stages = {name: stack(part[name] for part in parts) for name in parts[0]}
         merged = duplicates.merge_branches(stages["unique_rows"], stages["finalized_rows"])
-        stages.update(self._line_by_line(merged), input_rows=lines, merged_rows=merged)
-        return {name: stages[name] for name in STAGE_COUNTS}
+        return {"input_rows": lines, **stages, "merged_rows": merged}
 
     def _within_tickets(self, lines: DataFrame, groups: Groups) -> Stages:
-        """The stages that look across a ticket's lines."""
         marked = duplicates.mark_duplicates(groups.gather(lines, TICKET), groups)
         placed = with_item_roles(marked, groups)
         ordered = lookups.with_online_order(placed, self.inputs.online_orders, groups)
@@ -127,15 +136,14 @@ def stage_row_counts(stages: Stages) -> DataFrame:
     rows. It is cheaper than it looks: Spark reads only the columns that a count depends on, drops
     joins that provably keep the count, and shares what the stages have in common.
     """
-    counts = stack(
-        rows.groupBy(*BRAND_DAY).count().withColumn("stage", F.lit(name))
-        for name, rows in stages.items()
-    )
-    per_stage = (
-        F.sum(F.when(F.col("stage") == name, F.col("count")).otherwise(0)).alias(name)
+    counts = " UNION ALL ".join(
+        f"SELECT brand, date_skey, '{name}' AS stage, count(*) AS n FROM {{{name}}} GROUP BY ALL"
         for name in stages
     )
-    return counts.groupBy(*BRAND_DAY).agg(*per_stage)
+    columns = ", ".join(f"sum(if(stage = '{name}', n, 0)) AS {name}" for name in stages)
+    # One statement is analysed once, where a chain of calls would go through all stages each time.
+    statement = f"SELECT brand, date_skey, {columns} FROM ({counts}) GROUP BY brand, date_skey"
+    return stages["input_rows"].sparkSession.sql(statement, **stages)
 
 
 def fact_table(spark: SparkSession, path: str) -> StoredTable:
@@ -154,4 +162,4 @@ def build_sales_fact(
     lines = typed_lines(inputs.pos_lines)
     if table.exists():
         table.clear(scope.select(brand_days_in(table.read())).subtract(brand_days_in(lines)))
-    table.replace(FactBuilder(inputs, rules).fact(lines))
+    FactBuilder(inputs, rules).store(lines, table)

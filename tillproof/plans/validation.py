@@ -12,17 +12,16 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillproof.functions.amounts import or_zero
+from tillproof.concurrency import side_by_side
 from tillproof.keys import BRAND_DAY
 from tillproof.operators.calendar import brand_days_in, brands_in, date_spine, within
 from tillproof.operators.dashboard import daily_report
 from tillproof.operators.item_comparison import compare_items, item_counts, with_verdict
 from tillproof.operators.joins import join_per_key
 from tillproof.operators.lines import typed_lines, unreadable_kept_lines
-from tillproof.operators.rows import stack
 from tillproof.plans.inputs import check_inputs, load_inputs
 from tillproof.plans.sales_fact import FactBuilder, Stages, quantity_stages, stage_row_counts
-from tillproof.schemas import ITEM_METRICS, SUMMARY_METRICS, no_rows
+from tillproof.schemas import ITEM_METRICS, SUMMARY_METRICS
 from tillproof.scope import Scope
 from tillproof.sources.run_logs import RunLogs
 from tillproof.sources.scratch import materialize
@@ -32,8 +31,6 @@ logger = logging.getLogger(__name__)
 
 FAILED = "failed"
 
-_REASON = {"failure_reason": "string"}
-
 
 @dataclass(frozen=True)
 class Outcome:
@@ -62,8 +59,8 @@ class Outcome:
             logs.append(*self.as_first_runs())
 
     def replace_in(self, logs: RunLogs) -> None:
-        """Log every brand-day that didn't fail as its first and only run."""
-        logs.replace(*self.as_first_runs())
+        """Make this the only logged run of its brand-days; one that failed is left with none."""
+        logs.replace(self.summaries, *self.as_first_runs())
 
     def as_first_runs(self) -> list[DataFrame]:
         """The item rows and the summaries of the brand-days that didn't fail, with ``run_id`` 1."""
@@ -121,36 +118,21 @@ class Validation:
     def run(self) -> Outcome:
         """Validate all the brand-days. Those that fail are reported and don't stop the others."""
         stages = self.build(self.lines)
-        items = materialize(compare_items(stages["final_rows"], self.warehouse), "items")
-        outcome = Outcome(materialize(self._summaries(stages, items), "summaries"), items)
+        items, counts, days = side_by_side(
+            self.lines.sparkSession,
+            lambda: materialize(compare_items(stages["final_rows"], self.warehouse), "items"),
+            lambda: materialize(stage_row_counts(stages), "stage-counts"),
+            lambda: materialize(self._days_with_failures(), "days"),
+        )
+        outcome = Outcome(materialize(_summaries(days, counts, items), "summaries"), items)
         for failure in outcome.failures().collect():
             logger.error("brand %s failed on %d: %s", *failure)
         return outcome
 
-    def _summaries(self, stages: Stages, items: DataFrame) -> DataFrame:
-        findings = [
-            self.brand_days.withColumn("expected", F.lit(True)),
-            stage_row_counts(stages),
-            item_counts(items),
-            failed_days(self.lines) if self.bad_qty_fails else no_rows(items.sparkSession, _REASON),
-        ]
-        days = (
-            stack(findings)
-            .groupBy(*BRAND_DAY)
-            .agg(
-                *(or_zero(F.max(name)).alias(name) for name in (*stages, *ITEM_METRICS)),
-                F.max("failure_reason").alias("failure_reason"),
-                F.max("expected").alias("expected"),
-            )
-            .where("expected")
-        )
-        sound = F.col("failure_reason").isNull()
-        return with_verdict(days).select(
-            *BRAND_DAY,
-            *(F.when(sound, F.col(name)).alias(name) for name in (*stages, *SUMMARY_METRICS)),
-            F.when(sound, F.col("status")).otherwise(FAILED).alias("status"),
-            "failure_reason",
-        )
+    def _days_with_failures(self) -> DataFrame:
+        if not self.bad_qty_fails:
+            return self.brand_days.withColumn("failure_reason", F.lit(None).cast("string"))
+        return self.brand_days.join(failed_days(self.lines), list(BRAND_DAY), "left")
 
 
 def failed_days(lines: DataFrame) -> DataFrame:
@@ -171,6 +153,22 @@ def validate(source: Source, logs: RunLogs, scope: Scope) -> Outcome:
     return outcome
 
 
+def _summaries(days: DataFrame, counts: DataFrame, items: DataFrame) -> DataFrame:
+    """One row for each of the days: zeros where it has no rows, and nulls if it failed."""
+    stages = [name for name in counts.columns if name not in BRAND_DAY]
+    figures = (
+        days.join(counts, list(BRAND_DAY), "left")
+        .join(item_counts(items), list(BRAND_DAY), "left")
+        .fillna(0, [*stages, *ITEM_METRICS])
+    )
+    return with_verdict(figures).selectExpr(
+        *BRAND_DAY,
+        *(f"nvl2(failure_reason, NULL, {name}) AS {name}" for name in (*stages, *SUMMARY_METRICS)),
+        f"nvl2(failure_reason, '{FAILED}', status) AS status",
+        "failure_reason",
+    )
+
+
 def _expected_days(lines: DataFrame, warehouse: DataFrame, scope: Scope) -> DataFrame:
     """Every day of the scope for every brand that ever traded, so that empty days get a verdict.
 

@@ -12,9 +12,22 @@ from tillproof.scope import EVERYTHING, Scope, day_key
 
 _TABLE_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*){0,2}")
 
+_DEFAULT_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
+
 # The tables that grow with trade and are therefore read over several connections.
 _SPLIT_BY_TICKET = ("pos_lines", "warehouse_fact", "online_orders")
 
+# What stands in for the bookkeeping columns that a warehouse's own item tables may not have.
+_STAND_INS = {
+    "scd_items": {
+        "row_id": "scd_item_skey",
+        "copy_name": "'baseline'",
+        "valid_from": "NULL",
+        "valid_to": "NULL",
+    },
+    "item_master": {"row_id": "coalesce(item_skey, 0)", "copy_name": "'baseline'"},
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -39,18 +52,24 @@ class Database:
             raise ValueError(f"{table!r} is not a plain table name")
 
         reader = self._reader().option("dbtable", table)
-        require_columns(reader.load().columns, TABLES[name], name)
+        found = {column.lower() for column in reader.load().columns}
+        stand_ins = {
+            column: F.expr(value)
+            for column, value in _STAND_INS.get(name, {}).items()
+            if column not in found
+        }
+        require_columns([*found, *stand_ins], TABLES[name], name)
         if name in _SPLIT_BY_TICKET:
             reader = reader.options(**self._ticket_ranges(name, table, scope))
 
-        rows = conform(scope.select(reader.load().select(*TABLES[name])), TABLES[name])
+        rows = scope.select(conform(reader.load().withColumns(stand_ins), TABLES[name]))
         if scope.brand is None:
             return rows
         # Spark trusts a filter that it pushed down. Comparing bytes repeats it exactly.
         return rows.where(F.encode("brand", "UTF-8") == F.lit(scope.brand.encode()))
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").option("fetchsize", 10_000).options(**self.options)
+        return self.spark.read.format("jdbc").options(**{**_DEFAULT_OPTIONS, **self.options})
 
     def _ticket_ranges(self, name: str, table: str, scope: Scope) -> dict[str, str | int]:
         """Options that give each connection a range of tickets, which also divides a single day."""

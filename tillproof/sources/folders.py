@@ -11,18 +11,13 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    system, location = _locate(spark, path)
-    return system.exists(location)
-
-
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The paths directly below a folder; none if it doesn't exist."""
+def children(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The paths directly below a folder by name, in order; none if it doesn't exist."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
-        return []
-    return sorted(f"{folder}/{entry.getPath().getName()}" for entry in system.listStatus(location))
+        return {}
+    paths = sorted(entry.getPath().toString() for entry in system.listStatus(location))
+    return {path.rsplit("/", 1)[1]: path for path in paths}
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -40,9 +35,9 @@ def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
 
 
 @contextmanager
-def folder_until_success(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+def folder_until_success(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a folder with a name of its own, which is removed only if the block succeeds."""
-    folder = _new_folder(spark, parent, prefix)
+    folder = _new_folder(spark, parent, "work")
     yield folder
     system, location = _locate(spark, folder)
     system.delete(location, True)

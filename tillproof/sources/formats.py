@@ -13,7 +13,7 @@ class FileFormat(Protocol):
     """How a table's rows are kept in files."""
 
     def load(self, reader: DataFrameReader, paths: list[str], layout: Layout) -> DataFrame:
-        """Read files in the declared layout."""
+        """Read files or folders in the declared layout."""
 
     def save(self, writer: DataFrameWriter, path: str) -> None:
         """Finish a write."""
@@ -22,10 +22,10 @@ class FileFormat(Protocol):
 class Parquet(FileFormat):
     """Parquet with the session's settings."""
 
-    def load(self, reader, paths, layout):
-        return reader.schema(ddl(layout)).parquet(*paths).selectExpr(*map("`{}`".format, layout))
+    def load(self, reader: DataFrameReader, paths: list[str], layout: Layout) -> DataFrame:
+        return conform(reader.schema(ddl(layout)).parquet(*paths), layout)
 
-    def save(self, writer, path):
+    def save(self, writer: DataFrameWriter, path: str) -> None:
         writer.parquet(path)
 
 
@@ -33,13 +33,14 @@ class Csv(FileFormat):
     """CSV with a header in every file, through which every value survives.
 
     Null is an empty field and empty text is ``""``; outer spaces, quotes and line breaks are kept.
-    Columns are found by their names in the header. One of ``required`` that is absent is an error,
-    and any other reads as null.
+    Columns are found by their names in the first file's header, which all files must share. If one
+    of ``required`` is absent the table is rejected; any other that is absent reads as null.
     """
 
     _DIALECT = {
         "header": True,
         "escape": '"',
+        "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     }
@@ -50,18 +51,19 @@ class Csv(FileFormat):
     def __init__(self, required: Sequence[str] = ()):
         self._required = tuple(required)
 
-    def load(self, reader, paths, layout):
-        reader = reader.options(multiLine=True, lineSep="\n", **self._DIALECT)
-        header = reader.csv(paths).columns
-        require_columns(header, self._required, f"the CSV table at {paths[0]}")
+    def load(self, reader: DataFrameReader, paths: list[str], layout: Layout) -> DataFrame:
+        # Unless it is given another, the parser takes NUL for the escape of escapes and drops it.
+        reader = reader.options(multiLine=True, charToEscapeQuoteEscaping='"', **self._DIALECT)
+        header = reader.csv(paths[0]).columns
+        require_columns(header, self._required, f"the header of {paths[0]}")
         # Spark reads any text equal to nullValue as null, even in quotes. With a marker that can't
         # occur, only unquoted empty fields are null.
         reader = reader.options(nullValue=uuid4().hex, enforceSchema=False, mode="FAILFAST")
         as_found = {name: layout.get(name, "string") for name in header}
         return conform(reader.schema(ddl(as_found)).csv(paths), layout)
 
-    def save(self, writer, path):
-        writer.options(lineSep="\n", maxRecordsPerFile=self._ROWS_PER_FILE, **self._DIALECT).csv(path)
+    def save(self, writer: DataFrameWriter, path: str) -> None:
+        writer.options(maxRecordsPerFile=self._ROWS_PER_FILE, **self._DIALECT).csv(path)
 
 
 PARQUET = Parquet()

@@ -34,10 +34,10 @@ class RunLogs:
             if rows is not None and not rows.isEmpty():
                 log.append(rows)
 
-    def replace(self, items: DataFrame, summaries: DataFrame) -> None:
-        """Make these runs the only ones of their brand-days, even those without item rows."""
-        self.items.replace(items, covering=summaries)
-        self.summaries.replace(summaries)
+    def replace(self, brand_days: DataFrame, items: DataFrame, summaries: DataFrame) -> None:
+        """Make these rows all that the logs hold for the brand-days, even where that is nothing."""
+        self.items.replace(items, covering=brand_days)
+        self.summaries.replace(summaries, covering=brand_days)
 
     def unfinished(self, brand_days: DataFrame) -> DataFrame:
         """Those of the brand-days that have no summary."""

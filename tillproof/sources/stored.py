@@ -25,8 +25,8 @@ _PUBLISHED = "_PUBLISHED"
 class StoredTable:
     """A table of a fixed layout, in Spark's usual partition folders, with one writer at a time.
 
-    No column of ``partition_by`` is ever null. Nor is the data column ``never_null``: Spark can only
-    replace a partition by writing to it, so one that has to become empty gets a single row of
+    No column of ``partition_by`` is ever null. Nor is the data column ``never_null``: Spark can
+    only replace a partition by writing to it, so one that has to become empty gets a single row of
     nulls, which reading recognises by that column and leaves out.
     """
 
@@ -43,7 +43,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows that the table holds now; read again after any write."""
-        return self._load([self.path] if self.exists() else [])
+        return self._load(list(self._entries().values()))
 
     def read_partitions(self, touching: DataFrame) -> DataFrame:
         """The stored rows of the partitions in which ``touching`` has rows.
@@ -52,49 +52,56 @@ class StoredTable:
         with its history.
         """
         entries = self._entries()
-        if not entries:
-            return self._load([])
-        if not self.partition_by:
+        if not entries or not self.partition_by:
             return self.read()
         outer, *inner = self.partition_by
         if self.layout[outer] != "int":
             return self._matching(self.read(), touching, "left_semi")
-        keys = touching.select(outer).distinct().collect()
-        wanted = {f"{self.path}/{outer}={key[outer]}" for key in keys}
-        rows = self._load([entry for entry in entries if entry in wanted])
+        names = {f"{outer}={key[outer]}" for key in touching.select(outer).distinct().collect()}
+        rows = self._load([path for name, path in entries.items() if name in names])
         return self._matching(rows, touching, "left_semi") if inner else rows
 
+    def balance(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a small partition becomes one file and a large one many."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving all stored ones as they are."""
-        self._write(rows, "append")
+        self._write(self.balance(rows), "append")
 
-    def replace(self, rows: DataFrame, covering: DataFrame | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, covering: DataFrame | None = None, *, balanced: bool = False
+    ) -> None:
         """Make ``rows`` the whole content of their partitions and leave all others untouched.
 
-        Partitions in which ``covering`` has rows are replaced too, if need be by nothing.
+        Partitions in which ``covering`` has rows are replaced too, if need be by nothing. Rows
+        that went through ``balance`` before they were widened need no second shuffle.
         """
+        if not self.partition_by:
+            raise ValueError(f"{self.path} has no partitions and can only be appended to")
         if covering is not None and self.exists():
             self.clear(self._matching(self._partitions(covering), rows, "left_anti"))
-        self._overwrite(rows)
+        self._write(rows if balanced else self.balance(rows), "overwrite")
 
     def clear(self, touching: DataFrame) -> None:
         """Empty the partitions in which ``touching`` has rows."""
         filled = self._partitions(self.read_partitions(touching))
         if not filled.isEmpty():
-            self._overwrite(filled)
+            self.replace(filled)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], touching: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], touching: DataFrame | None = None
+    ) -> None:
         """Insert rows in place of stored ones with the same keys; null is a key like any other.
 
         ``touching`` may name the rows' partitions if that is cheaper than computing them twice.
         """
-        new = conform(rows, self.layout)
+        new = conform(rows, self.layout).alias("new")
         same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in keys))
-
-        def updated(stored: DataFrame) -> DataFrame:
-            return stored.alias("old").join(new.alias("new"), same_key, "left_anti").unionByName(new)
-
-        self.merge(rows if touching is None else touching, updated)
+        self.merge(
+            rows if touching is None else touching,
+            lambda stored: stored.alias("old").join(new, same_key, "left_anti").unionByName(new),
+        )
 
     def merge(self, touching: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions in which ``touching`` has rows by ``update(their stored rows)``.
@@ -105,20 +112,20 @@ class StoredTable:
         """
         self.finish_merge()
         merged = conform(update(self.read_partitions(touching)), self.layout)
-        with folders.folder_until_success(self.spark, f"{self.path}/{_PENDING}", "merge") as pending:
+        with folders.folder_until_success(self.spark, f"{self.path}/{_PENDING}") as pending:
             merged.write.mode("append").parquet(pending)
             folders.touch(self.spark, f"{pending}/{_COMPLETE}")
             self._publish(pending)
 
     def finish_merge(self) -> None:
         """Publish a merge that an earlier application prepared but didn't see through."""
-        for pending in folders.children(self.spark, f"{self.path}/{_PENDING}"):
+        for pending in folders.children(self.spark, f"{self.path}/{_PENDING}").values():
             files = folders.children(self.spark, pending)
-            if f"{pending}/{_COMPLETE}" in files and f"{pending}/{_PUBLISHED}" not in files:
+            if _COMPLETE in files and _PUBLISHED not in files:
                 self._publish(pending)
 
     def _publish(self, pending: str) -> None:
-        self._overwrite(PARQUET.load(self.spark.read, [pending], self.layout))
+        self.replace(PARQUET.load(self.spark.read, [pending], self.layout))
         folders.touch(self.spark, f"{pending}/{_PUBLISHED}")
 
     def _partitions(self, rows: DataFrame) -> DataFrame:
@@ -127,43 +134,41 @@ class StoredTable:
     def _matching(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         return rows.join(self._partitions(others), list(self.partition_by), how)
 
-    def _entries(self) -> list[str]:
-        paths = folders.children(self.spark, self.path)
-        return [path for path in paths if not path.rsplit("/", 1)[1].startswith(("_", "."))]
+    def _entries(self) -> dict[str, str]:
+        children = folders.children(self.spark, self.path)
+        return {name: path for name, path in children.items() if not name.startswith(("_", "."))}
 
     def _load(self, paths: list[str]) -> DataFrame:
         if not paths:
             return no_rows(self.spark, self.layout)
         reader = self.spark.read
-        if paths != [self.path]:
+        if self.partition_by:
             reader = reader.option("basePath", self.path)
         rows = self.file_format.load(reader, paths, self.layout)
         for name in self.partition_by:
             if self.layout[name] == "string":
                 # A folder name can't hold empty text; Spark hands it back as null.
                 rows = rows.withColumn(name, F.coalesce(name, F.lit("")))
-        return rows.where(F.col(self.never_null).isNotNull())
-
-    def _overwrite(self, rows: DataFrame) -> None:
-        if not self.partition_by:
-            raise ValueError(f"{self.path} has no partitions and can only be appended to")
-        self._write(rows, "overwrite")
+        return rows.where(f"{self.never_null} IS NOT NULL")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        # Rebalancing gives a small partition one file and divides a large one among many tasks.
-        balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        writer = conform(balanced, self.layout).write.partitionBy(*self.partition_by).mode(mode)
+        writer = conform(rows, self.layout).write.partitionBy(*self.partition_by).mode(mode)
         with _small_tasks_allowed(rows.sparkSession):
             self.file_format.save(writer.option("partitionOverwriteMode", "dynamic"), self.path)
 
 
 @contextmanager
 def _small_tasks_allowed(spark: SparkSession) -> Iterator[None]:
-    """Keep Spark from giving many small partitions to one task: here the cost is per file."""
+    """Keep Spark from giving many small partitions to one task: here the cost is per file.
+
+    A value that the session already has is left alone.
+    """
     setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    before = spark.conf.get(setting)
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
     spark.conf.set(setting, "1b")
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.unset(setting)

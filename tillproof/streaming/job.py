@@ -75,8 +75,9 @@ class StreamJob(ABC):
         return StoredTable(self.spark, f"{self.folder}/{name}", layout, never_null, partition_by)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # A batch is read several times, and each reading would otherwise update the state again.
-        batch.persist()
+        if self.output_mode != "append":
+            # A batch is read several times, and each reading would otherwise update the state again.
+            batch.persist()
         try:
             self.absorb(batch)
         finally:

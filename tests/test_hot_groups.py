@@ -73,7 +73,8 @@ def largest_task_share(rows):
 
 def test_identical_rows_are_numbered_by_many_tasks(spark, rows):
     copies = spark.range(0, 6_000, 1, 8).selectExpr("'hot' AS key", "0 AS value", "1 AS number")
-    numbered = ANY_GROUPS.accumulate(copies, ["key"], ["value"], number=F.sum)
+    ordered = ANY_GROUPS.with_order(copies, ["key"], ["value"], "order")
+    numbered = ANY_GROUPS.accumulate(ordered, ["key"], ["order"], number=F.sum)
     assert bag(numbered, "number") == bag([(number,) for number in range(1, 6_001)])
     assert largest_task_share(numbered) < 0.2
 

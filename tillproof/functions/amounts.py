@@ -4,6 +4,8 @@ Everything stays decimal: sums of doubles depend on the order of the rows, so on
 equal sides could come out different.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tillproof.schemas import AMOUNT, TOTAL
 _READABLE_QTY = r"\A-?[0-9]{1,9}([.][0-9]{1,4})?\z"
 
 _PLACES = 4
-_UNITS_PER_ONE = 10**_PLACES
+_UNIT = Decimal("0.0001")
 
 
 def numeric_qty(text: ColumnOrName) -> Column:
@@ -53,14 +55,11 @@ def prorate(amount: ColumnOrName, part: ColumnOrName, whole: ColumnOrName) -> Co
     """``amount * part / whole``, rounded once to four places with halves away from zero.
 
     Spark would cut a quotient this wide to six places first, and rounding that again can be off by
-    one unit. Dividing whole ten-thousandths avoids it. ``whole`` must not be 0.
+    one unit. Counting whole units with an integer division avoids it. ``whole`` must not be 0.
     """
-    product = _units(amount, digits=18) * _units(part, digits=18)
-    divisor = _units(whole, digits=28)
-    size = F.call_function("div", F.abs(product) * 2 + F.abs(divisor), F.abs(divisor) * 2)
-    units = F.when((product < 0) == (divisor < 0), size).otherwise(-size)
-    return (units.cast("decimal(19,0)") / _UNITS_PER_ONE).cast(AMOUNT)
-
-
-def _units(value: ColumnOrName, digits: int) -> Column:
-    return (as_column(value) * _UNITS_PER_ONE).cast(f"decimal({digits},0)")
+    product = (as_column(amount) * as_column(part)).cast("decimal(36,8)")
+    whole = as_column(whole).cast(TOTAL)
+    per_unit, per_half_unit = (F.abs(whole) * step for step in (_UNIT, _UNIT / 2))
+    size = F.call_function("div", F.abs(product) + per_half_unit, per_unit) * _UNIT
+    sign = F.when((product < 0) == (whole < 0), 1).otherwise(-1)
+    return F.when(product == 0, 0).otherwise(size * sign).cast(AMOUNT)

@@ -26,17 +26,17 @@ def date_spine(rows: DataFrame, first_day: ColumnOrName, last_day: ColumnOrName)
     return days.withColumn("date_skey", date_key("date_skey"))
 
 
-def on_days(rows: DataFrame, dated: DataFrame) -> DataFrame:
-    """The rows of the days that occur in ``dated``, as a filter with which the scan can skip files."""
-    if "trans_date" in rows.columns:
-        stored, wanted = F.col("trans_date"), key_date("date_skey")
-    else:
-        stored = wanted = F.col("date_skey")
-    days = dated.select(wanted.alias("day")).distinct().dropna().collect()
-    return rows.where(stored.isin([row.day for row in days]))
-
-
-def within(rows: DataFrame, brand_days: DataFrame) -> DataFrame:
-    """The rows of the given brand-days."""
+def within(brand_days: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Each table's rows of the given brand-days.
+
+    The days are also spelled out as a filter on a stored column, with which a scan can skip files.
+    """
     wanted = brand_days.select(*BRAND_DAY)
-    return join_per_key(on_days(rows, wanted), wanted, BRAND_DAY, "left_semi")
+    days = wanted.select("date_skey", key_date("date_skey").alias("trans_date")).distinct().collect()
+
+    def cut(rows: DataFrame) -> DataFrame:
+        stored = "trans_date" if "trans_date" in rows.columns else "date_skey"
+        listed = F.col(stored).isin([day[stored] for day in days if day[stored] is not None])
+        return join_per_key(rows.where(listed), wanted, BRAND_DAY, "left_semi")
+
+    return [cut(rows) for rows in tables]

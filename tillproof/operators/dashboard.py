@@ -18,12 +18,13 @@ from tillproof.sources.scratch import materialize
 ITEM_COLUMNS = (*RUN, "detail_item_code", "baseline_qty", "candidate_qty", "diff")
 
 
-def in_date_order(log: DataFrame, *tie_breakers: str) -> DataFrame:
+def in_date_order(log: DataFrame, *then_by: str) -> DataFrame:
     """Either log sorted by brand, day and run, with each brand's rows numbered as ``row_no``."""
 
     def number(rows: DataFrame, groups: Groups) -> DataFrame:
-        ones = rows.withColumn("row_no", F.lit(1))
-        return groups.accumulate(ones, ["brand"], ["date_skey", "run_id", *tie_breakers], row_no=F.sum)
+        ordered = groups.with_order(rows, ["brand"], ["date_skey", "run_id", *then_by], "_order")
+        ones = ordered.withColumn("row_no", F.lit(1))
+        return groups.accumulate(ones, ["brand"], ["_order"], row_no=F.sum).drop("_order")
 
     return per_group(log, ["brand"], number).orderBy("brand", "row_no")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillproof.functions.amounts import net_amount, total
 from tillproof.functions.verdicts import changed_columns, guarded_percent, presence, verdict
 from tillproof.keys import BRAND_DAY, LINE_COLUMNS, SOLD_LINE, TICKET, TICKET_COLUMNS
+from tillproof.operators.groups import Groups, per_group
 from tillproof.operators.joins import join_per_key, never_broadcast
 from tillproof.operators.lines import kept_lines
 from tillproof.operators.rows import keep_greatest
@@ -132,10 +133,13 @@ def differing_lines(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
 
 def column_mismatch_rates(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Per day and column, how often a warehouse row disagrees with its kept line."""
-    kept = kept_lines(lines).select(
-        *SOLD_LINE, *(F.col(name).alias(f"candidate_{name}") for name in LINE_VALUES)
-    )
-    pairs = join_per_key(warehouse, never_broadcast(kept), SOLD_LINE, "inner", nulls_pair=True)
+
+    def with_kept_values(rows: DataFrame, groups: Groups) -> DataFrame:
+        kept = {f"candidate_{name}": F.min_by(name, "sync_id") for name in LINE_VALUES}
+        return groups.with_totals(rows, SOLD_LINE, in_feed=F.max("is_candidate"), **kept)
+
+    rows = per_group(both_sides(lines, warehouse), TICKET, with_kept_values)
+    pairs = rows.where("in_feed AND NOT is_candidate")
     per_column = (
         F.struct(
             F.lit(name).alias("column_name"),

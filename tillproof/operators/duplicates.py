@@ -29,9 +29,14 @@ class _Spread(NamedTuple):
     ratio: str
     allocated: str
 
+    @property
+    def total(self) -> str:
+        """The working column with the amount's sum over the line key."""
+        return f"_total_{self.amount}"
+
     def fraction(self) -> tuple[Column, Column]:
         """The row's part and the key's whole. If the amounts cancel out, all rows weigh alike."""
-        whole = F.col(f"_total_{self.amount}")
+        whole = F.col(self.total)
         return (
             F.when(whole != 0, or_zero(self.amount)).otherwise(1),
             F.when(whole != 0, whole).otherwise(F.col("key_rows")),
@@ -60,7 +65,7 @@ def split_branches(marked: DataFrame) -> Branches:
 
 def with_ratios(duplicates: DataFrame, groups: Groups = ANY_GROUPS) -> DataFrame:
     """Add each row's share of its line key's sales amount and of its discount."""
-    totals = {f"_total_{spread.amount}": F.sum(or_zero(spread.amount)) for spread in _SPREADS}
+    totals = {spread.total: F.sum(or_zero(spread.amount)) for spread in _SPREADS}
     ratios = {}
     for spread in _SPREADS:
         part, whole = spread.fraction()
@@ -69,25 +74,31 @@ def with_ratios(duplicates: DataFrame, groups: Groups = ANY_GROUPS) -> DataFrame
 
 
 def with_allocations(ratios: DataFrame, groups: Groups = ANY_GROUPS) -> DataFrame:
-    """Number a line key's rows as ``copy_no`` and spread copy 1's amounts over them by ratio.
+    """Spread the amounts of a line key's first-sent row over all of its rows by their ratios.
 
-    Copy 1 takes what rounding leaves over, so the key adds up to exactly its amounts.
+    The first row takes what rounding leaves over, so the key adds up to exactly its amounts.
+    ``_copy_order`` stays on the rows, to tell exact repeats apart in the same way later.
     """
-    firsts, shares, given, allocations = {}, {}, {}, {}
-    is_first = F.col("copy_no") == 1
+    firsts, shares, handed_out, allocations = {"_first_copy": F.min("_copy_order")}, {}, {}, {}
+    is_first = F.col("_copy_order") == F.col("_first_copy")
     for spread in _SPREADS:
         first, share, others = (f"_{role}_{spread.amount}" for role in ("first", "share", "others"))
         firsts[first] = F.min_by(or_zero(spread.amount), "sync_id")
         shares[share] = F.when(is_first, 0).otherwise(prorate(first, *spread.fraction()))
-        given[others] = F.sum(share)
+        handed_out[others] = F.sum(share)
         remainder = (F.col(first) - F.col(others)).cast(AMOUNT)
         allocations[spread.allocated] = F.when(is_first, remainder).otherwise(F.col(share))
 
-    ones = ratios.withColumn("copy_no", F.lit(1))
-    numbered = groups.accumulate(ones, LINE_KEY, ["sync_id"], copy_no=F.sum)
-    shared = groups.with_totals(numbered, LINE_KEY, **firsts).withColumns(shares)
-    allocated = groups.with_totals(shared, LINE_KEY, **given).withColumns(allocations)
-    return allocated.drop(*(name for name in allocated.columns if name.startswith("_")))
+    ordered = groups.with_order(ratios, LINE_KEY, ["sync_id"], "_copy_order")
+    shared = groups.with_totals(ordered, LINE_KEY, **firsts).withColumns(shares)
+    allocated = groups.with_totals(shared, LINE_KEY, **handed_out).withColumns(allocations)
+    return allocated.drop(*firsts, *shares, *handed_out, *(spread.total for spread in _SPREADS))
+
+
+def with_copy_numbers(allocated: DataFrame, groups: Groups = ANY_GROUPS) -> DataFrame:
+    """Number a line key's allocated rows from 1 as ``copy_no``."""
+    ones = allocated.withColumn("copy_no", F.lit(1))
+    return groups.accumulate(ones, LINE_KEY, ["_copy_order"], copy_no=F.sum).drop("_copy_order")
 
 
 def finalize_duplicates(allocated: DataFrame, groups: Groups = ANY_GROUPS) -> DataFrame:
@@ -97,8 +108,8 @@ def finalize_duplicates(allocated: DataFrame, groups: Groups = ANY_GROUPS) -> Da
     with 0 and marked ``is_surplus``. Dropping them then changes no total.
     """
     sums = {f"_sum_{name}": F.sum(name) for name in _INHERITED}
-    per_item = groups.with_totals(allocated, SOLD_LINE, _first_copy=F.min("copy_no"), **sums)
-    surplus = F.col("copy_no") > F.col("_first_copy")
+    per_item = groups.with_totals(allocated, SOLD_LINE, _first_copy=F.min("_copy_order"), **sums)
+    surplus = F.col("_copy_order") != F.col("_first_copy")
     handed_over = per_item.withColumns(
         {
             "is_surplus": surplus,
@@ -106,7 +117,7 @@ def finalize_duplicates(allocated: DataFrame, groups: Groups = ANY_GROUPS) -> Da
         }
     )
     booked = _with_detail_amounts(handed_over, "allocated_sales_amt", "allocated_disc_amt")
-    return booked.drop("copy_no", "allocated_sales_amt", "allocated_disc_amt", "_first_copy", *sums)
+    return booked.drop("_copy_order", "_first_copy", *sums, *(s.allocated for s in _SPREADS))
 
 
 def merge_branches(unique: DataFrame, finalized: DataFrame) -> DataFrame:

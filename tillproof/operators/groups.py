@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillproof.functions.columns import ColumnOrName, aliased
-from tillproof.operators.joins import join_per_key
+from tillproof.operators.joins import join_per_key, never_broadcast
 from tillproof.operators.rows import stack
 from tillproof.sources.scratch import materialize
 
@@ -34,11 +34,16 @@ class Groups(Protocol):
         """Prepare for several steps that all group by ``keys`` or by finer keys."""
 
     def attach(self, rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Left-join a table that has at most one row per group."""
+        """Left-join a table of any size that has at most one row per group."""
 
     def with_totals(self, rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
         """Add aggregates of the whole group to each of its rows."""
 
+    def with_order(
+        self, rows: DataFrame, keys: Sequence[str], by: Sequence[str], name: str
+    ) -> DataFrame:
+        """Add the column ``name``, which sorts a group's rows like ``by`` but never ties."""
+
     def accumulate(
         self,
         rows: DataFrame,
@@ -46,7 +51,10 @@ class Groups(Protocol):
         order: Sequence[ColumnOrName],
         **columns: Mergeable,
     ) -> DataFrame:
-        """Replace each named column by its aggregate over the group's rows up to this one."""
+        """Replace each named column by its aggregate over the group's rows up to this one.
+
+        Rows that tie in ``order`` stay in one task; if there may be many, see ``with_order``.
+        """
 
     def with_rank(self, rows: DataFrame, keys: Sequence[str], by: str, name: str) -> DataFrame:
         """Add the column ``name``: 1 plus the group's rows with a greater value of ``by``."""
@@ -59,12 +67,15 @@ class WindowedGroups(Groups):
         return rows.repartition(*keys)
 
     def attach(self, rows, per_key, keys):
-        return rows.join(per_key, list(keys), "left")
+        return rows.join(never_broadcast(per_key), list(keys), "left")
 
     def with_totals(self, rows, keys, **totals):
         group = Window.partitionBy(*keys)
         return rows.withColumns({name: total.over(group) for name, total in totals.items()})
 
+    def with_order(self, rows, keys, by, name):
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*by)))
+
     def accumulate(self, rows, keys, order, **columns):
         so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return rows.withColumns({name: merge(name).over(so_far) for name, merge in columns.items()})
@@ -75,21 +86,35 @@ class WindowedGroups(Groups):
 
 
 class SpreadGroups(Groups):
-    """For groups of any size: their rows stay spread over many tasks."""
+    """For groups of any size: their rows stay spread over many tasks.
+
+    What is joined to the rows is written down first, so that Spark knows its size. For a few hot
+    groups it is tiny and gets broadcast, and their rows aren't shuffled at all.
+    """
 
     def gather(self, rows, keys):
         return rows
 
     def attach(self, rows, per_key, keys):
-        return join_per_key(rows, per_key, keys)
+        present = never_broadcast(rows.select(*keys).distinct())
+        needed = materialize(per_key.join(present, list(keys), "left_semi"), "group-partners")
+        return join_per_key(rows, needed, keys)
 
     def with_totals(self, rows, keys, **totals):
-        per_group = materialize(rows.groupBy(*keys).agg(*aliased(totals)), "group-totals")
-        return join_per_key(rows, per_group, keys, nulls_pair=True)
+        per_key = materialize(rows.groupBy(*keys).agg(*aliased(totals)), "group-totals")
+        return join_per_key(rows, per_key, keys, nulls_pair=True)
+
+    def with_order(self, rows, keys, by, name):
+        # A row's id depends on where the row happened to be. Once it is written down, a task that
+        # is run again sees the same one.
+        order = F.struct(*by, F.monotonically_increasing_id().alias("row_id"))
+        return materialize(rows.withColumn(name, order), "ordered-rows")
 
     def accumulate(self, rows, keys, order, **columns):
         """Cut groups into ordered slices, and open each with what the earlier ones come to."""
-        sliced = _ordered_slices(rows, [*keys, *order])
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ranged = rows.repartitionByRange(tasks, *keys, *order)
+        sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
         earlier = (
             Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         )
@@ -99,21 +124,20 @@ class SpreadGroups(Groups):
             .withColumns({name: merge(name).over(earlier) for name, merge in columns.items()})
             .withColumn("_opens", F.lit(True))
         )
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         running = SMALL_GROUPS.accumulate(
             stack([sliced, openings]).repartitionById(tasks, "_slice"),
             [*keys, "_slice"],
             [F.asc_nulls_last("_opens"), *order],
             **columns,
         )
-        return running.where(F.col("_opens").isNull()).select(*rows.columns)
+        return running.where(F.col("_opens").isNull()).drop("_slice", "_opens")
 
     def with_rank(self, rows, keys, by, name):
         ties = rows.groupBy(*keys, by).count().withColumn("_so_far", F.col("count"))
         ranks = self.accumulate(ties, keys, [F.desc(by)], _so_far=F.sum).select(
             *keys, by, (F.col("_so_far") - F.col("count") + 1).alias(name)
         )
-        return join_per_key(rows, ranks, [*keys, by], nulls_pair=True)
+        return join_per_key(rows, materialize(ranks, "ranks"), [*keys, by], nulls_pair=True)
 
 
 SMALL_GROUPS = WindowedGroups()
@@ -143,14 +167,3 @@ def per_group(
 ) -> DataFrame:
     """Run a step that groups by ``keys``, or by finer keys, the cheapest way that is safe."""
     return stack(step(part, groups) for part, groups in split_hot_groups(rows, keys))
-
-
-def _ordered_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add ``_slice``, which rises with ``order`` and divides the rows about evenly, even ties.
-
-    Row ids and slice numbers depend on where a row happened to be, so each is written down before
-    it is used. A task that is run again then sees the same ones.
-    """
-    numbered = materialize(rows.withColumn("_row_id", F.monotonically_increasing_id()), "row-ids")
-    ranged = numbered.repartitionByRange(*order, "_row_id").drop("_row_id")
-    return materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")

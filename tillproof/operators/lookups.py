@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillproof.functions.dates import month_key
 from tillproof.keys import TICKET
 from tillproof.operators.groups import ANY_GROUPS, Groups
-from tillproof.operators.joins import join_per_key, never_broadcast
+from tillproof.operators.joins import join_per_key
 from tillproof.operators.rows import keep_greatest
 
 ITEM = ("brand", "pos_fcode")
@@ -77,7 +77,7 @@ def with_online_order(
     values = ("order_no", "olo_order_mode_desc", "is_advance_order")
     rung_up = orders.where(F.col("ticket_id").isNotNull()).select(*TICKET, "update_id", *values)
     newest = keep_greatest(rung_up, TICKET, "update_id").drop("update_id")
-    return groups.attach(lines, never_broadcast(newest), TICKET)
+    return groups.attach(lines, newest, TICKET)
 
 
 def with_master_items(lines: DataFrame, item_master: DataFrame) -> DataFrame:

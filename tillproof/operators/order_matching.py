@@ -41,7 +41,8 @@ def _walk_back(events: DataFrame, groups: Groups) -> DataFrame:
     steps = distinct.withColumns(
         {"arrived": is_arrival.cast("int"), "earliest": F.when(is_arrival, F.col("at"))}
     )
-    walked = groups.accumulate(steps, TICKET, [F.desc("at"), "kind"], arrived=F.sum, earliest=F.min)
+    backwards = [F.desc("at"), "kind", "sync_id", "update_id"]
+    walked = groups.accumulate(steps, TICKET, backwards, arrived=F.sum, earliest=F.min)
     matched = or_zero(F.sum(F.when(is_start, F.col("arrived")).otherwise(-F.col("arrived"))))
     return (
         walked.where(~is_arrival)

@@ -78,7 +78,7 @@ class FactBuilder:
             "unique_rows": unique,
             "duplicate_rows": duplicate,
             "ratio_rows": ratios,
-            "allocated_rows": allocated,
+            "allocated_rows": allocated.drop("_copy_order"),
             "finalized_rows": duplicates.finalize_duplicates(allocated, groups),
         }
 

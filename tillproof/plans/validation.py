@@ -108,12 +108,9 @@ class Validation:
 
     def only(self, brand_days: DataFrame) -> Validation:
         """The same validation for just these brand-days, reading no others."""
-        return replace(
-            self,
-            brand_days=brand_days.select(*BRAND_DAY),
-            lines=within(self.lines, brand_days),
-            warehouse=within(self.warehouse, brand_days),
-        )
+        lines, warehouse = within(brand_days, self.lines, self.warehouse)
+        wanted = brand_days.select(*BRAND_DAY)
+        return replace(self, brand_days=wanted, lines=lines, warehouse=warehouse)
 
     def run(self) -> Outcome:
         """Validate all the brand-days. Those that fail are reported and don't stop the others."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.fact_layout import FACT_ALIASES, FACT_LAYOUT, SYNC_ID_COLUMN
-from tillproof.keys import LINE_COLUMNS, LINE_KEY, POSITION, TICKET, TICKET_COLUMNS
+from tillproof.keys import LINE_COLUMNS, LINE_KEY, POSITION, SOLD_LINE, TICKET, TICKET_COLUMNS
 from tillproof.operators import duplicates, lookups, measures, time_bands
 from tillproof.operators.attributes import ATTRIBUTES, with_sales_attributes
 from tillproof.operators.groups import Groups, per_group
@@ -171,7 +171,11 @@ def enrich_item_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_online_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line with the newest state of its ticket's online order."""
     orders = table(spark, data_dir, "online_orders")
-    ordered = lookups.with_online_order(lines(spark, data_dir), orders)
+
+    def attach(rows: DataFrame, groups: Groups) -> DataFrame:
+        return lookups.with_online_order(rows, orders, groups)
+
+    ordered = per_group(lines(spark, data_dir), TICKET, attach)
     return ordered.select("sync_id", *TICKET_COLUMNS, *_ONLINE_ORDER)
 
 
@@ -243,14 +247,18 @@ def duplicate_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocate_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeated line's part of its key's sales and discount, which count only once."""
-    return per_group(lines(spark, data_dir), LINE_KEY, _allocations).select(
-        *LINE_COLUMNS, "copy_no", "sync_id", *_RATIOS, "allocated_sales_amt", "allocated_disc_amt"
-    )
+    values = ("sync_id", *_RATIOS, "allocated_sales_amt", "allocated_disc_amt")
+
+    def numbered(rows: DataFrame, groups: Groups) -> DataFrame:
+        return duplicates.with_copy_numbers(_allocations(rows, groups), groups)
+
+    allocated = per_group(_amounts(spark, data_dir), LINE_KEY, numbered)
+    return allocated.select(*LINE_COLUMNS, "copy_no", *values)
 
 
 def finalize_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated lines with their allocations booked on each item's first copy."""
-    return per_group(lines(spark, data_dir), LINE_KEY, _bookings).select("sync_id", *_BOOKED)
+    return per_group(_amounts(spark, data_dir), LINE_KEY, _bookings).select("sync_id", *_BOOKED)
 
 
 def merge_branches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,7 +268,7 @@ def merge_branches(spark: SparkSession, data_dir: str) -> DataFrame:
         unique = duplicates.split_branches(duplicates.mark_duplicates(rows, groups)).unique
         return duplicates.merge_branches(unique, _bookings(rows, groups))
 
-    return per_group(lines(spark, data_dir), LINE_KEY, merged).select(
+    return per_group(_amounts(spark, data_dir), LINE_KEY, merged).select(
         "sync_id", "is_duplicate", *_BOOKED
     )
 
@@ -274,6 +282,10 @@ def _placed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_group(lines(spark, data_dir), POSITION, with_item_roles)
 
 
+def _amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines(spark, data_dir).select(*SOLD_LINE, "sync_id", "orig_sales_amt", "disc_amt")
+
+
 def _ratios(rows: DataFrame, groups: Groups) -> DataFrame:
     repeated = duplicates.split_branches(duplicates.mark_duplicates(rows, groups)).duplicate
     return duplicates.with_ratios(repeated, groups)

@@ -1,6 +1,6 @@
 """A folder of partitioned files that jobs append to, replace parts of and merge into."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -21,6 +21,11 @@ _COMPLETE = "_COMPLETE"
 _PUBLISHED = "_PUBLISHED"
 
 
+def partition_keys(rows: DataFrame, name: str = "date_skey") -> list[int]:
+    """The values of a column by which tables are divided into folders, and so are few."""
+    return [row[name] for row in rows.select(name).distinct().collect()]
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table of a fixed layout, in Spark's usual partition folders, with one writer at a time.
@@ -45,20 +50,22 @@ class StoredTable:
         """The rows that the table holds now; read again after any write."""
         return self._load(list(self._entries().values()))
 
-    def read_partitions(self, touching: DataFrame) -> DataFrame:
-        """The stored rows of the partitions in which ``touching`` has rows.
+    def read_folders(self, keys: Iterable[int]) -> DataFrame:
+        """The rows of some days, months or whatever else the first partition column numbers.
 
-        In a table divided by day or month, only those folders are listed, so the cost doesn't grow
-        with its history.
+        Only their folders are listed, so the cost doesn't grow with the table's history.
         """
-        entries = self._entries()
-        if not entries or not self.partition_by:
+        names = {f"{self.partition_by[0]}={key}" for key in keys}
+        return self._load([path for name, path in self._entries().items() if name in names])
+
+    def read_partitions(self, touching: DataFrame) -> DataFrame:
+        """The stored rows of the partitions in which ``touching`` has rows."""
+        if not self.partition_by or not self.exists():
             return self.read()
         outer, *inner = self.partition_by
         if self.layout[outer] != "int":
             return self._matching(self.read(), touching, "left_semi")
-        names = {f"{outer}={key[outer]}" for key in touching.select(outer).distinct().collect()}
-        rows = self._load([path for name, path in entries.items() if name in names])
+        rows = self.read_folders(partition_keys(touching, outer))
         return self._matching(rows, touching, "left_semi") if inner else rows
 
     def balance(self, rows: DataFrame) -> DataFrame:
@@ -89,18 +96,12 @@ class StoredTable:
         if not filled.isEmpty():
             self.replace(filled)
 
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], touching: DataFrame | None = None
-    ) -> None:
-        """Insert rows in place of stored ones with the same keys; null is a key like any other.
-
-        ``touching`` may name the rows' partitions if that is cheaper than computing them twice.
-        """
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Insert rows in place of stored ones with the same keys; null is a key like any other."""
         new = conform(rows, self.layout).alias("new")
         same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in keys))
         self.merge(
-            rows if touching is None else touching,
-            lambda stored: stored.alias("old").join(new, same_key, "left_anti").unionByName(new),
+            rows, lambda old: old.alias("old").join(new, same_key, "left_anti").unionByName(new)
         )
 
     def merge(self, touching: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:

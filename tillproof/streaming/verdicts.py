@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.functions.amounts import or_zero
-from tillproof.functions.dates import month_key
-from tillproof.keys import BRAND_DAY, ITEM_DAY, SOLD_LINE
-from tillproof.operators.calendar import on_days
+from tillproof.keys import BRAND_DAY, ITEM_DAY, SOLD_LINE, TICKET
 from tillproof.operators.item_comparison import compare_items, item_counts, with_verdict
 from tillproof.operators.joins import join_per_key
 from tillproof.operators.lines import typed_lines
 from tillproof.operators.rows import stack
 from tillproof.schemas import AMOUNT, SOLD_LINE_LAYOUT
-from tillproof.sources.stored import BY_MONTH
+from tillproof.sources.stored import partition_keys
 from tillproof.streaming.job import StreamJob
 
 _LEDGER_LAYOUT = {
@@ -30,7 +28,6 @@ _VERDICT_LAYOUT = {
     "baseline_items": "bigint",
     "diff_item_count": "bigint",
     "status": "string",
-    "month_key": "int",
 }
 
 
@@ -46,23 +43,24 @@ class DayVerdicts(StreamJob):
         super().__init__(spark, folder)
         self.warehouse = warehouse
         self.ledger = self.table("ledger", _LEDGER_LAYOUT, "sync_id")
-        self.verdicts = self.table("verdicts", _VERDICT_LAYOUT, "brand", BY_MONTH)
+        self.verdicts = self.table("verdicts", _VERDICT_LAYOUT, "brand")
 
     def transform(self, raw_lines: DataFrame) -> DataFrame:
         return typed_lines(raw_lines).select(*SOLD_LINE, "sync_id", "qty")
 
     def absorb(self, batch: DataFrame) -> None:
-        self.ledger.append(_ledger_entries(batch, self.ledger.read_partitions(batch)))
-        verdicts = _verdicts(self.ledger.read_partitions(batch), on_days(self.warehouse, batch))
-        self.verdicts.upsert(verdicts, BRAND_DAY, touching=_with_month(batch))
+        days = partition_keys(batch)
+        self.ledger.append(_ledger_entries(batch, self.ledger.read_folders(days)))
+        baseline = self.warehouse.where(F.col("date_skey").isin(days))
+        self.verdicts.replace(_verdicts(self.ledger.read_folders(days), baseline))
 
     def result(self) -> DataFrame:
-        return self.verdicts.read().drop("month_key")
+        return self.verdicts.read()
 
 
 def _ledger_entries(batch: DataFrame, ledger: DataFrame) -> DataFrame:
     """The batch's rows that become kept lines. Those that the ledger already has do not."""
-    rivals = join_per_key(ledger, batch.select(*SOLD_LINE).distinct(), SOLD_LINE, "left_semi", nulls_pair=True)
+    rivals = join_per_key(ledger, batch.select(*TICKET).distinct(), TICKET, "left_semi")
     held = rivals.select(*SOLD_LINE, "qty", F.col("sync_id").alias("held_sync_id"))
     is_new_line = F.col("held_sync_id").isNull()
     return (
@@ -83,8 +81,4 @@ def _verdicts(ledger: DataFrame, warehouse: DataFrame) -> DataFrame:
     changes = ledger.select(*ITEM_DAY, F.col("qty_change").alias("qty"))
     rows = ledger.groupBy(*BRAND_DAY).agg(F.count_if("is_new_line").alias("final_rows"))
     judged = with_verdict(item_counts(compare_items(changes, warehouse)))
-    return _with_month(rows.join(judged, list(BRAND_DAY)))
-
-
-def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("month_key", month_key("date_skey"))
+    return rows.join(judged, list(BRAND_DAY))

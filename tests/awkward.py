@@ -1,6 +1,6 @@
 """Small input tables in which everything that can go wrong does.
 
-All values are made up for the tests, the malformed ones on purpose. They are drawn from short lists,
+All values are made up for the tests, the malformed ones on purpose. They come from short lists,
 so keys collide all the time, and every column that may be null is null now and then.
 """
 
@@ -89,7 +89,8 @@ def _feed(random):
     for row in rows:
         day = day_key(row["trans_date"])
         row["ticket_id"] += 3 * DAYS.index(day)
-        row["xref"] = row["ticket_id"] + random.choice([-1] * 6 + [-9, 0, 2]) if random.random() < 0.1 else None
+        if random.random() < 0.1:
+            row["xref"] = row["ticket_id"] + random.choice([-1] * 6 + [-9, 0, 2])
         row["received_at"] = at(day, random.choice([-1, 0, 13, 13.5, 27.99, 28, 170]))
         if day in (20251102, 20251110) and random.random() < 0.1:
             row["qty"] = random.choice(BAD_QTY)

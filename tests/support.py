@@ -45,7 +45,7 @@ def assert_matches_sql(rows, statement, data_dir):
     """The same columns, types and rows; doubles may differ in their last digits."""
     with duck(data_dir) as connection:
         actual, expected = connection.from_arrow(rows.toArrow()), connection.sql(statement)
-        assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))
+        assert (actual.columns, actual.types) == (expected.columns, expected.types)
         actual, expected = (sorted(side.fetchall(), key=_sort_key) for side in (actual, expected))
     for found, wanted in zip(actual, expected):
         if found != wanted:

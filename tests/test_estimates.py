@@ -42,8 +42,9 @@ def test_a_fingerprint_depends_on_the_content_and_on_nothing_else(spark):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    estimates = {row[:3]: row[3:] for row in queries.approx_distinct_coverage(spark, data_dir).collect()}
-    truth = {row[:3]: row[3:] for row in duck(data_dir).sql(exact.EXACT_DISTINCT_COVERAGE).fetchall()}
+    estimated = queries.approx_distinct_coverage(spark, data_dir).collect()
+    counted = duck(data_dir).sql(exact.EXACT_DISTINCT_COVERAGE).fetchall()
+    estimates, truth = ({row[:3]: row[3:] for row in rows} for rows in (estimated, counted))
     assert estimates.keys() == truth.keys()
     for key, (row_count, *distinct) in truth.items():
         assert estimates[key][0] == row_count
@@ -75,7 +76,8 @@ def test_the_sample_holds_whole_tickets_and_estimates_the_true_share(spark, data
         share = sum(truth) / len(truth)
         assert abs(drawn - len(truth) / 10) <= 1.5 * sqrt(len(truth)) + 1
         assert estimate == (differing / drawn if drawn else None)
-        assert not drawn or abs(estimate - share) <= 5 * sqrt(share * (1 - share) / drawn) + 3 / drawn
+        if drawn:
+            assert abs(estimate - share) <= 5 * sqrt(share * (1 - share) / drawn) + 3 / drawn
 
 
 def test_the_sample_does_not_depend_on_partitioning(spark, small_dir):

@@ -66,7 +66,8 @@ def test_impossible_keys_have_no_date(spark):
 
 
 def test_weeks_run_from_monday(spark):
-    assert apply(spark, dates.weekday_no, [date(2025, 11, 10), date(2025, 11, 16)], "date") == [1, 7]
+    monday, sunday = date(2025, 11, 10), date(2025, 11, 16)
+    assert apply(spark, dates.weekday_no, [monday, sunday], "date") == [1, 7]
 
 
 def test_only_exact_times_have_a_second(spark):
@@ -86,7 +87,8 @@ def test_percent_is_zero_without_a_whole_and_may_pass_a_hundred(spark):
 
 
 def test_rounded_percent_takes_halves_to_even(spark):
-    percents = apply(spark, verdicts.rounded_percent, [(1, 800), (3, 800), (1, 0)], "bigint", "bigint")
+    counts = [(1, 800), (3, 800), (1, 0)]
+    percents = apply(spark, verdicts.rounded_percent, counts, "bigint", "bigint")
     assert percents == [Decimal("0.12"), Decimal("0.38"), 0]
 
 

@@ -45,7 +45,7 @@ def test_running_aggregates_carry_on_through_ties(rows, way):
 
 @BOTH_WAYS
 def test_ties_share_a_rank(rows, way):
-    expected = [(key, value, 1 + sum(other > value for other in GROUPS[key])) for key, value in ROWS]
+    expected = [(key, own, 1 + sum(other > own for other in GROUPS[key])) for key, own in ROWS]
     assert bag(way.with_rank(rows, ["key"], "value", "rank")) == bag(expected)
 
 

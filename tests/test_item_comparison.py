@@ -52,7 +52,8 @@ def test_an_empty_baseline_is_a_mismatch_at_zero_percent(spark):
 
 def test_keys_and_measure_can_be_chosen(spark):
     candidate = warehouse(spark, booked(1, disc_amt=5), booked(2, "B", disc_amt=1))
-    compared = compare_items(candidate, warehouse(spark, booked(1, disc_amt=4)), ["loc_code"], "disc_amt")
+    baseline = warehouse(spark, booked(1, disc_amt=4))
+    compared = compare_items(candidate, baseline, ["loc_code"], "disc_amt")
     assert by_key(compared, "loc_code", "diff") == {"S1": 2}
 
 

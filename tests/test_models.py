@@ -55,7 +55,8 @@ def test_the_forecast_knows_weekdays_outages_openings_and_closures(spark):
 def test_later_and_repeated_rows_do_not_change_the_forecast(spark, awkward_dir):
     feed, _ = facts(spark, awkward_dir)
     past = feed.where(F.col("trans_date") < MONDAY)
-    one, other = (forecast_tickets(rows, MONDAY) for rows in (feed, past.union(past).repartition(5)))
+    one = forecast_tickets(feed, MONDAY)
+    other = forecast_tickets(past.union(past).repartition(5), MONDAY)
     assert bag(one.drop("actual_tickets")) == bag(other.drop("actual_tickets"))
     assert all(0 <= day.predicted_tickets < 1_000 for day in one.collect())
 
@@ -81,7 +82,8 @@ def test_risk_scores_ignore_what_the_warehouse_holds_for_the_scored_days(spark,
 
 @pytest.mark.parametrize("loaded", [[], [booked(1), booked(2, qty=-1)]], ids=["wrong", "right"])
 def test_without_both_outcomes_all_risks_are_equal(spark, loaded):
-    feed = lines(spark, sold(1), sold(2, qty="-1"), sold(3, day=DAY + 1), sold(4, "A", "-1", DAY + 1))
+    past, later = [sold(1), sold(2, qty="-1")], [sold(3, day=DAY + 1), sold(4, "A", "-1", DAY + 1)]
+    feed = lines(spark, *past, *later)
     scored = score_tickets(feed, warehouse(spark, *loaded), *[parse_day(DAY + 1)] * 2)
     assert list(bag(scored, "risk_score").values()) == [2]
 
@@ -124,7 +126,8 @@ def test_an_items_own_label_never_affects_its_suggestion(spark, own_label):
 
 
 def test_chinese_text_suffices_and_no_text_gets_the_commonest_label(spark):
-    assert suggestions(spark, (None, "凍奶茶飲品", None), (None, None, None), *MENU)[:2] == ["DRINK", "MAIN"]
+    unlabelled = [(None, "凍奶茶飲品", None), (None, None, None)]
+    assert suggestions(spark, *unlabelled, *MENU)[:2] == ["DRINK", "MAIN"]
 
 
 def test_there_is_no_suggestion_without_other_labels(spark):

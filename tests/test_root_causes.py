@@ -16,7 +16,8 @@ def brute_force(data_dir, limit):
     """Recount every slice from the remaining tickets before each pick."""
     outcomes = duck(data_dir).sql(TICKET_OUTCOMES)
     columns = "differs, brand, date_skey, loc_code, org_sales_channel_code"
-    tickets = [(differs, slices_of(*cell)) for differs, *cell in outcomes.select(columns).fetchall()]
+    rows = outcomes.select(columns).fetchall()
+    tickets = [(differs, slices_of(*cell)) for differs, *cell in rows]
     picks = []
     while len(picks) < limit:
         scores = {}
@@ -50,6 +51,7 @@ def test_picking_stops_when_no_slice_is_mostly_wrong(spark):
 def test_removing_agreeing_tickets_can_make_another_slice_worth_picking(spark):
     wrong = [sold(n, day=DAY + 1 + n) for n in range(5)] + [sold(5, loc_code=None)]
     right = [sold(6), sold(7), *(sold(10 + n, day=DAY + 1 + n, loc_code=None) for n in range(5))]
-    loaded = [booked(6), booked(7), *(booked(10 + n, day=DAY + 1 + n, loc_code=None) for n in range(5))]
+    loaded = [booked(6), booked(7)]
+    loaded += [booked(10 + n, day=DAY + 1 + n, loc_code=None) for n in range(5)]
     causes = root_causes(lines(spark, *wrong, *right), warehouse(spark, *loaded))
     assert causes.collect() == [(1, "B", None, "S1", None, 5, 2), (2, "B", DAY, None, None, 1, 0)]

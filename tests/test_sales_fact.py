@@ -85,7 +85,8 @@ def test_a_line_key_counts_its_amounts_once(spark, tmp_path):
     feed = [priced(1, "alone", 1, 10), *[priced(2, "thrice", 2, 10)] * 3]
     feed += [priced(3, "first", 3, 10), priced(4, "second", 3, 30)]
     rates = [{"rate_skey": 1, "currency_code": "MOP", "month_key": DAY // 100, "rate": "0.5"}]
-    fact = stages_of(spark, write_tables(tmp_path, pos_lines=feed, currency_rates=rates))["final_rows"]
+    data_dir = write_tables(tmp_path, pos_lines=feed, currency_rates=rates)
+    fact = stages_of(spark, data_dir)["final_rows"]
 
     measures = ("qty", "orig_sales_amt", "sales_amt", "net_sales_amt_hkd", "gross_profit_amt_hkd")
     columns = ("detail_item_code", "ratio_amount", *(f"detail_item_{name}" for name in measures))

@@ -63,7 +63,8 @@ def test_row_counts_alone_choose_the_copy_and_fallbacks_are_reported(spark, tmp_
         item(6, "LOST", "primary"),
     ]
     with caplog.at_level(logging.WARNING, "tillproof"):
-        inputs = check_inputs(load_inputs(ParquetFolder(spark, write_tables(tmp_path, item_master=items))))
+        source = ParquetFolder(spark, write_tables(tmp_path, item_master=items))
+        inputs = check_inputs(load_inputs(source))
     assert bag(inputs.item_master, "row_id") == bag([(1,), (4,), (5,)])
     assert sorted(record.args for record in caplog.records) == [
         ("item_master", "LOST", 1, 0),

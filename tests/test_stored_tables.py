@@ -88,12 +88,13 @@ def test_a_large_partition_is_written_by_several_tasks(spark, settings, tmp_path
 
 
 def logged(code, **values):
-    return {"run_id": 1, "brand": "B", "date_skey": DAY, "detail_item_code": code, "diff": 0, **values}
+    run = {"run_id": 1, "brand": "B", "date_skey": DAY}
+    return {**run, "detail_item_code": code, "diff": 0, **values}
 
 
 @pytest.mark.parametrize("partition_by", [(), BY_BRAND_DAY])
 @settings(max_examples=4, deadline=None, database=None)
-@given(codes=st.lists(st.none() | st.text(' ,"\\\r\n\t#\0aé﻿'), min_size=20, max_size=60))
+@given(codes=st.lists(st.none() | st.text(' ,"\\\r\n\t#\0aé\ufeff'), min_size=20, max_size=60))
 @example(codes=[None, "", " ", '""', "\\N", "null", "a\r\nb", "a\r", "\n", '"\0', "run_id"])
 def test_any_text_survives_the_logs(spark, tmp_path_factory, partition_by, codes):
     logs = RunLogs(spark, str(tmp_path_factory.mktemp("logs")), partition_by)

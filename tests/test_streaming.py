@@ -81,7 +81,8 @@ def test_any_order_and_a_crash_give_the_same_result(spark, awkward_dir, tmp_path
 
 def test_an_earlier_sent_copy_that_arrives_later_changes_the_verdict(spark, tmp_path):
     job = DayVerdicts(spark, str(tmp_path), warehouse(spark, booked(1, qty=2)))
-    assert bag(receive(job, sold(9, qty="3", ticket_id=1)), "final_rows", "status") == bag([(1, "mismatch")])
+    verdict = receive(job, sold(9, qty="3", ticket_id=1))
+    assert bag(verdict, "final_rows", "status") == bag([(1, "mismatch")])
     assert bag(receive(job, sold(1, qty="2")), "final_rows", "status") == bag([(1, "match")])
 
 

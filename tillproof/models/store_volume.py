@@ -60,6 +60,7 @@ def _fit(history: DataFrame) -> DataFrame:
     # Weights count from the store's own last day, so that they can't all vanish.
     weight = F.pow(0.5, (age - F.min(age).over(store)) / _HALF_LIFE_DAYS)
     level = _weighted_sum(tickets) / _weighted_sum(F.col("usual"))
+    recent_tickets = or_zero(F.sum(F.when(age <= NAIVE_DAYS, tickets)))
     return (
         history.withColumns({"overall": F.avg(tickets).over(store), "weight": weight})
         .withColumn("usual", usual)
@@ -68,7 +69,7 @@ def _fit(history: DataFrame) -> DataFrame:
             F.map_from_entries(F.collect_set(F.struct("weekday_no", "usual"))).alias("usual"),
             F.max("overall").alias("overall"),
             F.when(F.min(age) > _CLOSED_AFTER_DAYS, 0.0).otherwise(level).alias("level"),
-            (or_zero(F.sum(F.when(age <= NAIVE_DAYS, tickets))) / NAIVE_DAYS).alias("naive_tickets"),
+            (recent_tickets / NAIVE_DAYS).alias("naive_tickets"),
         )
     )
 

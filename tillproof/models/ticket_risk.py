@@ -56,7 +56,8 @@ class RiskModel:
         if wrong in (0, count):
             return cls(log((wrong + 1) / (count - wrong + 1)), {})
 
-        label = (F.col("wrong") + _PRIOR_TICKETS * wrong / count) / (F.col("tickets") + _PRIOR_TICKETS)
+        prior_wrong = _PRIOR_TICKETS * wrong / count
+        label = (F.col("wrong") + prior_wrong) / (F.col("tickets") + _PRIOR_TICKETS)
         assembler = VectorAssembler(inputCols=traits, outputCol="features")
         regression = GeneralizedLinearRegression(
             family="binomial", weightCol="tickets", regParam=_RIDGE, tol=1e-4

@@ -32,7 +32,8 @@ def within(brand_days: DataFrame, *tables: DataFrame) -> list[DataFrame]:
     The days are also spelled out as a filter on a stored column, with which a scan can skip files.
     """
     wanted = brand_days.select(*BRAND_DAY)
-    days = wanted.select("date_skey", key_date("date_skey").alias("trans_date")).distinct().collect()
+    dated = wanted.select("date_skey", key_date("date_skey").alias("trans_date"))
+    days = dated.distinct().collect()
 
     def cut(rows: DataFrame) -> DataFrame:
         stored = "trans_date" if "trans_date" in rows.columns else "date_skey"

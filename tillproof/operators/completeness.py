@@ -132,7 +132,8 @@ def volume_anomalies(lines: DataFrame) -> DataFrame:
 
     def peer_at(position: Column) -> Column:
         """From a day's own place on, its peers stand one further up in the full order."""
-        at, above = (F.max(F.when(place == position + step, tickets)).over(weekday) for step in (0, 1))
+        at = F.max(F.when(place == position, tickets)).over(weekday)
+        above = F.max(F.when(place == position + 1, tickets)).over(weekday)
         return F.when(position < place, at).otherwise(above)
 
     median = F.col("peer_median")
@@ -154,7 +155,10 @@ def _gaps_between(spans: DataFrame, *keys: str) -> DataFrame:
     missing = F.col("low").cast("bigint") - F.col("before") - 1
     return (
         spans.withColumns(
-            {"before": F.lag("high").over(in_order), "date_before": F.lag("high_date").over(in_order)}
+            {
+                "before": F.lag("high").over(in_order),
+                "date_before": F.lag("high_date").over(in_order),
+            }
         )
         .where(missing > 0)
         .select(

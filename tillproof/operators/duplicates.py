@@ -142,7 +142,7 @@ def copy_conflicts(lines: DataFrame) -> DataFrame:
             F.min_by("qty", "sync_id").alias("qty"),
             F.min_by("orig_sales_amt", "sync_id").alias("orig_sales_amt"),
             (F.count("*") - 1).alias("dropped_rows"),
-            (_varies("qty") | _varies("orig_sales_amt") | _varies("disc_amt")).alias("has_conflict"),
+            F.greatest(*map(_varies, ("qty", "orig_sales_amt", "disc_amt"))).alias("has_conflict"),
         )
         .select(
             "sync_id",

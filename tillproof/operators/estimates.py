@@ -35,7 +35,7 @@ def daily_sketches(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
 
 
 def distinct_estimates(sketches: DataFrame) -> DataFrame:
-    """Estimates per day, and under a null day for all the given days together, from sketches alone."""
+    """From sketches alone: estimates per day and, under a null day, for all their days together."""
     return sketches.groupingSets([["side", *BRAND_DAY], ["side", "brand"]], "side", *BRAND_DAY).agg(
         F.sum("row_count").alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("tickets")).alias("approx_tickets"),

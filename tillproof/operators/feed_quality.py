@@ -71,11 +71,11 @@ def rule_violations(faulty: DataFrame, lines: DataFrame) -> DataFrame:
 def date_key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's date keys with their rows and, for those that are real days, their dates."""
     counts = stack(
-        rows.groupBy(F.lit(name).alias("table_name"), "date_skey").agg(F.count("*").alias("row_count"))
+        rows.groupBy(F.lit(name).alias("table_name"), "date_skey").count()
         for name, rows in tables.items()
     )
     day = key_date("date_skey")
-    return counts.withColumns(
+    return counts.withColumnRenamed("count", "row_count").withColumns(
         {
             "is_valid": day.isNotNull(),
             "calendar_date": day,
@@ -145,8 +145,8 @@ def _key_conflicts(name: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def _misses(name: str, lines: DataFrame, lookup: DataFrame, code: str, *more_keys: str) -> DataFrame:
-    keys = [code, *more_keys]
+def _misses(name: str, lines: DataFrame, lookup: DataFrame, code: str, *also_on: str) -> DataFrame:
+    keys = [code, *also_on]
     used = lines.groupBy("brand", "month_key", code).agg(
         F.count("*").alias("line_count"),
         F.min("trans_date").alias("first_date"),

@@ -1,4 +1,4 @@
-"""The two copies of the item lookups: the job's own ('primary') and the warehouse's ('baseline')."""
+"""The item lookups' two copies: the job's own ('primary') and the warehouse's ('baseline')."""
 
 from collections.abc import Sequence
 
@@ -108,7 +108,8 @@ def synced_versions(scd_items: DataFrame) -> DataFrame:
 
 def fallback_impact(lines: DataFrame, scd_items: DataFrame) -> DataFrame:
     """Per brand-day, how many kept lines would get another item version from the other copy."""
-    sold = kept_lines(lines).groupBy(*BRAND_DAY, F.col("detail_item_code").alias("pos_fcode")).count()
+    code = F.col("detail_item_code").alias("pos_fcode")
+    sold = kept_lines(lines).groupBy(*BRAND_DAY, code).count()
     versions = _side_by_side(current_versions(scd_items), ITEM, ["scd_item_skey"])
     own, theirs = F.col(PRIMARY), F.col(BASELINE)
     outcomes = {
@@ -155,7 +156,7 @@ def version_drift(lines: DataFrame, scd_items: DataFrame) -> DataFrame:
 
 
 def _side_by_side(items: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per key, each copy's newest values as a struct named after the copy; null where it has none."""
+    """Per key, each copy's newest values in a struct named after the copy; null if it has none."""
     newest = (
         F.max_by(F.struct(*values), F.when(F.col("copy_name") == copy, F.col("row_id"))).alias(copy)
         for copy in (PRIMARY, BASELINE)

@@ -27,10 +27,10 @@ def join_per_key(
 
     Null keys match nothing unless ``nulls_pair`` is set.
     """
-    left_types, right_types = dict(rows.dtypes), dict(per_key.dtypes)
+    ours, theirs = dict(rows.dtypes), dict(per_key.dtypes)
     for key in keys:
-        if left_types[key] != right_types[key]:
-            raise TypeError(f"{key} is {left_types[key]} on one side, {right_types[key]} on the other")
+        if ours[key] != theirs[key]:
+            raise TypeError(f"{key} is {ours[key]} on one side, {theirs[key]} on the other")
 
     partners = {key: f"_partner_{key}" for key in keys}
     equals = "<=>" if nulls_pair else "="

@@ -37,7 +37,7 @@ def with_first_run(log: DataFrame) -> DataFrame:
 
 
 def control_totals(items: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Per log and day, figures by which to tell that a copy of the logs lost and changed nothing."""
+    """Per log and day, figures that show whether a copy of the logs lost or changed anything."""
 
     def totals(name: str, log: DataFrame, nullable: str, diff: str) -> DataFrame:
         return log.groupBy(F.lit(name).alias("log_name"), *BRAND_DAY).agg(

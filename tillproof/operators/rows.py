@@ -33,7 +33,7 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def split_at(rows: DataFrame, name: str, splits: Iterable[Column]) -> list[DataFrame]:
-    """Divide rows at rising values of a never-null column; a row on a split goes to the later part."""
+    """Divide rows at rising values of a never-null column; a row on one goes to the later part."""
     passed = [F.lit(True), *(F.col(name) >= split for split in splits), F.lit(False)]
     return [rows.where(begun & ~over) for begun, over in pairwise(passed)]
 

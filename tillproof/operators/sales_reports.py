@@ -1,4 +1,4 @@
-"""What was sold: by store and item, by day part and channel, within combos, and after corrections."""
+"""What was sold: by store and item, by day part and channel, in combos, and after corrections."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,8 +29,10 @@ def units_sold(lines: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def day_part_channel_sales(lines: DataFrame, day_parts: DataFrame, channels: DataFrame) -> DataFrame:
-    """Daily lines, tickets and units by day part and standard channel, with their share of the day."""
+def day_part_channel_sales(
+    lines: DataFrame, day_parts: DataFrame, channels: DataFrame
+) -> DataFrame:
+    """Lines, tickets and units by day part and standard channel, with their share of the day."""
     day_lines = F.sum("line_count").over(Window.partitionBy(*BRAND_DAY))
     return (
         with_channel(with_day_part(kept_lines(lines), day_parts), channels)
@@ -78,7 +80,8 @@ def correction_chains(lines: DataFrame) -> DataFrame:
         .when(F.col("in_feed"), "rooted")
         .otherwise("dangling")
     )
-    chains = join_per_key(follow_parents(links), never_broadcast(known.distinct()), ["brand", "root"])
+    roots = never_broadcast(known.distinct())
+    chains = join_per_key(follow_parents(links), roots, ["brand", "root"])
     return chains.select(
         "brand",
         F.col("node").alias("ticket_id"),

@@ -27,7 +27,7 @@ def delivered_fact(spark: SparkSession, path: str) -> StoredTable:
 
 
 def split_by_arrival(lines: DataFrame, splits: Sequence[datetime]) -> list[DataFrame]:
-    """Divide lines at rising wall-clock instants; a row exactly on one belongs to the later part."""
+    """Divide lines at rising wall-clock instants; a row exactly on one goes to the later part."""
     instants = (F.lit(split.isoformat()).cast("timestamp_ntz") for split in splits)
     return split_at(lines, "received_at", instants)
 

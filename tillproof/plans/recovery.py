@@ -46,7 +46,7 @@ def revalidate_late_days(
         F.col("diff_item_count").alias("diff_items_before"),
     )
     stale = materialize(
-        late.join(before, list(BRAND_DAY), "left").where(~F.equal_null("input_rows", "logged_rows")),
+        late.join(before, list(BRAND_DAY), "left").where("input_rows IS DISTINCT FROM logged_rows"),
         "stale-days",
     )
     outcome = validation.only(stale).run()

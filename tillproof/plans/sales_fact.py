@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.fact_layout import FACT_ALIASES, FACT_LAYOUT
-from tillproof.keys import BRAND_DAY, TICKET
+from tillproof.keys import TICKET
 from tillproof.operators import duplicates, lookups, measures, time_bands
 from tillproof.operators.attributes import DEFAULT_RULES, AttributeRules, with_sales_attributes
 from tillproof.operators.calendar import brand_days_in
@@ -157,7 +157,7 @@ def build_sales_fact(
     scope: Scope = EVERYTHING,
     rules: AttributeRules = DEFAULT_RULES,
 ) -> None:
-    """Build the fact for a scope and store it in place of whatever the table held for that scope."""
+    """Build the fact for a scope and store it in place of all that the table held for it."""
     inputs = check_inputs(load_inputs(source, scope))
     lines = typed_lines(inputs.pos_lines)
     if table.exists():

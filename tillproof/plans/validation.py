@@ -1,4 +1,4 @@
-"""Validating days: build the fact, count its stages, compare it with the warehouse, log the outcome.
+"""Validating days: build the fact, count its stages, compare it with the warehouse and log that.
 
 Brand and day are columns, so one day and a year of days are the same few Spark jobs.
 """
@@ -70,7 +70,8 @@ class Outcome:
         return self.summaries.where(F.col("status") != FAILED).select(*BRAND_DAY)
 
     def _as_runs(self, runs: DataFrame) -> list[DataFrame]:
-        return [join_per_key(rows, runs, BRAND_DAY, "inner") for rows in (self.items, self.summaries)]
+        results = (self.items, self.summaries)
+        return [join_per_key(rows, runs, BRAND_DAY, "inner") for rows in results]
 
 
 @dataclass(frozen=True)

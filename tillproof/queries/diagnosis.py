@@ -28,7 +28,8 @@ def find_recoded_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_item_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differences per family of relaunched items, to tell recoding from lost quantity."""
-    return diagnosis.compare_families(*facts(spark, data_dir), table(spark, data_dir, "item_master"))
+    item_master = table(spark, data_dir, "item_master")
+    return diagnosis.compare_families(*facts(spark, data_dir), item_master)
 
 
 def mismatch_root_causes(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:

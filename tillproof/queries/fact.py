@@ -26,7 +26,8 @@ _ROLES = ("main_item_code", "detail_item_code", "is_parent")
 _DAY_PART = ("weekday_no", "second_of_day", "day_part_no", "day_part_desc")
 _STORE = ("loc_code", "loc_skey", "store_name", "store_chi_name")
 _CHANNEL = ("org_sales_channel_code", "sales_channel_code", "sales_channel_desc")
-_ITEMS = tuple(f"{role}_item_{part}" for role in ("main", "detail") for part in ("code", "skey", "desc"))
+_MAIN_ITEM = ("main_item_code", "main_item_skey", "main_item_desc")
+_ITEMS = (*_MAIN_ITEM, "detail_item_code", "detail_item_skey", "detail_item_desc")
 _ONLINE_ORDER = ("order_no", "olo_order_mode_desc", "is_advance_order")
 _CONVERTED = (
     "orig_sales_amt_hkd",
@@ -88,7 +89,8 @@ def numeric_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derive_line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's date key and its business keys."""
-    return with_business_keys(lines(spark, data_dir)).select("sync_id", "date_skey", *_BUSINESS_KEYS)
+    keyed = with_business_keys(lines(spark, data_dir))
+    return keyed.select("sync_id", "date_skey", *_BUSINESS_KEYS)
 
 
 def derive_item_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +112,8 @@ def day_part_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hour_range_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's hour range."""
-    timed = time_bands.with_hour_range(lines(spark, data_dir), table(spark, data_dir, "hour_ranges"))
+    hour_ranges = table(spark, data_dir, "hour_ranges")
+    timed = time_bands.with_hour_range(lines(spark, data_dir), hour_ranges)
     return timed.select("sync_id", "trans_time", "hour_range_skey")
 
 
@@ -162,7 +165,8 @@ def scd_item_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_item_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's main and detail item, described from both item lookups."""
-    master, versions = choose_item_master(spark, data_dir), choose_current_scd_items(spark, data_dir)
+    master = choose_item_master(spark, data_dir)
+    versions = choose_current_scd_items(spark, data_dir)
     return lookups.with_items(_placed_lines(spark, data_dir), master, versions).select(
         "sync_id", "brand", *_ITEMS, "scd_item_skey", "food_type", "non_food_type"
     )

@@ -64,8 +64,9 @@ def choose_current_scd_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def choose_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of both item lookups that the fact is built from, and the copy of each."""
     chosen = {"item_master": choose_item_master, "scd_items": choose_current_scd_items}
+    columns = ("row_id", "brand", "copy_name")
     return stack(
-        choose(spark, data_dir).select(F.lit(name).alias("table_name"), "row_id", "brand", "copy_name")
+        choose(spark, data_dir).select(F.lit(name).alias("table_name"), *columns)
         for name, choose in chosen.items()
     )
 

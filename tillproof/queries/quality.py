@@ -8,7 +8,9 @@ from tillproof.queries.common import facts, lines, output, table
 from tillproof.scope import parse_day
 
 
-def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def quarantine_bad_lines(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store clean and faulty lines apart; return the rules that the faulty ones break."""
     return Quarantine(spark, output(spark, out_dir, "quarantine")).screen(lines(spark, data_dir))
 

@@ -7,9 +7,12 @@ from tillproof.plans.results import store_by_day
 from tillproof.queries.common import lines, output, table
 
 
-def units_sold_aggregate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def units_sold_aggregate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the daily units and net sales per store and item, and return the table."""
-    sold = sales_reports.units_sold(lines(spark, data_dir), table(spark, data_dir, "currency_rates"))
+    rates = table(spark, data_dir, "currency_rates")
+    sold = sales_reports.units_sold(lines(spark, data_dir), rates)
     return store_by_day(sold, output(spark, out_dir, "units_sold")).read()
 
 

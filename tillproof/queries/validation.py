@@ -53,7 +53,7 @@ def resume_range_validation(
     last_day: str = "20251202",
     stop_day: str = "20251110",
 ) -> DataFrame:
-    """Rehearse a restart: stop a range in the middle of a day, resume it, and read the logs back."""
+    """Rehearse a restart: stop a range in the middle of a day, resume it and read the logs back."""
     source, logs = ParquetFolder(spark, data_dir), RunLogs(spark, scratch_folder(spark, "logs"))
 
     begun = Validation.of_quantities(source, Scope.between(first_day, stop_day)).run()
@@ -65,7 +65,7 @@ def resume_range_validation(
 
 
 def revalidate_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log every day as its nightly run saw it, then redo those with late lines; show what changed."""
+    """Log each day as its nightly run saw it, redo those with late lines and show what changed."""
     logs = RunLogs(spark, scratch_folder(spark, "logs"))
     strict = Validation.of_quantities(ParquetFolder(spark, data_dir), EVERYTHING)
     all_days = replace(strict, bad_qty_fails=False)

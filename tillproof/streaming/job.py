@@ -76,7 +76,7 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.output_mode != "append":
-            # A batch is read several times, and each reading would otherwise update the state again.
+            # A batch is read several times, and every reading would update the state again.
             batch.persist()
         try:
             self.absorb(batch)

@@ -84,7 +84,8 @@ class StoreOutages(StreamJob):
         return (
             _timed_sales(raw_lines)
             .where(F.col("loc_code").isNotNull())
-            .select("loc_code", bucket.alias("store_bucket"), "trans_date", slot.alias("slot"), "sold_at")
+            .withColumns({"store_bucket": bucket, "slot": slot})
+            .select("loc_code", "store_bucket", "trans_date", "slot", "sold_at")
         )
 
     def absorb(self, batch: DataFrame) -> None:
@@ -107,11 +108,12 @@ class StoreOutages(StreamJob):
         )
 
     def _joined(self, stretches: DataFrame) -> DataFrame:
-        """Make one of those stretches that no outage separates; a store has a few per day at most."""
+        """Make one of the stretches that no outage separates. A store has only a few per day."""
         in_order = Window.partitionBy("loc_code").orderBy("first_sale", "last_sale")
         sold_until = F.max("last_sale").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        pause = F.col("first_sale") - sold_until
         return (
-            stretches.withColumn("resumes", F.col("first_sale") > sold_until + hours(self.silent_hours))
+            stretches.withColumn("resumes", pause > hours(self.silent_hours))
             .withColumn("stretch_no", F.count_if("resumes").over(in_order))
             .groupBy("loc_code", "store_bucket", "stretch_no")
             .agg(F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale"))

@@ -73,7 +73,8 @@ def _ledger_entries(batch: DataFrame, ledger: DataFrame) -> DataFrame:
             F.min_by("qty", "held_sync_id").alias("held_qty"),
         )
         .where(is_new_line | (F.col("sync_id") < F.col("held_sync_id")))
-        .withColumns({"qty_change": or_zero("qty") - or_zero("held_qty"), "is_new_line": is_new_line})
+        .withColumn("qty_change", or_zero("qty") - or_zero("held_qty"))
+        .withColumn("is_new_line", is_new_line)
     )
 
 

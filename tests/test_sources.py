@@ -67,8 +67,8 @@ def test_row_counts_alone_choose_the_copy_and_fallbacks_are_reported(spark, tmp_
         inputs = check_inputs(load_inputs(source))
     assert bag(inputs.item_master, "row_id") == bag([(1,), (4,), (5,)])
     assert sorted(record.args for record in caplog.records) == [
-        ("item_master", "LOST", 1, 0),
-        ("item_master", "SHORT", 1, 2),
+        ("item_master", "LOST", 1, 0, "baseline"),
+        ("item_master", "SHORT", 1, 2, "baseline"),
     ]
 
 

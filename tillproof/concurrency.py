@@ -2,15 +2,13 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
 
-
-def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """The results of all actions, in order. If one fails, its error is raised once all have ended.
 
     The actions keep the caller's job group, so cancelling that cancels them too.

@@ -50,8 +50,8 @@ class RiskModel:
         kinds = tickets.groupBy(*traits).agg(
             F.count("*").alias("tickets"), F.count_if("is_mismatch").alias("wrong")
         )
-        # In one file and a fixed order, the few rows give the same fit in every run.
-        kinds = materialize(kinds.repartition(1).sortWithinPartitions(*traits), "ticket-kinds")
+        # In a fixed order, the few rows give the same fit in every run.
+        kinds = materialize(kinds.orderBy(*traits), "ticket-kinds")
         count, wrong = kinds.agg(or_zero(F.sum("tickets")), or_zero(F.sum("wrong"))).first()
         if wrong in (0, count):
             return cls(log((wrong + 1) / (count - wrong + 1)), {})

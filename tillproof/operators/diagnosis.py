@@ -6,6 +6,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillproof.concurrency import side_by_side
 from tillproof.functions.amounts import total
 from tillproof.functions.columns import all_of, is_missing
 from tillproof.functions.dates import key_date
@@ -155,9 +156,14 @@ def item_families(item_master: DataFrame) -> DataFrame:
 
 def compare_families(lines: DataFrame, warehouse: DataFrame, item_master: DataFrame) -> DataFrame:
     """Item differences per family and day. Those that cancel out are recoding, not lost sales."""
-    differences = mismatches(compare_items(_coded(kept_lines(lines)), _coded(warehouse)))
+    compared = compare_items(_coded(kept_lines(lines)), _coded(warehouse))
+    differences, families = side_by_side(
+        lines.sparkSession,
+        lambda: materialize(mismatches(compared), "item-differences"),
+        lambda: item_families(item_master),
+    )
     return (
-        join_per_key(differences, item_families(item_master), ["brand", "detail_item_code"])
+        join_per_key(differences, families, ["brand", "detail_item_code"])
         .groupBy(*BRAND_DAY, F.coalesce("family_code", "detail_item_code").alias("family_code"))
         .agg(
             F.count("*").alias("mismatched_items"),

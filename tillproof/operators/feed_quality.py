@@ -10,7 +10,6 @@ from tillproof.functions.dates import date_key, key_date, month_key, second_of_d
 from tillproof.keys import BRAND_DAY
 from tillproof.operators.item_copies import current_versions
 from tillproof.operators.joins import join_per_key
-from tillproof.operators.lines import unreadable_kept_lines
 from tillproof.operators.rows import stack
 from tillproof.schemas import TABLES
 
@@ -46,12 +45,12 @@ def with_broken_rules(lines: DataFrame) -> DataFrame:
     return lines.withColumn("broken_rules", F.nullif(F.concat_ws(",", *broken), F.lit("")))
 
 
-def rule_violations(faulty: DataFrame, lines: DataFrame) -> DataFrame:
+def rule_violations(faulty: DataFrame, failing: DataFrame) -> DataFrame:
     """One row per faulty delivery and rule, and whether it would fail its day's validation.
 
-    ``faulty`` has ``broken_rules``. All ``lines`` are needed to tell which of them are kept.
+    ``faulty`` are lines with ``broken_rules``; ``failing`` are the unreadable kept lines.
     """
-    failing = unreadable_kept_lines(lines).select("sync_id", F.lit(True).alias("is_kept"))
+    kept = failing.select("sync_id", F.lit(True).alias("is_kept"))
     rule = F.col("rule_name")
     tested = F.coalesce(
         *(F.when(rule == name, F.col(column)) for name, (column, _) in _line_rules().items())
@@ -62,7 +61,7 @@ def rule_violations(faulty: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"))
     )
     return (
-        join_per_key(violations, failing, ["sync_id"])
+        join_per_key(violations, kept, ["sync_id"])
         .withColumn("fails_day", (rule == "bad_qty") & F.col("is_kept").isNotNull())
         .drop("is_kept")
     )

@@ -42,19 +42,24 @@ def compare_items(
 ) -> DataFrame:
     """Both totals and their difference for every key on either side, matches included.
 
-    Keys with a null never pair: nothing says that two sides' uncoded lines are the same item.
+    ``candidate_rows`` counts the fact's rows behind each total. Keys with a null never pair:
+    nothing says that two sides' uncoded lines are the same item.
     """
     candidate, baseline = f"candidate_{measure}", f"baseline_{measure}"
-    paired = baseline_totals(warehouse, keys, measure).join(
-        candidate_totals(fact, keys, measure).drop("line_count"), list(keys), "full"
+    ours = candidate_totals(fact, keys, measure).withColumnRenamed("line_count", "candidate_rows")
+    return (
+        baseline_totals(warehouse, keys, measure)
+        .join(ours, list(keys), "full")
+        .select(
+            *keys,
+            presence(F.isnotnull("candidate_rows"), F.isnotnull("line_count")).alias("presence"),
+            "candidate_rows",
+            baseline,
+            candidate,
+            signed_diff(candidate, baseline).alias("diff"),
+        )
+        .withColumn("status", match_status("diff"))
     )
-    return paired.select(
-        *keys,
-        presence(F.col(candidate).isNotNull(), F.col("line_count").isNotNull()).alias("presence"),
-        baseline,
-        candidate,
-        signed_diff(candidate, baseline).alias("diff"),
-    ).withColumn("status", match_status("diff"))
 
 
 def mismatches(items: DataFrame) -> DataFrame:
@@ -64,7 +69,7 @@ def mismatches(items: DataFrame) -> DataFrame:
 
 def item_counts(items: DataFrame, keys: Sequence[str] = BRAND_DAY) -> DataFrame:
     """Per brand-day of a comparison, each side's items and how many differ."""
-    return items.groupBy(*keys).agg(*aliased(_item_metrics()))
+    return items.groupBy(*keys).agg(*aliased(item_metrics()))
 
 
 def with_verdict(counts: DataFrame) -> DataFrame:
@@ -82,7 +87,7 @@ def with_verdict(counts: DataFrame) -> DataFrame:
 
 def roll_up(items: DataFrame) -> DataFrame:
     """A comparison's mismatches per day, month and brand and overall, for signing off."""
-    metrics = _item_metrics()
+    metrics = item_metrics()
     figures = {
         "baseline_items": metrics["baseline_items"],
         "diff_item_count": metrics["diff_item_count"],
@@ -102,7 +107,8 @@ def roll_up(items: DataFrame) -> DataFrame:
     )
 
 
-def _item_metrics() -> dict[str, Column]:
+def item_metrics() -> dict[str, Column]:
+    """Aggregates over compared items: those of each side, and those that differ."""
     return {
         "baseline_items": F.count_if(F.col("presence") != "candidate_only"),
         "candidate_items": F.count_if(F.col("presence") != "baseline_only"),

@@ -2,10 +2,12 @@
 
 import logging
 from dataclasses import dataclass, fields, replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillproof.concurrency import side_by_side
 from tillproof.functions.amounts import or_zero
 from tillproof.operators.item_copies import (
     BASELINE,
@@ -40,6 +42,11 @@ class WithWarehouse:
     own: Source
     warehouse: Source
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that both sources read with."""
+        return self.own.spark
+
     def read(self, name: str, scope: Scope = EVERYTHING) -> DataFrame:
         """A table's rows within the scope, from wherever they belong."""
         if name == "warehouse_fact":
@@ -79,13 +86,14 @@ class Inputs:
 
 def load_inputs(source: Source, scope: Scope = EVERYTHING) -> Inputs:
     """The feeds of the scope, the shared lookups, and both copies of the brand's current items."""
-    brand = Scope(brand=scope.brand)
-    return Inputs(
-        **{name: source.read(name, scope) for name in _FEEDS},
-        **{name: source.read(name) for name in _SHARED_LOOKUPS},
-        scd_items=current_versions(source.read("scd_items", brand)),
-        item_master=source.read("item_master", brand),
-    )
+    scopes = {
+        **dict.fromkeys(_FEEDS, scope),
+        **dict.fromkeys(_SHARED_LOOKUPS, EVERYTHING),
+        **dict.fromkeys(_ITEM_LOOKUPS, Scope(brand=scope.brand)),
+    }
+    reads = (partial(source.read, name, table_scope) for name, table_scope in scopes.items())
+    inputs = Inputs(**dict(zip(scopes, side_by_side(source.spark, *reads))))
+    return replace(inputs, scd_items=current_versions(inputs.scd_items))
 
 
 def source_audit(inputs: Inputs) -> DataFrame:
@@ -101,13 +109,15 @@ def check_inputs(inputs: Inputs) -> Inputs:
 
     After a fallback both facts use the same lookup, so they no longer check each other there.
     """
-    for fallback in source_audit(inputs).where(~F.col("counts_match")).collect():
-        logger.warning(
-            "%s of brand %s has %d rows but the warehouse's copy has %d; using the warehouse's",
-            fallback.table_name,
-            fallback.brand,
-            fallback.primary_rows,
-            fallback.baseline_rows,
+    for audit in source_audit(inputs).collect():
+        logger.log(
+            logging.INFO if audit.counts_match else logging.WARNING,
+            "%s of brand %s has %d rows and the warehouse's copy %d; using the %s copy",
+            audit.table_name,
+            audit.brand,
+            audit.primary_rows,
+            audit.baseline_rows,
+            audit.chosen_copy,
         )
     return replace(inputs, **{name: chosen_copy(getattr(inputs, name)) for name in _ITEM_LOOKUPS})
 

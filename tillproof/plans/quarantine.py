@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillproof.concurrency import side_by_side
 from tillproof.operators.feed_quality import rule_violations, with_broken_rules
+from tillproof.operators.lines import unreadable_kept_lines
 from tillproof.schemas import TYPED_LINE_LAYOUT
-from tillproof.sources.stored import StoredTable
+from tillproof.sources.stored import StoredTable, partition_keys
 
 
 class Quarantine:
@@ -20,6 +22,11 @@ class Quarantine:
         """Store whole days of lines in place of earlier screenings; return the rules they break."""
         checked = with_broken_rules(lines)
         sound = F.col("broken_rules").isNull()
-        self.faulty.replace(checked.where(~sound), covering=lines)
-        self.clean.replace(checked.where(sound), covering=lines)
-        return rule_violations(self.faulty.read_partitions(lines), lines)
+        *_, days, failing = side_by_side(
+            lines.sparkSession,
+            lambda: self.clean.replace(checked.where(sound), covering=lines),
+            lambda: self.faulty.replace(checked.where(~sound), covering=lines),
+            lambda: partition_keys(lines),
+            lambda: unreadable_kept_lines(lines),
+        )
+        return rule_violations(self.faulty.read_folders(days), failing)

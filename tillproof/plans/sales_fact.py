@@ -114,8 +114,7 @@ class FactBuilder:
 
 def quantity_stages(lines: DataFrame) -> Stages:
     """Only the stages that decide quantities, for validating without any lookup."""
-    kept = kept_lines(lines)
-    return {"input_rows": lines, "deduped_rows": kept, "final_rows": kept}
+    return {"input_rows": lines, "final_rows": kept_lines(lines)}
 
 
 def map_columns(

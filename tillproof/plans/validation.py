@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillproof.concurrency import side_by_side
+from tillproof.functions.columns import aliased
 from tillproof.keys import BRAND_DAY
 from tillproof.operators.calendar import brand_days_in, brands_in, date_spine, within
 from tillproof.operators.dashboard import daily_report
-from tillproof.operators.item_comparison import compare_items, item_counts, with_verdict
+from tillproof.operators.item_comparison import compare_items, item_metrics, with_verdict
 from tillproof.operators.joins import join_per_key
 from tillproof.operators.lines import typed_lines, unreadable_kept_lines
+from tillproof.operators.rows import stack
 from tillproof.plans.inputs import check_inputs, load_inputs
 from tillproof.plans.sales_fact import FactBuilder, Stages, quantity_stages, stage_row_counts
 from tillproof.schemas import ITEM_METRICS, SUMMARY_METRICS
@@ -115,18 +117,26 @@ class Validation:
 
     def run(self) -> Outcome:
         """Validate all the brand-days. Those that fail are reported and don't stop the others."""
-        stages = self.build(self.lines)
-        items, counts, days = side_by_side(
+        days, (items, counts) = side_by_side(
             self.lines.sparkSession,
-            lambda: materialize(compare_items(stages["final_rows"], self.warehouse), "items"),
-            lambda: materialize(stage_row_counts(stages), "stage-counts"),
             lambda: materialize(self._days_with_failures(), "days"),
+            self._compare_and_count,
         )
         outcome = Outcome(materialize(_summaries(days, counts, items), "summaries"), items)
         for failure in outcome.failures().collect():
             logger.error("brand %s failed on %d: %s", *failure)
         return outcome
 
+    def _compare_and_count(self) -> list[DataFrame]:
+        """The compared items, which also count the last stage, and the other stages' counts."""
+        stages = dict(self.build(self.lines))
+        fact = stages.pop("final_rows")
+        return side_by_side(
+            self.lines.sparkSession,
+            lambda: materialize(compare_items(fact, self.warehouse), "items"),
+            lambda: materialize(stage_row_counts(stages), "stage-counts"),
+        )
+
     def _days_with_failures(self) -> DataFrame:
         if not self.bad_qty_fails:
             return self.brand_days.withColumn("failure_reason", F.lit(None).cast("string"))
@@ -153,11 +163,19 @@ def validate(source: Source, logs: RunLogs, scope: Scope) -> Outcome:
 
 def _summaries(days: DataFrame, counts: DataFrame, items: DataFrame) -> DataFrame:
     """One row for each of the days: zeros where it has no rows, and nulls if it failed."""
-    stages = [name for name in counts.columns if name not in BRAND_DAY]
+    stages = [*(name for name in counts.columns if name not in BRAND_DAY), "final_rows"]
+    compared = items.groupBy(*BRAND_DAY).agg(
+        F.sum("candidate_rows").alias("final_rows"), *aliased(item_metrics())
+    )
     figures = (
-        days.join(counts, list(BRAND_DAY), "left")
-        .join(item_counts(items), list(BRAND_DAY), "left")
-        .fillna(0, [*stages, *ITEM_METRICS])
+        stack([days.withColumn("is_asked_for", F.lit(True)), counts, compared])
+        .groupBy(*BRAND_DAY)
+        .agg(
+            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*stages, *ITEM_METRICS)),
+            F.max("failure_reason").alias("failure_reason"),
+            F.max("is_asked_for").alias("is_asked_for"),
+        )
+        .where("is_asked_for")
     )
     return with_verdict(figures).selectExpr(
         *BRAND_DAY,

@@ -114,4 +114,4 @@ def sampled_ticket_audit(
 
 def _compared_items(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, warehouse = facts(spark, data_dir)
-    return item_comparison.compare_items(kept_lines(feed), warehouse)
+    return item_comparison.compare_items(kept_lines(feed), warehouse).drop("candidate_rows")

@@ -113,6 +113,9 @@ class StoredTable:
         """
         self.finish_merge()
         merged = conform(update(self.read_partitions(touching)), self.layout)
+        if not self.exists():
+            self.replace(merged)
+            return
         with folders.folder_until_success(self.spark, f"{self.path}/{_PENDING}") as pending:
             merged.write.mode("append").parquet(pending)
             folders.touch(self.spark, f"{pending}/{_COMPLETE}")

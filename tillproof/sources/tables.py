@@ -12,6 +12,8 @@ from tillproof.scope import EVERYTHING, Scope
 class Source(Protocol):
     """Somewhere that input tables live."""
 
+    spark: SparkSession
+
     def read(self, name: str, scope: Scope = EVERYTHING) -> DataFrame:
         """A table's rows within the scope. A table that lacks a declared column is rejected."""
 

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillproof.concurrency import side_by_side
 from tillproof.keys import BRAND_DAY
 from tillproof.operators.joins import never_broadcast
 from tillproof.operators.lines import typed_lines
 from tillproof.operators.rows import stack
 from tillproof.schemas import TYPED_LINE_LAYOUT
+from tillproof.sources.stored import StoredTable, partition_keys
 from tillproof.streaming.job import StreamJob
 
 
@@ -27,10 +29,12 @@ class LineLanding(StreamJob):
         return typed_lines(raw_lines)
 
     def absorb(self, batch: DataFrame) -> None:
-        bad = F.col("has_bad_qty")
-        for table, rows in ((self.landed, batch.where(~bad)), (self.quarantined, batch.where(bad))):
-            known = never_broadcast(table.read_partitions(rows).select("sync_id"))
-            table.append(rows.distinct().join(known, "sync_id", "left_anti"))
+        days, bad = partition_keys(batch), F.col("has_bad_qty")
+        side_by_side(
+            self.spark,
+            lambda: _append_new(self.landed, batch.where(~bad), days),
+            lambda: _append_new(self.quarantined, batch.where(bad), days),
+        )
 
     def result(self) -> DataFrame:
         tables = {"landed": self.landed, "quarantined": self.quarantined}
@@ -39,3 +43,8 @@ class LineLanding(StreamJob):
             table.read().select("sync_id", F.lit(name).alias("destination"), *columns)
             for name, table in tables.items()
         )
+
+
+def _append_new(table: StoredTable, lines: DataFrame, days: list[int]) -> None:
+    known = never_broadcast(table.read_folders(days).select("sync_id"))
+    table.append(lines.dropDuplicates(["sync_id"]).join(known, "sync_id", "left_anti"))

@@ -74,7 +74,8 @@ class WindowedGroups(Groups):
         return rows.withColumns({name: total.over(group) for name, total in totals.items()})
 
     def with_order(self, rows, keys, by, name):
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*by)))
+        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*by)).cast("bigint")
+        return rows.withColumn(name, F.struct(*by, number.alias("row_id")))
 
     def accumulate(self, rows, keys, order, **columns):
         so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

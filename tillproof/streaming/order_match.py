@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.keys import TICKET
+from tillproof.operators.joins import join_per_key
 from tillproof.operators.lines import typed_lines
 from tillproof.operators.order_matching import UPDATE_COLUMNS, match_updates
 from tillproof.operators.rows import stack
@@ -30,7 +31,7 @@ class OrderMatch(StreamJob):
 
     Either feed may run days behind the other, which a join of two streams could only allow by
     keeping both in its state. Here the keys and times of both go to one table, and the outcomes of
-    the days that a batch touches are derived from it afresh; repeats in it change nothing.
+    the tickets that a batch touches are derived from it afresh; repeats in it change nothing.
     """
 
     inputs = ("online_orders", "pos_lines")
@@ -52,9 +53,15 @@ class OrderMatch(StreamJob):
 
     def absorb(self, batch: DataFrame) -> None:
         self.seen.append(batch)
-        seen = self.seen.read_partitions(batch)
+        tickets = batch.select(*TICKET).distinct()
+
+        def of_tickets(rows: DataFrame, how: str) -> DataFrame:
+            return join_per_key(rows, tickets, TICKET, how, nulls_pair=True)
+
+        seen = of_tickets(self.seen.read_partitions(batch), "left_semi")
         updates, lines = (seen.where(F.col(key).isNotNull()) for key in ("update_id", "sync_id"))
-        self.outcomes.replace(match_updates(updates, lines, self.tolerance_hours))
+        revised = match_updates(updates, lines, self.tolerance_hours)
+        self.outcomes.merge(batch, lambda stored: stack([of_tickets(stored, "left_anti"), revised]))
 
     def result(self) -> DataFrame:
         return self.outcomes.read()

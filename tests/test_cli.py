@@ -33,6 +33,11 @@ def test_validating_sets_the_exit_status_and_feeds_the_dashboard(run, data_dir,
     assert capsys.readouterr().out.count(f"|{DAY} ") == 1
 
 
+def test_the_dashboard_tells_a_wrong_folder_from_an_empty_page(run, tmp_path):
+    with pytest.raises(SystemExit, match="no logs"):
+        run("dashboard", "days", "--logs", tmp_path)
+
+
 def test_building_the_fact_for_a_day(run, data_dir, tmp_path):
     assert run("build-fact", "--data", data_dir, "--fact", tmp_path / "fact", "--day", DAY) == 0
     assert [file.parts[-3] for file in data_files(tmp_path / "fact")] == [f"date_skey={DAY}"]

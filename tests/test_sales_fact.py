@@ -77,6 +77,14 @@ def test_a_rerun_replaces_the_days_of_its_scope(spark, tmp_path):
     assert data_files(fact.path, f"date_skey={DAY + 2}/brand=B") == outside != set()
 
 
+def test_consumers_can_have_their_own_layout(spark, tmp_path):
+    layout = {"brand": "string", "date_skey": "int", "ticket_id": "bigint"}
+    fact = fact_table(spark, str(tmp_path / "fact"), {**layout, "plu": "string", "load_no": "int"})
+    source = ParquetFolder(spark, write_tables(tmp_path / "in", pos_lines=[sold(1, "A")]))
+    build_sales_fact(source, fact, aliases={"plu": "main_item_code"}, constants={"load_no": 7})
+    assert bag(fact.read()) == bag([("B", DAY, 1, "A", 7)])
+
+
 def test_a_line_key_counts_its_amounts_once(spark, tmp_path):
     def priced(sync_id, item_code, ticket_id, sales):
         amounts = {"orig_sales_amt": sales, "disc_amt": 1, "cost_amt": 2, "currency_code": "MOP"}

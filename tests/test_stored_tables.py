@@ -67,7 +67,7 @@ def test_a_merge_that_dies_while_swapping_files_loses_nothing(stored, rows, monk
 
     keys = ["date_skey", "brand", "key"]
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(StoredTable, "replace", die_halfway)
+        patch.setattr(StoredTable, "_write", die_halfway)
         stored.upsert(rows((1, "B", "k", 8)), keys)
     assert values(stored) == [3, 4]
 
@@ -87,6 +87,14 @@ def test_a_large_partition_is_written_by_several_tasks(spark, settings, tmp_path
     assert len(data_files(tmp_path, "date_skey=2")) == 1
 
 
+def test_a_table_without_partitions_is_never_overwritten(spark, rows, tmp_path):
+    plain = StoredTable(spark, str(tmp_path), LAYOUT, "value", partition_by=())
+    plain.append(rows((1, "B", "k", 1)))
+    with pytest.raises(ValueError, match="only be appended"):
+        plain.replace(rows((1, "B", "k", 2)))
+    assert values(plain) == [1]
+
+
 def logged(code, **values):
     run = {"run_id": 1, "brand": "B", "date_skey": DAY}
     return {**run, "detail_item_code": code, "diff": 0, **values}

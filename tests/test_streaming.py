@@ -79,6 +79,15 @@ def test_any_order_and_a_crash_give_the_same_result(spark, awkward_dir, tmp_path
     assert data_files(tmp_path) == complete
 
 
+def test_small_files_are_combined_now_and_then(spark, tmp_path):
+    job = LineLanding(spark, str(tmp_path))
+    job.batches_per_compaction = 2
+    for rows in ([sold(1)], [sold(2)], [sold(1), sold(3, day=DAY + 1)]):
+        landed = receive(job, *rows)
+    assert bag(landed, "sync_id") == bag([(1,), (2,), (3,)])
+    assert len(data_files(job.landed.path, f"date_skey={DAY}")) == 1
+
+
 def test_an_earlier_sent_copy_that_arrives_later_changes_the_verdict(spark, tmp_path):
     job = DayVerdicts(spark, str(tmp_path), warehouse(spark, booked(1, qty=2)))
     verdict = receive(job, sold(9, qty="3", ticket_id=1))

@@ -87,6 +87,19 @@ def test_a_range_equals_the_union_of_its_days(source, outcome):
     assert bag([tuple(summary) for summary in summaries]) == bag(outcome.summaries)
 
 
+def test_a_longer_range_takes_no_more_jobs(spark, small_dir):
+    def jobs(last_day):
+        context, group = spark.sparkContext, f"until {last_day}"
+        context.setJobGroup(group, group)
+        scope = Scope.between(20251101, last_day)
+        Validation.of_quantities(ParquetFolder(spark, small_dir), scope).run()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    # Adaptive execution may skip a stage or two that turn out empty.
+    assert 0 < jobs(20251130) <= jobs(20251102) + 5
+
+
 def test_a_reversed_range_does_nothing(source, logs, tmp_path):
     outcome = Validation.of_quantities(source, Scope.between(EMPTY, MATCHING)).run()
     outcome.append_to(logs)

@@ -78,6 +78,8 @@ def _build_fact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     logs = RunLogs(spark, args.logs)
+    if not logs.exist():
+        raise SystemExit(f"there are no logs in {args.logs}")
     if args.page == "summary":
         page = dashboard.summary_page(logs.summaries.read())
     elif args.page == "days":

@@ -16,7 +16,7 @@ def store_by_day(rows: DataFrame, path: str) -> StoredTable:
 
 def compact_logs(items: DataFrame, summaries: DataFrame, target: RunLogs) -> None:
     """Write new logs that hold only each day's newest finished run."""
-    if target.items.exists() or target.summaries.exists():
+    if target.exist():
         raise FileExistsError(f"compacted logs need a new place, but {target.items.path} is in use")
     target.items.append(items_in_force(items, summaries))
     target.summaries.append(runs_in_force(summaries))

@@ -25,7 +25,7 @@ from tillproof.operators.groups import Groups, split_hot_groups
 from tillproof.operators.lines import kept_lines, typed_lines, with_business_keys, with_item_roles
 from tillproof.operators.rows import stack
 from tillproof.plans.inputs import Inputs, check_inputs, load_inputs
-from tillproof.schemas import STAGE_COUNTS, conform
+from tillproof.schemas import STAGE_COUNTS, Layout, conform
 from tillproof.scope import EVERYTHING, Scope
 from tillproof.sources.stored import BY_BRAND_DAY, StoredTable
 from tillproof.sources.tables import Source
@@ -40,13 +40,16 @@ DEFAULT_CONSTANTS = {"create_by": "tillproof"}
 class FactBuilder:
     """The rules that turn lines into the fact, over a set of checked inputs.
 
-    ``constants`` fill fact columns that are the same on every row, such as who loaded it and when.
-    Nothing is taken from the clock, so a rerun gives the same fact.
+    ``layout`` is what the fact's consumers expect, and ``aliases`` name the columns that they know
+    under another name. ``constants`` fill those that are the same on every row, such as who loaded
+    it and when. Nothing is taken from the clock, so a rerun gives the same fact.
     """
 
     inputs: Inputs
     rules: AttributeRules = DEFAULT_RULES
-    constants: Mapping[str, Any] = field(default_factory=DEFAULT_CONSTANTS.copy)
+    layout: Layout = field(default_factory=lambda: FACT_LAYOUT)
+    aliases: Mapping[str, str] = field(default_factory=lambda: FACT_ALIASES)
+    constants: Mapping[str, Any] = field(default_factory=lambda: DEFAULT_CONSTANTS)
 
     def store(self, lines: DataFrame, table: StoredTable) -> None:
         """Build the fact of whole brand-days of lines, and store it in place of those days."""
@@ -99,7 +102,8 @@ class FactBuilder:
             .transform(measures.with_main_item_measures)
             .transform(measures.with_detail_item_measures)
         )
-        mapped = map_columns(with_sales_attributes(measured, self.rules), self.constants)
+        classified = with_sales_attributes(measured, self.rules)
+        mapped = map_columns(classified, self.constants, self.aliases)
         deduped = duplicates.drop_surplus_copies(mapped)
         return {
             "day_part_rows": timed,
@@ -108,7 +112,7 @@ class FactBuilder:
             "measured_rows": measured,
             "mapped_rows": mapped,
             "deduped_rows": deduped,
-            "final_rows": conform(deduped, FACT_LAYOUT),
+            "final_rows": conform(deduped, self.layout),
         }
 
 
@@ -145,20 +149,20 @@ def stage_row_counts(stages: Stages) -> DataFrame:
     return stages["input_rows"].sparkSession.sql(statement, **stages)
 
 
-def fact_table(spark: SparkSession, path: str) -> StoredTable:
+def fact_table(spark: SparkSession, path: str, layout: Layout = FACT_LAYOUT) -> StoredTable:
     """The stored fact at a path, divided by day and brand."""
-    return StoredTable(spark, path, FACT_LAYOUT, "ticket_id", BY_BRAND_DAY)
+    return StoredTable(spark, path, layout, "ticket_id", BY_BRAND_DAY)
 
 
 def build_sales_fact(
-    source: Source,
-    table: StoredTable,
-    scope: Scope = EVERYTHING,
-    rules: AttributeRules = DEFAULT_RULES,
+    source: Source, table: StoredTable, scope: Scope = EVERYTHING, **options: Any
 ) -> None:
-    """Build the fact for a scope and store it in place of all that the table held for it."""
+    """Build the fact for a scope and store it in place of all that the table held for it.
+
+    ``options`` are the ``rules``, ``aliases`` and ``constants`` of ``FactBuilder``.
+    """
     inputs = check_inputs(load_inputs(source, scope))
     lines = typed_lines(inputs.pos_lines)
     if table.exists():
         table.clear(scope.select(brand_days_in(table.read())).subtract(brand_days_in(lines)))
-    FactBuilder(inputs, rules).store(lines, table)
+    FactBuilder(inputs, layout=table.layout, **options).store(lines, table)

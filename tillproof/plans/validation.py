@@ -55,7 +55,7 @@ class Outcome:
 
     def append_to(self, logs: RunLogs) -> None:
         """Log every brand-day that didn't fail as its next run, keeping its earlier ones."""
-        if logs.items.exists() or logs.summaries.exists():
+        if logs.exist():
             logs.append(*self._as_runs(materialize(logs.next_runs(self._finished()), "runs")))
         else:
             logs.append(*self.as_first_runs())

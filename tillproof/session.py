@@ -1,6 +1,7 @@
-"""A Spark session for the command line. The library itself works with any session."""
+"""Spark sessions and their settings. The library works with any session, not only its own."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,3 +25,23 @@ def create_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value within the block. It must be one on which no result depends.
+
+    If another thread's block already holds the value, that block alone puts the old one back.
+    """
+    before = spark.conf.get(name, None)
+    if before == value:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

@@ -20,6 +20,12 @@ def children(spark: SparkSession, folder: str) -> dict[str, str]:
     return {path.rsplit("/", 1)[1]: path for path in paths}
 
 
+def file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The sizes in bytes of the files directly below a folder."""
+    system, location = _locate(spark, folder)
+    return [entry.getLen() for entry in system.listStatus(location) if entry.isFile()]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     system, location = _locate(spark, path)

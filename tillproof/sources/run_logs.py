@@ -28,6 +28,10 @@ class RunLogs:
         self.items = log("item_diff_log", "detail_item_code", "diff")
         self.summaries = log("summary_log", *SUMMARY_METRICS)
 
+    def exist(self) -> bool:
+        """Whether anything was ever logged."""
+        return self.items.exists() or self.summaries.exists()
+
     def append(self, items: DataFrame | None = None, summaries: DataFrame | None = None) -> None:
         """Add runs to the logs. A missing or empty result writes nothing, not even a header."""
         for log, rows in ((self.items, items), (self.summaries, summaries)):

@@ -1,13 +1,13 @@
 """A folder of partitioned files that jobs append to, replace parts of and merge into."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillproof.schemas import Layout, conform, no_rows
+from tillproof.schemas import Layout, conform, from_rows, no_rows
+from tillproof.session import temporary_setting
 from tillproof.sources import folders
 from tillproof.sources.formats import PARQUET, FileFormat
 
@@ -20,6 +20,9 @@ _PENDING = "_pending"
 _COMPLETE = "_COMPLETE"
 _PUBLISHED = "_PUBLISHED"
 
+_SMALL_FILE_BYTES = 4 * 2**20
+_SMALLEST_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 
 def partition_keys(rows: DataFrame, name: str = "date_skey") -> list[int]:
     """The values of a column by which tables are divided into folders, and so are few."""
@@ -74,6 +77,7 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving all stored ones as they are."""
+        self.finish_merge()
         self._write(self.balance(rows), "append")
 
     def replace(
@@ -84,8 +88,7 @@ class StoredTable:
         Partitions in which ``covering`` has rows are replaced too, if need be by nothing. Rows
         that went through ``balance`` before they were widened need no second shuffle.
         """
-        if not self.partition_by:
-            raise ValueError(f"{self.path} has no partitions and can only be appended to")
+        self.finish_merge()
         if covering is not None and self.exists():
             self.clear(self._matching(self._partitions(covering), rows, "left_anti"))
         self._write(rows if balanced else self.balance(rows), "overwrite")
@@ -109,7 +112,7 @@ class StoredTable:
 
         Swapping a partition's files isn't atomic, and here the old ones are the only copy of their
         rows. So the result is first written in full beside the table. If the application dies
-        during the swap, the next merge finishes it from there before it reads anything.
+        during the swap, the next write finishes it from there before it does anything else.
         """
         self.finish_merge()
         merged = conform(update(self.read_partitions(touching)), self.layout)
@@ -121,6 +124,17 @@ class StoredTable:
             folders.touch(self.spark, f"{pending}/{_COMPLETE}")
             self._publish(pending)
 
+    def compact(self) -> None:
+        """Rewrite the days, or other numbered folders, that have gathered several small files."""
+        (outer,) = self.partition_by
+        crowded = [
+            (int(name.removeprefix(f"{outer}=")),)
+            for name, path in self._entries().items()
+            if sum(size < _SMALL_FILE_BYTES for size in folders.file_sizes(self.spark, path)) > 1
+        ]
+        if crowded:
+            self.merge(from_rows(self.spark, crowded, {outer: "int"}), lambda stored: stored)
+
     def finish_merge(self) -> None:
         """Publish a merge that an earlier application prepared but didn't see through."""
         for pending in folders.children(self.spark, f"{self.path}/{_PENDING}").values():
@@ -129,7 +143,8 @@ class StoredTable:
                 self._publish(pending)
 
     def _publish(self, pending: str) -> None:
-        self.replace(PARQUET.load(self.spark.read, [pending], self.layout))
+        merged = PARQUET.load(self.spark.read, [pending], self.layout)
+        self._write(self.balance(merged), "overwrite")
         folders.touch(self.spark, f"{pending}/{_PUBLISHED}")
 
     def _partitions(self, rows: DataFrame) -> DataFrame:
@@ -156,23 +171,9 @@ class StoredTable:
         return rows.where(f"{self.never_null} IS NOT NULL")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
+        if mode != "append" and not self.partition_by:
+            raise ValueError(f"{self.path} has no partitions and can only be appended to")
         writer = conform(rows, self.layout).write.partitionBy(*self.partition_by).mode(mode)
-        with _small_tasks_allowed(rows.sparkSession):
+        # Writing costs per file, so many small partitions must not be left to a single task.
+        with temporary_setting(rows.sparkSession, _SMALLEST_TASK_SETTING, "1b"):
             self.file_format.save(writer.option("partitionOverwriteMode", "dynamic"), self.path)
-
-
-@contextmanager
-def _small_tasks_allowed(spark: SparkSession) -> Iterator[None]:
-    """Keep Spark from giving many small partitions to one task: here the cost is per file.
-
-    A value that the session already has is left alone.
-    """
-    setting = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, "1b")
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)

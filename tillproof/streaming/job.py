@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillproof.schemas import TABLES, Layout, ddl
+from tillproof.session import temporary_setting
 from tillproof.sources.stored import BY_DAY, StoredTable
 
 
@@ -25,9 +26,13 @@ class StreamJob(ABC):
     inputs: tuple[str, ...] = ("pos_lines",)
     output_mode = "append"
 
+    # Every batch leaves a file in each day that it appends to. After so many, they are combined.
+    batches_per_compaction = 100
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._tables: list[StoredTable] = []
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
@@ -46,11 +51,15 @@ class StreamJob(ABC):
         inboxes: Mapping[str, str],
         interval: str | None = None,
         files_per_batch: int = 1_000,
+        partitions: int | None = None,
     ) -> StreamingQuery:
         """Follow the Parquet files that arrive in each input's folder.
 
         With an ``interval`` such as '1 minute' the job runs until it is stopped. Without one it
         works off the files that are there and ends.
+
+        Batches and state are far smaller than what the session's shuffles are sized for, so they
+        have their own number of ``partitions``, by default one per core. The first start fixes it.
         """
         streams = (
             self.spark.readStream.schema(ddl(TABLES[name]))
@@ -59,22 +68,30 @@ class StreamJob(ABC):
             for name in self.inputs
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
-            .start()
         )
+        partitions = partitions or self.spark.sparkContext.defaultParallelism
+        with temporary_setting(self.spark, "spark.sql.shuffle.partitions", str(partitions)):
+            return writer.start()
 
     def table(
         self, name: str, layout: Layout, never_null: str, partition_by: tuple[str, ...] = BY_DAY
     ) -> StoredTable:
-        """One of the job's stored tables."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", layout, never_null, partition_by)
+        """Declare one of the job's stored tables."""
+        table = StoredTable(self.spark, f"{self.folder}/{name}", layout, never_null, partition_by)
+        self._tables.append(table)
+        return table
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        for table in self._tables:
+            table.finish_merge()
+            if batch_id and batch_id % self.batches_per_compaction == 0:
+                table.compact()
         if self.output_mode != "append":
             # A batch is read several times, and every reading would update the state again.
             batch.persist()

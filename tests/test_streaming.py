@@ -11,8 +11,10 @@ from tests.support import assert_matches_sql, bag, data_files
 from tillproof.operators.order_matching import match_updates
 from tillproof.queries import streams_sql
 from tillproof.schemas import TABLES
+from tillproof.sources.run_logs import RunLogs
 from tillproof.sources.tables import ParquetFolder
 from tillproof.streaming.dashboard import DashboardRefresh
+from tillproof.streaming.job import arrivals
 from tillproof.streaming.landing import LineLanding
 from tillproof.streaming.order_match import OrderMatch
 from tillproof.streaming.store_activity import HourlyVolume, StoreOutages
@@ -35,8 +37,8 @@ def deliver(job, name, rows):
 
 
 def catch_up(job):
-    inboxes = {name: f"{job.folder}/inbox/{name}" for name in job.inputs}
-    job.start(inboxes, files_per_batch=1).awaitTermination()
+    streams = (arrivals(job.spark, name, f"{job.folder}/inbox/{name}", 1) for name in job.inputs)
+    job.start(*streams).awaitTermination()
 
 
 def receive(job, *rows):
@@ -95,6 +97,21 @@ def test_an_earlier_sent_copy_that_arrives_later_changes_the_verdict(spark, tmp_
     assert bag(receive(job, sold(1, qty="2")), "final_rows", "status") == bag([(1, "match")])
 
 
+def test_the_dashboard_follows_the_csv_log(spark, tmp_path):
+    logs, job = RunLogs(spark, str(tmp_path / "logs")), DashboardRefresh(spark, str(tmp_path))
+
+    def log(run_id, diff):
+        row = {"run_id": run_id, "brand": "B", "date_skey": DAY, "diff": diff}
+        logs.append(table(spark, "item_diff_log", [{**row, "detail_item_code": "two\nlines"}]))
+        job.start(logs.items.follow()).awaitTermination()
+        return tuple(job.result().select("run_id", "total_items", "status").first())
+
+    assert log(2, 0) == (2, 1, "match")
+    assert log(1, 5) == (2, 1, "match")
+    assert log(2, 5) == (2, 2, "mismatch")
+    assert log(3, 0) == (3, 1, "match")
+
+
 def test_late_sales_shorten_and_then_withdraw_an_outage(spark, tmp_path):
     def sale(day, time):
         return sold(1, day=day, trans_time=time)
@@ -113,11 +130,11 @@ def test_both_ends_of_the_tolerance_match(spark, either_way):
         {**order, "update_id": 2, "updated_at": at(DAY, -30)},
         {**order, "update_id": 3, "updated_at": at(DAY, 24), "ticket_id": None},
     ]
-    arrivals = [
+    feed = [
         sold(number, ticket_id=1, received_at=at(DAY, hour))
         for number, hour in enumerate((-0.001, 0, 48, 48.001))
     ]
-    matched = match_updates(table(spark, "online_orders", updates * 2), lines(spark, *arrivals * 2))
+    matched = match_updates(table(spark, "online_orders", updates * 2), lines(spark, *feed * 2))
     assert bag(matched, "update_id", "matched_rows", "first_received_at", "status") == bag(
         [(1, 2, at(DAY), "matched"), (2, 0, None, "unmatched"), (3, 0, None, "unmatched")]
     )

@@ -21,6 +21,7 @@ from tillproof.sources.database import Database
 from tillproof.sources.run_logs import RunLogs
 from tillproof.sources.tables import ParquetFolder, Source
 from tillproof.streaming.dashboard import DashboardRefresh
+from tillproof.streaming.job import arrivals
 from tillproof.streaming.landing import LineLanding
 from tillproof.streaming.order_match import OrderMatch
 from tillproof.streaming.store_activity import HourlyVolume, StoreOutages
@@ -47,6 +48,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error("--to needs --day")
     if args.command == "stream" and _STREAMS[args.job] is DayVerdicts and not args.data:
         parser.error("day-verdicts needs --data to find the warehouse")
+    if args.command == "stream" and _STREAMS[args.job] is not DashboardRefresh and args.logs:
+        parser.error(f"{args.job} reads from --inbox")
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name:<28}{query.__doc__}")
@@ -77,9 +80,7 @@ def _build_fact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
-    logs = RunLogs(spark, args.logs)
-    if not logs.exist():
-        raise SystemExit(f"there are no logs in {args.logs}")
+    logs = _existing_logs(spark, args)
     if args.page == "summary":
         page = dashboard.summary_page(logs.summaries.read())
     elif args.page == "days":
@@ -95,8 +96,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         job = DayVerdicts(spark, args.state, _source(spark, args).read("warehouse_fact"))
     else:
         job = kind(spark, args.state)
-    inboxes = {name: f"{args.inbox}/{name}" for name in job.inputs}
-    job.start(inboxes, args.interval).awaitTermination()
+    if args.logs:
+        streams = [_existing_logs(spark, args).items.follow()]
+    else:
+        streams = [arrivals(spark, name, f"{args.inbox}/{name}") for name in job.inputs]
+    job.start(*streams, interval=args.interval).awaitTermination()
     _deliver(job.result(), args)
 
 
@@ -104,6 +108,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(all_queries()[args.name](spark, args.data), args)
 
 
+def _existing_logs(spark: SparkSession, args: argparse.Namespace) -> RunLogs:
+    logs = RunLogs(spark, args.logs)
+    if not logs.exist():
+        raise SystemExit(f"there are no logs in {args.logs}")
+    return logs
+
+
 def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
     files = ParquetFolder(spark, args.data)
     if args.warehouse is None:
@@ -168,7 +179,9 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = commands.add_parser("stream", help="run a streaming job")
     stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("--inbox", required=True, help="folder with a subfolder per input table")
+    origin = stream.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--inbox", help="folder with a subfolder per input table")
+    origin.add_argument("--logs", help="folder of the two logs, for dashboard-refresh")
     stream.add_argument("--state", required=True, help="folder for the job's tables and progress")
     stream.add_argument("--interval", help="such as '1 minute' (default: catch up and stop)")
     _add_source(stream, required=False)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillproof.functions.amounts import total
-from tillproof.keys import BRAND_DAY, POSITION
+from tillproof.keys import BRAND_DAY, POSITION, TICKET
 from tillproof.operators.graphs import follow_parents
 from tillproof.operators.groups import Groups, per_group
 from tillproof.operators.joins import join_per_key, never_broadcast
@@ -50,7 +50,7 @@ def combo_mix(lines: DataFrame) -> DataFrame:
     """The components sold under each main item, and on what share of its positions."""
     main_item = ("brand", "main_item_code")
     mix = materialize(
-        per_group(lines, POSITION, _items_per_position)
+        per_group(lines, TICKET, _items_per_position)
         .groupBy(*main_item, "detail_item_code", "is_parent")
         .agg(F.count("*").alias("position_count"), total("qty").alias("component_qty")),
         "combo-mix",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.fact_layout import FACT_ALIASES, FACT_LAYOUT, SYNC_ID_COLUMN
-from tillproof.keys import LINE_COLUMNS, LINE_KEY, POSITION, SOLD_LINE, TICKET, TICKET_COLUMNS
+from tillproof.keys import LINE_COLUMNS, SOLD_LINE, TICKET, TICKET_COLUMNS
 from tillproof.operators import duplicates, lookups, measures, time_bands
 from tillproof.operators.attributes import ATTRIBUTES, with_sales_attributes
 from tillproof.operators.groups import Groups, per_group
@@ -237,7 +237,7 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines whose key occurs once, and then those whose key is repeated."""
-    marked = per_group(lines(spark, data_dir), LINE_KEY, duplicates.mark_duplicates)
+    marked = per_group(lines(spark, data_dir), TICKET, duplicates.mark_duplicates)
     return stack(duplicates.split_branches(marked)).select(
         "sync_id", *LINE_COLUMNS, "item_code", "key_rows", "is_duplicate"
     )
@@ -245,7 +245,7 @@ def split_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeated line's share of its key's sales and discount."""
-    ratios = per_group(lines(spark, data_dir), LINE_KEY, _ratios)
+    ratios = per_group(lines(spark, data_dir), TICKET, _ratios)
     return ratios.select("sync_id", *LINE_COLUMNS, *_RATIOS)
 
 
@@ -256,13 +256,13 @@ def allocate_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     def numbered(rows: DataFrame, groups: Groups) -> DataFrame:
         return duplicates.with_copy_numbers(_allocations(rows, groups), groups)
 
-    allocated = per_group(_amounts(spark, data_dir), LINE_KEY, numbered)
+    allocated = per_group(_amounts(spark, data_dir), TICKET, numbered)
     return allocated.select(*LINE_COLUMNS, "copy_no", *values)
 
 
 def finalize_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated lines with their allocations booked on each item's first copy."""
-    return per_group(_amounts(spark, data_dir), LINE_KEY, _bookings).select("sync_id", *_BOOKED)
+    return per_group(_amounts(spark, data_dir), TICKET, _bookings).select("sync_id", *_BOOKED)
 
 
 def merge_branches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,7 +272,7 @@ def merge_branches(spark: SparkSession, data_dir: str) -> DataFrame:
         unique = duplicates.split_branches(duplicates.mark_duplicates(rows, groups)).unique
         return duplicates.merge_branches(unique, _bookings(rows, groups))
 
-    return per_group(_amounts(spark, data_dir), LINE_KEY, merged).select(
+    return per_group(_amounts(spark, data_dir), TICKET, merged).select(
         "sync_id", "is_duplicate", *_BOOKED
     )
 
@@ -283,7 +283,7 @@ def dedupe_by_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _placed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return per_group(lines(spark, data_dir), POSITION, with_item_roles)
+    return per_group(lines(spark, data_dir), TICKET, with_item_roles)
 
 
 def _amounts(spark: SparkSession, data_dir: str) -> DataFrame:

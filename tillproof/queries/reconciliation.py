@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillproof.keys import ITEM_DAY
+from tillproof.keys import ITEM_DAY, LINE_COLUMNS
 from tillproof.operators import detail_comparison, estimates, item_comparison
 from tillproof.operators.calendar import brands_in
 from tillproof.operators.lines import kept_lines
+from tillproof.plans import repair
 from tillproof.plans.results import store_by_day
 from tillproof.queries.common import facts, lines, output, table
 from tillproof.scope import EVERYTHING, Scope
@@ -88,6 +89,16 @@ def reconcile_online_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return detail_comparison.unsettled_orders(orders, lines(spark, data_dir))
 
 
+def repair_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the feed into a stored copy of the warehouse; return the copy with what was done."""
+    feed, warehouse = facts(spark, data_dir)
+    copy = repair.warehouse_copy(spark, output(spark, out_dir, "repaired_warehouse"))
+    repair.copy_warehouse(warehouse, copy)
+    repair.repair_warehouse(copy, feed)
+    values = (*repair.REPAIRED_VALUES, "repair_action")
+    return copy.read().select(*LINE_COLUMNS, "detail_item_code", *values)
+
+
 def approx_distinct_coverage(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

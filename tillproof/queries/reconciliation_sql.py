@@ -131,6 +131,20 @@ FROM {newest("online_orders", "brand, order_no", "update_id")}
 LEFT JOIN (SELECT {TICKET}, {total(_NET)} AS ticket_amt FROM kept GROUP BY ALL) USING ({TICKET})
 WHERE order_status = 'completed' AND finding IS NOT NULL"""
 
+_REPAIRED = f"{LINE_KEY}, detail_item_code, qty, orig_sales_amt, disc_amt"
+
+REPAIR_WAREHOUSE = f"""
+WITH {KEPT},
+trusted AS (SELECT * FROM kept QUALIFY NOT bool_or(has_bad_qty) OVER (PARTITION BY {TICKET})),
+actions AS (
+    SELECT sync_id, CASE WHEN count(w.ticket_id) = 0 THEN 'inserted'
+        WHEN count(*) = 1 AND max({changes("k", "w", "qty", "orig_sales_amt", "disc_amt")}) = ''
+        THEN 'unchanged' ELSE 'updated' END AS repair_action
+    FROM trusted k LEFT JOIN warehouse_fact w ON {same_line("k", "w")} GROUP BY sync_id)
+SELECT {_REPAIRED}, repair_action FROM trusted JOIN actions USING (sync_id)
+UNION ALL
+SELECT {_REPAIRED}, 'untouched' FROM warehouse_fact ANTI JOIN trusted USING ({TICKET})"""
+
 # The exact figures that fingerprints, sketches, quantiles and samples stand in for.
 
 _CONTENT = "list((ticket_id, ticket_seq, ticket_sub_seq, detail_item_code, qty))"

@@ -32,6 +32,14 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def move(spark: SparkSession, folder: str, new_path: str) -> None:
+    """Give a folder a path that isn't in use, so that all of its files appear there at once."""
+    (system, location), (_, target) = _locate(spark, folder), _locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"could not move {folder} to {new_path}")
+
+
 def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a name of its own, which is removed when the application ends."""
     folder = _new_folder(spark, parent, prefix)

@@ -5,6 +5,7 @@ from typing import Protocol
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from tillproof.schemas import Layout, conform, ddl, require_columns
 
@@ -15,6 +16,9 @@ class FileFormat(Protocol):
     def load(self, reader: DataFrameReader, paths: list[str], layout: Layout) -> DataFrame:
         """Read files or folders in the declared layout."""
 
+    def follow(self, reader: DataStreamReader, path: str) -> DataFrame:
+        """Read a folder's files as they appear."""
+
     def save(self, writer: DataFrameWriter, path: str) -> None:
         """Finish a write."""
 
@@ -25,6 +29,9 @@ class Parquet(FileFormat):
     def load(self, reader: DataFrameReader, paths: list[str], layout: Layout) -> DataFrame:
         return conform(reader.schema(ddl(layout)).parquet(*paths), layout)
 
+    def follow(self, reader: DataStreamReader, path: str) -> DataFrame:
+        return reader.parquet(path)
+
     def save(self, writer: DataFrameWriter, path: str) -> None:
         writer.parquet(path)
 
@@ -44,6 +51,17 @@ class Csv(FileFormat):
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     }
+    _READING = {
+        **_DIALECT,
+        "multiLine": True,
+        "enforceSchema": False,
+        "mode": "FAILFAST",
+        # Spark reads any text equal to nullValue as null, even in quotes. With a marker that can't
+        # occur, only unquoted empty fields are null.
+        "nullValue": uuid4().hex,
+        # Unless it is given another, the parser takes NUL for the escape of escapes and drops it.
+        "charToEscapeQuoteEscaping": '"',
+    }
 
     # A file whose values may hold line breaks can't be split between tasks, so none gets large.
     _ROWS_PER_FILE = 2_000_000
@@ -52,16 +70,15 @@ class Csv(FileFormat):
         self._required = tuple(required)
 
     def load(self, reader: DataFrameReader, paths: list[str], layout: Layout) -> DataFrame:
-        # Unless it is given another, the parser takes NUL for the escape of escapes and drops it.
-        reader = reader.options(multiLine=True, charToEscapeQuoteEscaping='"', **self._DIALECT)
+        reader = reader.options(**self._READING)
         header = reader.csv(paths[0]).columns
         require_columns(header, self._required, f"the header of {paths[0]}")
-        # Spark reads any text equal to nullValue as null, even in quotes. With a marker that can't
-        # occur, only unquoted empty fields are null.
-        reader = reader.options(nullValue=uuid4().hex, enforceSchema=False, mode="FAILFAST")
         as_found = {name: layout.get(name, "string") for name in header}
         return conform(reader.schema(ddl(as_found)).csv(paths), layout)
 
+    def follow(self, reader: DataStreamReader, path: str) -> DataFrame:
+        return reader.options(**self._READING).csv(path)
+
     def save(self, writer: DataFrameWriter, path: str) -> None:
         writer.options(maxRecordsPerFile=self._ROWS_PER_FILE, **self._DIALECT).csv(path)
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillproof.schemas import Layout, conform, from_rows, no_rows
+from tillproof.schemas import Layout, conform, ddl, from_rows, no_rows
 from tillproof.session import temporary_setting
 from tillproof.sources import folders
 from tillproof.sources.formats import PARQUET, FileFormat
@@ -53,6 +53,11 @@ class StoredTable:
         """The rows that the table holds now; read again after any write."""
         return self._load(list(self._entries().values()))
 
+    def follow(self) -> DataFrame:
+        """The stream of the rows of a table that exists and is only ever appended to."""
+        reader = self.spark.readStream.schema(ddl(self.layout))
+        return self._as_written(self.file_format.follow(reader, self.path))
+
     def read_folders(self, keys: Iterable[int]) -> DataFrame:
         """The rows of some days, months or whatever else the first partition column numbers.
 
@@ -163,7 +168,9 @@ class StoredTable:
         reader = self.spark.read
         if self.partition_by:
             reader = reader.option("basePath", self.path)
-        rows = self.file_format.load(reader, paths, self.layout)
+        return self._as_written(self.file_format.load(reader, paths, self.layout))
+
+    def _as_written(self, rows: DataFrame) -> DataFrame:
         for name in self.partition_by:
             if self.layout[name] == "string":
                 # A folder name can't hold empty text; Spark hands it back as null.

@@ -6,7 +6,6 @@ kept in tables divided by day, of which a batch reads just the days that it touc
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +15,12 @@ from tillproof.session import temporary_setting
 from tillproof.sources.stored import BY_DAY, StoredTable
 
 
+def arrivals(spark: SparkSession, name: str, inbox: str, files_per_batch: int = 1_000) -> DataFrame:
+    """The stream of an input table's Parquet files as they appear in a folder."""
+    reader = spark.readStream.schema(ddl(TABLES[name]))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+
+
 class StreamJob(ABC):
     """A job that keeps its tables and its progress below one folder.
 
@@ -47,26 +52,16 @@ class StreamJob(ABC):
         """The outcome so far, read from the stored tables."""
 
     def start(
-        self,
-        inboxes: Mapping[str, str],
-        interval: str | None = None,
-        files_per_batch: int = 1_000,
-        partitions: int | None = None,
+        self, *streams: DataFrame, interval: str | None = None, partitions: int | None = None
     ) -> StreamingQuery:
-        """Follow the Parquet files that arrive in each input's folder.
+        """Follow one stream for each of ``inputs``.
 
         With an ``interval`` such as '1 minute' the job runs until it is stopped. Without one it
-        works off the files that are there and ends.
+        works off what has arrived and ends.
 
         Batches and state are far smaller than what the session's shuffles are sized for, so they
         have their own number of ``partitions``, by default one per core. The first start fixes it.
         """
-        streams = (
-            self.spark.readStream.schema(ddl(TABLES[name]))
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(inboxes[name])
-            for name in self.inputs
-        )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.transform(*streams)

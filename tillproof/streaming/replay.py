@@ -1,11 +1,15 @@
 """Backfilling a streaming job from stored tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillproof.concurrency import side_by_side
 from tillproof.operators.rows import split_at
+from tillproof.sources import folders
 from tillproof.sources.tables import Source
-from tillproof.streaming.job import StreamJob
+from tillproof.streaming.job import StreamJob, arrivals
 
 # The never-null column that tells in which order each table's rows arrived.
 _ARRIVAL = {"pos_lines": "received_at", "online_orders": "updated_at", "item_diff_log": "run_id"}
@@ -16,12 +20,17 @@ def replay(job: StreamJob, source: Source, deliveries: int = 3) -> DataFrame:
 
     After each delivery the job catches up and stops; for the next it resumes from saved progress.
     """
-    inboxes = {name: f"{job.folder}/inbox/{name}" for name in job.inputs}
-    parts = [_by_arrival(source.read(name), _ARRIVAL[name], deliveries) for name in job.inputs]
-    for delivery in zip(*parts):
-        for inbox, rows in zip(inboxes.values(), delivery):
-            rows.write.mode("append").parquet(inbox)
-        job.start(inboxes).awaitTermination()
+    spark, outbox, inbox = job.spark, f"{job.folder}/outbox", f"{job.folder}/inbox"
+    writes = (
+        partial(rows.write.parquet, f"{outbox}/{number}/{name}")
+        for name in job.inputs
+        for number, rows in enumerate(_by_arrival(source.read(name), _ARRIVAL[name], deliveries))
+    )
+    side_by_side(spark, *writes)
+    for number in range(deliveries):
+        folders.move(spark, f"{outbox}/{number}", f"{inbox}/{number}")
+        streams = (arrivals(spark, name, f"{inbox}/*/{name}") for name in job.inputs)
+        job.start(*streams).awaitTermination()
     return job.result()
 
 

@@ -49,6 +49,14 @@ def test_saving_a_query(run, spark, data_dir, tmp_path):
     assert by_key(saved, "ticket_id", "finding") == {2: "missing_in_warehouse"}
 
 
+def test_queries_take_their_parameters_by_name(run, data_dir, capsys):
+    probe = ("query", "item_probe", "--data", data_dir, "--param")
+    assert run(*probe, "item_code=UNBOOKED") == 0
+    assert "UNBOOKED" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="item_code"):
+        run(*probe, "item=A")
+
+
 def test_a_stream_catches_up_and_stops(run, tmp_path, capsys):
     (tmp_path / "pos_lines").mkdir()
     delivery = arrow_table(TABLES["pos_lines"], [sold(1, qty="x")])

@@ -4,6 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from inspect import signature
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from tillproof.plans import recovery
 from tillproof.plans.inputs import WithWarehouse
 from tillproof.plans.sales_fact import build_sales_fact, fact_table
 from tillproof.plans.validation import Validation
-from tillproof.queries.catalog import all_queries
+from tillproof.queries.catalog import Query, all_queries
 from tillproof.scope import Scope, parse_day
 from tillproof.session import create_session
 from tillproof.sources.database import Database
@@ -52,7 +53,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"{args.job} reads from --inbox")
     if args.command == "list":
         for name, query in all_queries().items():
-            print(f"{name:<28}{query.__doc__}")
+            print(f"{name:<28}{query.__doc__}", *(f"[{option}]" for option in _parameters(query)))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     return args.run(create_session(args.master), args) or 0
@@ -105,7 +106,23 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(all_queries()[args.name](spark, args.data), args)
+    query = all_queries()[args.name]
+    types = _parameters(query)
+    values = dict(assignment.partition("=")[::2] for assignment in args.param)
+    if unknown := values.keys() - types.keys():
+        raise SystemExit(f"{args.name} takes {sorted(types)}, not {sorted(unknown)}")
+    arguments = {name: types[name](text) for name, text in values.items()}
+    _deliver(query(spark, args.data, **arguments), args)
+
+
+def _parameters(query: Query) -> dict[str, type]:
+    """The optional parameters of a query that can be given as text, with their types."""
+    readable = {str: str, str | None: str, int: int, float: float}
+    return {
+        name: readable[parameter.annotation]
+        for name, parameter in signature(query).parameters.items()
+        if parameter.default is not parameter.empty and parameter.annotation in readable
+    }
 
 
 def _existing_logs(spark: SparkSession, args: argparse.Namespace) -> RunLogs:
@@ -191,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run one of the queries that 'list' names")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--data", required=True, help="folder of the input tables")
+    query.add_argument("--param", nargs="+", default=[], metavar="NAME=VALUE", help="see 'list'")
     _add_output(query)
     query.set_defaults(run=_query)
 

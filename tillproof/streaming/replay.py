@@ -1,5 +1,6 @@
 """Backfilling a streaming job from stored tables."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -20,18 +21,23 @@ def replay(job: StreamJob, source: Source, deliveries: int = 3) -> DataFrame:
 
     After each delivery the job catches up and stops; for the next it resumes from saved progress.
     """
-    spark, outbox, inbox = job.spark, f"{job.folder}/outbox", f"{job.folder}/inbox"
+    spark = job.spark
+    with folders.folder_until_success(spark, job.folder) as post:
+        _write_deliveries(source, job.inputs, deliveries, f"{post}/outbox")
+        for number in range(deliveries):
+            folders.move(spark, f"{post}/outbox/{number}", f"{post}/inbox/{number}")
+            streams = (arrivals(spark, name, f"{post}/inbox/*/{name}") for name in job.inputs)
+            job.start(*streams).awaitTermination()
+    return job.result()
+
+
+def _write_deliveries(source: Source, names: Iterable[str], deliveries: int, outbox: str) -> None:
     writes = (
         partial(rows.write.parquet, f"{outbox}/{number}/{name}")
-        for name in job.inputs
+        for name in names
         for number, rows in enumerate(_by_arrival(source.read(name), _ARRIVAL[name], deliveries))
     )
-    side_by_side(spark, *writes)
-    for number in range(deliveries):
-        folders.move(spark, f"{outbox}/{number}", f"{inbox}/{number}")
-        streams = (arrivals(spark, name, f"{inbox}/*/{name}") for name in job.inputs)
-        job.start(*streams).awaitTermination()
-    return job.result()
+    side_by_side(source.spark, *writes)
 
 
 def _by_arrival(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:

@@ -79,6 +79,16 @@ def test_a_merge_that_dies_while_swapping_files_loses_nothing(stored, rows, monk
     assert values(stored) == [2, 3, 4, 9]
 
 
+def test_an_append_does_not_pick_up_what_a_killed_one_left_behind(stored, rows):
+    (file,) = data_files(stored.path, "date_skey=2/*")
+    finished_task = Path(stored.path, "_temporary/0/task_1_0000_m_000000/date_skey=2/brand=B")
+    finished_task.mkdir(parents=True)
+    (finished_task / "part-left-behind.parquet").write_bytes(file.read_bytes())
+
+    stored.append(rows((3, "B", "k", 5)))
+    assert values(stored) == [1, 2, 3, 4, 5]
+
+
 def test_a_large_partition_is_written_by_several_tasks(spark, settings, tmp_path):
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     skewed = spark.range(0, 30_000, 1, 8).selectExpr("if(id < 9, 2, 1) AS date_skey", "id AS value")

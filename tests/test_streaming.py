@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 from random import Random
 from uuid import uuid4
@@ -33,7 +34,9 @@ RESULTS = {
 def deliver(job, name, rows):
     inbox = Path(job.folder, "inbox", name)
     inbox.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, inbox / f"{uuid4().hex}.parquet")
+    file = inbox / f"{uuid4().hex}.parquet"
+    pq.write_table(rows, file)
+    return file
 
 
 def catch_up(job):
@@ -81,6 +84,16 @@ def test_any_order_and_a_crash_give_the_same_result(spark, awkward_dir, tmp_path
     assert data_files(tmp_path) == complete
 
 
+def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
+    job = LineLanding(spark, str(tmp_path))
+    receive(job, sold(1))
+    late = deliver(job, "pos_lines", arrow_table(TABLES["pos_lines"], [sold(2)]))
+    twelve_days_ago = late.stat().st_mtime - 12 * 86_400
+    os.utime(late, (twelve_days_ago, twelve_days_ago))
+    catch_up(job)
+    assert bag(job.result(), "sync_id") == bag([(1,), (2,)])
+
+
 def test_small_files_are_combined_now_and_then(spark, tmp_path):
     job = LineLanding(spark, str(tmp_path))
     job.batches_per_compaction = 2

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from secrets import randbits
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,6 +182,9 @@ class StoredTable:
         if mode != "append" and not self.partition_by:
             raise ValueError(f"{self.path} has no partitions and can only be appended to")
         writer = conform(rows, self.layout).write.partitionBy(*self.partition_by).mode(mode)
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        # Under the default attempt id, a write would also commit the files of one that was killed.
+        writer = writer.option("mapreduce.job.application.attempt.id", randbits(31))
         # Writing costs per file, so many small partitions must not be left to a single task.
         with temporary_setting(rows.sparkSession, _SMALLEST_TASK_SETTING, "1b"):
-            self.file_format.save(writer.option("partitionOverwriteMode", "dynamic"), self.path)
+            self.file_format.save(writer, self.path)

@@ -18,7 +18,8 @@ from tillproof.sources.stored import BY_DAY, StoredTable
 def arrivals(spark: SparkSession, name: str, inbox: str, files_per_batch: int = 1_000) -> DataFrame:
     """The stream of an input table's Parquet files as they appear in a folder."""
     reader = spark.readStream.schema(ddl(TABLES[name]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    # A late delivery may keep its old time stamp, and by default Spark skips files a week old.
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="366d").parquet(inbox)
 
 
 class StreamJob(ABC):

@@ -1,6 +1,7 @@
 """Every query that has a SQL statement beside it returns what that statement returns."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -11,6 +12,7 @@ from tests.rows import write_tables
 from tests.support import assert_matches_sql, final_plan
 from tillproof.operators.groups import WINDOW_ROWS_SETTING
 from tillproof.queries.catalog import all_queries
+from tillproof.session import temporary_setting
 
 QUERIES = all_queries()
 
@@ -25,12 +27,31 @@ def _statement(name):
 STATEMENTS = {name: statement for name in QUERIES if (statement := _statement(name))}
 
 
+@pytest.fixture(scope="module")
+def awkward_checks(spark, awkward_dir, request):
+    """A finished check per selected query. Each keeps one core busy, so several run at once."""
+
+    def check(name):
+        rows = QUERIES[name](spark, awkward_dir)
+        assert not _DOES_NOT_SCALE.search(final_plan(rows))
+        assert_matches_sql(rows, STATEMENTS[name], awkward_dir)
+
+    tests = (test for test in request.session.items if "awkward_checks" in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with (
+        temporary_setting(spark, WINDOW_ROWS_SETTING, str(HOT_ROWS // 2)),
+        ThreadPoolExecutor(4) as batches,
+        ThreadPoolExecutor(1) as streams,
+    ):
+        return {
+            name: (streams if name.startswith("stream_") else batches).submit(check, name)
+            for name in names
+        }
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_result_on_awkward_tables_with_hot_groups(spark, settings, awkward_dir, name):
-    settings(WINDOW_ROWS_SETTING, HOT_ROWS // 2)
-    rows = QUERIES[name](spark, awkward_dir)
-    assert not _DOES_NOT_SCALE.search(final_plan(rows))
-    assert_matches_sql(rows, STATEMENTS[name], awkward_dir)
+def test_result_on_awkward_tables_with_hot_groups(awkward_checks, name):
+    awkward_checks[name].result()
 
 
 @pytest.mark.sweep

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.fact_layout import FACT_ALIASES, FACT_LAYOUT
-from tillproof.keys import TICKET
+from tillproof.keys import BRAND_DAY, TICKET
 from tillproof.operators import duplicates, lookups, measures, time_bands
 from tillproof.operators.attributes import DEFAULT_RULES, AttributeRules, with_sales_attributes
 from tillproof.operators.calendar import brand_days_in
@@ -139,14 +139,12 @@ def stage_row_counts(stages: Stages) -> DataFrame:
     rows. It is cheaper than it looks: Spark reads only the columns that a count depends on, drops
     joins that provably keep the count, and shares what the stages have in common.
     """
-    counts = " UNION ALL ".join(
-        f"SELECT brand, date_skey, '{name}' AS stage, count(*) AS n FROM {{{name}}} GROUP BY ALL"
-        for name in stages
+    counts = stack(
+        rows.groupBy(*BRAND_DAY).agg(F.lit(name).alias("stage"), F.count("*").alias("row_count"))
+        for name, rows in stages.items()
     )
-    columns = ", ".join(f"sum(if(stage = '{name}', n, 0)) AS {name}" for name in stages)
-    # One statement is analysed once, where a chain of calls would go through all stages each time.
-    statement = f"SELECT brand, date_skey, {columns} FROM ({counts}) GROUP BY brand, date_skey"
-    return stages["input_rows"].sparkSession.sql(statement, **stages)
+    columns = (F.expr(f"sum(if(stage = '{name}', row_count, 0)) AS {name}") for name in stages)
+    return counts.groupBy(*BRAND_DAY).agg(*columns)
 
 
 def fact_table(spark: SparkSession, path: str, layout: Layout = FACT_LAYOUT) -> StoredTable:

@@ -1,7 +1,7 @@
 """Following links of any length, in a number of passes that grows with its logarithm.
 
-Nodes are told apart within a brand. Every pass is written to scratch space, so plans stay small
-and a lost executor costs no more than its tasks of the current pass.
+Every pass is written to scratch space, so plans stay small and a lost executor costs no more than
+its tasks of the current pass.
 """
 
 from pyspark.sql import DataFrame
@@ -11,14 +11,13 @@ from tillproof.functions.amounts import or_zero
 from tillproof.operators.joins import join_per_key
 from tillproof.sources.scratch import materialize
 
-_NODE = ("brand", "node")
-
 
 def follow_parents(links: DataFrame) -> DataFrame:
     """For each ``node`` with one ``parent``, the ``root`` where its chain ends and the ``depth``.
 
-    Both are null if the chain runs into a loop. Each pass doubles the length of the open paths.
-    Depths leave no gaps, so once a pass ends no path, only loops are left.
+    Nodes are told apart within a ``brand``. Root and depth are null if the chain runs into a loop.
+    Each pass doubles the length of the open paths. Depths leave no gaps, so once a pass ends no
+    path, only loops are left.
     """
     start = {"root": F.col("parent"), "depth": F.lit(1).cast("bigint"), "ended": F.lit(False)}
     paths = materialize(links.withColumns(start), "paths")
@@ -34,8 +33,9 @@ def follow_parents(links: DataFrame) -> DataFrame:
 def least_connected(edges: DataFrame) -> DataFrame:
     """For undirected edges from ``node`` to ``other``, the ``least`` node that each can reach.
 
-    That least node itself gets no row. This alternates the large-star and small-star steps of
-    Kiveris et al., "Connected Components in MapReduce and Beyond", which never add edges.
+    That least node itself gets no row. Any further columns, such as a brand, set separate graphs
+    apart. This alternates the large-star and small-star steps of Kiveris et al., "Connected
+    Components in MapReduce and Beyond", which never add edges.
     """
     edges = materialize(_downhill(edges), "edges")
     while not _are_stars(edges):
@@ -57,35 +57,39 @@ def _double_paths(paths: DataFrame) -> DataFrame:
     return paths.where("ended").unionByName(extended.drop("onward"))
 
 
+def _graph(edges: DataFrame) -> list[str]:
+    """The columns that say which graph an edge is in."""
+    return [name for name in edges.columns if name not in ("node", "other")]
+
+
 def _downhill(edges: DataFrame) -> DataFrame:
     """Each edge once, from its greater node to its lesser one."""
-    return (
-        edges.where("node <> other")
-        .selectExpr("brand", "greatest(node, other) AS node", "least(node, other) AS other")
-        .distinct()
-    )
+    ends = ("greatest(node, other) AS node", "least(node, other) AS other")
+    return edges.where("node <> other").selectExpr(*_graph(edges), *ends).distinct()
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(*_NODE).agg(F.min("other").alias("least"))
+    return edges.groupBy(*_graph(edges), "node").agg(F.min("other").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end on to that end's least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "other")
-    moved = join_per_key(edges, onward, ["brand", "other"])
-    return moved.select(*_NODE, F.coalesce("least", "other").alias("other"))
+    moved = join_per_key(edges, onward, [*_graph(edges), "other"])
+    return moved.select(*_graph(edges), "node", F.coalesce("least", "other").alias("other"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all of its lesser neighbours to the least of them."""
-    tied = join_per_key(edges, _least_neighbours(edges), _NODE)
+    graph = _graph(edges)
+    tied = join_per_key(edges, _least_neighbours(edges), [*graph, "node"])
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    return tied.select("brand", moved.alias("node"), F.col("least").alias("other")).distinct()
+    return tied.select(*graph, moved.alias("node"), F.col("least").alias("other")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour at all."""
-    ends = edges.select("brand", F.posexplode(F.array("node", "other")).alias("end", "node"))
-    degrees = ends.groupBy(*_NODE).agg(F.count("*").alias("edges"), F.min("end").alias("end"))
-    return degrees.where("end = 0 AND edges > 1").isEmpty()
+    graph = _graph(edges)
+    ends = edges.select(*graph, F.posexplode(F.array("node", "other")).alias("end", "node"))
+    totals = F.count("*").alias("edges"), F.min("end").alias("end")
+    return ends.groupBy(*graph, "node").agg(*totals).where("end = 0 AND edges > 1").isEmpty()

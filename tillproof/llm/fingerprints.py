@@ -8,13 +8,14 @@ are stored, and estimates are corrected for their chance agreement (Li and Köni
 All of it happens within a row, so fingerprinting needs no shuffle and no Python worker.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillproof.llm.columns import let
+
 _HASH_BITS = 62
 _HASHED_PROBES = 8
 
@@ -40,8 +41,8 @@ class MinHash:
         empty and blank texts therefore share one fingerprint, which is unlike all others.
         """
         words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), "")
-        hashes = _let(F.transform(words, lambda word: F.xxhash64(word)), self._shingle_hashes)
-        return _let(_let(self._bin_minima(hashes), self._densified), self._packed)
+        hashes = let(F.transform(words, lambda word: F.xxhash64(word)), self._shingle_hashes)
+        return let(let(self._bin_minima(hashes), self._densified), self._packed)
 
     def similarity(self, left: Column, right: Column) -> Column:
         """Estimate from two fingerprints the Jaccard similarity of their shingles, from 0 to 1."""
@@ -56,7 +57,7 @@ class MinHash:
         differing = F.aggregate(counts, F.lit(0), lambda total, count: total + count)
         # Unequal minima still agree in their stored bits once in 2**bits times.
         estimate = 1 - differing / (self.bins * (1 - 2.0**-self.bits))
-        return _let(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
+        return let(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
 
     def _shingle_hashes(self, words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1)))
@@ -82,7 +83,7 @@ class MinHash:
         def firsts(ordered: Column) -> Column:
             return F.filter(ordered, lambda _, at: (at == 0) | is_mark(F.get(ordered, at - 1)))
 
-        minima = _let(F.sort_array(F.concat(hashes, marks)), firsts)
+        minima = let(F.sort_array(F.concat(hashes, marks)), firsts)
         return F.transform(minima, lambda value: F.when(~is_mark(value), value))
 
     def _densified(self, minima: Column) -> Column:
@@ -107,7 +108,7 @@ class MinHash:
             )
             return F.xxhash64(F.coalesce(*probes, F.array_min(ranked)["value"]), at)
 
-        return _let(
+        return let(
             F.filter(minima, lambda value: value.isNotNull()),
             lambda filled: F.transform(minima, lambda v, at: F.coalesce(v, borrowed(at, filled))),
         )
@@ -133,8 +134,3 @@ def to_hex(fingerprint: Column) -> Column:
     """A fingerprint as lower-case hexadecimal text."""
     digits = F.transform(fingerprint, lambda word: F.lpad(F.hex(word), 16, "0"))
     return F.lower(F.array_join(digits, ""))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute a value once for a body that uses it in a lambda, where Spark would repeat it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

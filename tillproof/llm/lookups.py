@@ -1,13 +1,24 @@
-"""Bringing results that are keyed by id back to the rows of a corpus."""
+"""Joining a corpus, or pairs from it, to results that are keyed by id."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillproof.llm.tasks import unused_name
+from tillproof.llm.columns import unused_name
+from tillproof.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 2_000_000
 
 
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of a few numeric columns for broadcast, if a count shows that it fits.
+
+    That spares the texts which it is joined to a shuffle. A larger table is joined as usual.
+    """
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
 def look_up(docs: DataFrame, values: DataFrame) -> tuple[DataFrame, str]:
     """Left-join a table of two columns, a unique id and a value, on ``doc_id``.
 
@@ -18,9 +29,15 @@ def look_up(docs: DataFrame, values: DataFrame) -> tuple[DataFrame, str]:
     return joined.drop(key), value
 
 
-def broadcast_if_few(stored: DataFrame) -> DataFrame:
-    """Mark a stored table of a few numeric columns for broadcast, if a count shows that it fits.
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not among the unwanted, with their columns unchanged."""
+    key = unused_name("id")
+    ids = materialize(unwanted.select(F.col("doc_id").alias(key)), "unwanted")
+    return docs.join(broadcast_if_few(ids), F.col("doc_id") == F.col(key), "left_anti")
 
-    That spares the texts which it is joined to a shuffle. A larger table is joined as usual.
-    """
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+def with_both(pairs: DataFrame, by_node: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+    """Give pairs the columns of their ``node``, and those of their ``other`` as ``other_<name>``."""
+    theirs = {name: f"other_{name}" for name in by_node.columns if name not in also_on}
+    by_other = by_node.withColumnsRenamed(theirs | {"node": "other"})
+    return pairs.join(by_node, ["node", *also_on]).join(by_other, ["other", *also_on])

@@ -29,7 +29,8 @@ from tillproof.llm.arrays import (
     structs,
     utf8,
 )
-from tillproof.llm.tasks import chunked_udf, valid_text, with_fields
+from tillproof.llm.columns import valid_text, with_fields
+from tillproof.llm.tasks import chunked_udf
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 

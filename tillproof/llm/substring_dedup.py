@@ -27,9 +27,10 @@ from tillproof.llm.arrays import (
     structs,
     utf8,
 )
+from tillproof.llm.columns import identified_texts, valid_text, with_fields
 from tillproof.llm.lookups import look_up
 from tillproof.llm.shared_keys import PACKED, bucket_count, later_holders, pack_keys
-from tillproof.llm.tasks import chunked_udf, identified_texts, map_chunks, valid_text, with_fields
+from tillproof.llm.tasks import chunked_udf, map_chunks
 from tillproof.llm.words import split_words
 
 _RESULT = (

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +15,6 @@ CHUNK_SIZE = 2 << 20
 _ROW_SIZE = 16
 
 
-def valid_text(name: str = "text") -> Column:
-    """A text column as valid UTF-8."""
-    return F.make_valid_utf8(F.col(name).cast("string"))
-
-
-def identified_texts(docs: DataFrame) -> DataFrame:
-    """The ``text`` and ``doc_id`` of the documents that have both."""
-    both = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    return both.select(valid_text().alias("text"), F.col("doc_id").cast("bigint").alias("doc_id"))
-
-
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_SIZE) -> Iterator[list[pa.Array]]:
     """The columns of batches, a few rows at a time.
 
@@ -57,19 +45,6 @@ def chunked_udf(
     return F.arrow_udf(apply, data_type)
 
 
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a struct as columns, in place of any that have their names."""
-    name = unused_name("struct")
-    rows = rows.withColumn(name, struct)
-    fields = rows.schema[name].dataType.names
-    return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
-
-
-def unused_name(hint: str) -> str:
-    """A name for a working column that no input has."""
-    return f"{hint}_{uuid4().hex}"
-
-
 def _split(columns: Sequence[pa.Array], size: int) -> Iterator[list[pa.Array]]:
     measure = pc.list_value_length if pa.types.is_nested(columns[0].type) else pc.binary_length
     ends = np.cumsum(measure(columns[0]).fill_null(0).to_numpy() + _ROW_SIZE, dtype=np.int64)

@@ -22,11 +22,15 @@ class Words(NamedTuple):
         """A 64-bit hash of each word."""
         return hash_strings(self.vocabulary)[self.codes]
 
-    def folded(self) -> "Words":
-        """The words in lower case with only their letters and digits, less those that have none."""
-        forms = pc.utf8_lower(self.vocabulary)
-        marked = pc.invert(pc.utf8_is_alnum(forms))
-        cleaned = pc.replace_substring_regex(forms.filter(marked), r"[^\pL\pM\pN]+", "")
+    def folded(self, digits: bool = True) -> "Words":
+        """The words in lower case with only their letters and, if wanted, digits.
+
+        Combining marks stay with their letters. Words of which nothing is left are dropped.
+        """
+        forms, wanted = pc.utf8_lower(self.vocabulary), r"\pL\pN" if digits else r"\pL"
+        marked = pc.invert(pc.utf8_is_alpha(forms))
+        unwanted = rf"^[^{wanted}]+|[^\pM{wanted}]+"
+        cleaned = pc.replace_substring_regex(forms.filter(marked), unwanted, "")
         forms = pc.replace_with_mask(forms, marked, cleaned).dictionary_encode()
         codes = forms.indices.to_numpy()[self.codes]
         kept = np.flatnonzero((pc.binary_length(forms.dictionary).to_numpy() > 0)[codes])

@@ -1,12 +1,16 @@
 """The corpus operators applied to a folder of tables, each as a function of (spark, data_dir).
 
-The folder holds ``documents``, ``labels`` and ``benchmark`` as ``<name>.parquet``.
+The folder holds ``documents``, ``labels`` and ``benchmark`` as ``<name>.parquet``. Queries that
+learn something hold out a fold of the documents and mark it, so that their accuracy can be judged.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillproof.llm import sentence_pieces
+from tillproof.llm import context_mixing, language_id, sentence_pieces, toxicity, unigrams
+from tillproof.llm.decontamination import find_items
+from tillproof.llm.jaccard_join import Similarity, similar_groups
+from tillproof.llm.line_dedup import remove_repeated_lines
 from tillproof.llm.substring_dedup import remove_repeated_passages
 
 
@@ -15,8 +19,54 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learned from the labels of three quarters of them."""
+    docs, held_out = read_table(spark, data_dir), in_fold(2, 4)
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that, exactly or nearly, occur earlier in the corpus."""
+    return remove_repeated_lines(read_table(spark, data_dir)).select(
+        "doc_id", F.size("removed_lines").cast("bigint").alias("n_removed_lines"), "text"
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and its spans, learned from three quarters of them."""
+    docs, held_out = read_table(spark, data_dir), in_fold(2, 4)
+    labelled = language_id.identify(docs, language_id.train(docs.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how many benchmark items it holds, and the greatest coverage of one."""
+    docs = read_table(spark, data_dir)
+    found = find_items(docs, read_table(spark, data_dir, "benchmark"))
+    by_document = found.groupBy("doc_id").agg(
+        F.count("*").alias("n_items"), F.max("coverage").alias("coverage")
+    )
+    rows = docs.select("doc_id").join(by_document, "doc_id", "left")
+    rows = rows.fillna(0, ["n_items", "coverage"])
+    return rows.select("doc_id", F.expr("n_items > 0").alias("contaminated"), "n_items", "coverage")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link if they share 85% of their 4-word shingles."""
+    return similar_groups(read_table(spark, data_dir), Similarity(shingle_words=4, threshold=0.85))
+
+
 def token_digests(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Each document's number of tokens, with digests of their ids and of the text they decode to."""
+    """Each document's number of tokens, with digests of their ids and of what they decode to."""
     model = sentence_pieces.load_model(model_path)
     return sentence_pieces.encode(read_table(spark, data_dir), model, round_trip=True).select(
         "doc_id",
@@ -27,8 +77,28 @@ def token_digests(spark: SparkSession, data_dir: str, model_path: str | None = N
 
 
 def passage_removal_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that each document has and loses to earlier ones, and a digest of those it keeps."""
+    """The words that each document has and loses to earlier ones, and a digest of the rest."""
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
     return remove_repeated_passages(read_table(spark, data_dir), window=50).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by context mixing and by word frequencies alone.
+
+    Both are learned from four fifths of the documents.
+    """
+    docs, held_out = read_table(spark, data_dir), in_fold(1, 5)
+    training = docs.where(~held_out)
+    mixed = context_mixing.score(docs, context_mixing.train(training))
+    return unigrams.score(mixed, unigrams.count_tokens(training)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        F.col("log10_probability").alias("score"),
+        "bits_per_byte",
+    )

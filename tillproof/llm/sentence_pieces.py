@@ -52,6 +52,7 @@ class PieceModel(NamedTuple):
     pairs: np.ndarray  # ascending keys of the pairs of ids that merge, and
     pair_ids: np.ndarray  # the ids that they merge to
     byte_ids: np.ndarray
+    unknown_id: int
     end_id: int
 
 
@@ -97,6 +98,7 @@ def load_model(path: str | None = None) -> PieceModel:
         *np.array(characters).T.copy(),
         *np.array(pairs).T.copy(),
         np.array([byte_ids[value] for value in range(256)]),
+        source.unk_id(),
         source.eos_id(),
     )
 
@@ -237,13 +239,14 @@ def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarra
 def _decode(model: PieceModel, token_ids: pa.Array) -> pa.Array:
     ids, bounds = flattened(token_ids)
     data, piece_bounds = utf8(model.surfaces.take(ids).view(pa.string()))
-    data, is_byte = data.tobytes(), np.isin(ids, model.byte_ids)
+    data, is_piece = data.tobytes(), ~np.isin(ids, [*model.byte_ids, model.unknown_id])
     # Control tokens have no surface, but no character is put together across one.
     controls = np.unique(piece_bounds[:-1][np.diff(piece_bounds) == 0])
 
     def text(start: int, end: int) -> str:
-        if data[start:end].startswith(b" "):
-            start += not is_byte[piece_bounds.searchsorted(start, "right") - 1]
+        if data.startswith(b" ", start, end):
+            # Only a piece's space can be the one that encoding put before the text.
+            start += int(is_piece[piece_bounds.searchsorted(start, "right") - 1])
         cuts = [start, *controls[slice(*controls.searchsorted([start, end]))], end]
         return "".join(_characters(data[a:b]) for a, b in zip(cuts, cuts[1:]))
 

@@ -66,7 +66,8 @@ def test_a_reordered_item_is_found_and_a_short_quotation_is_not(spark):
 def test_odd_rows(spark):
     docs, quoted = awkward_corpus(spark), prose("repeated", 80)
     ending = " ".join(prose("long", 60_000).split()[-20:])
-    items = benchmark(spark, [(1, quoted), (1, quoted), (2, ending), (3, None), (4, "one"), (None, ending)])
+    rows = [(1, quoted), (1, quoted), (2, ending), (3, None), (4, "one"), (None, ending)]
+    items = benchmark(spark, rows)
     assert bag(find_items(docs, items), "doc_id", "item_id") == bag([(300, 1), (200, 2)])
     clean = docs.where("doc_id IS NULL OR doc_id < 200")
     assert bag(remove_contaminated(docs, items)) == bag(clean)
@@ -75,8 +76,11 @@ def test_odd_rows(spark):
 
 
 def test_the_query_flags_the_documents_that_quote_an_item(spark, medium_dir):
-    items = [" ".join(row.text.split()) for row in queries.read_table(spark, medium_dir, "benchmark").collect()]
-    docs = {n: " ".join(row.text.split()) for n, row in by_id(queries.read_table(spark, medium_dir)).items()}
+    def texts(table):
+        rows = queries.read_table(spark, medium_dir, table).collect()
+        return {row[0]: " ".join(row.text.split()) for row in rows}
+
+    items, docs = texts("benchmark").values(), texts("documents")
     quoting = {n for n, text in docs.items() if any(item in text for item in items)}
     found = by_id(queries.benchmark_contamination(spark, medium_dir))
     flagged = {n for n, row in found.items() if row.contaminated}

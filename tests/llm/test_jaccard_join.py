@@ -57,7 +57,8 @@ def test_sets_at_the_threshold_share_more_keys_than_one_of_them_can_spare(thresh
             one, other = np.flatnonzero(found.band == found.band[found.resident].max())
             keys, bits = np.split(found.keys, found.key_bounds[1:-1]), found.bits.to_pylist()
             assert len(np.intersect1d(keys[one], keys[other])) > found.spare[[one, other]].max()
-            assert np.bitwise_count(np.bitwise_xor(bits[one], bits[other]).view("u8")).sum() <= extra
+            differing = np.bitwise_xor(bits[one], bits[other]).view("u8")
+            assert np.bitwise_count(differing).sum() <= extra
 
 
 def test_odd_rows(spark):

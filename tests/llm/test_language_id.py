@@ -8,7 +8,11 @@ from tillproof.llm import queries
 from tillproof.llm.language_id import best_labels, identify, train
 
 # Syllables of made-up languages, two of them in one script.
-SYLLABLES = {"aa": "ka lo mi tu ren sha vo ip nel dor", "bb": "gré zu pfa oux cy wé", "cc": "жи ко на ду"}
+SYLLABLES = {
+    "aa": "ka lo mi tu ren sha vo ip nel dor",
+    "bb": "gré zu pfa oux cy wé",
+    "cc": "жи ко на ду",
+}
 
 
 @pytest.fixture(scope="module")

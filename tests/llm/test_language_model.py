@@ -61,7 +61,8 @@ def test_without_training_a_byte_costs_eight_bits(spark):
     (row,) = context_mixing.score(docs, context_mixing.train(nothing)).collect()
     assert row.bits_per_byte == pytest.approx(8)
     (row,) = unigrams.score(docs, unigrams.count_tokens(nothing)).collect()
-    assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, pytest.approx(0))
+    assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0)
+    assert row.base_score == pytest.approx(0)
     assert unigrams.score(nothing, unigrams.count_tokens(docs)).count() == 0
 
 

@@ -15,7 +15,7 @@ def connect(spark, members, are_linked):
         verified.append(pairs.count())
         return pairs.where(are_linked).select("node", "other")
 
-    rows = spark.createDataFrame(members, "bucket bigint, node bigint").withColumn("trait", F.lit(0))
+    rows = spark.createDataFrame(members, ["bucket", "node"]).withColumn("trait", F.lit(0))
     found = connect_buckets(rows, lambda one, other: one == other, verify)
     return by_key(found, "node", "least"), sum(verified)
 

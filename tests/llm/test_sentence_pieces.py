@@ -46,7 +46,7 @@ def test_missing_and_unknown_ids_are_skipped(spark, model):
 
 
 def test_without_an_end_and_without_rows(spark, model):
-    assert [row.ids for row in encode(corpus(spark, [None]), model, add_end=False).collect()] == [[]]
+    assert encode(corpus(spark, [None]), model, add_end=False).first().ids == []
     assert decode(encode(corpus(spark, []), model), model).count() == 0
 
 

@@ -82,4 +82,5 @@ def test_odd_rows_are_all_kept_and_get_gapless_slots(spark, reshard):
 
 def test_an_empty_corpus(spark, reshard):
     _, new, moved = reshard(corpus(spark, []), F.lit(0), 8)
-    assert (new.columns, sharding.add_slots(new).count(), moved) == (["doc_id", "text", "shard"], 0, [])
+    assert new.columns == ["doc_id", "text", "shard"]
+    assert (sharding.add_slots(new).count(), moved) == (0, [])

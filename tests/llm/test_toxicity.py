@@ -85,6 +85,7 @@ def test_nothing_is_toxic_without_toxic_examples(spark, label):
 
 def test_held_out_accuracy(spark, large_dir, compiled):
     rows = queries.toxicity_scores(spark, large_dir).where("held_out")
-    found = bag(rows.join(queries.read_table(spark, large_dir, "labels"), "doc_id"), "toxic", "predicted")
+    labels = queries.read_table(spark, large_dir, "labels")
+    found = bag(rows.join(labels, "doc_id"), "toxic", "predicted")
     assert found[1, 1] >= 0.85 * (found[1, 1] + found[1, 0])
     assert found[1, 1] >= 0.9 * (found[1, 1] + found[0, 1])

@@ -65,10 +65,10 @@ def count_slots(
                 }
             )
 
-    def add_up(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(key: tuple[pa.Scalar], parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_SLICE)
-        for batch in batches:
-            np.add.at(total, batch["slots"].flatten().to_numpy(), batch["sums"].flatten().to_numpy())
+        for part in parts:
+            np.add.at(total, part["slots"].flatten().to_numpy(), part["sums"].flatten().to_numpy())
         yield pa.record_batch({"start": list(key), "total": [total.astype(np.float32).tobytes()]})
 
     parts = rows.mapInArrow(count, "start bigint, slots array<smallint>, sums array<double>")

@@ -146,7 +146,8 @@ def _item_seeds(items: DataFrame, min_tile: int, min_coverage: float) -> DataFra
     needed = F.ceil(F.col("n_words") * min_coverage - 1e-9)
     seeds = join_per_key(seeds, templates, ["seed"]).withColumn("rest", needed - granted)
     needed = F.when(F.col("rest") > 0, F.col("rest")).otherwise(needed).alias("needed")
-    return seeds.where("NOT template OR rest <= 0").select("item", "n_words", "seed", "words", needed)
+    telling = seeds.where("NOT template OR rest <= 0")
+    return telling.select("item", "n_words", "seed", "words", needed)
 
 
 def _candidates(texts: DataFrame, seeds: DataFrame, min_tile: int) -> DataFrame:

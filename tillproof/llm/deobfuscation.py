@@ -93,7 +93,7 @@ def restore_texts(spelling: np.ndarray, texts: pa.Array) -> pa.Array:
 
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
-    """For each character, what it may stand for, if anything, with the channel's log-probability."""
+    """What each character may stand for, if anything, with the channel's log-probability."""
     for previous, character in zip(f"\n{stretch}", stretch):
         if character in _SPACERS:
             readings = [("", _INSERTED_SPACER), (character, _MEANT_SEPARATOR)]

@@ -119,8 +119,11 @@ def identify(docs: DataFrame, model: LanguageModel, switch_penalty: float = 12.0
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
     # Many texts share each Viterbi step, as far as the scores of their words fit in memory.
     size = min(4 << 20, (32 << 20) // len(model.languages))
-    label = chunked_udf(lambda texts: _identify(LanguageModel(*shared.value), switch_penalty, texts), _RESULT, size)
-    return with_fields(docs, label(valid_text()))
+
+    def kernel(texts: pa.Array) -> pa.Array:
+        return _identify(LanguageModel(*shared.value), switch_penalty, texts)
+
+    return with_fields(docs, chunked_udf(kernel, _RESULT, size)(valid_text()))
 
 
 def best_labels(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:

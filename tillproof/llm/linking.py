@@ -98,5 +98,6 @@ def _across_components(divided: DataFrame) -> DataFrame:
 
     left = tiled(divided.where("component <> main"), ("row", rows), ("column", columns))
     right = tiled(divided, ("column", columns), ("row", rows)).drop("main")
-    right = right.withColumnsRenamed({"node": "other", "trait": "other_trait", "component": "theirs"})
-    return left.join(right, ["bucket", "row", "column"]).where("theirs = main OR theirs < component")
+    names = {"node": "other", "trait": "other_trait", "component": "theirs"}
+    met = left.join(right.withColumnsRenamed(names), ["bucket", "row", "column"])
+    return met.where("theirs = main OR theirs < component")

@@ -37,7 +37,7 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def with_both(pairs: DataFrame, by_node: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
-    """Give pairs the columns of their ``node``, and those of their ``other`` as ``other_<name>``."""
+    """Give pairs the columns of their ``node``, and of their ``other`` as ``other_<name>``."""
     theirs = {name: f"other_{name}" for name in by_node.columns if name not in also_on}
     by_other = by_node.withColumnsRenamed(theirs | {"node": "other"})
     return pairs.join(by_node, ["node", *also_on]).join(by_other, ["other", *also_on])

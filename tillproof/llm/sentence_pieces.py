@@ -23,7 +23,6 @@ from tillproof.llm.arrays import (
     flattened,
     lists,
     owners,
-    ranges,
     run_starts,
     strings,
     structs,

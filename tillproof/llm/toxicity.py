@@ -124,7 +124,8 @@ def _count_stems(texts: pa.Array, toxic: pa.Array) -> pa.RecordBatch:
     for stems in _stems(words.vocabulary):
         stems = stems.dictionary_encode()
         rows, stem, _ = _occurrences(text, stems.indices, words.codes)
-        counts = (np.bincount(s, minlength=len(stems.dictionary)) for s in (stem[is_toxic[rows]], stem))
+        size = len(stems.dictionary)
+        counts = (np.bincount(found, minlength=size) for found in (stem[is_toxic[rows]], stem))
         parts.append(pa.record_batch([stems.dictionary, *counts], ["stem", "toxic", "texts"]))
     return pa.concat_batches(parts)
 
@@ -140,7 +141,8 @@ def _features(stems: pa.Array, texts: pa.Array) -> pa.Array:
     """Sparse rows in which stem ``n`` has column ``2n`` for presence and the next for density."""
     words = split_words(texts).folded()
     text = owners(words.bounds)
-    found = [_occurrences(text, pc.index_in(s, stems), words.codes) for s in _stems(words.vocabulary)]
+    numbers = (pc.index_in(own, stems) for own in _stems(words.vocabulary))
+    found = [_occurrences(text, number, words.codes) for number in numbers]
     rows, stem, counts = map(np.concatenate, zip(*found))
     density = np.minimum(counts / (_FULL_DENSITY * np.diff(words.bounds)[rows]), 1)
 
@@ -157,7 +159,7 @@ def _entries(features: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _fit(features: pa.Array, toxic: np.ndarray, width: int) -> tuple[np.ndarray, float]:
-    """Logistic regression with an L1 penalty and no negative weights, by greedy coordinate steps."""
+    """Logistic regression with an L1 penalty and no negative weight, one coordinate a step."""
     rows, columns, values = _entries(features)
     weights, margins = np.zeros(width), np.zeros(len(toxic))
     intercept = np.log((toxic.sum() + 0.1) / ((~toxic).sum() + 0.9))

@@ -74,7 +74,8 @@ def score(docs: DataFrame, counts: DataFrame, broadcast_tokens: int = 1 << 18) -
         F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("frequent_logs") + F.col("rare_logs") - tokens * scale).alias("base_score"),
     )
-    finished = begun.join(rare, "row", "left").fillna(0).groupBy(key).agg(F.min(fields).alias(result))
+    finished = begun.join(rare, "row", "left").fillna(0)
+    finished = finished.groupBy(key).agg(F.min(fields).alias(result))
     return with_fields(join_per_key(keyed, finished, [key]), F.col(result)).drop(key, result)
 
 

@@ -45,11 +45,17 @@ def compare_items(
     ``candidate_rows`` counts the fact's rows behind each total. Keys with a null never pair:
     nothing says that two sides' uncoded lines are the same item.
     """
+    totals = candidate_totals(fact, keys, measure), baseline_totals(warehouse, keys, measure)
+    return compare_totals(*totals, keys, measure)
+
+
+def compare_totals(
+    ours: DataFrame, theirs: DataFrame, keys: Sequence[str] = ITEM_DAY, measure: str = "qty"
+) -> DataFrame:
+    """``compare_items`` for those who have the candidate's and the baseline's totals already."""
     candidate, baseline = f"candidate_{measure}", f"baseline_{measure}"
-    ours = candidate_totals(fact, keys, measure).withColumnRenamed("line_count", "candidate_rows")
     return (
-        baseline_totals(warehouse, keys, measure)
-        .join(ours, list(keys), "full")
+        theirs.join(ours.withColumnRenamed("line_count", "candidate_rows"), list(keys), "full")
         .select(
             *keys,
             presence(F.isnotnull("candidate_rows"), F.isnotnull("line_count")).alias("presence"),

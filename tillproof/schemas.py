@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillproof.keys import LINE_COLUMNS
+from tillproof.keys import ITEM_DAY, LINE_COLUMNS
 
 # Column names, in order, with their Spark SQL types.
 Layout = Mapping[str, str]
@@ -180,6 +180,9 @@ SOLD_LINE_LAYOUT: Layout = {
     name: TABLES["warehouse_fact"][name] for name in (*LINE_COLUMNS, "detail_item_code")
 }
 
+ITEM_DAY_LAYOUT: Layout = {name: SOLD_LINE_LAYOUT[name] for name in ITEM_DAY}
+BASELINE_TOTALS_LAYOUT: Layout = {**ITEM_DAY_LAYOUT, "line_count": "bigint", "baseline_qty": TOTAL}
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that a job can't do without."""

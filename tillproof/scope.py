@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -43,6 +43,21 @@ class Scope:
         """A single day, given as yyyyMMdd."""
         return cls.between(day, day, brand)
 
+    @classmethod
+    def of(
+        cls, brand: str | None = None, first_day: str | None = None, last_day: str | None = None
+    ) -> Scope:
+        """The scope of optional arguments: all days without a first, one day without a last."""
+        if first_day is None:
+            if last_day is not None:
+                raise ValueError("a last day needs a first day")
+            return cls(brand=brand)
+        return cls.between(first_day, first_day if last_day is None else last_day, brand)
+
+    def all_days(self) -> Scope:
+        """The scope's brand on every day, for work that has to look beyond the scope's days."""
+        return Scope(brand=self.brand)
+
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows within the scope.
 
@@ -58,4 +73,28 @@ class Scope:
         return rows.where(F.col("date_skey").between(*map(day_key, self.days)))
 
 
+@dataclass(frozen=True)
+class Loads:
+    """The warehouse's loads from one wall-clock instant up to, but without, another.
+
+    An end that is ``None`` is open. Rows without a load time count as loaded before all others.
+    """
+
+    since: datetime | None = None
+    until: datetime | None = None
+
+    def select(self, warehouse: DataFrame) -> DataFrame:
+        """The rows of these loads."""
+
+        def has_reached(instant: datetime) -> Column:
+            return F.col("create_date") >= F.lit(instant.isoformat()).cast("timestamp_ntz")
+
+        if self.since is not None:
+            warehouse = warehouse.where(has_reached(self.since))
+        if self.until is not None:
+            warehouse = warehouse.where(~has_reached(self.until) | F.isnull("create_date"))
+        return warehouse
+
+
 EVERYTHING = Scope()
+ALL_LOADS = Loads()

@@ -1,7 +1,9 @@
 """Spark sessions and their settings. The library works with any session, not only its own."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,11 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting, the blocks that are changing it and the value that it had before them.
+_changes: Counter[tuple[SparkSession, str]] = Counter()
+_originals: dict[tuple[SparkSession, str], str | None] = {}
+_changing = Lock()
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,17 +38,21 @@ def create_session(
 def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a setting a value within the block. It must be one on which no result depends.
 
-    If another thread's block already holds the value, that block alone puts the old one back.
+    Blocks may overlap on several threads. The last of them to end puts the old value back.
     """
-    before = spark.conf.get(name, None)
-    if before == value:
-        yield
-        return
-    spark.conf.set(name, value)
+    key = spark, name
+    with _changing:
+        _originals.setdefault(key, spark.conf.get(name, None))
+        _changes[key] += 1
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, before)
+        with _changing:
+            _changes[key] -= 1
+            if not _changes[key]:
+                del _changes[key]
+                if (original := _originals.pop(key)) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, original)

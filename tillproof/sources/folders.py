@@ -42,7 +42,7 @@ def move(spark: SparkSession, folder: str, new_path: str) -> None:
 
 def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a name of its own, which is removed when the application ends."""
-    folder = _new_folder(spark, parent, prefix)
+    folder = new_folder(spark, parent, prefix)
     system, location = _locate(spark, folder)
     system.deleteOnExit(location)
     return folder
@@ -51,13 +51,14 @@ def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
 @contextmanager
 def folder_until_success(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a folder with a name of its own, which is removed only if the block succeeds."""
-    folder = _new_folder(spark, parent, "work")
+    folder = new_folder(spark, parent, "work")
     yield folder
     system, location = _locate(spark, folder)
     system.delete(location, True)
 
 
-def _new_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def new_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a name of its own."""
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
     system, location = _locate(spark, folder)
     if not system.mkdirs(location):

@@ -4,12 +4,21 @@ from collections.abc import Sequence
 from typing import Protocol
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tillproof.schemas import Layout, conform, ddl, require_columns
 
 
+def stream_reader(spark: SparkSession, layout: Layout) -> DataStreamReader:
+    """A reader of arriving files that takes every one, whatever its time stamp.
+
+    Late deliveries and restored copies keep old stamps, and by default Spark silently skips files
+    that are a week older than the newest. This age reaches back far beyond 1970.
+    """
+    return spark.readStream.schema(ddl(layout)).option("maxFileAge", "365000d")
+
+
 class FileFormat(Protocol):
     """How a table's rows are kept in files."""
 

@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,9 @@ from tillproof.sources import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A local property, so that it holds for one thread and for the actions that it runs side by side.
+_BLOCK_FOLDER = "tillproof.scratchFolder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -26,10 +31,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder in the shared space, which lasts as long as the application."""
+    """A new, empty folder in the shared space.
+
+    It lasts as long as the application, or to the end of the enclosing ``short_lived_scratch``.
+    """
+    if parent := spark.sparkContext.getLocalProperty(_BLOCK_FOLDER):
+        return folders.new_folder(spark, parent, purpose)
     return folders.folder_until_exit(spark, shared_folder(spark), purpose)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes once the block has succeeded."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_BLOCK_FOLDER)
+    with folders.folder_until_success(spark, shared_folder(spark)) as folder:
+        context.setLocalProperty(_BLOCK_FOLDER, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_BLOCK_FOLDER, outer)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into a scratch table and return that table.
 

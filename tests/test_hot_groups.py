@@ -60,10 +60,11 @@ def test_only_hot_groups_take_the_longer_way(rows, settings):
     ]
 
 
-def test_too_many_hot_groups_are_not_listed(rows, settings, monkeypatch):
+def test_small_groups_use_windows_beside_any_number_of_hot_ones(spark, settings):
     settings(WINDOW_ROWS_SETTING, 1)
-    monkeypatch.setattr(groups, "MAX_LISTED_GROUPS", 2)
-    assert groups.split_hot_groups(rows, ["key"]) == [(rows, ANY_GROUPS)]
+    rows = spark.range(3_010).selectExpr("if(id < 3000, id DIV 2, id) AS key")
+    parts = groups.split_hot_groups(rows, ["key"])
+    assert [(part.count(), way) for part, way in parts] == [(10, SMALL_GROUPS), (3_000, ANY_GROUPS)]
 
 
 def largest_task_share(rows):

@@ -20,9 +20,6 @@ from tillproof.sources.scratch import materialize
 WINDOW_ROWS_SETTING = "spark.tillproof.maxWindowRows"
 DEFAULT_WINDOW_ROWS = 20_000
 
-# With more hot groups than this, none is singled out and all rows take the longer way.
-MAX_LISTED_GROUPS = 1_000
-
 # An aggregate that can be applied again to its own partial results: sum, min or max.
 Mergeable = Callable[[str], Column]
 
@@ -145,22 +142,37 @@ SMALL_GROUPS = WindowedGroups()
 ANY_GROUPS = SpreadGroups()
 
 
-def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[tuple[DataFrame, Groups]]:
-    """Divide rows into parts that hold whole groups, each with the way to work on it.
+def measure_groups(rows: DataFrame, keys: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+    """Store the ``group_rows`` of each ``hot_group``, and under a null one those of all others.
 
-    This runs one job, which reads only the keys. Groups are told apart by a hash; a collision
-    merely sends a small group the longer way.
+    This reads only the keys. With ``per``, some of the keys, the small groups are added up apart
+    for each of their values. Groups are told apart by a hash; a collision merely sends a small
+    group the longer way.
     """
     limit = int(rows.sparkSession.conf.get(WINDOW_ROWS_SETTING, str(DEFAULT_WINDOW_ROWS)))
-    group_id = F.xxhash64(*keys)
-    sizes = rows.groupBy(group_id.alias("group_id")).count()
-    hot = sizes.where(F.col("count") > limit).take(MAX_LISTED_GROUPS + 1)
-    if not hot:
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("group_id"), *per).count()
+    hot_group = F.when(F.col("count") > limit, F.col("group_id")).alias("hot_group")
+    summed = sizes.groupBy(hot_group, *per).agg(F.sum("count").alias("group_rows"))
+    return materialize(summed, "group-sizes")
+
+
+def split_hot_groups(
+    rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None
+) -> list[tuple[DataFrame, Groups]]:
+    """Divide rows into parts that hold whole groups, each with the way to work on it.
+
+    ``sizes`` are the rows' ``measure_groups``, if the caller has them. The longer way reads its
+    rows many times, so those of the hot groups are written down at once.
+    """
+    sizes = measure_groups(rows, keys) if sizes is None else sizes
+    hot = sizes.select("hot_group").dropna()
+    if hot.isEmpty():
         return [(rows, SMALL_GROUPS)]
-    if len(hot) > MAX_LISTED_GROUPS:
-        return [(rows, ANY_GROUPS)]
-    is_hot = group_id.isin([group.group_id for group in hot])
-    return [(rows.where(~is_hot), SMALL_GROUPS), (rows.where(is_hot), ANY_GROUPS)]
+    hashed = rows.withColumn("hot_group", F.xxhash64(*keys))
+    small, large = (
+        hashed.join(hot, "hot_group", how).drop("hot_group") for how in ("left_anti", "left_semi")
+    )
+    return [(small, SMALL_GROUPS), (materialize(large, "hot-rows"), ANY_GROUPS)]
 
 
 def per_group(

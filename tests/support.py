@@ -1,6 +1,7 @@
 """Ways to look at results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -33,6 +34,23 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def executed_steps(spark):
+    """A list that, after the block, holds the steps of each plan that ran within it."""
+    store, steps = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_execution():
+        spark.range(1).collect()
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    first = last_execution()
+    yield steps
+    for execution in range(first + 1, last_execution()):
+        nodes = store.planGraph(execution).allNodes()
+        steps.append([nodes.apply(number).desc() for number in range(nodes.size())])
+
+
 def duck(data_dir):
     """A DuckDB connection with the input tables of a folder as views."""
     connection = duckdb.connect()

@@ -71,5 +71,6 @@ def test_a_fact_matches_itself_and_swapping_sides_negates_the_diff(spark, ours,
 
 
 def test_an_empty_comparison_writes_no_file(spark, tmp_path):
-    assert reconcile_items(spark, write_tables(tmp_path / "in"), str(tmp_path / "out")).isEmpty()
+    data_dir = write_tables(tmp_path / "in")
+    assert reconcile_items(spark, data_dir, out_dir=str(tmp_path / "out")).isEmpty()
     assert not data_files(tmp_path / "out")

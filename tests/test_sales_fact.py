@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import DAY, lines, sold, table, write_tables
-from tests.support import bag, by_key, data_files, final_plan
+from tests.support import bag, by_key, data_files, executed_steps, final_plan
 from tillproof.fact_layout import FACT_ALIASES, FACT_COLUMNS, FACT_LAYOUT, SYNC_ID_COLUMN
 from tillproof.operators import lookups
+from tillproof.operators.groups import WINDOW_ROWS_SETTING
 from tillproof.operators.lines import typed_lines
 from tillproof.operators.time_bands import with_day_part
 from tillproof.plans.inputs import check_inputs, load_inputs
@@ -64,6 +65,22 @@ def test_the_feed_is_shuffled_once(spark, small_dir):
     assert sum(step.startswith("FileScan parquet [sync_id") for step in plan) == 1
 
 
+def test_a_hot_ticket_costs_one_more_scan_of_the_feed(spark, settings, tmp_path):
+    settings("spark.sql.maxMetadataStringLength", 1_000)
+    feed = [sold(number, ticket_id=max(number, 9)) for number in range(12)] + [sold(11)]
+    data_dir = write_tables(tmp_path / "in", pos_lines=feed)
+
+    def scans(max_window_rows):
+        settings(WINDOW_ROWS_SETTING, max_window_rows)
+        fact = fact_table(spark, f"{tmp_path}/{max_window_rows}")
+        with executed_steps(spark) as plans:
+            build_sales_fact(ParquetFolder(spark, data_dir), fact)
+        assert bag(fact.read(), "ticket_id") == bag([(9,), (10,), (11,)])
+        return sum("pos_lines.parquet" in step for plan in plans for step in plan)
+
+    assert (scans(100), scans(5)) == (2, 3)
+
+
 def test_a_rerun_replaces_the_days_of_its_scope(spark, tmp_path):
     before = [sold(1), sold(2, day=DAY + 1), sold(3, day=DAY + 2)]
     fact = fact_table(spark, str(tmp_path / "fact"))

@@ -1,17 +1,21 @@
 import logging
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.rows import DAY, booked, frame, sold, table, warehouse, write_tables
-from tests.support import bag, final_plan
+from tests.rows import DAY, at, booked, frame, sold, table, warehouse, write_tables
+from tests.support import bag, executed_steps, final_plan
 from tillproof.plans.inputs import WithWarehouse, check_inputs, load_inputs
+from tillproof.plans.validation import Validation
 from tillproof.queries.reconciliation import warehouse_item_totals
 from tillproof.schemas import MissingColumnsError, conform
-from tillproof.scope import EVERYTHING, Scope
+from tillproof.scope import EVERYTHING, Loads, Scope
+from tillproof.session import temporary_setting
 from tillproof.sources.database import Database
 from tillproof.sources.scratch import materialize, shared_folder
 from tillproof.sources.tables import CatalogSchema, ParquetFolder
@@ -77,6 +81,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(Path(shared_folder(spark)).name in file for file in files)
 
 
+def test_a_setting_is_restored_by_the_last_of_overlapping_blocks(spark):
+    first, second = (temporary_setting(spark, "spark.tillproof.test", "on") for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.tillproof.test") == "on"
+    assert spark.conf.get("spark.tillproof.test", None) is None
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -88,8 +101,10 @@ def test_a_cluster_must_name_its_shared_folder():
 # Made-up brands: the second equals the first for a database that pads text, and the last would
 # match every row if it were pasted into a statement.
 BRANDS = ["B", "B ", "O'Neil", "x' OR '1'='1"]
+UNPADDED = "{} || '.'"
+LOAD_TIMES = [None, at(DAY, 1), at(DAY, 2)]
 BOOKED = [
-    booked(ticket, code, qty, DAY + ticket % 2, brand=brand)
+    booked(ticket, code, qty, DAY + ticket % 2, brand=brand, create_date=LOAD_TIMES[ticket % 3])
     for ticket in range(1, 9)
     for brand in BRANDS
     for code, qty in (("A", "1.5"), ("A ", "2"), ("a", None), (None, "-1"))
@@ -120,7 +135,9 @@ def database(spark):
 
 
 @pytest.mark.parametrize("scope", [EVERYTHING, *(Scope.day(DAY, brand) for brand in BRANDS)])
-def test_a_database_gives_the_same_totals_as_files(spark, database, tmp_path, scope):
+@pytest.mark.parametrize("exact_text", [None, UNPADDED])
+def test_a_database_gives_the_same_totals_as_files(spark, database, tmp_path, scope, exact_text):
+    database = replace(database, exact_text=exact_text)
     from_files = warehouse_item_totals(spark, write_tables(tmp_path, warehouse_fact=BOOKED), scope)
     from_database = warehouse_item_totals(spark, "unused", scope, database)
     assert from_database.dtypes == from_files.dtypes
@@ -134,6 +151,32 @@ def test_a_day_is_filtered_by_the_database_and_read_over_several_connections(dat
     assert f"*GreaterThanOrEqual(DATE_SKEY,{DAY})" in plan
 
 
+def test_one_brand_day_spreads_over_all_connections(database):
+    rows = database.read("warehouse_fact", Scope.day(DAY, "B"))
+    assert bag(rows.select(F.spark_partition_id())) == {(0,): 4, (1,): 4, (2,): 8}
+
+
+@pytest.mark.parametrize("loads", [Loads(until=at(DAY, 2)), Loads(at(DAY, 1), at(DAY, 2))])
+def test_a_database_picks_the_same_loads_and_brands_as_files(spark, database, tmp_path, loads):
+    files = ParquetFolder(spark, write_tables(tmp_path, warehouse_fact=BOOKED))
+    grouping = replace(database, exact_text=UNPADDED)
+    assert bag(grouping.warehouse_totals(loads=loads)) == bag(files.warehouse_totals(loads=loads))
+    assert bag(grouping.warehouse_brands()) == bag(files.warehouse_brands())
+
+
+def test_a_validation_asks_the_database_only_for_its_totals(spark, database, settings, tmp_path):
+    settings("spark.sql.maxMetadataStringLength", 1_000)
+    files = ParquetFolder(spark, write_tables(tmp_path))
+    source = WithWarehouse(files, replace(database, exact_text=UNPADDED))
+    with executed_steps(spark) as plans:
+        validation = Validation.of_quantities(source, Scope.day(DAY, "B"))
+        validation.run()
+    (sent,) = (step for plan in plans for step in plan if "JDBCRelation" in step)
+    assert "COUNT(*) AS line_count" in sent
+    assert "*EqualTo(BRAND,B)" in final_plan(validation.baseline)
+    assert f"BETWEEN {DAY} AND {DAY} GROUP BY" in source.warehouse.totals_statement(Scope.day(DAY))
+
+
 def test_the_baseline_item_copy_can_come_from_the_warehouse(spark, database, tmp_path):
     own = [{**item(1, "B", "primary"), "scd_item_skey": 1}, item(2, "B", "baseline")]
     source = WithWarehouse(ParquetFolder(spark, write_tables(tmp_path, scd_items=own)), database)

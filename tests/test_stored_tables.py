@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from tests.rows import DAY, frame, table
 from tests.support import bag, data_files
+from tillproof.operators.joins import join_per_key
 from tillproof.schemas import SUMMARY_METRICS, MissingColumnsError
 from tillproof.sources.run_logs import RunLogs
 from tillproof.sources.stored import BY_BRAND_DAY, StoredTable
@@ -53,8 +54,16 @@ def test_a_partition_can_be_replaced_by_nothing(stored, rows):
     assert values(stored) == [3, 9]
 
 
-def test_upserting_treats_null_as_a_key(stored, rows):
-    stored.upsert(rows((1, "B", None, 8), (3, "B", "k", 9)), ["date_skey", "brand", "key"])
+def upsert(stored, rows):
+    def with_new_rows(old):
+        keys = ["date_skey", "brand", "key"]
+        return join_per_key(old, rows, keys, "left_anti", nulls_pair=True).unionByName(rows)
+
+    stored.merge(rows, with_new_rows)
+
+
+def test_a_merge_updates_inserts_and_leaves_no_copy_behind(stored, rows):
+    upsert(stored, rows((1, "B", None, 8), (3, "B", "k", 9)))
     assert values(stored) == [1, 3, 4, 8, 9]
     assert not data_files(stored.path, "_pending/*")
 
@@ -65,16 +74,15 @@ def test_a_merge_that_dies_while_swapping_files_loses_nothing(stored, rows, monk
             file.unlink()
         raise OSError("the application was killed")
 
-    keys = ["date_skey", "brand", "key"]
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(StoredTable, "_write", die_halfway)
-        stored.upsert(rows((1, "B", "k", 8)), keys)
+        upsert(stored, rows((1, "B", "k", 8)))
     assert values(stored) == [3, 4]
 
-    stored.upsert(rows((1, "B", "k", 8)), keys)
+    upsert(stored, rows((1, "B", "k", 8)))
     assert values(stored) == [2, 3, 4, 8]
 
-    stored.upsert(rows((1, "B", "k", 9)), keys)
+    upsert(stored, rows((1, "B", "k", 9)))
     stored.finish_merge()
     assert values(stored) == [2, 3, 4, 9]
 

@@ -7,12 +7,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.rows import DAY, arrow_table, at, booked, lines, sold, table, warehouse
-from tests.support import assert_matches_sql, bag, data_files
+from tests.rows import DAY, arrow_table, at, booked, lines, sold, table, warehouse, write_tables
+from tests.support import assert_matches_sql, bag, data_files, executed_steps
+from tillproof.operators.dashboard import day_totals
 from tillproof.operators.order_matching import match_updates
+from tillproof.plans import recovery
+from tillproof.plans.validation import Validation
 from tillproof.queries import streams_sql
-from tillproof.schemas import TABLES
+from tillproof.schemas import AMOUNT, TABLES
+from tillproof.scope import Scope
+from tillproof.sources import folders
 from tillproof.sources.run_logs import RunLogs
+from tillproof.sources.scratch import shared_folder
 from tillproof.sources.tables import ParquetFolder
 from tillproof.streaming.dashboard import DashboardRefresh
 from tillproof.streaming.job import arrivals
@@ -54,8 +60,9 @@ def receive(job, *rows):
 @pytest.mark.parametrize("kind", RESULTS)
 def test_any_order_and_a_crash_give_the_same_result(spark, awkward_dir, tmp_path, kind):
     def new_job():
-        static = [ParquetFolder(spark, awkward_dir).read("warehouse_fact")]
-        return kind(spark, str(tmp_path), *(static if kind is DayVerdicts else []))
+        static = ParquetFolder(spark, awkward_dir).read("warehouse_fact")
+        arguments = {DayVerdicts: [static], DashboardRefresh: [AMOUNT]}
+        return kind(spark, str(tmp_path), *arguments.get(kind, []))
 
     def deliver_half(job, half):
         for name in job.inputs:
@@ -63,8 +70,8 @@ def test_any_order_and_a_crash_give_the_same_result(spark, awkward_dir, tmp_path
             order = Random(5).sample(range(rows.num_rows), rows.num_rows)
             deliver(job, name, rows.take(order[half::2]))
 
-    def absorb_and_die(batch):
-        kind.absorb(doomed, batch)
+    def absorb_and_die(batch, batch_id):
+        kind.absorb(doomed, batch, batch_id)
         raise OSError("killed before the progress was saved")
 
     doomed = new_job()
@@ -82,18 +89,49 @@ def test_any_order_and_a_crash_give_the_same_result(spark, awkward_dir, tmp_path
     complete = data_files(tmp_path)
     catch_up(restarted)
     assert data_files(tmp_path) == complete
+    assert not (tmp_path / "progress" / "state").exists()
 
 
 def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
     job = LineLanding(spark, str(tmp_path))
     receive(job, sold(1))
     late = deliver(job, "pos_lines", arrow_table(TABLES["pos_lines"], [sold(2)]))
-    twelve_days_ago = late.stat().st_mtime - 12 * 86_400
-    os.utime(late, (twelve_days_ago, twelve_days_ago))
+    os.utime(late, (0, 0))
     catch_up(job)
     assert bag(job.result(), "sync_id") == bag([(1,), (2,)])
 
 
+def test_a_log_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
+    logs, job = RunLogs(spark, str(tmp_path / "logs")), DashboardRefresh(spark, str(tmp_path))
+    for day in (DAY, DAY + 1):
+        row = {"run_id": day, "brand": "B", "date_skey": day, "diff": 0}
+        logs.append(table(spark, "item_diff_log", [row]))
+        for restored in data_files(logs.items.path, f"date_skey={DAY + 1}/*"):
+            os.utime(restored, (0, 0))
+        job.start(logs.items.follow()).awaitTermination()
+    assert bag(job.result(), "date_skey") == bag([(DAY,), (DAY + 1,)])
+
+
+def test_a_batch_frees_its_scratch_space(spark, tmp_path):
+    before = set(folders.children(spark, shared_folder(spark)))
+    receive(DayVerdicts(spark, str(tmp_path), warehouse(spark, booked(1))), sold(1))
+    assert set(folders.children(spark, shared_folder(spark))) == before
+
+
+def test_a_later_batch_reads_only_its_tickets_and_no_warehouse_row(spark, settings, tmp_path):
+    settings("spark.sql.maxMetadataStringLength", 1_000)
+    source = ParquetFolder(spark, write_tables(tmp_path / "in", warehouse_fact=[booked(1, qty=3)]))
+    job = DayVerdicts(spark, str(tmp_path), source.read("warehouse_fact"))
+    receive(job, sold(1))
+    with executed_steps(spark) as plans:
+        verdict = receive(job, sold(7), sold(8))
+    scans = [step for plan in plans for step in plan if step.startswith("FileScan")]
+    (of_ledger,) = (scan for scan in scans if "/ledger/" in scan)
+    assert "GreaterThanOrEqual(ticket_id,7), LessThanOrEqual(ticket_id,8)" in of_ledger
+    assert not any("warehouse_fact" in scan for scan in scans)
+    assert bag(verdict, "final_rows", "status") == bag([(3, "match")])
+
+
 def test_small_files_are_combined_now_and_then(spark, tmp_path):
     job = LineLanding(spark, str(tmp_path))
     job.batches_per_compaction = 2
@@ -125,6 +163,33 @@ def test_the_dashboard_follows_the_csv_log(spark, tmp_path):
     assert log(3, 0) == (3, 1, "match")
 
 
+def test_the_dashboard_equals_the_log_after_every_kind_of_rerun(spark, tmp_path):
+    feed = [sold(1), sold(2, "B", received_at=at(DAY, 50))]
+    feed += [sold(3, day=DAY + 1), sold(5, day=DAY + 2)]
+    feed += [sold(4, qty="x", day=DAY + 1, received_at=at(DAY, 99))]
+    baseline = [booked(1), booked(2, "B")]
+    tables = write_tables(tmp_path / "in", pos_lines=feed, warehouse_fact=baseline)
+    logs, job = RunLogs(spark, str(tmp_path / "logs")), DashboardRefresh(spark, str(tmp_path))
+
+    def until(last_day):
+        return Validation.of_quantities(ParquetFolder(spark, tables), Scope.between(DAY, last_day))
+
+    def shown():
+        job.start(logs.items.follow()).awaitTermination()
+        columns = ("date_skey", "total_items", "total_diff_items")
+        assert bag(job.result(), *columns) == bag(day_totals(logs.items.read()), *columns)
+        return sorted(bag(job.result(), *columns))
+
+    recovery.as_of_nightly_run(until(DAY + 1)).run().append_to(logs)
+    assert shown() == [(DAY, 2, 1), (DAY + 1, 1, 1)]
+    recovery.revalidate_late_days(until(DAY + 1), logs)
+    assert shown() == [(DAY, 2, 0)]
+    until(DAY).run().replace_in(logs)
+    assert shown() == [(DAY, 2, 0)]
+    recovery.resume(until(DAY + 2), logs)
+    assert shown() == [(DAY, 2, 0), (DAY + 2, 1, 1)]
+
+
 def test_late_sales_shorten_and_then_withdraw_an_outage(spark, tmp_path):
     def sale(day, time):
         return sold(1, day=day, trans_time=time)

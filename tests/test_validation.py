@@ -2,8 +2,8 @@ import logging
 
 import pytest
 
-from tests.rows import DAY, at, booked, sold, write_tables
-from tests.support import bag, by_key, data_files
+from tests.rows import DAY, at, booked, sold, table, write_tables
+from tests.support import bag, by_key, data_files, executed_steps
 from tillproof.operators.log_audit import broken_invariants, run_consistency
 from tillproof.plans import recovery
 from tillproof.plans.validation import Validation, validate
@@ -55,7 +55,8 @@ def logs(spark, tmp_path):
 
 
 def contents(logs):
-    return bag(logs.items.read()), bag(logs.summaries.read())
+    """What the logs say. Run ids are left out, as they rise with every run."""
+    return tuple(bag(log.read().drop("run_id")) for log in (logs.items, logs.summaries))
 
 
 def test_a_failed_day_is_reported_and_the_others_are_logged(source, outcome, logs, caplog):
@@ -110,24 +111,60 @@ def test_a_reversed_range_does_nothing(source, logs, tmp_path):
 def test_a_rerun_is_appended_as_a_later_run_or_replaces_the_day(outcome, logs, unbroken):
     outcome.append_to(logs)
     outcome.append_to(logs)
-    for log in (logs.items, logs.summaries):
-        assert bag(log.read(), "run_id") == bag([(1,), (2,)] * 3)
+    assert bag(logs.summaries.read(), "run_id") == bag([(1,), (2,), (4,), (5,), (6,), (8,)])
+    assert bag(logs.items.read(), "run_id") == bag([(1,), (2,), (2,), (5,), (6,), (6,)])
 
     outcome.replace_in(logs)
     assert contents(logs) == unbroken
+    assert bag(logs.summaries.read(), "run_id") == bag([(9,), (10,), (12,)])
+
+
+def test_runs_are_numbered_on_from_logs_that_were_written_by_other_means(spark, outcome, logs):
+    earlier = {"run_id": 40, "brand": "C", "date_skey": 1}
+    logs.append(summaries=table(spark, "summary_log", [earlier]))
+    assert bag(logs.new_runs(outcome.summaries), "run_id") == bag([(41,), (42,), (43,), (44,)])
+
+
+def test_outsized_figures_are_reported_and_stop_no_other_day(spark, logs, tmp_path_factory, caplog):
+    large = 6 * 10**13
+    data_dir = write_tables(
+        tmp_path_factory.mktemp("large"),
+        pos_lines=[sold(1), sold(2, day=DAY + 1, cost_amt=large, currency_code="USD")],
+        warehouse_fact=[booked(1), booked(2, day=DAY + 1), *[booked(3, "A", large, DAY + 2)] * 2],
+        currency_rates=[{"rate_skey": 1, "currency_code": "USD", "month_key": 202511, "rate": 8}],
+    )
+    with caplog.at_level(logging.ERROR, "tillproof"):
+        outcome = validate(ParquetFolder(spark, data_dir), logs, Scope.between(DAY, DAY + 2))
+    assert bag(outcome.summaries, "date_skey", "status", "bad_amount_lines") == bag(
+        [(DAY, "match", 0), (DAY + 1, "match", 1), (DAY + 2, "mismatch", 0)]
+    )
+    assert [record.args for record in caplog.records] == [("B", DAY + 1, 1)]
+    logged = by_key(logs.items.read(), "date_skey", "diff")
+    assert logged == {DAY: 0, DAY + 1: 0, DAY + 2: -2 * large}
+
+
+def test_the_feed_is_scanned_three_times_and_shuffled_once(spark, settings, small_dir, logs):
+    settings("spark.sql.maxMetadataStringLength", 1_000)
+    with executed_steps(spark) as plans:
+        validate(ParquetFolder(spark, small_dir), logs, Scope.between(20251101, 20251130))
+    scans = [(step, plan) for plan in plans for step in plan if "pos_lines.parquet" in step]
+    assert len(scans) == 3
+    (of_lines,) = (plan for scan, plan in scans if "sync_id" in scan)
+    assert sum(step.startswith("Exchange") for step in of_lines) == 1
 
 
 def test_no_summary_is_logged_unless_its_items_are(outcome, logs, tmp_path):
+    items, summaries = outcome.as_runs(logs.new_runs(outcome.summaries))
     (tmp_path / "item_diff_log").write_text("a file where the log's folder should be")
     with pytest.raises(Exception, match="item_diff_log"):
-        logs.append(*outcome.as_first_runs())
+        logs.append(items, summaries)
     assert not logs.summaries.exists()
 
 
 def test_resuming_finishes_the_range_and_touches_nothing_else(
     validation, outcome, logs, unbroken, tmp_path
 ):
-    items, summaries = outcome.as_first_runs()
+    items, summaries = outcome.as_runs(logs.new_runs(outcome.summaries))
     leftovers = items.where(f"date_skey = {DIFFERING}").drop("date_skey")
     leftovers = leftovers.selectExpr("*", f"explode(array({UNREADABLE}, {EMPTY})) AS date_skey")
     logs.append(items.unionByName(leftovers), summaries.where(f"date_skey = {MATCHING}"))

@@ -17,6 +17,8 @@ _READABLE_QTY = r"\A-?[0-9]{1,9}([.][0-9]{1,4})?\z"
 
 _PLACES = 4
 _UNIT = Decimal("0.0001")
+# More than any amount, and fewer units than an integer division can return.
+_MAX_QUOTIENT = 2e14
 
 
 def numeric_qty(text: ColumnOrName) -> Column:
@@ -48,7 +50,12 @@ def net_amount() -> Column:
 
 def convert(amount: ColumnOrName, rate: ColumnOrName) -> Column:
     """An amount at an exchange rate, rounded to four places with halves away from zero."""
-    return F.round(as_column(amount) * as_column(rate), _PLACES).cast(AMOUNT)
+    return _at_rate(amount, rate).cast(AMOUNT)
+
+
+def try_convert(amount: ColumnOrName, rate: ColumnOrName) -> Column:
+    """Like ``convert``, but null instead of an error if the result is too large for an amount."""
+    return _at_rate(amount, rate).try_cast(AMOUNT)
 
 
 def prorate(amount: ColumnOrName, part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -56,10 +63,16 @@ def prorate(amount: ColumnOrName, part: ColumnOrName, whole: ColumnOrName) -> Co
 
     Spark would cut a quotient this wide to six places first, and rounding that again can be off by
     one unit. Counting whole units with an integer division avoids it. ``whole`` must not be 0.
+    A result that is too large for an amount is null.
     """
     product = (as_column(amount) * as_column(part)).cast("decimal(36,8)")
     whole = as_column(whole).cast(TOTAL)
     per_unit, per_half_unit = (F.abs(whole) * step for step in (_UNIT, _UNIT / 2))
     size = F.call_function("div", F.abs(product) + per_half_unit, per_unit) * _UNIT
     sign = F.when((product < 0) == (whole < 0), 1).otherwise(-1)
-    return F.when(product == 0, 0).otherwise(size * sign).cast(AMOUNT)
+    is_in_range = F.abs(product.cast("double") / whole.cast("double")) < _MAX_QUOTIENT
+    return F.when(product == 0, 0).when(is_in_range, size * sign).try_cast(AMOUNT)
+
+
+def _at_rate(amount: ColumnOrName, rate: ColumnOrName) -> Column:
+    return F.round(as_column(amount) * as_column(rate), _PLACES)

@@ -3,6 +3,8 @@
 They all take typed lines, repeats included, and compare the kept ones with every warehouse row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -158,18 +160,13 @@ def column_mismatch_rates(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
 
 
 def day_fingerprints(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
-    """A fingerprint of each side's lines per day; equal ones need no closer comparison.
-
-    It digests the row count and two sums of independent 64-bit row hashes. Sums don't depend on
-    order or partitioning and, unlike XOR, don't let a repeated row cancel itself out.
-    """
-    sums = (F.sum(_row_hash(seed).cast("decimal(20,0)")) for seed in (1, 2))
+    """A fingerprint of each side's lines per day; equal ones need no closer comparison."""
     per_side = (
         both_sides(kept_lines(lines), warehouse)
         .groupBy(*BRAND_DAY, "is_candidate")
         .agg(
             F.count("*").alias("rows"),
-            F.sha2(F.concat_ws(":", F.count("*"), *sums), 256).alias("fingerprint"),
+            _fingerprint(_FINGERPRINTED).alias("fingerprint"),
         )
     )
     candidate, baseline = F.max(of_candidate("fingerprint")), F.max(of_baseline("fingerprint"))
@@ -182,6 +179,21 @@ def day_fingerprints(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
     )
 
 
+def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The brand-days whose rows differ between two states of a table, repeats counting.
+
+    Days are compared by fingerprints of all columns, so no row is shuffled. Each comes with the
+    ``fingerprint`` of its new state, which is null if it has no rows any more.
+    """
+
+    def fingerprints(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*BRAND_DAY).agg(_fingerprint(before.columns).alias(name))
+
+    old, new = fingerprints(before, "old"), fingerprints(after, "fingerprint")
+    days = old.join(new, list(BRAND_DAY), "full")
+    return days.where("old IS DISTINCT FROM fingerprint").drop("old")
+
+
 def unsettled_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Completed online orders that have no ticket, no amount, or another amount than the till's."""
     completed = keep_greatest(orders, ["order_no", "brand"], "update_id").where(
@@ -201,7 +213,12 @@ def unsettled_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _row_hash(seed: int) -> Column:
-    # The hash skips nulls, so which of the values were null has to be hashed as well.
-    nulls = (F.isnull("detail_item_code"), F.isnull("qty"))
-    return F.xxhash64(F.lit(seed), *nulls, *_FINGERPRINTED)
+def _fingerprint(columns: Sequence[str]) -> Column:
+    """Aggregate: a digest of the row count and of two sums of independent 64-bit row hashes.
+
+    Sums don't depend on order or partitioning and, unlike XOR, don't let a repeated row cancel
+    itself out. The hash skips nulls, so which of the values were null is hashed as well.
+    """
+    hashes = (F.xxhash64(F.lit(seed), *map(F.isnull, columns), *columns) for seed in (1, 2))
+    sums = (F.sum(row_hash.cast("decimal(20,0)")) for row_hash in hashes)
+    return F.sha2(F.concat_ws(":", F.count("*"), *sums), 256)

@@ -86,7 +86,7 @@ def with_allocations(ratios: DataFrame, groups: Groups = ANY_GROUPS) -> DataFram
         firsts[first] = F.min_by(or_zero(spread.amount), "sync_id")
         shares[share] = F.when(is_first, 0).otherwise(prorate(first, *spread.fraction()))
         handed_out[others] = F.sum(share)
-        remainder = (F.col(first) - F.col(others)).cast(AMOUNT)
+        remainder = (F.col(first) - F.col(others)).try_cast(AMOUNT)
         allocations[spread.allocated] = F.when(is_first, remainder).otherwise(F.col(share))
 
     ordered = groups.with_order(ratios, LINE_KEY, ["sync_id"], "_copy_order")
@@ -166,7 +166,7 @@ def _with_detail_amounts(lines: DataFrame, sales: str, discount: str) -> DataFra
     """The detail item's amounts in the till's currency, before and after discount."""
     return lines.withColumns(
         {
-            "detail_item_orig_sales_amt": F.col(sales).cast(AMOUNT),
-            "detail_item_sales_amt": (F.col(sales) - or_zero(discount)).cast(AMOUNT),
+            "detail_item_orig_sales_amt": F.col(sales).try_cast(AMOUNT),
+            "detail_item_sales_amt": (F.col(sales) - or_zero(discount)).try_cast(AMOUNT),
         }
     )

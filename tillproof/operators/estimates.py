@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tillproof.functions.amounts import net_amount, total
 from tillproof.keys import BRAND_DAY, TICKET
 from tillproof.operators.detail_comparison import ticket_totals
+from tillproof.operators.joins import join_per_key
 from tillproof.operators.lines import kept_lines
 from tillproof.operators.rows import stack
 from tillproof.operators.sides import both_sides, side_name
+from tillproof.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8 percent in 16 kB.
 _SKETCH_BITS = 14
@@ -44,20 +46,22 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def ticket_value_quantiles(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
-    """Each side's median, 90th and 99th percentile of ticket value per store."""
+    """Each side's median, 90th and 99th percentile of ticket value per store.
+
+    Spark's sketch holds doubles, so each estimate is moved to the nearest value that a ticket has.
+    """
     store = ("side", "brand", "loc_code")
+    tickets = both_sides(kept_lines(lines), warehouse).groupBy(*TICKET, "loc_code", "is_candidate")
+    values = tickets.agg(total(net_amount()).alias("value")).withColumn("side", side_name())
+    values = materialize(values.select(*store, "value"), "ticket-values")
     quantiles = F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
-        both_sides(kept_lines(lines), warehouse)
-        .groupBy(*TICKET, "loc_code", "is_candidate")
-        .agg(total(net_amount()).alias("value"))
-        .withColumn("side", side_name())
-        .groupBy(*store)
-        .agg(
-            F.count("*").alias("ticket_count"),
-            *(quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)),
-        )
+    estimates = values.groupBy(*store).agg(quantiles.alias("estimates"))
+    nearest = (
+        F.min_by("value", F.abs(F.col("value") - F.col("estimates")[place])).alias(name)
+        for place, name in enumerate(_QUANTILES)
     )
+    compared = join_per_key(values, estimates, store, nulls_pair=True)
+    return compared.groupBy(*store).agg(F.count("*").alias("ticket_count"), *nearest)
 
 
 def sample_tickets(lines: DataFrame, warehouse: DataFrame, fraction: float) -> DataFrame:

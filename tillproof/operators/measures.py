@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillproof.functions.amounts import convert, or_zero
+from tillproof.functions.amounts import or_zero, try_convert
 from tillproof.functions.columns import ColumnOrName, as_column
 from tillproof.schemas import AMOUNT
 
@@ -22,21 +22,41 @@ def with_converted_amounts(lines: DataFrame) -> DataFrame:
     """Convert sales, discount and cost at the line's ``rate``; derive net sales and gross profit.
 
     No discount means a discount of 0. Any other null makes what depends on it null, so that an
-    unknown amount is never reported as nothing.
+    unknown amount is never reported as nothing. A result that is too large for an amount is null as
+    well, and ``has_bad_amount`` marks its line.
     """
     converted = lines.withColumns(
         {
-            "orig_sales_amt_hkd": convert("orig_sales_amt", "rate"),
-            "disc_amt_hkd": convert(or_zero("disc_amt"), "rate"),
-            "cost_hkd": convert("cost_amt", "rate"),
+            "orig_sales_amt_hkd": try_convert("orig_sales_amt", "rate"),
+            "disc_amt_hkd": try_convert(or_zero("disc_amt"), "rate"),
+            "cost_hkd": try_convert("cost_amt", "rate"),
         }
     )
     net = _less("orig_sales_amt_hkd", "disc_amt_hkd")
+    profit = _less(net, "cost_hkd")
+    sales, cost = F.isnotnull("orig_sales_amt"), F.isnotnull("cost_amt")
+    is_lost = (
+        F.isnull("disc_amt_hkd")
+        | (cost & F.isnull("cost_hkd"))
+        | (sales & net.isNull())
+        | (sales & cost & profit.isNull())
+    )
     return converted.withColumns(
-        {"net_sales_amt_hkd": net, "gross_profit_amt_hkd": _less(net, "cost_hkd")}
+        {
+            "net_sales_amt_hkd": net,
+            "gross_profit_amt_hkd": profit,
+            "has_bad_amount": F.isnotnull("rate") & is_lost,
+        }
     )
 
 
+def refuse_bad_amounts(lines: DataFrame) -> DataFrame:
+    """Make reading the net sales of a line that ``has_bad_amount`` an error that names the line."""
+    error = F.raise_error(F.format_string("an amount is too large at sync_id %d", "sync_id"))
+    net = F.when(F.col("has_bad_amount"), error).otherwise(F.col("net_sales_amt_hkd"))
+    return lines.withColumn("net_sales_amt_hkd", net)
+
+
 def with_main_item_measures(lines: DataFrame) -> DataFrame:
     """Repeat the measures on parent lines and put 0 on components, so that a combo counts once."""
     return lines.withColumns(
@@ -50,7 +70,7 @@ def with_main_item_measures(lines: DataFrame) -> DataFrame:
 def with_detail_item_measures(lines: DataFrame) -> DataFrame:
     """Convert the amounts that duplicate handling left on each line, and derive their profit."""
     discount = _less("detail_item_orig_sales_amt", "detail_item_sales_amt")
-    net = _less(convert("detail_item_orig_sales_amt", "rate"), convert(discount, "rate"))
+    net = _less(try_convert("detail_item_orig_sales_amt", "rate"), try_convert(discount, "rate"))
     return lines.withColumns(
         {
             "detail_item_net_sales_amt_hkd": net,
@@ -61,4 +81,4 @@ def with_detail_item_measures(lines: DataFrame) -> DataFrame:
 
 
 def _less(amount: ColumnOrName, deduction: ColumnOrName) -> Column:
-    return (as_column(amount) - as_column(deduction)).cast(AMOUNT)
+    return (as_column(amount) - as_column(deduction)).try_cast(AMOUNT)

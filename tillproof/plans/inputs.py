@@ -19,7 +19,7 @@ from tillproof.operators.item_copies import (
     one_copy,
 )
 from tillproof.operators.rows import stack
-from tillproof.scope import EVERYTHING, Scope
+from tillproof.scope import ALL_LOADS, EVERYTHING, Loads, Scope
 from tillproof.sources.tables import Source
 
 logger = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ _ITEM_LOOKUPS = ("scd_items", "item_master")
 
 
 @dataclass(frozen=True)
-class WithWarehouse:
+class WithWarehouse(Source):
     """A source that takes the baseline fact and the baseline item copies from the warehouse."""
 
     own: Source
@@ -57,6 +57,12 @@ class WithWarehouse:
         theirs = self.warehouse.read(name, scope)
         return both_copies(one_copy(own, PRIMARY), one_copy(theirs, BASELINE))
 
+    def warehouse_totals(self, scope: Scope = EVERYTHING, loads: Loads = ALL_LOADS) -> DataFrame:
+        return self.warehouse.warehouse_totals(scope, loads)
+
+    def warehouse_brands(self) -> DataFrame:
+        return self.warehouse.warehouse_brands()
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -89,7 +95,7 @@ def load_inputs(source: Source, scope: Scope = EVERYTHING) -> Inputs:
     scopes = {
         **dict.fromkeys(_FEEDS, scope),
         **dict.fromkeys(_SHARED_LOOKUPS, EVERYTHING),
-        **dict.fromkeys(_ITEM_LOOKUPS, Scope(brand=scope.brand)),
+        **dict.fromkeys(_ITEM_LOOKUPS, scope.all_days()),
     }
     reads = (partial(source.read, name, table_scope) for name, table_scope in scopes.items())
     inputs = Inputs(**dict(zip(scopes, side_by_side(source.spark, *reads))))

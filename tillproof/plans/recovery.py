@@ -1,16 +1,27 @@
-"""Bringing the validation logs up to date after an interruption or after late deliveries."""
+"""Bringing the validation logs up to date after an interruption, late lines or a correction."""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillproof.keys import BRAND_DAY
+from tillproof.keys import BRAND_DAY, RUN
 from tillproof.operators.completeness import NIGHTLY_RUN_HOUR, is_late, late_days
+from tillproof.operators.detail_comparison import changed_days
+from tillproof.operators.item_comparison import baseline_totals
+from tillproof.operators.joins import join_per_key
 from tillproof.operators.log_audit import runs_in_force
 from tillproof.plans.validation import Outcome, Validation
 from tillproof.sources.run_logs import RunLogs
 from tillproof.sources.scratch import materialize
+from tillproof.sources.stored import StoredTable
+
+_RECHECK_LAYOUT = {
+    "brand": "string",
+    "date_skey": "int",
+    "run_id": "bigint",
+    "fingerprint": "string",
+}
 
 
 def resume(validation: Validation, logs: RunLogs) -> Outcome:
@@ -59,3 +70,24 @@ def revalidate_late_days(
         "diff_items_before",
         F.col("diff_item_count").alias("diff_items_after"),
     )
+
+
+def recheck_changed_days(
+    validation: Validation, logs: RunLogs, old_warehouse: DataFrame, warehouse: DataFrame
+) -> Outcome:
+    """Validate against a corrected warehouse the brand-days that differ from its old state.
+
+    Their entries in both logs are replaced, and no other day's lines are read. What each new run
+    saw is noted beside the logs, so repeating the recheck changes nothing.
+    """
+    notes = StoredTable(logs.spark, f"{logs.folder}/rechecks", _RECHECK_LAYOUT, "run_id", ())
+    changed = materialize(changed_days(old_warehouse, warehouse), "changed-days")
+    if notes.exists():
+        current = notes.read().join(logs.summaries.read_partitions(changed), list(RUN), "left_semi")
+        state = [*BRAND_DAY, "fingerprint"]
+        changed = join_per_key(changed, current, state, "left_anti", nulls_pair=True)
+        changed = materialize(changed, "changed-days")
+    outcome = replace(validation, baseline=baseline_totals(warehouse)).only(changed).run()
+    if not changed.isEmpty():
+        notes.append(changed.join(outcome.replace_in(logs), list(BRAND_DAY)))
+    return outcome

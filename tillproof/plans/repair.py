@@ -19,6 +19,7 @@ from tillproof.operators.lines import unreadable_kept_lines
 from tillproof.operators.rows import keep_greatest, stack
 from tillproof.operators.sides import sides_agree
 from tillproof.schemas import TABLES
+from tillproof.scope import EVERYTHING, Scope
 from tillproof.sources.scratch import materialize
 from tillproof.sources.stored import StoredTable
 
@@ -36,9 +37,9 @@ def warehouse_copy(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, _WAREHOUSE_LAYOUT, "ticket_id")
 
 
-def copy_warehouse(warehouse: DataFrame, copy: StoredTable) -> None:
-    """Store the warehouse's rows, as they are, in a table that may be repaired."""
-    copy.replace(warehouse.withColumn("repair_action", F.lit("untouched")))
+def copy_warehouse(warehouse: DataFrame, copy: StoredTable, scope: Scope = EVERYTHING) -> None:
+    """Make the warehouse's rows of a scope, as they are, all that the copy holds for it."""
+    copy.replace_within(scope, warehouse.withColumn("repair_action", F.lit("untouched")))
 
 
 def repair_warehouse(copy: StoredTable, lines: DataFrame) -> None:

@@ -1,17 +1,22 @@
-"""Results that are stored for others to read. Storing days again replaces them."""
+"""Results that are stored for others to read. Storing a scope again replaces all of it."""
 
 from pyspark.sql import DataFrame
 
 from tillproof.operators.log_audit import items_in_force, runs_in_force
+from tillproof.scope import EVERYTHING, Scope
 from tillproof.sources.run_logs import RunLogs
-from tillproof.sources.stored import StoredTable
+from tillproof.sources.stored import BY_BRAND_DAY, StoredTable
 
 
-def store_by_day(rows: DataFrame, path: str) -> StoredTable:
-    """Write whole days of a result, all brands together, leaving the path's other days alone."""
-    table = StoredTable(rows.sparkSession, path, dict(rows.dtypes), "brand")
-    table.replace(rows)
-    return table
+def store_by_day(rows: DataFrame, path: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """Make a result all that a path holds for its scope, and return it as read back."""
+    return _stored(rows, StoredTable(rows.sparkSession, path, dict(rows.dtypes), "brand"), scope)
+
+
+def store_tickets(rows: DataFrame, path: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """The same for rows that each name a ticket, which are divided by brand as well."""
+    table = StoredTable(rows.sparkSession, path, dict(rows.dtypes), "ticket_id", BY_BRAND_DAY)
+    return _stored(rows, table, scope)
 
 
 def compact_logs(items: DataFrame, summaries: DataFrame, target: RunLogs) -> None:
@@ -20,3 +25,8 @@ def compact_logs(items: DataFrame, summaries: DataFrame, target: RunLogs) -> Non
         raise FileExistsError(f"compacted logs need a new place, but {target.items.path} is in use")
     target.items.append(items_in_force(items, summaries))
     target.summaries.append(runs_in_force(summaries))
+
+
+def _stored(rows: DataFrame, table: StoredTable, scope: Scope) -> DataFrame:
+    table.replace_within(scope, rows)
+    return scope.select(table.read())

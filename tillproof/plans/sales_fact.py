@@ -1,19 +1,20 @@
 """From the raw till feed to the stored sales fact.
 
-Everything that looks across lines stays within a ticket. So the feed is shuffled once, by ticket,
-and item roles, online orders and duplicate handling all work on that partitioning. Tickets too
-large for one task are set apart and go through the same stages without being gathered.
+Everything that looks across lines stays within a ticket. So item roles, online orders and duplicate
+handling all work on one shuffle of the feed, by ticket. Tickets too large for one task are set
+apart and go through the same stages without being gathered. Storing the fact takes a second
+shuffle, by brand and day, so that a day doesn't end up in a file from every task.
 
 Keys, lookups and measures make a line several times wider, and so they come last, after all
 shuffles. Surplus copies are marked early but dropped only at the end, which lets every stage before
 that be checked against the number of input rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.fact_layout import FACT_ALIASES, FACT_LAYOUT
@@ -21,12 +22,13 @@ from tillproof.keys import BRAND_DAY, TICKET
 from tillproof.operators import duplicates, lookups, measures, time_bands
 from tillproof.operators.attributes import DEFAULT_RULES, AttributeRules, with_sales_attributes
 from tillproof.operators.calendar import brand_days_in
-from tillproof.operators.groups import Groups, split_hot_groups
+from tillproof.operators.groups import Groups, measure_groups, split_hot_groups
 from tillproof.operators.lines import kept_lines, typed_lines, with_business_keys, with_item_roles
 from tillproof.operators.rows import stack
 from tillproof.plans.inputs import Inputs, check_inputs, load_inputs
 from tillproof.schemas import STAGE_COUNTS, Layout, conform
 from tillproof.scope import EVERYTHING, Scope
+from tillproof.sources.scratch import materialize
 from tillproof.sources.stored import BY_BRAND_DAY, StoredTable
 from tillproof.sources.tables import Source
 
@@ -35,6 +37,18 @@ Stages = Mapping[str, DataFrame]
 
 DEFAULT_CONSTANTS = {"create_by": "tillproof"}
 
+# The columns that say what is wrong with a line, and the fact with them.
+FAULT_LAYOUT: Layout = {
+    "sync_id": "bigint",
+    "raw_qty": "string",
+    "has_bad_qty": "boolean",
+    "has_bad_amount": "boolean",
+}
+CHECKED_LAYOUT: Layout = {**FACT_LAYOUT, **FAULT_LAYOUT}
+
+# The feed's columns on which no join, no count and no amount depends.
+_CARRIED_ALONG = "unit_price till_id ticket_no xref vip_no cashr d_code remark received_at".split()
+
 
 @dataclass(frozen=True)
 class FactBuilder:
@@ -52,26 +66,45 @@ class FactBuilder:
     constants: Mapping[str, Any] = field(default_factory=lambda: DEFAULT_CONSTANTS)
 
     def store(self, lines: DataFrame, table: StoredTable) -> None:
-        """Build the fact of whole brand-days of lines, and store it in place of those days."""
-        merged = self._across_lines(lines)["merged_rows"]
-        table.replace(self._line_by_line(table.balance(merged))["final_rows"], balanced=True)
+        """Build the fact of whole brand-days of lines, and store it in place of those days.
+
+        A kept line with an amount too large for the fact raises an error, and nothing is stored.
+        """
+        merged = self._across_lines(_placed_parts(lines))["merged_rows"]
+        kept = self._line_by_line(table.balance(merged))["deduped_rows"]
+        table.replace(measures.refuse_bad_amounts(kept), balanced=True)
 
     def stages(self, lines: DataFrame) -> Stages:
         """The rows after each of the fifteen stages. Those of ``final_rows`` are the fact."""
-        across = self._across_lines(lines)
-        stages = {**across, **self._line_by_line(across["merged_rows"])}
+        return self._all_stages(lines, _placed_parts(lines))
+
+    def stages_to_check(self, lines: DataFrame) -> Stages:
+        """The stages in a form that can be read many times, to count and to total them.
+
+        The lines are read twice, to measure the tickets and to shuffle them, and are then stored
+        without the columns that are merely carried along; those are null from there on. The input
+        stage comes counted already, as ``group_rows``.
+        """
+        sizes = measure_groups(lines, TICKET, per=BRAND_DAY)
+        parts = [
+            (conform(materialize(rows.drop(*_CARRIED_ALONG), "lines"), dict(rows.dtypes)), groups)
+            for rows, groups in _placed_parts(lines, sizes)
+        ]
+        return self._all_stages(sizes, parts)
+
+    def _all_stages(self, lines: DataFrame, parts: Iterable[tuple[DataFrame, Groups]]) -> Stages:
+        across = self._across_lines(parts)
+        stages = {"input_rows": lines, **across, **self._line_by_line(across["merged_rows"])}
         return {name: stages[name] for name in STAGE_COUNTS}
 
-    def _across_lines(self, lines: DataFrame) -> Stages:
+    def _across_lines(self, placed: Iterable[tuple[DataFrame, Groups]]) -> Stages:
         """The stages that look at several lines together, up to the merge of the branches."""
-        parts = [self._within_tickets(*part) for part in split_hot_groups(lines, TICKET)]
+        parts = [self._within_tickets(*part) for part in placed]
         stages = {name: stack(part[name] for part in parts) for name in parts[0]}
         merged = duplicates.merge_branches(stages["unique_rows"], stages["finalized_rows"])
-        return {"input_rows": lines, **stages, "merged_rows": merged}
+        return {**stages, "merged_rows": merged}
 
-    def _within_tickets(self, lines: DataFrame, groups: Groups) -> Stages:
-        marked = duplicates.mark_duplicates(groups.gather(lines, TICKET), groups)
-        placed = with_item_roles(marked, groups)
+    def _within_tickets(self, placed: DataFrame, groups: Groups) -> Stages:
         ordered = lookups.with_online_order(placed, self.inputs.online_orders, groups)
         unique, duplicate = duplicates.split_branches(ordered)
         ratios = duplicates.with_ratios(duplicate, groups)
@@ -116,9 +149,21 @@ class FactBuilder:
         }
 
 
+def _placed_parts(
+    lines: DataFrame, sizes: DataFrame | None = None
+) -> list[tuple[DataFrame, Groups]]:
+    """The lines with duplicates marked and roles assigned, apart for small and for hot tickets."""
+    parts = []
+    for rows, groups in split_hot_groups(lines, TICKET, sizes):
+        marked = duplicates.mark_duplicates(groups.gather(rows, TICKET), groups)
+        parts.append((with_item_roles(marked, groups), groups))
+    return parts
+
+
 def quantity_stages(lines: DataFrame) -> Stages:
     """Only the stages that decide quantities, for validating without any lookup."""
-    return {"input_rows": lines, "final_rows": kept_lines(lines)}
+    fact = kept_lines(lines).withColumn("has_bad_amount", F.lit(False))
+    return {"input_rows": lines, "final_rows": fact}
 
 
 def map_columns(
@@ -139,8 +184,12 @@ def stage_row_counts(stages: Stages) -> DataFrame:
     rows. It is cheaper than it looks: Spark reads only the columns that a count depends on, drops
     joins that provably keep the count, and shares what the stages have in common.
     """
+
+    def count(rows: DataFrame) -> Column:
+        return F.sum("group_rows") if "group_rows" in rows.columns else F.count("*")
+
     counts = stack(
-        rows.groupBy(*BRAND_DAY).agg(F.lit(name).alias("stage"), F.count("*").alias("row_count"))
+        rows.groupBy(*BRAND_DAY).agg(F.lit(name).alias("stage"), count(rows).alias("row_count"))
         for name, rows in stages.items()
     )
     columns = (F.expr(f"sum(if(stage = '{name}', row_count, 0)) AS {name}") for name in stages)
@@ -161,6 +210,7 @@ def build_sales_fact(
     """
     inputs = check_inputs(load_inputs(source, scope))
     lines = typed_lines(inputs.pos_lines)
-    if table.exists():
-        table.clear(scope.select(brand_days_in(table.read())).subtract(brand_days_in(lines)))
+    had_rows = table.exists()
     FactBuilder(inputs, layout=table.layout, **options).store(lines, table)
+    if had_rows:
+        table.clear(scope.select(brand_days_in(table.read())).subtract(brand_days_in(lines)))

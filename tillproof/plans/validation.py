@@ -9,20 +9,27 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillproof.concurrency import side_by_side
+from tillproof.functions.amounts import total
 from tillproof.functions.columns import aliased
-from tillproof.keys import BRAND_DAY
+from tillproof.keys import BRAND_DAY, ITEM_DAY
 from tillproof.operators.calendar import brand_days_in, brands_in, date_spine, within
 from tillproof.operators.dashboard import daily_report
-from tillproof.operators.item_comparison import compare_items, item_metrics, with_verdict
+from tillproof.operators.item_comparison import compare_totals, item_metrics, with_verdict
 from tillproof.operators.joins import join_per_key
 from tillproof.operators.lines import typed_lines, unreadable_kept_lines
 from tillproof.operators.rows import stack
 from tillproof.plans.inputs import check_inputs, load_inputs
-from tillproof.plans.sales_fact import FactBuilder, Stages, quantity_stages, stage_row_counts
+from tillproof.plans.sales_fact import (
+    CHECKED_LAYOUT,
+    FactBuilder,
+    Stages,
+    quantity_stages,
+    stage_row_counts,
+)
 from tillproof.schemas import ITEM_METRICS, SUMMARY_METRICS
 from tillproof.scope import Scope
 from tillproof.sources.run_logs import RunLogs
@@ -39,7 +46,9 @@ class Outcome:
     """What a validation found.
 
     ``summaries`` has one row per brand-day. Its ``status`` is 'match', 'mismatch' or 'failed'; a
-    failed one has a ``failure_reason`` instead of figures. ``items`` has every compared item.
+    failed one has a ``failure_reason`` instead of figures. ``bad_amount_lines`` counts the kept
+    lines that would stop the fact's build, whatever the status. ``items`` has the compared
+    items of the brand-days that didn't fail.
     """
 
     summaries: DataFrame
@@ -53,32 +62,32 @@ class Outcome:
         """The figures that a person reads first, with the percent to two places."""
         return daily_report(self.summaries, BRAND_DAY)
 
-    def append_to(self, logs: RunLogs) -> None:
-        """Log every brand-day that didn't fail as its next run, keeping its earlier ones."""
-        if logs.exist():
-            logs.append(*self._as_runs(materialize(logs.next_runs(self._finished()), "runs")))
-        else:
-            logs.append(*self.as_first_runs())
+    def all_pass(self) -> bool:
+        """Whether every brand-day matches, and its fact can be built."""
+        return self.summaries.where("status <> 'match' OR bad_amount_lines > 0").isEmpty()
 
-    def replace_in(self, logs: RunLogs) -> None:
-        """Make this the only logged run of its brand-days; one that failed is left with none."""
-        logs.replace(self.summaries, *self.as_first_runs())
+    def append_to(self, logs: RunLogs) -> None:
+        """Log every brand-day that didn't fail as a new run, keeping its earlier ones."""
+        logs.append(*self.as_runs(logs.new_runs(self.summaries)))
 
-    def as_first_runs(self) -> list[DataFrame]:
-        """The item rows and the summaries of the brand-days that didn't fail, with ``run_id`` 1."""
-        return self._as_runs(self._finished().withColumn("run_id", F.lit(1)))
+    def replace_in(self, logs: RunLogs) -> DataFrame:
+        """Log the brand-days as new runs in place of all earlier ones, and return those runs.
 
-    def _finished(self) -> DataFrame:
-        return self.summaries.where(F.col("status") != FAILED).select(*BRAND_DAY)
+        A brand-day that failed is left with nothing in the logs.
+        """
+        runs = logs.new_runs(self.summaries)
+        logs.replace(runs, *self.as_runs(runs))
+        return runs
 
-    def _as_runs(self, runs: DataFrame) -> list[DataFrame]:
-        results = (self.items, self.summaries)
-        return [join_per_key(rows, runs, BRAND_DAY, "inner") for rows in results]
+    def as_runs(self, runs: DataFrame) -> list[DataFrame]:
+        """The item rows and summaries of the brand-days that didn't fail, with their run ids."""
+        finished = self.summaries.where(F.col("status") != FAILED)
+        return [join_per_key(rows, runs, BRAND_DAY, "inner") for rows in (self.items, finished)]
 
 
 @dataclass(frozen=True)
 class Validation:
-    """A set of brand-days to validate, with the lines and warehouse rows to do it from.
+    """A set of brand-days to validate, with the lines and the warehouse's totals to do it from.
 
     An unreadable quantity on a kept line fails its brand-day, because any total would be a guess.
     Without ``bad_qty_fails`` it counts as a missing one.
@@ -86,71 +95,105 @@ class Validation:
 
     brand_days: DataFrame
     lines: DataFrame
-    warehouse: DataFrame
+    baseline: DataFrame
     build: Callable[[DataFrame], Stages] = quantity_stages
     bad_qty_fails: bool = True
 
     @classmethod
     def of_fact(cls, source: Source, scope: Scope) -> Validation:
         """Validate a scope through every stage of the fact build."""
-        inputs = check_inputs(load_inputs(source, scope))
-        return replace(cls.of_quantities(source, scope), build=FactBuilder(inputs).stages)
+        builder = FactBuilder(check_inputs(load_inputs(source, scope)), layout=CHECKED_LAYOUT)
+        return replace(cls.of_quantities(source, scope), build=builder.stages_to_check)
 
     @classmethod
     def of_quantities(cls, source: Source, scope: Scope) -> Validation:
         """Validate a scope from the feed and the warehouse alone.
 
-        The verdicts are those of ``of_fact``; the stages that are left out have no counts.
+        The verdicts are those of ``of_fact``; the stages that are left out have no counts. A scope
+        without a range of days has the brand-days that occur on either side.
         """
-        lines, warehouse = typed_lines(source.read("pos_lines")), source.read("warehouse_fact")
-        return cls(
-            _expected_days(lines, warehouse, scope),
-            scope.select(lines),
-            source.read("warehouse_fact", scope),
-        )
+        lines = typed_lines(source.read("pos_lines", scope))
+        baseline = source.warehouse_totals(scope)
+        days = brand_days_in(lines, baseline) if scope.days is None else _calendar(source, scope)
+        return cls(days, lines, baseline)
 
     def only(self, brand_days: DataFrame) -> Validation:
         """The same validation for just these brand-days, reading no others."""
-        lines, warehouse = within(brand_days, self.lines, self.warehouse)
+        lines, baseline = within(brand_days, self.lines, self.baseline)
         wanted = brand_days.select(*BRAND_DAY)
-        return replace(self, brand_days=wanted, lines=lines, warehouse=warehouse)
+        return replace(self, brand_days=wanted, lines=lines, baseline=baseline)
 
     def run(self) -> Outcome:
         """Validate all the brand-days. Those that fail are reported and don't stop the others."""
-        days, (items, counts) = side_by_side(
+        days, baseline, (totals, counts) = side_by_side(
             self.lines.sparkSession,
-            lambda: materialize(self._days_with_failures(), "days"),
-            self._compare_and_count,
+            lambda: materialize(self.brand_days, "days"),
+            lambda: materialize(self.baseline, "baseline"),
+            self._total_and_count,
         )
-        outcome = Outcome(materialize(_summaries(days, counts, items), "summaries"), items)
-        for failure in outcome.failures().collect():
-            logger.error("brand %s failed on %d: %s", *failure)
-        return outcome
-
-    def _compare_and_count(self) -> list[DataFrame]:
-        """The compared items, which also count the last stage, and the other stages' counts."""
+        faults = day_faults(totals)
+        if not self.bad_qty_fails:
+            faults = faults.withColumn("failure_reason", F.lit(None).cast("string"))
+        failed = faults.where("failure_reason IS NOT NULL").select(*BRAND_DAY)
+        items = join_per_key(compare_checked(totals, baseline), failed, BRAND_DAY, "left_anti")
+        items = materialize(items, "items")
+        summaries = materialize(_summaries(days, counts, items, faults), "summaries")
+        for day in summaries.where("failure_reason IS NOT NULL OR bad_amount_lines > 0").collect():
+            if day.failure_reason:
+                logger.error("brand %s failed on %d: %s", *day[:2], day.failure_reason)
+            if day.bad_amount_lines:
+                message = "brand %s can't be built on %d: an amount is too large on %d kept line(s)"
+                logger.error(message, *day[:2], day.bad_amount_lines)
+        return Outcome(summaries, items)
+
+    def _total_and_count(self) -> list[DataFrame]:
+        """The fact's totals, which also count the last stage, and the other stages' counts."""
         stages = dict(self.build(self.lines))
         fact = stages.pop("final_rows")
         return side_by_side(
             self.lines.sparkSession,
-            lambda: materialize(compare_items(fact, self.warehouse), "items"),
+            lambda: materialize(checked_totals(fact), "totals"),
             lambda: materialize(stage_row_counts(stages), "stage-counts"),
         )
 
-    def _days_with_failures(self) -> DataFrame:
-        if not self.bad_qty_fails:
-            return self.brand_days.withColumn("failure_reason", F.lit(None).cast("string"))
-        return self.brand_days.join(failed_days(self.lines), list(BRAND_DAY), "left")
+
+def checked_totals(fact: DataFrame) -> DataFrame:
+    """All that the checks need of a fact, from one pass: its totals and faults per item and day.
+
+    Lines with an unreadable quantity are totalled apart, under its text as ``bad_qty``.
+    """
+    bad_qty = F.when(F.col("has_bad_qty"), F.col("raw_qty")).alias("bad_qty")
+    return fact.groupBy(*ITEM_DAY, bad_qty).agg(
+        F.count("*").alias("line_count"),
+        total("qty").alias("candidate_qty"),
+        F.min("sync_id").alias("sync_id"),
+        F.count_if("has_bad_amount").alias("bad_amount_lines"),
+    )
+
+
+def compare_checked(totals: DataFrame, baseline: DataFrame) -> DataFrame:
+    """The comparison of a fact's ``checked_totals`` with the warehouse's totals."""
+    candidate = totals.groupBy(*ITEM_DAY).agg(
+        F.sum("line_count").alias("line_count"), total("candidate_qty").alias("candidate_qty")
+    )
+    return compare_totals(candidate, baseline)
+
+
+def day_faults(totals: DataFrame) -> DataFrame:
+    """Per brand-day of ``checked_totals``, the lines with each fault and any reason to fail."""
+    unreadable = F.isnotnull("bad_qty")
+    lines = F.sum(F.when(unreadable, F.col("line_count")).otherwise(0))
+    reason = _failure_reason(lines, F.col("bad_qty"), F.when(unreadable, F.col("sync_id")))
+    return totals.groupBy(*BRAND_DAY).agg(
+        lines.alias("bad_qty_lines"),
+        F.sum("bad_amount_lines").alias("bad_amount_lines"),
+        F.when(lines > 0, reason).alias("failure_reason"),
+    )
 
 
 def failed_days(lines: DataFrame) -> DataFrame:
     """The brand-days whose kept lines hold an unreadable quantity, each with a reason to report."""
-    reason = F.format_string(
-        "unreadable qty on %d kept line(s), first '%s' at sync_id %d",
-        F.count("*"),
-        F.min_by("raw_qty", "sync_id"),
-        F.min("sync_id"),
-    )
+    reason = _failure_reason(F.count("*"), F.col("raw_qty"), F.col("sync_id"))
     return unreadable_kept_lines(lines).groupBy(*BRAND_DAY).agg(reason.alias("failure_reason"))
 
 
@@ -161,18 +204,27 @@ def validate(source: Source, logs: RunLogs, scope: Scope) -> Outcome:
     return outcome
 
 
-def _summaries(days: DataFrame, counts: DataFrame, items: DataFrame) -> DataFrame:
+def _failure_reason(lines: Column, text: Column, sync_id: Column) -> Column:
+    """Aggregate: what to report of a number of lines with unreadable quantities."""
+    message = "unreadable qty on %d kept line(s), first '%s' at sync_id %d"
+    return F.format_string(message, lines, F.min_by(text, sync_id), F.min(sync_id))
+
+
+def _summaries(
+    days: DataFrame, counts: DataFrame, items: DataFrame, faults: DataFrame
+) -> DataFrame:
     """One row for each of the days: zeros where it has no rows, and nulls if it failed."""
     stages = [*(name for name in counts.columns if name not in BRAND_DAY), "final_rows"]
     compared = items.groupBy(*BRAND_DAY).agg(
         F.sum("candidate_rows").alias("final_rows"), *aliased(item_metrics())
     )
     figures = (
-        stack([days.withColumn("is_asked_for", F.lit(True)), counts, compared])
+        stack([days.withColumn("is_asked_for", F.lit(True)), counts, compared, faults])
         .groupBy(*BRAND_DAY)
         .agg(
             *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*stages, *ITEM_METRICS)),
             F.max("failure_reason").alias("failure_reason"),
+            F.expr("coalesce(sum(bad_amount_lines), 0) AS bad_amount_lines"),
             F.max("is_asked_for").alias("is_asked_for"),
         )
         .where("is_asked_for")
@@ -182,18 +234,14 @@ def _summaries(days: DataFrame, counts: DataFrame, items: DataFrame) -> DataFram
         *(f"nvl2(failure_reason, NULL, {name}) AS {name}" for name in (*stages, *SUMMARY_METRICS)),
         f"nvl2(failure_reason, '{FAILED}', status) AS status",
         "failure_reason",
+        "bad_amount_lines",
     )
 
 
-def _expected_days(lines: DataFrame, warehouse: DataFrame, scope: Scope) -> DataFrame:
-    """Every day of the scope for every brand that ever traded, so that empty days get a verdict.
-
-    A scope without a range of days has the brand-days that occur on either side.
-    """
-    if scope.days is None:
-        return brand_days_in(scope.select(lines), scope.select(warehouse))
+def _calendar(source: Source, scope: Scope) -> DataFrame:
+    """Every day of the scope for every brand that ever traded, so that empty days get a verdict."""
     if scope.brand is None:
-        brands = brands_in(lines, warehouse)
+        brands = brands_in(source.read("pos_lines"), source.warehouse_brands())
     else:
-        brands = lines.sparkSession.range(1).select(F.lit(scope.brand).alias("brand"))
+        brands = source.spark.range(1).select(F.lit(scope.brand).alias("brand"))
     return date_spine(brands, *map(F.lit, scope.days))

@@ -3,23 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillproof.operators.lines import typed_lines
+from tillproof.scope import EVERYTHING, Scope
 from tillproof.sources.scratch import scratch_folder
 from tillproof.sources.tables import ParquetFolder
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, data_dir: str, name: str, scope: Scope = EVERYTHING) -> DataFrame:
     """An input table as it is stored."""
-    return ParquetFolder(spark, data_dir).read(name)
+    return ParquetFolder(spark, data_dir).read(name, scope)
 
 
-def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole till feed as typed lines."""
-    return typed_lines(table(spark, data_dir, "pos_lines"))
+def lines(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """The till feed as typed lines."""
+    return typed_lines(table(spark, data_dir, "pos_lines", scope))
 
 
-def facts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def facts(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
+) -> tuple[DataFrame, DataFrame]:
     """The two sides of every comparison: typed lines and the warehouse."""
-    return lines(spark, data_dir), table(spark, data_dir, "warehouse_fact")
+    return lines(spark, data_dir, scope), table(spark, data_dir, "warehouse_fact", scope)
 
 
 def logged_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

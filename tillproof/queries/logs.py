@@ -7,7 +7,7 @@ from tillproof.keys import RUN
 from tillproof.operators import log_audit
 from tillproof.plans.results import compact_logs
 from tillproof.queries.common import logged_runs, output, table
-from tillproof.schemas import SUMMARY_METRICS, TABLES, no_rows
+from tillproof.schemas import AMOUNT, SUMMARY_METRICS, TABLES, no_rows
 from tillproof.sources.run_logs import RunLogs
 
 
@@ -85,4 +85,4 @@ def cutover_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _plain_logs(spark: SparkSession, out_dir: str | None, name: str) -> RunLogs:
-    return RunLogs(spark, output(spark, out_dir, name), partition_by=())
+    return RunLogs(spark, output(spark, out_dir, name), partition_by=(), qty_type=AMOUNT)

@@ -1,4 +1,4 @@
-"""Comparing the feed with the warehouse."""
+"""Comparing the feed with the warehouse, over all history or within a scope."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,111 +18,129 @@ def warehouse_item_totals(
     spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, database: Database | None = None
 ) -> DataFrame:
     """The warehouse's lines and quantity per item and day, from a database if one is given."""
-    source = database or ParquetFolder(spark, data_dir)
-    return item_comparison.baseline_totals(source.read("warehouse_fact", scope))
+    return (database or ParquetFolder(spark, data_dir)).warehouse_totals(scope)
 
 
-def candidate_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_item_totals(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
+) -> DataFrame:
     """The feed's kept lines and quantity per item and day."""
-    return item_comparison.candidate_totals(kept_lines(lines(spark, data_dir)))
+    return item_comparison.candidate_totals(kept_lines(lines(spark, data_dir, scope)))
 
 
-def reconcile_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compare every item's daily quantity over all history, and store the comparison by day."""
-    compared = _compared_items(spark, data_dir)
-    return store_by_day(compared, output(spark, out_dir, "item_comparison")).read()
+def reconcile_items(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, out_dir: str | None = None
+) -> DataFrame:
+    """Compare every item's daily quantity, and store the comparison by day."""
+    compared = _compared_items(spark, data_dir, scope)
+    return store_by_day(compared, output(spark, out_dir, "item_comparison"), scope)
 
 
-def signed_item_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def signed_item_diffs(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Every item's daily quantity in the feed less that in the warehouse."""
-    return _compared_items(spark, data_dir).select(*ITEM_DAY, "diff")
+    return _compared_items(spark, data_dir, scope).select(*ITEM_DAY, "diff")
 
 
-def mismatched_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def mismatched_items(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The items whose daily quantities differ."""
-    return item_comparison.mismatches(_compared_items(spark, data_dir))
+    return item_comparison.mismatches(_compared_items(spark, data_dir, scope))
 
 
-def item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_counts(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Per day, the items on each side and those that differ."""
-    return item_comparison.item_counts(_compared_items(spark, data_dir))
+    return item_comparison.item_counts(_compared_items(spark, data_dir, scope))
 
 
-def mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def mismatch_rate(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Per day, the differing items as a percentage of the warehouse's, and the verdict."""
-    return item_comparison.with_verdict(item_counts(spark, data_dir))
+    return item_comparison.with_verdict(item_counts(spark, data_dir, scope))
 
 
-def reconcile_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_rollup(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Item mismatches per day, month and brand and overall."""
-    return item_comparison.roll_up(_compared_items(spark, data_dir))
+    return item_comparison.roll_up(_compared_items(spark, data_dir, scope))
 
 
-def reconcile_store_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_store_amounts(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Both sides' daily sales and discounts per store."""
-    return detail_comparison.compare_store_amounts(*facts(spark, data_dir))
+    return detail_comparison.compare_store_amounts(*facts(spark, data_dir, scope))
 
 
-def reconcile_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_tickets(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The tickets that one side lacks or that differ."""
-    return detail_comparison.differing_tickets(*facts(spark, data_dir))
+    return detail_comparison.differing_tickets(*facts(spark, data_dir, scope))
 
 
-def reconcile_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_lines(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """The lines that are missing, loaded twice or changed."""
-    return detail_comparison.differing_lines(*facts(spark, data_dir))
+    return detail_comparison.differing_lines(*facts(spark, data_dir, scope))
 
 
-def column_mismatch_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_mismatch_rates(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Per day and column, how often lines that both sides have disagree."""
-    return detail_comparison.column_mismatch_rates(*facts(spark, data_dir))
+    return detail_comparison.column_mismatch_rates(*facts(spark, data_dir, scope))
 
 
-def day_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_fingerprints(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each day's fingerprint on both sides; equal ones can be signed off unseen."""
-    return detail_comparison.day_fingerprints(*facts(spark, data_dir))
+    return detail_comparison.day_fingerprints(*facts(spark, data_dir, scope))
 
 
-def reconcile_online_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_online_orders(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Completed online orders that have no ticket or were charged another amount."""
-    orders = table(spark, data_dir, "online_orders")
-    return detail_comparison.unsettled_orders(orders, lines(spark, data_dir))
+    # An order's newest update may have moved it to another day.
+    orders = table(spark, data_dir, "online_orders", scope.all_days())
+    return scope.select(detail_comparison.unsettled_orders(orders, lines(spark, data_dir, scope)))
 
 
-def repair_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def repair_warehouse(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, out_dir: str | None = None
+) -> DataFrame:
     """Merge the feed into a stored copy of the warehouse; return the copy with what was done."""
-    feed, warehouse = facts(spark, data_dir)
+    feed, warehouse = facts(spark, data_dir, scope)
     copy = repair.warehouse_copy(spark, output(spark, out_dir, "repaired_warehouse"))
-    repair.copy_warehouse(warehouse, copy)
+    repair.copy_warehouse(warehouse, copy, scope)
     repair.repair_warehouse(copy, feed)
     values = (*repair.REPAIRED_VALUES, "repair_action")
-    return copy.read().select(*LINE_COLUMNS, "detail_item_code", *values)
+    return scope.select(copy.read()).select(*LINE_COLUMNS, "detail_item_code", *values)
 
 
 def approx_distinct_coverage(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, out_dir: str | None = None
 ) -> DataFrame:
     """Store daily sketches; estimate distinct tickets and store items per day and overall."""
-    sketches = estimates.daily_sketches(*facts(spark, data_dir))
-    stored = store_by_day(sketches, output(spark, out_dir, "daily_sketches"))
-    return estimates.distinct_estimates(stored.read())
+    sketches = estimates.daily_sketches(*facts(spark, data_dir, scope))
+    stored = store_by_day(sketches, output(spark, out_dir, "daily_sketches"), scope)
+    return estimates.distinct_estimates(stored)
 
 
-def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ticket_quantiles(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Both sides' quantiles of ticket value per store."""
-    return estimates.ticket_value_quantiles(*facts(spark, data_dir))
+    return estimates.ticket_value_quantiles(*facts(spark, data_dir, scope))
 
 
 def sampled_ticket_audit(
-    spark: SparkSession, data_dir: str, fraction: float = 0.1, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = EVERYTHING,
+    fraction: float = 0.1,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Store a repeatable sample of tickets; estimate each brand's share of differing ones."""
-    sides = facts(spark, data_dir)
+    sides = facts(spark, data_dir, scope)
     sample = estimates.sample_tickets(*sides, fraction)
-    stored = store_by_day(sample, output(spark, out_dir, "ticket_sample"))
-    return estimates.differing_share(stored.read(), brands_in(*sides))
+    stored = store_by_day(sample, output(spark, out_dir, "ticket_sample"), scope)
+    return estimates.differing_share(stored, brands_in(*sides))
 
 
-def _compared_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed, warehouse = facts(spark, data_dir)
+def _compared_items(spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
+    feed, warehouse = facts(spark, data_dir, scope)
     return item_comparison.compare_items(kept_lines(feed), warehouse).drop("candidate_rows")

@@ -5,15 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillproof.operators import sales_reports
 from tillproof.plans.results import store_by_day
 from tillproof.queries.common import lines, output, table
+from tillproof.scope import EVERYTHING, Scope
 
 
 def units_sold_aggregate(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, out_dir: str | None = None
 ) -> DataFrame:
     """Store the daily units and net sales per store and item, and return the table."""
     rates = table(spark, data_dir, "currency_rates")
-    sold = sales_reports.units_sold(lines(spark, data_dir), rates)
-    return store_by_day(sold, output(spark, out_dir, "units_sold")).read()
+    sold = sales_reports.units_sold(lines(spark, data_dir, scope), rates)
+    return store_by_day(sold, output(spark, out_dir, "units_sold"), scope)
 
 
 def day_part_channel_sales(spark: SparkSession, data_dir: str) -> DataFrame:

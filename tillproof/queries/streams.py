@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillproof.schemas import AMOUNT
 from tillproof.sources.scratch import scratch_folder
 from tillproof.sources.tables import ParquetFolder
 from tillproof.streaming.dashboard import DashboardRefresh
@@ -45,5 +46,5 @@ def stream_store_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's dashboard figures, from its newest run in the growing item log."""
-    job = DashboardRefresh(spark, scratch_folder(spark, "dashboard-refresh"))
+    job = DashboardRefresh(spark, scratch_folder(spark, "dashboard-refresh"), qty_type=AMOUNT)
     return replay(job, ParquetFolder(spark, data_dir))

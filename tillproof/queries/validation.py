@@ -29,7 +29,8 @@ def validate_day(
     """Validate and log one day; return each brand's stage counts, item counts and verdict."""
     scope = Scope.day(day, brand)
     logs = RunLogs(spark, output(spark, out_dir, "logs"))
-    return validate(ParquetFolder(spark, data_dir), logs, scope).summaries.drop("failure_reason")
+    outcome = validate(ParquetFolder(spark, data_dir), logs, scope)
+    return outcome.summaries.drop("failure_reason", "bad_amount_lines")
 
 
 def validate_range(
@@ -57,7 +58,7 @@ def resume_range_validation(
     source, logs = ParquetFolder(spark, data_dir), RunLogs(spark, scratch_folder(spark, "logs"))
 
     begun = Validation.of_quantities(source, Scope.between(first_day, stop_day)).run()
-    items, summaries = begun.as_first_runs()
+    items, summaries = begun.as_runs(logs.new_runs(begun.summaries))
     logs.append(items, summaries.where(F.col("date_skey") < int(stop_day)))
 
     recovery.resume(Validation.of_quantities(source, Scope.between(first_day, last_day)), logs)
@@ -76,7 +77,7 @@ def revalidate_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every brand-day's rows after each of the fact's fifteen stages."""
     inputs = check_inputs(load_inputs(ParquetFolder(spark, data_dir)))
-    stages = sales_fact.FactBuilder(inputs).stages(typed_lines(inputs.pos_lines))
+    stages = sales_fact.FactBuilder(inputs).stages_to_check(typed_lines(inputs.pos_lines))
     return sales_fact.stage_row_counts(stages)
 
 

@@ -4,11 +4,13 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillproof.schemas import TABLES, conform, require_columns
-from tillproof.scope import EVERYTHING, Scope, day_key
+from tillproof.keys import ITEM_DAY
+from tillproof.schemas import BASELINE_TOTALS_LAYOUT, TABLES, conform, require_columns
+from tillproof.scope import ALL_LOADS, EVERYTHING, Loads, Scope, day_key
+from tillproof.sources.tables import Source
 
 _TABLE_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*){0,2}")
 
@@ -30,58 +32,93 @@ _STAND_INS = {
 
 
 @dataclass(frozen=True)
-class Database:
+class Database(Source):
     """A source whose connection settings all come from the caller and are never printed.
 
     ``options`` are Spark's JDBC options: ``url``, and whatever the login needs. ``tables`` maps an
     input's name to the database's name for it, where the two differ.
 
-    The database only filters and projects. Grouping stays in Spark, because a database's collation
-    may treat codes that differ in case or trailing spaces as one.
+    A database's collation may treat codes that differ in case or trailing spaces as one. So it is
+    asked to group only if ``exact_text`` says how to compare a column ``{}`` exactly, for example
+    ``CAST({} AS VARBINARY(200))``, or just ``{}`` where text compares exactly anyway. Then only
+    totals cross the wire. Without it, lines are fetched and grouped in Spark.
     """
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
     tables: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
+    exact_text: str | None = None
 
     def read(self, name: str, scope: Scope = EVERYTHING) -> DataFrame:
-        """A table's rows within the scope. A table that lacks a declared column is rejected."""
-        table = self.tables.get(name, name)
-        if not _TABLE_NAME.fullmatch(table):
-            raise ValueError(f"{table!r} is not a plain table name")
-
-        reader = self._reader().option("dbtable", table)
-        found = {column.lower() for column in reader.load().columns}
+        shares = self.ticket_shares() if name in _SPLIT_BY_TICKET else None
+        rows = self._load(self._table(name), shares)
+        found = {column.lower() for column in rows.columns}
         stand_ins = {
             column: F.expr(value)
             for column, value in _STAND_INS.get(name, {}).items()
             if column not in found
         }
         require_columns([*found, *stand_ins], TABLES[name], name)
-        if name in _SPLIT_BY_TICKET:
-            reader = reader.options(**self._ticket_ranges(name, table, scope))
-
-        rows = scope.select(conform(reader.load().withColumns(stand_ins), TABLES[name]))
-        if scope.brand is None:
-            return rows
-        # Spark trusts a filter that it pushed down. Comparing bytes repeats it exactly.
-        return rows.where(F.encode("brand", "UTF-8") == F.lit(scope.brand.encode()))
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**{**_DEFAULT_OPTIONS, **self.options})
-
-    def _ticket_ranges(self, name: str, table: str, scope: Scope) -> dict[str, str | int]:
-        """Options that give each connection a range of tickets, which also divides a single day."""
-        query = f"SELECT MIN(ticket_id) AS lowest, MAX(ticket_id) AS highest FROM {table}"
-        if scope.days is not None and "date_skey" in TABLES[name]:
-            query += " WHERE date_skey BETWEEN {:d} AND {:d}".format(*map(day_key, scope.days))
-        lowest, highest = self._reader().option("query", query).load().first()
-        if lowest is None:
-            return {}
-        return {
-            "partitionColumn": "ticket_id",
-            "lowerBound": int(lowest),
-            "upperBound": int(highest),
-            "numPartitions": self.connections,
-        }
+        return _within(scope, conform(rows.withColumns(stand_ins), TABLES[name]))
+
+    def warehouse_totals(self, scope: Scope = EVERYTHING, loads: Loads = ALL_LOADS) -> DataFrame:
+        if self.exact_text is None:
+            return super().warehouse_totals(scope, loads)
+        totals = self._load(f"({self.totals_statement(scope, loads)}) totals")
+        return _within(scope, conform(totals, BASELINE_TOTALS_LAYOUT))
+
+    def warehouse_brands(self) -> DataFrame:
+        if self.exact_text is None:
+            return super().warehouse_brands()
+        table, keys = self._table("warehouse_fact"), self._exact_keys("brand")
+        counts = f"SELECT brand, COUNT(*) AS line_count FROM {table} GROUP BY {keys}"
+        return conform(self._load(f"({counts}) brands"), {"brand": "string"})
+
+    def totals_statement(self, scope: Scope = EVERYTHING, loads: Loads = ALL_LOADS) -> str:
+        """The statement that totals the warehouse per item and day.
+
+        No text is pasted into it. Spark adds the test of the brand, quoted as the database needs.
+        """
+        conditions = []
+        if scope.days is not None:
+            conditions.append("date_skey BETWEEN {:d} AND {:d}".format(*map(day_key, scope.days)))
+        if loads.since is not None:
+            conditions.append(f"create_date >= {{ts '{loads.since.isoformat(' ')}'}}")
+        if loads.until is not None:
+            before = f"create_date < {{ts '{loads.until.isoformat(' ')}'}}"
+            conditions.append(f"({before} OR create_date IS NULL)")
+        return (
+            f"SELECT {', '.join(ITEM_DAY)}, COUNT(*) AS line_count, "
+            "SUM(CAST(qty AS DECIMAL(28, 4))) AS baseline_qty "
+            f"FROM {self._table('warehouse_fact')} WHERE {' AND '.join(conditions) or '1 = 1'} "
+            f"GROUP BY date_skey, {self._exact_keys('brand', 'detail_item_code')}"
+        )
+
+    def ticket_shares(self) -> list[str]:
+        """One condition per connection. Remainders divide even one brand's single day evenly."""
+        remainder = f"ABS({{fn MOD(ticket_id, {self.connections:d})}})"
+        return [f"{remainder} = {share}" for share in range(self.connections)]
+
+    def _exact_keys(self, *columns: str) -> str:
+        keys = (key for name in columns for key in (name, self.exact_text.replace("{}", name)))
+        return ", ".join(dict.fromkeys(keys))
+
+    def _table(self, name: str) -> str:
+        table = self.tables.get(name, name)
+        if not _TABLE_NAME.fullmatch(table):
+            raise ValueError(f"{table!r} is not a plain table name")
+        return table
+
+    def _load(self, relation: str, shares: list[str] | None = None) -> DataFrame:
+        settings = _DEFAULT_OPTIONS | {name: str(value) for name, value in self.options.items()}
+        url = settings.pop("url")
+        return self.spark.read.jdbc(url, relation, predicates=shares, properties=settings)
+
+
+def _within(scope: Scope, rows: DataFrame) -> DataFrame:
+    rows = scope.select(rows)
+    if scope.brand is None:
+        return rows
+    # Spark trusts a filter that it pushed down. Comparing bytes repeats it exactly.
+    return rows.where(F.encode("brand", "UTF-8") == F.lit(scope.brand.encode()))

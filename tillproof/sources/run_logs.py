@@ -1,10 +1,12 @@
 """The two CSV logs in which validations are recorded: compared items, and one summary per run."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillproof.keys import BRAND_DAY, RUN
-from tillproof.schemas import SUMMARY_METRICS, TABLES
+from tillproof.operators.rows import stack
+from tillproof.schemas import AMOUNT, SUMMARY_METRICS, TABLES, TOTAL
+from tillproof.sources import folders
 from tillproof.sources.formats import Csv
 from tillproof.sources.stored import BY_BRAND_DAY, StoredTable
 
@@ -14,19 +16,26 @@ class RunLogs:
 
     A run's item rows are always written before its summary, so a summary marks a finished run.
     Logs that are divided by brand-day can have days replaced. With ``partition_by=()`` they are
-    plain folders of CSV files, which can only grow.
+    plain folders of CSV files, which can only grow. Quantities are held as ``qty_type``, by default
+    wide enough for any total.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, partition_by: tuple[str, ...] = BY_BRAND_DAY
+        self,
+        spark: SparkSession,
+        folder: str,
+        partition_by: tuple[str, ...] = BY_BRAND_DAY,
+        qty_type: str = TOTAL,
     ):
-        def log(name: str, *required: str) -> StoredTable:
+        def log(name: str, never_null: str, *required: str) -> StoredTable:
+            layout = {col: kind.replace(AMOUNT, qty_type) for col, kind in TABLES[name].items()}
             file_format = Csv(required=(*RUN, *required))
             path = f"{folder}/{name}"
-            return StoredTable(spark, path, TABLES[name], "run_id", partition_by, file_format)
+            return StoredTable(spark, path, layout, never_null, partition_by, file_format)
 
-        self.items = log("item_diff_log", "detail_item_code", "diff")
-        self.summaries = log("summary_log", *SUMMARY_METRICS)
+        self.spark, self.folder = spark, folder
+        self.items = log("item_diff_log", "diff", "detail_item_code", "diff")
+        self.summaries = log("summary_log", "run_id", *SUMMARY_METRICS)
 
     def exist(self) -> bool:
         """Whether anything was ever logged."""
@@ -38,19 +47,38 @@ class RunLogs:
             if rows is not None and not rows.isEmpty():
                 log.append(rows)
 
-    def replace(self, brand_days: DataFrame, items: DataFrame, summaries: DataFrame) -> None:
-        """Make these rows all that the logs hold for the brand-days, even where that is nothing."""
-        self.items.replace(items, covering=brand_days)
-        self.summaries.replace(summaries, covering=brand_days)
+    def replace(self, runs: DataFrame, items: DataFrame, summaries: DataFrame) -> None:
+        """Make these rows all that the logs hold for the brand-days of some new runs.
+
+        Where a run has no items but its day had, the mark of the empty day bears the run's id. That
+        tells whoever follows the log that the earlier rows are withdrawn.
+        """
+        had_items = self.items.read_partitions(runs).select(*BRAND_DAY).distinct()
+        has_items = items.select(*BRAND_DAY).distinct()
+        emptied = runs.join(had_items.subtract(has_items), list(BRAND_DAY), "left_semi")
+        self.items.replace(stack([items, emptied]))
+        self.summaries.replace(summaries, covering=runs)
 
     def unfinished(self, brand_days: DataFrame) -> DataFrame:
         """Those of the brand-days that have no summary."""
         finished = self.summaries.read_partitions(brand_days).select(*BRAND_DAY)
         return brand_days.join(finished, list(BRAND_DAY), "left_anti")
 
-    def next_runs(self, brand_days: DataFrame) -> DataFrame:
-        """Per brand-day, the ``run_id`` after all that it has in either log, starting at 1."""
-        runs = brand_days.select(*BRAND_DAY, F.lit(0).cast("bigint").alias("run_id"))
-        for log in (self.items, self.summaries):
-            runs = runs.unionByName(log.read_partitions(brand_days).select(*RUN))
-        return runs.groupBy(*BRAND_DAY).agg((F.max("run_id") + 1).alias("run_id"))
+    def new_runs(self, brand_days: DataFrame) -> DataFrame:
+        """Give each brand-day a ``run_id`` of its own, above all that these logs have ever had.
+
+        The last id is noted beside the logs before any is used, so none comes again after its rows
+        were replaced or its run was interrupted.
+        """
+        brand_days = brand_days.select(*BRAND_DAY)
+        notes, wanted = f"{self.folder}/_last_run_id", brand_days.count()
+        last = max(map(int, folders.children(self.spark, notes)), default=0)
+        if wanted and self.exist():
+            # Logs that were written by other means have no note yet.
+            logs = (self.items, self.summaries)
+            logged = (log.read_partitions(brand_days) if last else log.read() for log in logs)
+            last = max(last, stack(logged).agg(F.max("run_id")).first()[0] or 0)
+        if wanted:
+            folders.touch(self.spark, f"{notes}/{last + wanted}")
+        number = F.row_number().over(Window.orderBy("date_skey", "brand"))
+        return brand_days.withColumn("run_id", number.cast("bigint") + last)

@@ -1,16 +1,20 @@
 """A folder of partitioned files that jobs append to, replace parts of and merge into."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from secrets import randbits
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillproof.schemas import Layout, conform, ddl, from_rows, no_rows
+from tillproof.keys import BRAND_DAY
+from tillproof.operators.rows import stack
+from tillproof.schemas import Layout, conform, from_rows, no_rows
+from tillproof.scope import Scope
 from tillproof.session import temporary_setting
 from tillproof.sources import folders
-from tillproof.sources.formats import PARQUET, FileFormat
+from tillproof.sources.formats import PARQUET, FileFormat, stream_reader
+from tillproof.sources.scratch import materialize
 
 BY_DAY = ("date_skey",)
 BY_BRAND_DAY = ("date_skey", "brand")
@@ -55,8 +59,11 @@ class StoredTable:
         return self._load(list(self._entries().values()))
 
     def follow(self) -> DataFrame:
-        """The stream of the rows of a table that exists and is only ever appended to."""
-        reader = self.spark.readStream.schema(ddl(self.layout))
+        """The stream of all that is written to a table that exists, marks of emptiness included.
+
+        A file that is replaced before the stream has read it is passed over for its replacement.
+        """
+        reader = stream_reader(self.spark, self.layout).option("ignoreMissingFiles", True)
         return self._as_written(self.file_format.follow(reader, self.path))
 
     def read_folders(self, keys: Iterable[int]) -> DataFrame:
@@ -99,20 +106,33 @@ class StoredTable:
             self.clear(self._matching(self._partitions(covering), rows, "left_anti"))
         self._write(rows if balanced else self.balance(rows), "overwrite")
 
+    def replace_within(self, scope: Scope, rows: DataFrame) -> None:
+        """Make ``rows`` all that a table of days holds for a scope, and leave the rest as it is.
+
+        Stored days of the scope that have no rows any more are emptied.
+        """
+        self.finish_merge()
+        if not self.exists():
+            self.replace(rows)
+            return
+        rows = materialize(rows, "replacement")
+        covered = self._partitions(scope.select(self.read().select(*BRAND_DAY)))
+        if scope.brand is None or "brand" in self.partition_by:
+            self.replace(rows, materialize(covered, "covered"))
+            return
+
+        def with_other_brands(stored: DataFrame) -> DataFrame:
+            kept = stack([stored.where(F.col("brand") != scope.brand), rows])
+            return stack([kept, self._matching(covered, kept, "left_anti")])
+
+        self.merge(stack([covered, self._partitions(rows)]), with_other_brands)
+
     def clear(self, touching: DataFrame) -> None:
         """Empty the partitions in which ``touching`` has rows."""
         filled = self._partitions(self.read_partitions(touching))
         if not filled.isEmpty():
             self.replace(filled)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows in place of stored ones with the same keys; null is a key like any other."""
-        new = conform(rows, self.layout).alias("new")
-        same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in keys))
-        self.merge(
-            rows, lambda old: old.alias("old").join(new, same_key, "left_anti").unionByName(new)
-        )
-
     def merge(self, touching: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions in which ``touching`` has rows by ``update(their stored rows)``.
 
@@ -169,14 +189,15 @@ class StoredTable:
         reader = self.spark.read
         if self.partition_by:
             reader = reader.option("basePath", self.path)
-        return self._as_written(self.file_format.load(reader, paths, self.layout))
+        rows = self._as_written(self.file_format.load(reader, paths, self.layout))
+        return rows.where(f"{self.never_null} IS NOT NULL")
 
     def _as_written(self, rows: DataFrame) -> DataFrame:
         for name in self.partition_by:
             if self.layout[name] == "string":
                 # A folder name can't hold empty text; Spark hands it back as null.
                 rows = rows.withColumn(name, F.coalesce(name, F.lit("")))
-        return rows.where(f"{self.never_null} IS NOT NULL")
+        return rows
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         if mode != "append" and not self.partition_by:

@@ -1,12 +1,15 @@
 """Sources that hand out the input tables by name, each in its declared layout."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillproof.operators.calendar import brands_in
+from tillproof.operators.item_comparison import baseline_totals
 from tillproof.schemas import TABLES, conform, ddl, require_columns
-from tillproof.scope import EVERYTHING, Scope
+from tillproof.scope import ALL_LOADS, EVERYTHING, Loads, Scope
 
 
 class Source(Protocol):
@@ -17,31 +20,51 @@ class Source(Protocol):
     def read(self, name: str, scope: Scope = EVERYTHING) -> DataFrame:
         """A table's rows within the scope. A table that lacks a declared column is rejected."""
 
+    def warehouse_totals(self, scope: Scope = EVERYTHING, loads: Loads = ALL_LOADS) -> DataFrame:
+        """The warehouse's ``line_count`` and ``baseline_qty`` per item and day."""
+        return baseline_totals(loads.select(self.read("warehouse_fact", scope)))
+
+    def warehouse_brands(self) -> DataFrame:
+        """Every ``brand`` that the warehouse has booked."""
+        return brands_in(self.read("warehouse_fact"))
+
 
 @dataclass(frozen=True)
-class ParquetFolder:
-    """A folder that holds each table as a Parquet file or folder called ``<name>.parquet``."""
+class ParquetFolder(Source):
+    """A folder that holds each table as a Parquet file or folder called ``<name>.parquet``.
+
+    A table's files are listed once, when it is first read, so all parts of a job see the same.
+    """
 
     spark: SparkSession
     folder: str
+    _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def read(self, name: str, scope: Scope = EVERYTHING) -> DataFrame:
-        """A table's rows within the scope. A table that lacks a declared column is rejected."""
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return scope.select(self._opened[name])
+
+    def _open(self, name: str) -> DataFrame:
         path = f"{self.folder}/{name}.parquet"
+        rows = self.spark.read.schema(ddl(TABLES[name])).parquet(path)
         # Under a declared schema an absent column would silently read as null.
-        require_columns(self.spark.read.parquet(path).columns, TABLES[name], name)
-        return scope.select(self.spark.read.schema(ddl(TABLES[name])).parquet(path))
+        if len(files := rows._jdf.inputFiles()):
+            file = unquote(files[0])
+            below = {} if file.endswith(f"/{name}.parquet") else {"basePath": path}
+            found = self.spark.read.options(**below).parquet(file).columns
+            require_columns(found, TABLES[name], name)
+        return rows
 
 
 @dataclass(frozen=True)
-class CatalogSchema:
+class CatalogSchema(Source):
     """A schema of the session's catalog that holds each table under its name."""
 
     spark: SparkSession
     schema: str
 
     def read(self, name: str, scope: Scope = EVERYTHING) -> DataFrame:
-        """A table's rows within the scope. A table that lacks a declared column is rejected."""
         rows = self.spark.table(f"{self.schema}.{name}")
         require_columns(rows.columns, TABLES[name], name)
         return scope.select(conform(rows, TABLES[name]))

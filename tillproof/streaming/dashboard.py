@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillproof.functions.dates import month_key
 from tillproof.functions.verdicts import match_status
 from tillproof.keys import BRAND_DAY, RUN
-from tillproof.operators.rows import keep_greatest, stack
-from tillproof.schemas import AMOUNT
+from tillproof.operators.increments import LAST_BATCH, add_once
+from tillproof.operators.rows import keep_greatest
+from tillproof.schemas import TOTAL
 from tillproof.sources.stored import BY_MONTH
 from tillproof.streaming.job import StreamJob
 
@@ -17,40 +18,48 @@ _LAYOUT = {
     "run_id": "bigint",
     "total_items": "bigint",
     "total_diff_items": "bigint",
-    "max_diff": AMOUNT,
-    "min_diff": AMOUNT,
+    "max_diff": TOTAL,
+    "min_diff": TOTAL,
     "status": "string",
     "month_key": "int",
+    **LAST_BATCH,
 }
 
 
 class DashboardRefresh(StreamJob):
-    """Adds up each run's rows across batches, and stores the figures of each day's newest run."""
+    """Adds up each run's rows across batches, and stores the figures of each day's newest run.
+
+    A row without a ``diff`` marks a run that left its day without items. Such a day isn't shown.
+    """
 
     inputs = ("item_diff_log",)
-    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, qty_type: str = TOTAL):
         super().__init__(spark, folder)
-        self.figures = self.table("figures", _LAYOUT, "brand", BY_MONTH)
+        layout = {**_LAYOUT, "max_diff": qty_type, "min_diff": qty_type}
+        self.figures = self.table("figures", layout, "brand", BY_MONTH)
 
     def transform(self, items: DataFrame) -> DataFrame:
-        runs = items.groupBy(*RUN).agg(
-            F.count("*").alias("total_items"),
+        return items.where(F.col("run_id").isNotNull()).select(*RUN, "diff")
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        run = (*RUN, "month_key")
+        batch = batch.withColumn("month_key", month_key("date_skey"))
+        changes = batch.groupBy(*run).agg(
+            F.count("diff").alias("total_items"),
             F.count_if(F.col("diff") != 0).alias("total_diff_items"),
             F.max("diff").alias("max_diff"),
             F.min("diff").alias("min_diff"),
         )
-        return runs.withColumns(
-            {"status": match_status("total_diff_items"), "month_key": month_key("date_skey")}
-        )
 
-    def absorb(self, batch: DataFrame) -> None:
         def newest(stored: DataFrame) -> DataFrame:
-            # Of two states of the same run, the later one has counted more rows.
-            return keep_greatest(stack([stored, batch]), BRAND_DAY, "run_id", "total_items")
+            sums = {name: F.sum(name) for name in ("total_items", "total_diff_items")}
+            extremes = {"max_diff": F.max("max_diff"), "min_diff": F.min("min_diff")}
+            runs = add_once(stored, changes, run, batch_id, **sums, **extremes)
+            days = keep_greatest(runs, BRAND_DAY, "run_id")
+            return days.withColumn("status", match_status("total_diff_items"))
 
         self.figures.merge(batch, newest)
 
     def result(self) -> DataFrame:
-        return self.figures.read().drop("month_key")
+        return self.figures.read().where("total_items > 0").drop("month_key", *LAST_BATCH)

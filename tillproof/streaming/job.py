@@ -1,25 +1,52 @@
 """What the streaming jobs have in common: files in, stored tables out, progress saved.
 
-Tills deliver days late and no row may be dropped for it, so no job has a watermark. Spark's state
-store therefore holds only aggregates, which stay small. Whatever has to be remembered per line is
-kept in tables divided by day, of which a batch reads just the days that it touches.
+Tills deliver days late and no row may be dropped for it, so no job has a watermark. Without one,
+Spark's state store could never forget anything, so no job uses that either. What has to be
+remembered is kept in tables divided by day, of which a batch reads just the part that it touches.
 """
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillproof.schemas import TABLES, Layout, ddl
+from tillproof.keys import BRAND_DAY, TICKET
+from tillproof.operators.joins import join_per_key
+from tillproof.schemas import TABLES, Layout
 from tillproof.session import temporary_setting
+from tillproof.sources.formats import stream_reader
+from tillproof.sources.scratch import short_lived_scratch
 from tillproof.sources.stored import BY_DAY, StoredTable
 
 
 def arrivals(spark: SparkSession, name: str, inbox: str, files_per_batch: int = 1_000) -> DataFrame:
     """The stream of an input table's Parquet files as they appear in a folder."""
-    reader = spark.readStream.schema(ddl(TABLES[name]))
-    # A late delivery may keep its old time stamp, and by default Spark skips files a week old.
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="366d").parquet(inbox)
+    reader = stream_reader(spark, TABLES[name])
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+
+
+def read_tickets(table: StoredTable, batch: DataFrame) -> DataFrame:
+    """The rows that a table of days holds of a batch's tickets.
+
+    Ticket ids count up through the day, so each stored file holds a narrow range of them. The
+    batch's own ranges go to the scan, which then skips most files even of the days that it touches.
+    """
+    if not table.exists():
+        return table.read()
+    tickets = batch.select(*TICKET).dropna()
+    spans = tickets.groupBy(*BRAND_DAY).agg(F.min("ticket_id"), F.max("ticket_id")).collect()
+    in_span = [(F.col("brand") == s.brand) & F.col("ticket_id").between(*s[2:]) for s in spans]
+    near = table.read_folders(span.date_skey for span in spans).where(_any_of(in_span))
+    return join_per_key(near, tickets.distinct(), TICKET, "left_semi")
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """The conditions joined by OR, in halves, so that the expression stays shallow."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:])
 
 
 class StreamJob(ABC):
@@ -30,7 +57,6 @@ class StreamJob(ABC):
     """
 
     inputs: tuple[str, ...] = ("pos_lines",)
-    output_mode = "append"
 
     # Every batch leaves a file in each day that it appends to. After so many, they are combined.
     batches_per_compaction = 100
@@ -45,8 +71,8 @@ class StreamJob(ABC):
         """Turn the input streams, in the order of ``inputs``, into the rows to absorb."""
 
     @abstractmethod
-    def absorb(self, batch: DataFrame) -> None:
-        """Bring the stored tables up to date with one batch."""
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the stored tables up to date with one batch. Ids rise from batch to batch."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -60,14 +86,13 @@ class StreamJob(ABC):
         With an ``interval`` such as '1 minute' the job runs until it is stopped. Without one it
         works off what has arrived and ends.
 
-        Batches and state are far smaller than what the session's shuffles are sized for, so they
-        have their own number of ``partitions``, by default one per core. The first start fixes it.
+        Batches are far smaller than what the session's shuffles are sized for, so they have their
+        own number of ``partitions``, by default one per core. The first start fixes it.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/progress")
+            .writeStream.option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
         )
@@ -88,10 +113,5 @@ class StreamJob(ABC):
             table.finish_merge()
             if batch_id and batch_id % self.batches_per_compaction == 0:
                 table.compact()
-        if self.output_mode != "append":
-            # A batch is read several times, and every reading would update the state again.
-            batch.persist()
-        try:
-            self.absorb(batch)
-        finally:
-            batch.unpersist()
+        with short_lived_scratch(self.spark):
+            self.absorb(batch, batch_id)

@@ -28,7 +28,7 @@ class LineLanding(StreamJob):
     def transform(self, raw_lines: DataFrame) -> DataFrame:
         return typed_lines(raw_lines)
 
-    def absorb(self, batch: DataFrame) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         days, bad = partition_keys(batch), F.col("has_bad_qty")
         side_by_side(
             self.spark,

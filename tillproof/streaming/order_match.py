@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.keys import TICKET
-from tillproof.operators.joins import join_per_key
 from tillproof.operators.lines import typed_lines
 from tillproof.operators.order_matching import UPDATE_COLUMNS, match_updates
-from tillproof.operators.rows import stack
+from tillproof.operators.rows import keep_greatest, stack
 from tillproof.schemas import TABLES
-from tillproof.streaming.job import StreamJob
+from tillproof.streaming.job import StreamJob, read_tickets
 
 _UPDATE_LAYOUT = {name: TABLES["online_orders"][name] for name in UPDATE_COLUMNS}
 _SEEN_LAYOUT = {
@@ -23,6 +22,7 @@ _OUTCOME_LAYOUT = {
     "matched_rows": "bigint",
     "first_received_at": "timestamp_ntz",
     "status": "string",
+    "batch_id": "bigint",
 }
 
 
@@ -32,6 +32,7 @@ class OrderMatch(StreamJob):
     Either feed may run days behind the other, which a join of two streams could only allow by
     keeping both in its state. Here the keys and times of both go to one table, and the outcomes of
     the tickets that a batch touches are derived from it afresh; repeats in it change nothing.
+    Outcomes are appended under their batch, whose newest counts, so no stored day is written again.
     """
 
     inputs = ("online_orders", "pos_lines")
@@ -51,17 +52,12 @@ class OrderMatch(StreamJob):
             ]
         )
 
-    def absorb(self, batch: DataFrame) -> None:
-        self.seen.append(batch)
-        tickets = batch.select(*TICKET).distinct()
-
-        def of_tickets(rows: DataFrame, how: str) -> DataFrame:
-            return join_per_key(rows, tickets, TICKET, how, nulls_pair=True)
-
-        seen = of_tickets(self.seen.read_partitions(batch), "left_semi")
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        seen = stack([read_tickets(self.seen, batch), batch])
         updates, lines = (seen.where(F.col(key).isNotNull()) for key in ("update_id", "sync_id"))
         revised = match_updates(updates, lines, self.tolerance_hours)
-        self.outcomes.merge(batch, lambda stored: stack([of_tickets(stored, "left_anti"), revised]))
+        self.outcomes.append(revised.withColumn("batch_id", F.lit(batch_id)))
+        self.seen.append(batch)
 
     def result(self) -> DataFrame:
-        return self.outcomes.read()
+        return keep_greatest(self.outcomes.read(), ["update_id"], "batch_id").drop("batch_id")

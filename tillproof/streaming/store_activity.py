@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillproof.functions.dates import SECONDS_PER_HOUR, at_second, hours, second_of_day
+from tillproof.operators.increments import LAST_BATCH, add_once
 from tillproof.operators.lines import typed_lines
 from tillproof.operators.rows import stack
 from tillproof.streaming.job import StreamJob
 
-_STORE_HOUR = ("brand", "loc_code", "hour_start")
+_STORE_HOUR = ("brand", "loc_code", "hour_start", "date_skey")
 _HOUR_LAYOUT = {
     "brand": "string",
     "loc_code": "string",
@@ -18,6 +19,7 @@ _HOUR_LAYOUT = {
     "bad_qty_rows": "bigint",
     "last_received_at": "timestamp_ntz",
     "date_skey": "int",
+    **LAST_BATCH,
 }
 _STRETCH_LAYOUT = {
     "loc_code": "string",
@@ -34,8 +36,6 @@ _STORE_BUCKET_BITS = 3
 class HourlyVolume(StreamJob):
     """Counts each store's delivered, late and unreadable lines per clock hour of sale."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 1):
         super().__init__(spark, folder)
         self.late_after_hours = late_after_hours
@@ -45,23 +45,22 @@ class HourlyVolume(StreamJob):
         second = F.col("second_of_day")
         hour_start = at_second("trans_date", second - second % SECONDS_PER_HOUR)
         late = F.col("received_at") > F.col("sold_at") + hours(self.late_after_hours)
-        return (
-            _timed_sales(raw_lines)
-            .withColumn("hour_start", hour_start)
-            .groupBy(*_STORE_HOUR, "date_skey")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if(late).alias("late_rows"),
-                F.count_if("has_bad_qty").alias("bad_qty_rows"),
-                F.max("received_at").alias("last_received_at"),
-            )
+        timed = _timed_sales(raw_lines).withColumns({"hour_start": hour_start, "is_late": late})
+        return timed.select(*_STORE_HOUR, "is_late", "has_bad_qty", "received_at")
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        changes = batch.groupBy(*_STORE_HOUR).agg(
+            F.count("*").alias("row_count"),
+            F.count_if("is_late").alias("late_rows"),
+            F.count_if("has_bad_qty").alias("bad_qty_rows"),
+            F.max("received_at").alias("last_received_at"),
         )
-
-    def absorb(self, batch: DataFrame) -> None:
-        self.hours.upsert(batch, _STORE_HOUR)
+        merged = {name: F.sum(name) for name in ("row_count", "late_rows", "bad_qty_rows")}
+        merged["last_received_at"] = F.max("last_received_at")
+        self.hours.merge(batch, lambda old: add_once(old, changes, _STORE_HOUR, batch_id, **merged))
 
     def result(self) -> DataFrame:
-        return self.hours.read().drop("date_skey")
+        return self.hours.read().drop("date_skey", *LAST_BATCH)
 
 
 class StoreOutages(StreamJob):
@@ -88,7 +87,7 @@ class StoreOutages(StreamJob):
             .select("loc_code", "store_bucket", "trans_date", "slot", "sold_at")
         )
 
-    def absorb(self, batch: DataFrame) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         slots = batch.groupBy("loc_code", "store_bucket", "trans_date", "slot").agg(
             F.min("sold_at").alias("first_sale"), F.max("sold_at").alias("last_sale")
         )

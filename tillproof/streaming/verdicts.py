@@ -3,23 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillproof.functions.amounts import or_zero
-from tillproof.keys import BRAND_DAY, ITEM_DAY, SOLD_LINE, TICKET
-from tillproof.operators.item_comparison import compare_items, item_counts, with_verdict
-from tillproof.operators.joins import join_per_key
+from tillproof.concurrency import side_by_side
+from tillproof.functions.amounts import or_zero, total
+from tillproof.keys import BRAND_DAY, ITEM_DAY, SOLD_LINE
+from tillproof.operators.increments import LAST_BATCH, add_once
+from tillproof.operators.item_comparison import (
+    baseline_totals,
+    compare_totals,
+    item_counts,
+    with_verdict,
+)
 from tillproof.operators.lines import typed_lines
 from tillproof.operators.rows import stack
-from tillproof.schemas import AMOUNT, SOLD_LINE_LAYOUT
+from tillproof.schemas import (
+    AMOUNT,
+    BASELINE_TOTALS_LAYOUT,
+    ITEM_DAY_LAYOUT,
+    SOLD_LINE_LAYOUT,
+    TOTAL,
+    from_rows,
+)
+from tillproof.sources.scratch import materialize
 from tillproof.sources.stored import partition_keys
-from tillproof.streaming.job import StreamJob
-
-_LEDGER_LAYOUT = {
-    **SOLD_LINE_LAYOUT,
-    "sync_id": "bigint",
-    "qty": AMOUNT,
-    "qty_change": AMOUNT,
-    "is_new_line": "boolean",
-}
+from tillproof.streaming.job import StreamJob, read_tickets
+
+_LEDGER_LAYOUT = {**SOLD_LINE_LAYOUT, "sync_id": "bigint", "qty": AMOUNT, "batch_id": "bigint"}
+_TOTALS_LAYOUT = {**ITEM_DAY_LAYOUT, "line_count": "bigint", "candidate_qty": TOTAL, **LAST_BATCH}
 _VERDICT_LAYOUT = {
     "brand": "string",
     "date_skey": "int",
@@ -34,33 +43,59 @@ _VERDICT_LAYOUT = {
 class DayVerdicts(StreamJob):
     """Upserts the verdicts of the days that each batch touches.
 
-    A ledger records every row that became a kept line, with what it changed in its item's total: a
-    new line adds its quantity, and an earlier-sent copy that arrives later adds the difference. A
-    day's totals are then plain sums, and its lines need not be deduplicated again.
+    Verdicts come from stored totals per item and day. A new line adds its quantity to them, and an
+    earlier-sent copy that arrives later adds the difference; a ledger of the kept lines, read only
+    for the batch's tickets, tells the two apart. The warehouse is taken as fixed while the job
+    runs: a day of it is totalled when the job first meets that day after being created.
     """
 
     def __init__(self, spark: SparkSession, folder: str, warehouse: DataFrame):
         super().__init__(spark, folder)
         self.warehouse = warehouse
         self.ledger = self.table("ledger", _LEDGER_LAYOUT, "sync_id")
+        self.totals = self.table("totals", _TOTALS_LAYOUT, "brand")
+        self.baseline = self.table("baseline", BASELINE_TOTALS_LAYOUT, "brand")
         self.verdicts = self.table("verdicts", _VERDICT_LAYOUT, "brand")
+        self._totalled_days: set[int] = set()
 
     def transform(self, raw_lines: DataFrame) -> DataFrame:
         return typed_lines(raw_lines).select(*SOLD_LINE, "sync_id", "qty")
 
-    def absorb(self, batch: DataFrame) -> None:
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
         days = partition_keys(batch)
-        self.ledger.append(_ledger_entries(batch, self.ledger.read_folders(days)))
-        baseline = self.warehouse.where(F.col("date_skey").isin(days))
-        self.verdicts.replace(_verdicts(self.ledger.read_folders(days), baseline))
+        # A batch that is seen again must find the ledger as it was the first time.
+        rivals = read_tickets(self.ledger, batch).where(F.col("batch_id") < batch_id)
+        entries = materialize(_ledger_entries(batch, rivals), "entries")
+        side_by_side(
+            self.spark,
+            lambda: self.ledger.append(entries.withColumn("batch_id", F.lit(batch_id))),
+            lambda: self._add_to_totals(entries, batch_id),
+            lambda: self._total_warehouse(set(days) - self._totalled_days),
+        )
+        sides = (table.read_folders(days) for table in (self.totals, self.baseline))
+        self.verdicts.replace(_verdicts(*sides))
 
     def result(self) -> DataFrame:
         return self.verdicts.read()
 
+    def _add_to_totals(self, entries: DataFrame, batch_id: int) -> None:
+        changes = entries.groupBy(*ITEM_DAY).agg(
+            F.count_if("is_new_line").alias("line_count"),
+            total("qty_change").alias("candidate_qty"),
+        )
+        sums = {name: F.sum(name) for name in ("line_count", "candidate_qty")}
+        self.totals.merge(entries, lambda old: add_once(old, changes, ITEM_DAY, batch_id, **sums))
+
+    def _total_warehouse(self, days: set[int]) -> None:
+        if days:
+            totals = baseline_totals(self.warehouse.where(F.col("date_skey").isin(days)))
+            covered = from_rows(self.spark, [(day,) for day in days], {"date_skey": "int"})
+            self.baseline.replace(materialize(totals, "baseline"), covered)
+            self._totalled_days |= days
+
 
-def _ledger_entries(batch: DataFrame, ledger: DataFrame) -> DataFrame:
+def _ledger_entries(batch: DataFrame, rivals: DataFrame) -> DataFrame:
     """The batch's rows that become kept lines. Those that the ledger already has do not."""
-    rivals = join_per_key(ledger, batch.select(*TICKET).distinct(), TICKET, "left_semi")
     held = rivals.select(*SOLD_LINE, "qty", F.col("sync_id").alias("held_sync_id"))
     is_new_line = F.col("held_sync_id").isNull()
     return (
@@ -78,8 +113,6 @@ def _ledger_entries(batch: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def _verdicts(ledger: DataFrame, warehouse: DataFrame) -> DataFrame:
-    changes = ledger.select(*ITEM_DAY, F.col("qty_change").alias("qty"))
-    rows = ledger.groupBy(*BRAND_DAY).agg(F.count_if("is_new_line").alias("final_rows"))
-    judged = with_verdict(item_counts(compare_items(changes, warehouse)))
-    return rows.join(judged, list(BRAND_DAY))
+def _verdicts(totals: DataFrame, baseline: DataFrame) -> DataFrame:
+    rows = totals.groupBy(*BRAND_DAY).agg(F.sum("line_count").alias("final_rows"))
+    return rows.join(with_verdict(item_counts(compare_totals(totals, baseline))), list(BRAND_DAY))

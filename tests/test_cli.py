@@ -2,7 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.rows import DAY, arrow_table, booked, sold, write_tables
-from tests.support import by_key, data_files
+from tests.support import by_key, data_files, executed_steps
 from tillproof import cli
 from tillproof.queries.catalog import all_queries
 from tillproof.schemas import TABLES
@@ -57,6 +57,32 @@ def test_queries_take_their_parameters_by_name(run, data_dir, capsys):
         run(*probe, "item=A")
 
 
+def test_a_querys_brand_and_days_reach_every_scan(run, spark, settings, data_dir, capsys):
+    settings("spark.sql.maxMetadataStringLength", 1_000)
+    explain = ("query", "explain_item_diffs", "--data", data_dir, "--param", "brand=B")
+    with executed_steps(spark) as plans:
+        assert run(*explain, f"first_day={DAY + 1}") == 0
+    assert "UNBOOKED" in capsys.readouterr().out
+    scans = [step for plan in plans for step in plan if step.startswith("FileScan")]
+    assert scans and all("EqualTo(brand,B), GreaterThanOrEqual" in scan for scan in scans)
+    with pytest.raises(SystemExit, match="not a day"):
+        run(*explain, "first_day=20251131")
+
+
+def test_a_mismatch_is_held_back_until_the_warehouse_is_corrected(run, data_dir, tmp_path):
+    feed = pq.read_table(f"{data_dir}/pos_lines.parquet").to_pylist()
+    rows = [booked(1), booked(2, "UNBOOKED", day=DAY + 1)]
+    corrected = ("--data", write_tables(tmp_path / "new", pos_lines=feed, warehouse_fact=rows))
+    logs = ("--logs", tmp_path / "logs", "--quantities-only")
+    baseline, fact = ("--baseline", tmp_path / "baseline"), ("--fact", tmp_path / "sales_fact")
+
+    assert run("pull-baseline", "--data", data_dir, *baseline, "--until", "2026-01-01") == 0
+    assert run("validate", *corrected, *logs, *baseline) == cli.NOT_ALL_MATCH
+    assert run("publish", "--data", data_dir, "--release", tmp_path) == cli.NOT_ALL_MATCH
+    assert run("restate", *corrected, *fact, "--previous", data_dir) == 0
+    assert run("recheck", *corrected, *logs, "--previous", data_dir) == 0
+
+
 def test_a_stream_catches_up_and_stops(run, tmp_path, capsys):
     (tmp_path / "pos_lines").mkdir()
     delivery = arrow_table(TABLES["pos_lines"], [sold(1, qty="x")])

@@ -4,6 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 from inspect import signature
 from pathlib import Path
 
@@ -11,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillproof.keys import BRAND_DAY
 from tillproof.operators import dashboard
-from tillproof.plans import recovery
-from tillproof.plans.inputs import WithWarehouse
+from tillproof.plans import publishing, recovery
+from tillproof.plans.baseline import StoredBaseline, WithStoredBaseline
+from tillproof.plans.inputs import WithWarehouse, check_inputs, load_inputs
+from tillproof.plans.restatement import restate
 from tillproof.plans.sales_fact import build_sales_fact, fact_table
-from tillproof.plans.validation import Validation
+from tillproof.plans.validation import Outcome, Validation
 from tillproof.queries.catalog import Query, all_queries
 from tillproof.scope import Scope, parse_day
 from tillproof.session import create_session
@@ -28,9 +31,12 @@ from tillproof.streaming.order_match import OrderMatch
 from tillproof.streaming.store_activity import HourlyVolume, StoreOutages
 from tillproof.streaming.verdicts import DayVerdicts
 
-# The exit status of a validation that ran to its end but found a mismatch or a failed day.
+# The exit status of a validation that ran to its end but found a mismatch or a faulty day.
 NOT_ALL_MATCH = 3
 
+# The parameters by which a query's scope is given.
+_SCOPE = ("brand", "first_day", "last_day")
+
 _STREAMS = {
     "land-lines": LineLanding,
     "day-verdicts": DayVerdicts,
@@ -67,8 +73,19 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
         outcome = validation.run()
         record = outcome.replace_in if args.replace else outcome.append_to
         record(logs)
+    return _report(outcome, args)
+
+
+def _recheck(spark: SparkSession, args: argparse.Namespace) -> int:
+    sources = ParquetFolder(spark, args.previous), _source(spark, args)
+    states = (source.read("warehouse_fact", _scope(args)) for source in sources)
+    logs = _existing_logs(spark, args)
+    return _report(recovery.recheck_changed_days(_validation(spark, args), logs, *states), args)
+
+
+def _report(outcome: Outcome, args: argparse.Namespace) -> int:
     _deliver(outcome.report().orderBy(*BRAND_DAY), args)
-    return 0 if outcome.summaries.where("status <> 'match'").isEmpty() else NOT_ALL_MATCH
+    return 0 if outcome.all_pass() else NOT_ALL_MATCH
 
 
 def _revalidate_late(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,6 +97,24 @@ def _build_fact(spark: SparkSession, args: argparse.Namespace) -> None:
     build_sales_fact(_source(spark, args), fact_table(spark, args.fact), _scope(args))
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
+    release = publishing.Release(spark, args.release)
+    checks = publishing.publish(_source(spark, args), release, _scope(args))
+    _deliver(checks.orderBy(*BRAND_DAY), args)
+    return 0 if checks.where(checks.outcome != publishing.PUBLISHED).isEmpty() else NOT_ALL_MATCH
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    inputs = check_inputs(load_inputs(_source(spark, args), _scope(args)))
+    old_rates = ParquetFolder(spark, args.previous).read("currency_rates")
+    effect = restate(fact_table(spark, args.fact), inputs, old_rates, _scope(args))
+    _deliver(effect.orderBy(*BRAND_DAY), args)
+
+
+def _pull_baseline(spark: SparkSession, args: argparse.Namespace) -> None:
+    StoredBaseline(spark, args.baseline).pull(_source(spark, args), args.until, _scope(args))
+
+
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     logs = _existing_logs(spark, args)
     if args.page == "summary":
@@ -112,15 +147,21 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     if unknown := values.keys() - types.keys():
         raise SystemExit(f"{args.name} takes {sorted(types)}, not {sorted(unknown)}")
     arguments = {name: types[name](text) for name, text in values.items()}
+    if "scope" in signature(query).parameters:
+        try:
+            arguments["scope"] = Scope.of(*(arguments.pop(name, None) for name in _SCOPE))
+        except ValueError as error:
+            raise SystemExit(str(error)) from None
     _deliver(query(spark, args.data, **arguments), args)
 
 
 def _parameters(query: Query) -> dict[str, type]:
     """The optional parameters of a query that can be given as text, with their types."""
     readable = {str: str, str | None: str, int: int, float: float}
-    return {
+    parameters = signature(query).parameters
+    return dict.fromkeys(_SCOPE if "scope" in parameters else (), str) | {
         name: readable[parameter.annotation]
-        for name, parameter in signature(query).parameters.items()
+        for name, parameter in parameters.items()
         if parameter.default is not parameter.empty and parameter.annotation in readable
     }
 
@@ -140,14 +181,18 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
 
 
 def _scope(args: argparse.Namespace) -> Scope:
-    if args.first_day is None:
-        return Scope(brand=args.brand)
-    return Scope.between(args.first_day, args.last_day or args.first_day, args.brand)
+    return Scope.of(args.brand, args.first_day, args.last_day)
 
 
 def _validation(spark: SparkSession, args: argparse.Namespace) -> Validation:
     prepare = Validation.of_quantities if args.quantities_only else Validation.of_fact
-    return prepare(_source(spark, args), _scope(args))
+    source = _source(spark, args)
+    if args.baseline:
+        baseline = StoredBaseline(spark, args.baseline)
+        if not baseline.table.exists():
+            raise SystemExit(f"there are no totals in {args.baseline}")
+        source = WithStoredBaseline(source, baseline)
+    return prepare(source, _scope(args))
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
@@ -181,12 +226,39 @@ def _parser() -> argparse.ArgumentParser:
     _add_validation(late)
     late.set_defaults(run=_revalidate_late)
 
+    recheck = commands.add_parser("recheck", help="redo the days that changed in the warehouse")
+    _add_validation(recheck)
+    recheck.add_argument("--previous", required=True, help="folder with the old warehouse_fact")
+    recheck.set_defaults(run=_recheck)
+
+    pull = commands.add_parser("pull-baseline", help="store the totals of new warehouse loads")
+    _add_source(pull)
+    _add_scope(pull)
+    pull.add_argument("--baseline", required=True, help="folder of the stored totals")
+    pull.add_argument("--until", required=True, type=datetime.fromisoformat, help="load time")
+    pull.set_defaults(run=_pull_baseline)
+
     fact = commands.add_parser("build-fact", help="build and store the sales fact")
     _add_source(fact)
     _add_scope(fact)
     fact.add_argument("--fact", required=True, help="folder of the stored fact")
     fact.set_defaults(run=_build_fact)
 
+    publish = commands.add_parser("publish", help="build the fact and release the days that pass")
+    _add_source(publish)
+    _add_scope(publish)
+    publish.add_argument("--release", required=True, help="folder of the fact and the held days")
+    _add_output(publish)
+    publish.set_defaults(run=_publish)
+
+    rates = commands.add_parser("restate", help="rebuild the days whose exchange rates changed")
+    _add_source(rates)
+    _add_scope(rates)
+    rates.add_argument("--fact", required=True, help="folder of the stored fact")
+    rates.add_argument("--previous", required=True, help="folder with the old currency_rates")
+    _add_output(rates)
+    rates.set_defaults(run=_restate)
+
     pages = commands.add_parser("dashboard", help="show a page of the dashboard")
     pages.add_argument("page", choices=("summary", "days", "detail"))
     pages.add_argument("--logs", required=True, help="folder of the two logs")
@@ -221,6 +293,7 @@ def _add_validation(parser: argparse.ArgumentParser) -> None:
     _add_scope(parser)
     parser.add_argument("--logs", required=True, help="folder of the two logs")
     parser.add_argument("--quantities-only", action="store_true", help="skip the lookup stages")
+    parser.add_argument("--baseline", help="use the totals that pull-baseline keeps in this folder")
     _add_output(parser)
 
 

@@ -3,7 +3,7 @@
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillproof.concurrency import side_by_side
@@ -76,6 +76,33 @@ def explain_item_diffs(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
     )
 
 
+def trace_mismatches(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """For each item whose day differs, the tickets whose differences add up to that, and why.
+
+    The cause is a side that lacks the whole ticket, the same quantity under an 'other_code', or
+    else a different 'quantity'.
+    """
+    # After the aggregate a ticket has one row per item, however many lines it had.
+    ticket, diff = Window.partitionBy(*TICKET), signed_diff("candidate_qty", "baseline_qty")
+    cause = (
+        F.when(F.sum("baseline_rows").over(ticket) == 0, "missing_in_warehouse")
+        .when(F.sum("candidate_rows").over(ticket) == 0, "missing_in_feed")
+        .when(F.sum(diff).over(ticket) == 0, "other_code")
+        .otherwise("quantity")
+    )
+    cells = (
+        both_sides(kept_lines(lines), warehouse)
+        .groupBy(*TICKET, "detail_item_code")
+        .agg(*side_counts("rows"), *side_totals("qty", "qty"))
+        .withColumn("cause", cause)
+    )
+    cells = materialize(_coded(cells).where(diff != 0), "differing-tickets")
+    items = cells.groupBy(*ITEM_DAY).agg(total(diff).alias("item_diff")).where("item_diff <> 0")
+    return join_per_key(cells, items, ITEM_DAY, "inner").select(
+        *ITEM_DAY, "ticket_id", "candidate_qty", "baseline_qty", "item_diff", "cause"
+    )
+
+
 def masked_differences(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Differences by store and channel that cancel out, so that the item passes the daily check."""
     cells = materialize(

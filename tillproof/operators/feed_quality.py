@@ -12,6 +12,7 @@ from tillproof.operators.item_copies import current_versions
 from tillproof.operators.joins import join_per_key
 from tillproof.operators.rows import stack
 from tillproof.schemas import TABLES
+from tillproof.sources.scratch import materialize
 
 TEXT_COLUMNS = tuple(
     name for name, kind in TABLES["pos_lines"].items() if kind == "string" and name != "brand"
@@ -106,6 +107,22 @@ def column_profile(raw_lines: DataFrame, columns: Sequence[str] = TEXT_COLUMNS)
     )
 
 
+def fill_rates(rows: DataFrame) -> DataFrame:
+    """Per brand and column of any table, the rows in which the column isn't null."""
+    counts = rows.groupBy("brand").agg(
+        F.count("*").alias("row_count"), F.array(*map(F.count, rows.columns)).alias("filled")
+    )
+    columns = counts.select("brand", "row_count", F.posexplode("filled").alias("at", "filled_rows"))
+    return columns.select(
+        "brand",
+        (F.col("at") + 1).alias("column_no"),
+        F.get(F.lit([name.lower() for name in rows.columns]), "at").alias("column_name"),
+        "row_count",
+        "filled_rows",
+        (F.col("filled_rows") / F.col("row_count")).alias("fill_rate"),
+    )
+
+
 def key_conflicts(lookups: Mapping[str, DataFrame]) -> DataFrame:
     """Join keys that a lookup holds more than once, with the id of the row that wins."""
     return stack(_key_conflicts(name, rows) for name, rows in lookups.items())
@@ -115,14 +132,26 @@ def lookup_misses(
     lines: DataFrame, stores: DataFrame, channels: DataFrame, rates: DataFrame, items: DataFrame
 ) -> DataFrame:
     """The feed's codes that a lookup doesn't know, with the lines and days that they affect."""
-    lines = lines.withColumn("month_key", month_key("date_skey"))
+    codes = ("loc_code", "org_sales_channel_code", "currency_code", "item_code")
+    month = ("brand", "month_key")
+    used = materialize(
+        lines.withColumn("month_key", month_key("date_skey"))
+        .unpivot([*month, "trans_date"], list(codes), "code_name", "code")
+        .groupBy(*month, "code_name", "code")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.min("trans_date").alias("first_date"),
+            F.max("trans_date").alias("last_date"),
+        ),
+        "used-codes",
+    )
     items = items.withColumnRenamed("pos_fcode", "item_code")
     return stack(
         [
-            _misses("store", lines, stores, "loc_code"),
-            _misses("channel", lines, channels, "org_sales_channel_code"),
-            _misses("currency", lines, rates, "currency_code", "month_key"),
-            _misses("item", lines, items, "item_code", "brand"),
+            _misses("store", used, stores, "loc_code"),
+            _misses("channel", used, channels, "org_sales_channel_code"),
+            _misses("currency", used, rates, "currency_code", "month_key"),
+            _misses("item", used, items, "item_code", "brand"),
         ]
     )
 
@@ -144,15 +173,12 @@ def _key_conflicts(name: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def _misses(name: str, lines: DataFrame, lookup: DataFrame, code: str, *also_on: str) -> DataFrame:
+def _misses(name: str, used: DataFrame, lookup: DataFrame, code: str, *also_on: str) -> DataFrame:
     keys = [code, *also_on]
-    used = lines.groupBy("brand", "month_key", code).agg(
-        F.count("*").alias("line_count"),
-        F.min("trans_date").alias("first_date"),
-        F.max("trans_date").alias("last_date"),
-    )
     return (
-        used.join(lookup.select(*keys), keys, "left_anti")
+        used.where(F.col("code_name") == code)
+        .withColumnRenamed("code", code)
+        .join(lookup.select(*keys), keys, "left_anti")
         .groupBy(F.lit(name).alias("lookup_name"), "brand", F.col(code).alias("missed_code"))
         .agg(
             F.sum("line_count").alias("line_count"),

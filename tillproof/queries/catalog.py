@@ -10,6 +10,7 @@ from tillproof.queries import (
     diagnosis,
     fact,
     inputs,
+    loads,
     logs,
     predictions,
     quality,
@@ -27,6 +28,7 @@ _MODULES = (
     fact,
     reconciliation,
     diagnosis,
+    loads,
     quality,
     logs,
     dashboard,

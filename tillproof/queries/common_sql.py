@@ -30,7 +30,7 @@ def first_copies(lines: str) -> str:
     QUALIFY row_number() OVER (PARTITION BY {LINE_KEY}, item_code ORDER BY sync_id) = 1"""
 
 
-def comparison(kept: str) -> str:
+def comparison(kept: str, warehouse: str = "warehouse_fact") -> str:
     """A statement for both sides' totals of every item and day."""
     return f"""
     SELECT brand, date_skey, detail_item_code,
@@ -43,7 +43,7 @@ def comparison(kept: str) -> str:
     FROM (SELECT brand, date_skey, detail_item_code, count(*) AS n, coalesce(sum(qty), 0) AS qty
           FROM {kept} GROUP BY ALL) c
     FULL JOIN (SELECT brand, date_skey, detail_item_code, count(*) AS n, sum(qty) AS qty
-               FROM warehouse_fact GROUP BY ALL) b USING (brand, date_skey, detail_item_code)"""
+               FROM {warehouse} GROUP BY ALL) b USING (brand, date_skey, detail_item_code)"""
 
 
 def status(difference: str) -> str:

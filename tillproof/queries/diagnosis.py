@@ -1,37 +1,58 @@
 """Explaining the differences between the feed and the warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillproof.operators import diagnosis
-from tillproof.queries.common import facts, table
+from tillproof.plans.results import store_tickets
+from tillproof.queries.common import facts, output, table
+from tillproof.scope import EVERYTHING, Scope
 
 
-def explain_item_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_item_diffs(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Each item's daily difference as missing tickets, extra tickets, double loads and the rest."""
-    return diagnosis.explain_item_diffs(*facts(spark, data_dir))
+    return diagnosis.explain_item_diffs(*facts(spark, data_dir, scope))
 
 
-def find_masked_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+def trace_item_mismatches(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, out_dir: str | None = None
+) -> DataFrame:
+    """Store and return the tickets behind each mismatched item, each with its cause."""
+    traced = diagnosis.trace_mismatches(*facts(spark, data_dir, scope))
+    return store_tickets(traced, output(spark, out_dir, "traced_mismatches"), scope)
+
+
+def find_masked_differences(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Store and channel differences that cancel out within an item's day."""
-    return diagnosis.masked_differences(*facts(spark, data_dir))
+    return diagnosis.masked_differences(*facts(spark, data_dir, scope))
 
 
-def find_day_shifted_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tickets that the two sides book on different days."""
-    return diagnosis.day_shifted_tickets(*facts(spark, data_dir))
+def find_day_shifted_tickets(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
+) -> DataFrame:
+    """Tickets that the feed has on a day of the scope and the warehouse on any other."""
+    shifted = diagnosis.day_shifted_tickets(*facts(spark, data_dir, scope.all_days()))
+    dated = shifted.withColumn("date_skey", F.col("candidate_date_skey"))
+    return scope.select(dated).drop("date_skey")
 
 
-def find_recoded_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_recoded_items(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Item codes that the warehouse books under another code."""
-    return diagnosis.recoded_items(*facts(spark, data_dir))
+    return diagnosis.recoded_items(*facts(spark, data_dir, scope))
 
 
-def reconcile_item_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_item_families(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Differences per family of relaunched items, to tell recoding from lost quantity."""
-    item_master = table(spark, data_dir, "item_master")
-    return diagnosis.compare_families(*facts(spark, data_dir), item_master)
+    item_master = table(spark, data_dir, "item_master", scope.all_days())
+    return diagnosis.compare_families(*facts(spark, data_dir, scope), item_master)
 
 
-def mismatch_root_causes(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def mismatch_root_causes(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, limit: int = 10
+) -> DataFrame:
     """The slices of day, store and channel that best explain the differing tickets."""
-    return diagnosis.root_causes(*facts(spark, data_dir), limit)
+    return diagnosis.root_causes(*facts(spark, data_dir, scope), limit)

@@ -87,3 +87,19 @@ FROM compared
 LEFT JOIN (SELECT brand, code AS detail_item_code, min(other) AS family FROM reached GROUP BY ALL)
     USING (brand, detail_item_code)
 WHERE diff <> 0 AND detail_item_code IS NOT NULL GROUP BY ALL"""
+
+TRACE_ITEM_MISMATCHES = f"""
+WITH {SIDES},
+signed AS (SELECT *, coalesce(if(in_feed, qty, -qty), 0) AS diff FROM sides),
+cells AS (
+    SELECT {_ITEM_DAY}, ticket_id, {total("qty", "in_feed")} AS candidate_qty,
+        {total("qty", "NOT in_feed")} AS baseline_qty
+    FROM sides GROUP BY ALL),
+items AS (SELECT {_ITEM_DAY}, {total("diff")} AS item_diff FROM signed GROUP BY ALL),
+tickets AS (
+    SELECT {TICKET}, CASE WHEN bool_and(in_feed) THEN 'missing_in_warehouse'
+        WHEN NOT bool_or(in_feed) THEN 'missing_in_feed'
+        WHEN sum(diff) = 0 THEN 'other_code' ELSE 'quantity' END AS cause
+    FROM signed GROUP BY ALL)
+SELECT * FROM cells JOIN items USING ({_ITEM_DAY}) JOIN tickets USING ({TICKET})
+WHERE item_diff <> 0 AND candidate_qty <> baseline_qty"""

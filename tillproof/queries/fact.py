@@ -1,5 +1,6 @@
 """Building the sales fact, whole and one stage at a time."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -7,18 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillproof.fact_layout import FACT_ALIASES, FACT_LAYOUT, SYNC_ID_COLUMN
-from tillproof.keys import LINE_COLUMNS, SOLD_LINE, TICKET, TICKET_COLUMNS
+from tillproof.functions.amounts import total
+from tillproof.keys import BRAND_DAY, LINE_COLUMNS, SOLD_LINE, TICKET, TICKET_COLUMNS
 from tillproof.operators import duplicates, lookups, measures, time_bands
 from tillproof.operators.attributes import ATTRIBUTES, with_sales_attributes
+from tillproof.operators.feed_quality import fill_rates
 from tillproof.operators.groups import Groups, per_group
-from tillproof.operators.lines import probe_item, with_business_keys, with_item_roles
+from tillproof.operators.lines import probe_item, typed_lines, with_business_keys, with_item_roles
 from tillproof.operators.rows import stack
-from tillproof.plans import deliveries, sales_fact
+from tillproof.plans import deliveries, publishing, sales_fact
+from tillproof.plans.inputs import check_inputs, load_inputs
 from tillproof.queries.common import lines, output, table
 from tillproof.queries.inputs import choose_current_scd_items, choose_item_master
 from tillproof.schemas import conform
+from tillproof.scope import EVERYTHING, Scope
+from tillproof.sources.scratch import materialize
 from tillproof.sources.tables import ParquetFolder
 
+logger = logging.getLogger(__name__)
+
 _DELIVERY_SPLITS = (datetime(2025, 11, 1), datetime(2025, 11, 15), datetime(2025, 11, 29))
 
 _BUSINESS_KEYS = ("uniqu_ticket_number", "item_sales_bkey")
@@ -63,6 +71,32 @@ def build_sales_fact(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+def publish_validated_days(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, out_dir: str | None = None
+) -> DataFrame:
+    """Release the fact's days that pass their checks; return each day's faults and what is out."""
+    release = publishing.Release(spark, output(spark, out_dir, "release"))
+    checks = publishing.publish(ParquetFolder(spark, data_dir), release, scope)
+    released = stack([release.fact.read().select(*TICKET, "qty"), checks.select(*BRAND_DAY)])
+    figures = released.groupBy(*BRAND_DAY).agg(
+        F.count("ticket_id").alias("published_rows"), total("qty").alias("published_qty")
+    )
+    return checks.join(scope.select(figures), list(BRAND_DAY))
+
+
+def fact_column_fill_rates(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
+) -> DataFrame:
+    """Per brand, how often each fact column is filled; warns of those that never are."""
+    inputs = check_inputs(load_inputs(ParquetFolder(spark, data_dir), scope))
+    fact = sales_fact.FactBuilder(inputs).stages(typed_lines(inputs.pos_lines))["final_rows"]
+    rates = materialize(fill_rates(fact), "fill-rates")
+    names = F.array_join(F.sort_array(F.collect_list("column_name")), ", ")
+    for never_filled in rates.where("filled_rows = 0").groupBy("brand").agg(names).collect():
+        logger.warning("brand %s never fills: %s", *never_filled)
+    return rates
+
+
 def upsert_sales_fact(
     spark: SparkSession,
     data_dir: str,

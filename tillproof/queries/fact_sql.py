@@ -3,6 +3,7 @@
 from tillproof.queries.common_sql import (
     CHANNELS,
     CURRENT_VERSIONS,
+    DAY_ITEMS,
     DAY_PARTS,
     JOIN_RATE,
     KEPT,
@@ -15,6 +16,7 @@ from tillproof.queries.common_sql import (
     first_copies,
     newest,
     same_line,
+    total,
 )
 
 _MASTER = newest(chosen("item_master"), "brand, pos_fcode", "row_id")
@@ -81,6 +83,27 @@ SELECT sync_id, {LINE_KEY}, main_item_code, detail_item_code, qty, is_duplicate,
     detail_item_skey, scd_item_skey, net_sales_amt_hkd
 FROM ({first_copies("enriched")})"""
 
+PUBLISH_VALIDATED_DAYS = f"""
+WITH {DAY_ITEMS},
+converted AS (
+    SELECT l.*, round(orig_sales_amt::DECIMAL(26,4) * rate, 4) AS sales,
+        round(coalesce(disc_amt, 0)::DECIMAL(26,4) * rate, 4) AS discount,
+        round(cost_amt::DECIMAL(26,4) * rate, 4) AS costs,
+        greatest(abs(sales), abs(discount), abs(costs), abs(sales - discount),
+            abs(sales - discount - costs)) >= 100000000000000 AS is_too_large
+    FROM kept l {JOIN_RATE}),
+days AS (
+    SELECT brand, date_skey, count(*) AS n, {total("qty")} AS qty,
+        count(*) FILTER (has_bad_qty) AS bad_qty_lines,
+        count(*) FILTER (is_too_large) AS bad_amount_lines
+    FROM converted GROUP BY ALL)
+SELECT brand, date_skey, bad_qty_lines, bad_amount_lines, diff_item_count,
+    CASE WHEN bad_qty_lines > 0 THEN 'bad_qty' WHEN bad_amount_lines > 0 THEN 'bad_amount'
+        WHEN diff_item_count > 0 THEN 'mismatch' ELSE 'published' END AS outcome,
+    if(outcome = 'published', n, 0) AS published_rows,
+    if(outcome = 'published', qty, 0) AS published_qty
+FROM days JOIN day_items USING (brand, date_skey)"""
+
 UPSERT_SALES_FACT = f"""
 WITH {LINES},
 batched AS (

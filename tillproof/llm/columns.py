@@ -18,6 +18,11 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return both.select(valid_text().alias("text"), F.col("doc_id").cast("bigint").alias("doc_id"))
 
 
+def ordered_texts(docs: DataFrame) -> DataFrame:
+    """The ``identified_texts`` in a fixed order, so that a task that is run again sees it too."""
+    return identified_texts(docs).sortWithinPartitions("doc_id")
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names."""
     name = unused_name("struct")

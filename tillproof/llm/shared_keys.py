@@ -3,7 +3,8 @@
 Keys cross the shuffle in arrays, one per chunk and target partition, which takes little more than
 their own eight bytes. A chunk sends each key to the key's own partition only once. Its further
 holders in that chunk already know their answer and are dealt out by holder, so a key that most of
-the corpus has doesn't crowd one task.
+the corpus has doesn't crowd one task. Where a key goes thus depends on its chunk, so a task's input
+must come in the same order if the task is run again.
 """
 
 import numpy as np

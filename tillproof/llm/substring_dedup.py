@@ -27,7 +27,7 @@ from tillproof.llm.arrays import (
     structs,
     utf8,
 )
-from tillproof.llm.columns import identified_texts, valid_text, with_fields
+from tillproof.llm.columns import ordered_texts, valid_text, with_fields
 from tillproof.llm.lookups import look_up
 from tillproof.llm.shared_keys import PACKED, bucket_count, later_holders, pack_keys
 from tillproof.llm.tasks import chunked_udf, map_chunks
@@ -52,7 +52,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 1:
         raise ValueError("a window needs at least one word")
     buckets = bucket_count(docs.sparkSession)
-    hashed = map_chunks(identified_texts(docs), partial(_hash_windows, window, buckets), PACKED)
+    hashed = map_chunks(ordered_texts(docs), partial(_hash_windows, window, buckets), PACKED)
     repeated = later_holders(hashed, buckets).groupBy("holder").agg(F.collect_list("key"))
     rows, hashes = look_up(docs, repeated)
     cut = chunked_udf(partial(_cut_windows, window), _RESULT)(valid_text(), F.col(hashes))

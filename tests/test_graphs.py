@@ -46,6 +46,6 @@ def test_components_are_named_after_their_least_node(spark):
         "random": [(random.randrange(120), random.randrange(120)) for _ in range(80)],
     }
     edges = [(name, *edge) for name, graph in graphs.items() for edge in graph]
-    found = least_connected(frame(spark, edges, brand="string", node="int", other="int"))
+    found = least_connected(frame(spark, edges, brand="string", node="int", other="int"), "brand")
     expected = [(name, *row) for name, graph in graphs.items() for row in least_by_flooding(graph)]
     assert bag(found, "brand", "node", "least") == bag(expected)

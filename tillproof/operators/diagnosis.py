@@ -176,7 +176,7 @@ def item_families(item_master: DataFrame) -> DataFrame:
         .withColumnRenamed("pos_fcode", "node")
     )
     edges = join_per_key(members, members.groupBy(*link).agg(F.min("node").alias("other")), link)
-    return least_connected(edges).withColumnsRenamed(
+    return least_connected(edges, "brand").withColumnsRenamed(
         {"node": "detail_item_code", "least": "family_code"}
     )
 

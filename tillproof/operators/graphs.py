@@ -30,14 +30,14 @@ def follow_parents(links: DataFrame) -> DataFrame:
     ).drop("ended")
 
 
-def least_connected(edges: DataFrame) -> DataFrame:
+def least_connected(edges: DataFrame, *within: str) -> DataFrame:
     """For undirected edges from ``node`` to ``other``, the ``least`` node that each can reach.
 
-    That least node itself gets no row. Any further columns, such as a brand, set separate graphs
+    That least node itself gets no row. The columns ``within``, such as a brand, set graphs
     apart. This alternates the large-star and small-star steps of Kiveris et al., "Connected
     Components in MapReduce and Beyond", which never add edges.
     """
-    edges = materialize(_downhill(edges), "edges")
+    edges = materialize(_downhill(edges.select(*within, "node", "other")), "edges")
     while not _are_stars(edges):
         edges = materialize(_small_star(_large_star(edges)), "edges")
     return edges.withColumnRenamed("other", "least")

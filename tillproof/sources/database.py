@@ -60,13 +60,13 @@ class Database(Source):
             if column not in found
         }
         require_columns([*found, *stand_ins], TABLES[name], name)
-        return _within(scope, conform(rows.withColumns(stand_ins), TABLES[name]))
+        return conform(_within(scope, rows).withColumns(stand_ins), TABLES[name])
 
     def warehouse_totals(self, scope: Scope = EVERYTHING, loads: Loads = ALL_LOADS) -> DataFrame:
         if self.exact_text is None:
             return super().warehouse_totals(scope, loads)
         totals = self._load(f"({self.totals_statement(scope, loads)}) totals")
-        return _within(scope, conform(totals, BASELINE_TOTALS_LAYOUT))
+        return conform(_within(scope, totals), BASELINE_TOTALS_LAYOUT)
 
     def warehouse_brands(self) -> DataFrame:
         if self.exact_text is None:
@@ -117,6 +117,7 @@ class Database(Source):
 
 
 def _within(scope: Scope, rows: DataFrame) -> DataFrame:
+    """Cut rows before any cast, which would keep the test of the brand from the database."""
     rows = scope.select(rows)
     if scope.brand is None:
         return rows

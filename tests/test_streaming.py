@@ -201,6 +201,17 @@ def test_late_sales_shorten_and_then_withdraw_an_outage(spark, tmp_path):
     assert receive(job, sale(DAY, "20:00:00")).isEmpty()
 
 
+def test_an_outage_over_months_is_found_without_rewriting_the_earlier_ones(spark, tmp_path):
+    job = StoreOutages(spark, str(tmp_path))
+    receive(job, sold(1, day=20250831, trans_time="23:00:00"))
+    august = data_files(job.stretches.path)
+    outages = receive(job, sold(2))
+    assert bag(outages, "silent_from", "resumed_at") == bag([(at(20250831, 23), at(DAY, 12))])
+    outages = receive(job, sold(3, day=20250901, trans_time="01:00:00"))
+    assert bag(outages, "silent_from", "resumed_at") == bag([(at(20250901, 1), at(DAY, 12))])
+    assert data_files(job.stretches.path, "month_key=202508") == august != set()
+
+
 def test_both_ends_of_the_tolerance_match(spark, either_way):
     order = {"order_no": "W1", "brand": "B", "date_skey": DAY, "ticket_id": 1}
     updates = [

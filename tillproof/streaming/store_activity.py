@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillproof.functions.dates import SECONDS_PER_HOUR, at_second, hours, second_of_day
+from tillproof.functions.dates import SECONDS_PER_HOUR, at_second, hours, month_key, second_of_day
 from tillproof.operators.increments import LAST_BATCH, add_once
 from tillproof.operators.lines import typed_lines
 from tillproof.operators.rows import stack
+from tillproof.sources.stored import BY_MONTH
 from tillproof.streaming.job import StreamJob
 
 _STORE_HOUR = ("brand", "loc_code", "hour_start", "date_skey")
@@ -25,13 +26,10 @@ _STRETCH_LAYOUT = {
     "loc_code": "string",
     "first_sale": "timestamp_ntz",
     "last_sale": "timestamp_ntz",
-    "resumed_at": "timestamp_ntz",
-    "store_bucket": "int",
+    "silent_from": "timestamp_ntz",
+    "month_key": "int",
 }
 
-# Stretches are stored in 2^3 buckets of stores, and a batch rewrites only those that it touches.
-_STORE_BUCKET_BITS = 3
-
 
 class HourlyVolume(StreamJob):
     """Counts each store's delivered, late and unreadable lines per clock hour of sale."""
@@ -66,43 +64,48 @@ class HourlyVolume(StreamJob):
 class StoreOutages(StreamJob):
     """Finds pauses of more than ``silent_hours`` between a store's sales.
 
-    It stores each store's unbroken stretches of trading, with when trading resumed after each. New
-    sales extend or join stretches, so a late one shortens, splits or withdraws its outage. The
-    table grows with the number of outages and not with the feed.
+    It stores each store's unbroken stretches of trading by month, each with the outage that it
+    ended. New sales extend or join stretches, so a late one shortens, splits or withdraws its
+    outage. The table grows with the number of outages and not with the feed, and a batch rewrites
+    no month before that of its earliest sale.
     """
 
     def __init__(self, spark: SparkSession, folder: str, silent_hours: int = 12):
         super().__init__(spark, folder)
         self.silent_hours = silent_hours
-        self.stretches = self.table("stretches", _STRETCH_LAYOUT, "loc_code", ("store_bucket",))
+        self.stretches = self.table("stretches", _STRETCH_LAYOUT, "loc_code", BY_MONTH)
 
     def transform(self, raw_lines: DataFrame) -> DataFrame:
-        bucket = F.shiftrightunsigned(F.xxhash64("loc_code"), 64 - _STORE_BUCKET_BITS).cast("int")
         # No outage fits within a slot, so a slot's first and last sale say all there is to know.
         slot = F.floor(F.col("second_of_day") / (self.silent_hours * SECONDS_PER_HOUR))
         return (
             _timed_sales(raw_lines)
             .where(F.col("loc_code").isNotNull())
-            .withColumns({"store_bucket": bucket, "slot": slot})
-            .select("loc_code", "store_bucket", "trans_date", "slot", "sold_at")
+            .withColumns({"month_key": month_key("date_skey"), "slot": slot})
+            .select("loc_code", "month_key", "trans_date", "slot", "sold_at")
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        slots = batch.groupBy("loc_code", "store_bucket", "trans_date", "slot").agg(
+        slots = batch.groupBy("loc_code", "month_key", "trans_date", "slot").agg(
             F.min("sold_at").alias("first_sale"), F.max("sold_at").alias("last_sale")
         )
-        self.stretches.merge(batch, lambda stored: self._joined(stack([stored, slots])))
+        is_earlier = F.col("month_key") < batch.agg(F.min("month_key")).first()[0]
+        history = self.stretches.read()
+        # Of the earlier months only each store's last sale matters. It sorts first and isn't kept.
+        earlier = history.where(is_earlier).groupBy("loc_code")
+        known = [slots, earlier.agg(F.max("last_sale").alias("last_sale"))]
+        months = stack([batch, history.where(~is_earlier)])
+        self.stretches.merge(months, lambda stored: self._joined(stack([stored, *known])))
 
     def result(self) -> DataFrame:
-        silence = F.col("resumed_at") - F.col("last_sale")
         return (
             self.stretches.read()
-            .where(F.col("resumed_at").isNotNull())
-            .select(
+            .where(F.col("silent_from").isNotNull())
+            .selectExpr(
                 "loc_code",
-                F.col("last_sale").alias("silent_from"),
-                "resumed_at",
-                silence.cast("bigint").alias("silent_seconds"),
+                "silent_from",
+                "first_sale AS resumed_at",
+                "bigint(first_sale - silent_from) AS silent_seconds",
             )
         )
 
@@ -110,13 +113,17 @@ class StoreOutages(StreamJob):
         """Make one of the stretches that no outage separates. A store has only a few per day."""
         in_order = Window.partitionBy("loc_code").orderBy("first_sale", "last_sale")
         sold_until = F.max("last_sale").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        pause = F.col("first_sale") - sold_until
+        resumes = F.col("first_sale") - sold_until > hours(self.silent_hours)
         return (
-            stretches.withColumn("resumes", pause > hours(self.silent_hours))
-            .withColumn("stretch_no", F.count_if("resumes").over(in_order))
-            .groupBy("loc_code", "store_bucket", "stretch_no")
-            .agg(F.min("first_sale").alias("first_sale"), F.max("last_sale").alias("last_sale"))
-            .withColumn("resumed_at", F.lead("first_sale").over(in_order))
+            stretches.withColumn("silent_from", F.when(resumes, sold_until))
+            .withColumn("stretch_no", F.count("silent_from").over(in_order))
+            .where(F.col("month_key").isNotNull())
+            .groupBy("loc_code", "month_key", "stretch_no")
+            .agg(
+                F.min("first_sale").alias("first_sale"),
+                F.max("last_sale").alias("last_sale"),
+                F.max("silent_from").alias("silent_from"),
+            )
         )
 
 

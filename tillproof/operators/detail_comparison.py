@@ -118,8 +118,13 @@ def differing_lines(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
         .when(~sides_agree(*LINE_VALUES), "changed")
     )
     changes = changed_columns(LINE_VALUES, "candidate_", "baseline_")
+    # Only equality matters here. Spark sorts all rows to aggregate text, but not for its hashes.
+    hashed = {
+        name: F.when(F.isnotnull(name), F.xxhash64(name))
+        for name in ("loc_code", "org_sales_channel_code")
+    }
     return (
-        line_pairs(lines, warehouse)
+        line_pairs(lines.withColumns(hashed), warehouse.withColumns(hashed))
         .withColumn("finding", finding)
         .where(F.col("finding").isNotNull())
         .select(

@@ -173,7 +173,7 @@ def test_a_validation_asks_the_database_only_for_its_totals(spark, database, set
         validation.run()
     (sent,) = (step for plan in plans for step in plan if "JDBCRelation" in step)
     assert "COUNT(*) AS line_count" in sent
-    assert "*EqualTo(BRAND,B)" in final_plan(validation.baseline)
+    assert "*LessThanOrEqual(BRAND,B)" in final_plan(validation.baseline)
     assert f"BETWEEN {DAY} AND {DAY} GROUP BY" in source.warehouse.totals_statement(Scope.day(DAY))
 
 

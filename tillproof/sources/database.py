@@ -118,8 +118,11 @@ class Database(Source):
 
 def _within(scope: Scope, rows: DataFrame) -> DataFrame:
     """Cut rows before any cast, which would keep the test of the brand from the database."""
-    rows = scope.select(rows)
+    rows = Scope(days=scope.days).select(rows)
     if scope.brand is None:
         return rows
-    # Spark trusts a filter that it pushed down. Comparing bytes repeats it exactly.
-    return rows.where(F.encode("brand", "UTF-8") == F.lit(scope.brand.encode()))
+    # Spark trusts a filter that it pushed down, so comparing bytes repeats it exactly. The pushed
+    # one is a range of one value, because after an equality Spark would drop the repetition.
+    brand = F.col("brand")
+    is_exact = F.encode(brand, "UTF-8") == F.lit(scope.brand.encode())
+    return rows.where(brand.between(scope.brand, scope.brand) & is_exact)

@@ -8,6 +8,7 @@ Words leave when no pair remains. The library itself is used only to read the mo
 import heapq
 import os
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,7 @@ from tillproof.llm.arrays import (
     flattened,
     lists,
     owners,
+    ranges,
     run_starts,
     strings,
     structs,
@@ -35,7 +37,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
 _NO_PAIR = np.iinfo(np.int32).max
-# A pass merges one pair a word, so the rare longer words go through a heap instead.
+# A pass merges one pair a word, so the rare words that stay longer go through a heap instead.
 _MAX_PASSES = 128
 # Python's stand-ins for undecodable bytes, each mapped to the replacement character.
 _REPLACEMENTS = dict.fromkeys(range(0xDC80, 0xDD00), "�")
@@ -50,6 +52,7 @@ class PieceModel(NamedTuple):
     character_ids: np.ndarray  # their ids
     pairs: np.ndarray  # ascending keys of the pairs of ids that merge, and
     pair_ids: np.ndarray  # the ids that they merge to
+    neighbours: np.ndarray  # keys of the pairs of characters that are adjacent in some piece
     byte_ids: np.ndarray
     unknown_id: int
     end_id: int
@@ -96,6 +99,7 @@ def load_model(path: str | None = None) -> PieceModel:
         np.append(np.unique(-scores, return_inverse=True)[1], _NO_PAIR).astype(np.int32),
         *np.array(characters).T.copy(),
         *np.array(pairs).T.copy(),
+        np.unique([ids[a] << 32 | ids[b] for piece in ids for a, b in pairwise(piece)]),
         np.array([byte_ids[value] for value in range(256)]),
         source.unk_id(),
         source.eos_id(),
@@ -149,19 +153,21 @@ def _encode(model: PieceModel, add_end: bool, texts: pa.Array) -> pa.Array:
 
 
 def _encode_words(model: PieceModel, words: pa.Array) -> pa.Array:
-    points, bounds = code_points(words)
+    points, word_bounds = code_points(words)
     # A character that the model lacks is held as a negative number, which merges with nothing.
     symbols = _find(model.characters, model.character_ids, points)
-    symbols, word = np.where(symbols < 0, ~points.astype(np.int64), symbols), owners(bounds)
+    symbols = np.where(symbols < 0, ~points.astype(np.int64), symbols)
 
-    is_long = np.diff(bounds) > _MAX_PASSES
+    bounds = _cut_long_words(model, symbols, word_bounds)
+    first_parts = bounds.searchsorted(word_bounds)
+    word, is_long = owners(bounds), np.diff(bounds) > _MAX_PASSES
     done = _merge_in_passes(model, symbols[~is_long[word]], word[~is_long[word]])
     for number in np.flatnonzero(is_long):
         merged = _merge_with_heap(model, symbols[bounds[number] : bounds[number + 1]])
         done.append((merged, np.full(len(merged), number)))
     symbols, word = map(np.concatenate, zip(*done))
     symbols = symbols[np.argsort(word, kind="stable")]
-    bounds = bounds_of(np.bincount(word, minlength=len(words)))
+    bounds = bounds_of(np.bincount(word, minlength=len(is_long)))[first_parts]
 
     missing = [chr(point).encode() for point in ~symbols[symbols < 0]]
     widths = np.ones(len(symbols), np.int64)
@@ -171,6 +177,14 @@ def _encode_words(model: PieceModel, words: pa.Array) -> pa.Array:
     return lists(ids, bounds_of(widths)[bounds])
 
 
+def _cut_long_words(model: PieceModel, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Bounds that also cut long words, as in scripts without spaces, where no piece can reach."""
+    is_long = np.diff(bounds) > _MAX_PASSES
+    inside = ranges(bounds[:-1][is_long] + 1, np.diff(bounds)[is_long] - 1)
+    may_merge = np.isin(symbols[inside - 1] << 32 | symbols[inside], model.neighbours)
+    return np.sort(np.concatenate([bounds, inside[~may_merge]]))
+
+
 def _merge_in_passes(
     model: PieceModel, symbols: np.ndarray, word: np.ndarray
 ) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -247,7 +261,7 @@ def _decode(model: PieceModel, token_ids: pa.Array) -> pa.Array:
             # Only a piece's space can be the one that encoding put before the text.
             start += int(is_piece[piece_bounds.searchsorted(start, "right") - 1])
         cuts = [start, *controls[slice(*controls.searchsorted([start, end]))], end]
-        return "".join(_characters(data[a:b]) for a, b in zip(cuts, cuts[1:]))
+        return "".join(_characters(data[a:b]) for a, b in pairwise(cuts))
 
     edges = piece_bounds[bounds].tolist()
     return pa.array(map(text, edges, edges[1:]), pa.string())

@@ -3,8 +3,8 @@
 Each shingle flips one bit of a document's parity sketch. Shared shingles cancel, so two sketches
 differ in no more bits than their sets do in shingles, and similar sets differ in few shingles. The
 sketch is cut into more blocks than that, so by the pigeonhole principle similar sets agree in a
-whole block. Documents are joined on blocks within bands of similar size, the pairs are filtered by
-the Hamming distance of their sketches, and the rest are verified on the sets themselves.
+whole block. Documents meet on blocks within bands of similar size, the join compares the Hamming
+distance of their sketches, and the few pairs that leave it are verified on the sets themselves.
 
 Documents with equal sets are represented by one of them. Blocks beyond the number that the
 guarantee needs are spent on leaving out the most common ones, which come from boilerplate.
@@ -32,7 +32,7 @@ from tillproof.llm.arrays import (
     run_starts,
     structs,
 )
-from tillproof.llm.columns import identified_texts, valid_text, with_fields
+from tillproof.llm.columns import identified_texts, ordered_texts, valid_text, with_fields
 from tillproof.llm.linking import connect_buckets
 from tillproof.llm.lookups import broadcast_if_few, with_both, without_ids
 from tillproof.llm.shared_keys import PACKED, bucket_count, pack_keys, sharing_holders
@@ -44,7 +44,7 @@ from tillproof.sources.scratch import materialize
 _SET = ["n_shingles", "digest", "second_digest"]
 _SUMMARY = (
     "n_shingles bigint, digest bigint, second_digest bigint, "
-    "sketches array<struct<band:bigint,resident:boolean,spare:bigint,bits:array<bigint>>>"
+    "band array<bigint>, resident array<boolean>, spare array<bigint>, bits array<array<bigint>>"
 )
 
 
@@ -151,15 +151,20 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     classified = join_per_key(summaries.drop("sketches"), classes, _SET)
     classified = materialize(classified.select("doc_id", "n_shingles", "node"), "classes")
 
-    sketches = summaries.select(F.col("doc_id").alias("node"), "n_shingles", F.inline("sketches"))
+    def sketches(nodes: DataFrame, *fields: str) -> DataFrame:
+        chosen = summaries.withColumnRenamed("doc_id", "node").join(nodes, "node", "left_semi")
+        return chosen.select("node", "n_shingles", F.inline(F.arrays_zip("band", *fields)))
+
     representatives = classified.where("doc_id = node").select("node")
-    members = _block_members(docs, similarity, sketches.join(representatives, "node", "left_semi"))
-    involved = broadcast_if_few(materialize(members.select("node").distinct(), "nodes"))
+    meetings = _meetings(docs, similarity, sketches(representatives, "spare"))
+    involved = broadcast_if_few(meetings.select("node"))
+    traits = sketches(involved, "resident", "bits").join(meetings, ["node", "band"])
+    trait = F.struct("n_shingles", "resident", "bits").alias("trait")
+    members = materialize(traits.select("bucket", "node", trait), "members")
     texts = identified_texts(docs).withColumnRenamed("doc_id", "node")
     texts = materialize(texts.join(involved, "node", "left_semi"), "texts")
-    sketches = materialize(sketches.join(involved, "node", "left_semi"), "sketches")
 
-    verify = partial(_verified, similarity, sketches, texts)
+    verify = partial(_verified, similarity, texts)
     components = connect_buckets(members, partial(_may_link, similarity), verify)
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "node", "doc_id"))
     grouped = join_per_key(classified, components, ["node"])
@@ -174,20 +179,24 @@ def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(
 def _summarize(similarity: Similarity, texts: pa.Array) -> pa.Array:
     shingles, bounds = similarity.shingle_sets(texts)
     found = similarity.sketches(shingles, bounds)
-    fields = structs(band=found.band, resident=found.resident, spare=found.spare, bits=found.bits)
+    by_text = found.owner.searchsorted(np.arange(len(bounds)))
     return structs(
         n_shingles=np.diff(bounds),
         digest=item_sums(shingles, bounds).view(np.int64),
         second_digest=item_sums(mix(shingles), bounds).view(np.int64),
-        sketches=lists(fields, found.owner.searchsorted(np.arange(len(bounds)))),
+        band=lists(found.band, by_text),
+        resident=lists(found.resident, by_text),
+        spare=lists(found.spare, by_text),
+        bits=lists(found.bits, by_text),
     )
 
 
-def _block_members(docs: DataFrame, similarity: Similarity, sketches: DataFrame) -> DataFrame:
-    """For each block that several of the sketches need, a ``bucket`` of them.
+def _meetings(docs: DataFrame, similarity: Similarity, sketches: DataFrame) -> DataFrame:
+    """Each ``node`` and ``band`` with the buckets in which it meets the holders of its blocks.
 
     All sketches rank their blocks in one order, by rarity. Before the first block that two similar
     sketches share come only blocks in which they differ, so neither counts it among its spare ones.
+    Near copies share many blocks, so blocks with the same least holder make one ``bucket``.
     """
     buckets = bucket_count(docs.sparkSession)
 
@@ -196,31 +205,35 @@ def _block_members(docs: DataFrame, similarity: Similarity, sketches: DataFrame)
         holders = np.repeat(ids.to_numpy()[found.owner], np.diff(found.key_bounds))
         return pack_keys(found.keys, holders, buckets)
 
-    shared = sharing_holders(map_chunks(identified_texts(docs), block_keys, PACKED), buckets)
-    traits = sketches.selectExpr(
-        "node", "band & 1 AS parity", "spare", "struct(n_shingles, band, resident) AS trait"
-    ).distinct()
-    shared = shared.selectExpr("key AS bucket", "holder AS node")
-    shared = materialize(shared.join(traits, "node", "left_semi").distinct(), "blocks")
-
-    frequencies = shared.groupBy("bucket").count().where("count > 1")
-    ranked = join_per_key(shared, frequencies, ["bucket"], "inner")
-    ranked = ranked.withColumn("parity", F.expr("bucket & 1")).join(traits, ["node", "parity"])
-    commonest_first = Window.partitionBy("node", "parity").orderBy(F.desc("count"), "bucket")
-    needed = ranked.withColumn("rank", F.row_number().over(commonest_first)).where("rank > spare")
-    return materialize(needed.select("bucket", "node", "trait"), "members")
+    shared = sharing_holders(map_chunks(ordered_texts(docs), block_keys, PACKED), buckets)
+    in_band = F.expr("holder = node AND key & 1 = band & 1")
+    blocks = shared.join(sketches, in_band).select("key", "node", "band", "spare").distinct()
+    blocks = materialize(blocks, "blocks")
+
+    holders = blocks.groupBy("key").agg(F.count("*").alias("holders"), F.min("node").alias("least"))
+    commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("holders"), "key")
+    needed = (
+        join_per_key(blocks, holders.where("holders > 1"), ["key"], "inner")
+        .withColumn("rank", F.row_number().over(commonest_first))
+        .where("rank > spare")
+        .select("node", "band", F.xxhash64("least", "band").alias("bucket"))
+    )
+    return materialize(needed.distinct(), "meetings")
 
 
 def _may_link(similarity: Similarity, one: Column, other: Column) -> Column:
-    """Whether the sizes allow a link, and this band is the larger set's, where a pair is judged."""
+    """Whether sizes and sketches allow a link. A pair is judged in its larger set's band only."""
     (shared, whole), sizes = similarity.ratio, (one["n_shingles"], other["n_shingles"])
-    near_in_size = whole * F.least(*sizes) >= shared * F.greatest(*sizes)
-    return near_in_size & (one["resident"] | other["resident"])
+    differing = F.zip_with(one["bits"], other["bits"], lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    distance = F.aggregate(differing, F.lit(0).cast("bigint"), lambda total, bits: total + bits)
+    return (
+        (one["resident"] | other["resident"])
+        & (whole * F.least(*sizes) >= shared * F.greatest(*sizes))
+        & (distance * (whole + shared) <= sum(sizes) * (whole - shared))
+    )
 
 
-def _verified(
-    similarity: Similarity, sketches: DataFrame, texts: DataFrame, pairs: DataFrame
-) -> DataFrame:
+def _verified(similarity: Similarity, texts: DataFrame, pairs: DataFrame) -> DataFrame:
     shared, whole = similarity.ratio
 
     def are_similar(ours: pa.Array, theirs: pa.Array) -> pa.Array:
@@ -231,15 +244,5 @@ def _verified(
             verdicts.append(whole * common >= shared * (len(one) + len(other) - common) > 0)
         return pa.array(verdicts, pa.bool_())
 
-    sketched = with_both(
-        pairs.select("node", "other", "trait.band"),
-        sketches.select("node", "band", "n_shingles", "bits"),
-        also_on=["band"],
-    )
-    differing = F.zip_with("bits", "other_bits", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    distance = F.aggregate(differing, F.lit(0).cast("bigint"), lambda total, bits: total + bits)
-    total_size = F.col("n_shingles") + F.col("other_n_shingles")
-    close = sketched.where(distance * (whole + shared) <= total_size * (whole - shared))
-    compared = with_both(close.select("node", "other").distinct(), texts)
     similar = chunked_udf(are_similar, "boolean", 1 << 20)("text", "other_text")
-    return compared.where(similar).select("node", "other")
+    return with_both(pairs, texts).where(similar).select("node", "other")

@@ -194,4 +194,4 @@ def _verified(min_similarity: float, wordings: DataFrame, pairs: DataFrame) -> D
 
     max_edits = _max_edits(min_similarity, F.length("line"), F.length("other_line"))
     near = chunked_udf(are_near, "boolean")("line", "other_line", max_edits)
-    return with_both(pairs.select("node", "other"), wordings).where(near).select("node", "other")
+    return with_both(pairs, wordings).where(near).select("node", "other")

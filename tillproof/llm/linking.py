@@ -31,14 +31,14 @@ def connect_buckets(
 ) -> DataFrame:
     """The ``least`` node that each ``node`` reaches by links; that least node gets no row.
 
-    ``members`` is a stored table of distinct rows of ``bucket``, ``node`` and a small ``trait``.
-    Two nodes of a bucket are linked if ``may_link`` accepts their traits and ``verify`` keeps them.
-    That gets rows of ``node``, ``other`` and the node's ``trait``, and returns the first two.
+    ``members`` is a stored table of ``bucket``, ``node`` and ``trait``, such as a sketch. Two nodes
+    of a bucket are linked if ``may_link`` accepts their traits, which is tested within the join,
+    and ``verify`` then keeps their row of ``node`` and ``other``.
     """
 
     def links(pairs: DataFrame) -> DataFrame:
         likely = pairs.where(may_link(F.col("trait"), F.col("other_trait")))
-        return verify(likely.select("node", "other", "trait").distinct())
+        return verify(likely.select("node", "other").distinct())
 
     def extended(components: DataFrame, pairs: DataFrame) -> DataFrame:
         found = materialize(links(pairs), "links")

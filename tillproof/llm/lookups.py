@@ -1,7 +1,5 @@
 """Joining a corpus, or pairs from it, to results that are keyed by id."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +34,8 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_few(ids), F.col("doc_id") == F.col(key), "left_anti")
 
 
-def with_both(pairs: DataFrame, by_node: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+def with_both(pairs: DataFrame, by_node: DataFrame) -> DataFrame:
     """Give pairs the columns of their ``node``, and of their ``other`` as ``other_<name>``."""
-    theirs = {name: f"other_{name}" for name in by_node.columns if name not in also_on}
+    theirs = {name: f"other_{name}" for name in by_node.columns}
     by_other = by_node.withColumnsRenamed(theirs | {"node": "other"})
-    return pairs.join(by_node, ["node", *also_on]).join(by_other, ["other", *also_on])
+    return pairs.join(by_node, "node").join(by_other, "other")

@@ -68,10 +68,11 @@ def later_holders(packed: DataFrame, buckets: int) -> DataFrame:
 
 
 def sharing_holders(packed: DataFrame, buckets: int) -> DataFrame:
-    """Each ``key`` that occurs more than once, with every ``holder``. Rows may repeat."""
-    count = F.count("*").over(Window.partitionBy("key", "bucket"))
-    rows = _unpacked(packed, buckets).withColumn("occurrences", count)
-    return rows.where(f"role <> {_ONLY} OR occurrences > 1").select("key", "holder")
+    """Each ``key`` that different holders have, with every ``holder``. Rows may repeat."""
+    same_key = Window.partitionBy("key", "bucket")
+    is_shared = F.min("holder").over(same_key) < F.max("holder").over(same_key)
+    rows = _unpacked(packed, buckets).withColumn("is_shared", is_shared)
+    return rows.where(f"role <> {_ONLY} OR is_shared").select("key", "holder")
 
 
 def _unpacked(packed: DataFrame, buckets: int) -> DataFrame:

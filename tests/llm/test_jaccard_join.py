@@ -1,5 +1,6 @@
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,14 @@ from tests.llm.corpora import (
     sql_rows,
     with_words_changed,
 )
-from tests.support import bag
+from tests.support import bag, by_key
 from tillproof.llm import queries, queries_sql
-from tillproof.llm.jaccard_join import Similarity, remove_near_duplicates, similar_groups
+from tillproof.llm.jaccard_join import (
+    Similarity,
+    remove_near_duplicates,
+    similar_groups,
+    similar_pairs,
+)
 
 
 def variants():
@@ -30,13 +36,14 @@ def variants():
             yield f"{changed} {prose(f'{n_words} {seed}', chance.randint(0, 1 + n_words // 3))}"
 
 
+def shingles(words, width):
+    return {tuple(words[at : at + width]) for at in range(max(1, len(words) - width + 1))}
+
+
 @pytest.mark.parametrize(("width", "threshold"), [(4, "0.85"), (5, "0.8"), (1, "0.5")])
 def test_groups_equal_those_from_comparing_all_pairs(spark, width, threshold):
     texts = list(variants())
-    sets = [
-        {tuple(words[at : at + width]) for at in range(max(1, len(words) - width + 1))}
-        for words in map(str.split, texts)
-    ]
+    sets = [shingles(text.split(), width) for text in texts]
     least = least_reachable(
         range(len(sets)),
         lambda a, b: len(sets[a] & sets[b]) >= Fraction(threshold) * len(sets[a] | sets[b]),
@@ -45,6 +52,17 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, width, threshold):
     assert bag(found) == bag([(n, len(sets[n]), least[n]) for n in least])
 
 
+def test_links_equal_those_from_comparing_all_pairs(spark):
+    texts = list(variants())
+    sets = [shingles(text.split(), 5) for text in texts]
+    firsts = [sets.index(own) for own in sets]
+    pairs = combinations(sorted(set(firsts)), 2)
+    links = [(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    found = similar_pairs(corpus(spark, texts))
+    assert bag(found.links) == bag(links)
+    assert by_key(found.membership, "doc_id", "representative_id") == dict(enumerate(firsts))
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.85, 1.0])
 def test_sets_at_the_threshold_share_more_keys_than_one_of_them_can_spare(threshold):
     similarity = Similarity(1, threshold)

@@ -45,6 +45,11 @@ def test_missing_and_unknown_ids_are_skipped(spark, model):
     assert [row.decoded for row in decode(rows, model).collect()] == ["", "the"]
 
 
+def test_invalid_bytes_read_as_replacement_characters(spark, model):
+    corrupt = spark.sql("SELECT string(X'61FF62') AS text")  # made up for this test
+    assert encode(corrupt, model, round_trip=True).first().decoded == "a\ufffdb"
+
+
 def test_without_an_end_and_without_rows(spark, model):
     assert encode(corpus(spark, [None]), model, add_end=False).first().ids == []
     assert decode(encode(corpus(spark, []), model), model).count() == 0

@@ -33,7 +33,7 @@ from tillproof.llm.arrays import (
     structs,
 )
 from tillproof.llm.columns import identified_texts, ordered_texts, valid_text, with_fields
-from tillproof.llm.linking import connect_buckets
+from tillproof.llm.linking import Verifier, all_links, connect_buckets
 from tillproof.llm.lookups import broadcast_if_few, with_both, without_ids
 from tillproof.llm.shared_keys import PACKED, bucket_count, pack_keys, sharing_holders
 from tillproof.llm.tasks import chunked_udf, map_chunks
@@ -42,12 +42,20 @@ from tillproof.operators.joins import join_per_key
 from tillproof.sources.scratch import materialize
 
 _SET = ["n_shingles", "digest", "second_digest"]
+_MEMBERSHIP = ["doc_id", "n_shingles", "representative_id"]
 _SUMMARY = (
     "n_shingles bigint, digest bigint, second_digest bigint, "
     "band array<bigint>, resident array<boolean>, spare array<bigint>, bits array<array<bigint>>"
 )
 
 
+class Pairs(NamedTuple):
+    """Links from ``doc_id`` to a greater ``other_id``, and each row's ``representative_id``."""
+
+    links: DataFrame
+    membership: DataFrame
+
+
 class Sketches(NamedTuple):
     """One sketch for each set and band that it takes part in, in the order of the sets."""
 
@@ -144,11 +152,36 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     or blank text has none and is a group of its own. A similarity equal to the threshold links.
     A row without an id is in no group.
     """
+    classified, members, verify = _index(docs, similarity)
+    components = connect_buckets(members, partial(_may_link, similarity), verify)
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "node", "doc_id"))
+    grouped = join_per_key(classified, components, ["node"])
+    return grouped.select("doc_id", "n_shingles", component.alias("component_id"))
+
+
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Pairs:
+    """The join itself: every link between different sets, and which documents have each set.
+
+    Odd rows count as in ``similar_groups``; those without shingles have no representative. A group
+    of near copies has as many links as pairs, so prefer ``similar_groups`` where groups will do.
+    """
+    classified, members, verify = _index(docs, similarity)
+    links = all_links(members, partial(_may_link, similarity), verify)
+    return Pairs(links.toDF("doc_id", "other_id"), classified.toDF(*_MEMBERSHIP))
+
+
+def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The document with the least id of each of the ``similar_groups``, its columns unchanged."""
+    return without_ids(docs, similar_groups(docs, similarity).where("doc_id <> component_id"))
+
+
+def _index(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, Verifier]:
+    """Each row with the ``node`` that stands for its set, the nodes' buckets, and a verifier."""
     summarize = chunked_udf(partial(_summarize, similarity), _SUMMARY)
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
     summaries = materialize(with_fields(rows, summarize(valid_text())).drop("text"), "sketches")
     classes = summaries.where("n_shingles > 0").groupBy(*_SET).agg(F.min("doc_id").alias("node"))
-    classified = join_per_key(summaries.drop("sketches"), classes, _SET)
+    classified = join_per_key(summaries.select("doc_id", *_SET), classes, _SET)
     classified = materialize(classified.select("doc_id", "n_shingles", "node"), "classes")
 
     def sketches(nodes: DataFrame, *fields: str) -> DataFrame:
@@ -163,17 +196,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     members = materialize(traits.select("bucket", "node", trait), "members")
     texts = identified_texts(docs).withColumnRenamed("doc_id", "node")
     texts = materialize(texts.join(involved, "node", "left_semi"), "texts")
-
-    verify = partial(_verified, similarity, texts)
-    components = connect_buckets(members, partial(_may_link, similarity), verify)
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "node", "doc_id"))
-    grouped = join_per_key(classified, components, ["node"])
-    return grouped.select("doc_id", "n_shingles", component.alias("component_id"))
-
-
-def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The document with the least id of each of the ``similar_groups``, its columns unchanged."""
-    return without_ids(docs, similar_groups(docs, similarity).where("doc_id <> component_id"))
+    return classified, members, partial(_verified, similarity, texts)
 
 
 def _summarize(similarity: Similarity, texts: pa.Array) -> pa.Array:

@@ -9,6 +9,7 @@ of one bucket are not linked; that work is cut into tiles, and screened before a
 """
 
 from collections.abc import Callable
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -23,22 +24,18 @@ _MAX_OUTSIDERS = 64
 # The last comparisons are cut into tiles of about this many members a side.
 _TILE_MEMBERS = 256
 
+Screen = Callable[[Column, Column], Column]
+Verifier = Callable[[DataFrame], DataFrame]
 
-def connect_buckets(
-    members: DataFrame,
-    may_link: Callable[[Column, Column], Column],
-    verify: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
+
+def connect_buckets(members: DataFrame, may_link: Screen, verify: Verifier) -> DataFrame:
     """The ``least`` node that each ``node`` reaches by links; that least node gets no row.
 
     ``members`` is a stored table of ``bucket``, ``node`` and ``trait``, such as a sketch. Two nodes
     of a bucket are linked if ``may_link`` accepts their traits, which is tested within the join,
     and ``verify`` then keeps their row of ``node`` and ``other``.
     """
-
-    def links(pairs: DataFrame) -> DataFrame:
-        likely = pairs.where(may_link(F.col("trait"), F.col("other_trait")))
-        return verify(likely.select("node", "other").distinct())
+    links = partial(_links, may_link, verify)
 
     def extended(components: DataFrame, pairs: DataFrame) -> DataFrame:
         found = materialize(links(pairs), "links")
@@ -60,6 +57,19 @@ def connect_buckets(
         members = divided.select(*members.columns)
 
 
+def all_links(members: DataFrame, may_link: Screen, verify: Verifier) -> DataFrame:
+    """Every link that ``connect_buckets`` would accept, once, its lesser end as ``node``."""
+    unconnected = members.selectExpr("node", "node AS least").limit(0)
+    found = _links(may_link, verify, _across_components(_divided_buckets(members, unconnected)))
+    ends = "least(node, other) AS node", "greatest(node, other) AS other"
+    return found.selectExpr(*ends).distinct()
+
+
+def _links(may_link: Screen, verify: Verifier, pairs: DataFrame) -> DataFrame:
+    likely = pairs.where(may_link(F.col("trait"), F.col("other_trait")))
+    return verify(likely.select("node", "other").distinct())
+
+
 def _with_pivots(members: DataFrame, eligible: DataFrame, order: Column) -> DataFrame:
     """Pair each bucket's first eligible member with all members of other components."""
     pivot = F.min_by(F.struct("node", "trait", "component"), order).alias("pivot")

@@ -42,6 +42,20 @@ def test_a_table_without_a_required_column_is_rejected_by_name(spark, tmp_path):
         load_inputs(ParquetFolder(spark, str(tmp_path)))
 
 
+def test_a_partitioned_table_is_listed_anew_but_once_for_a_job(spark, tmp_path):
+    def load(*rows):
+        writer = warehouse(spark, *rows).write.partitionBy("date_skey", "brand").mode("append")
+        writer.parquet(f"{tmp_path}/in put/warehouse_fact.parquet")
+
+    load(booked(1, brand="007"))
+    source = ParquetFolder(spark, f"{tmp_path}/in put")
+    of_job = source.for_one_job()
+    of_job.read("warehouse_fact")
+    load(booked(2, day=DAY + 1))
+    assert bag(of_job.warehouse_brands()) == bag([("007",)])
+    assert bag(source.warehouse_brands()) == bag([("007",), ("B",)])
+
+
 def test_catalog_tables_come_in_the_declared_layout(spark):
     rows = warehouse(spark, booked(1), booked(2, day=DAY + 1))
     rows.selectExpr("1 AS extra", *reversed(rows.columns)).createGlobalTempView("warehouse_fact")

@@ -34,9 +34,9 @@ class StoredBaseline:
     def pull(self, source: Source, until: datetime, scope: Scope = EVERYTHING) -> None:
         """Add the totals of the loads from the end of the last pull up to a wall-clock instant.
 
-        ``datetime.max`` takes all that are left. Only the days that the loads touch are rewritten.
-        A pull's end is noted before it begins, so one that was stopped is finished as it was meant,
-        and one that ends no later than the last changes nothing.
+        Only the days that the loads touch are rewritten. A pull's end is noted before it begins, so
+        one that was stopped is finished as it was meant. One that ends no later than the last
+        changes nothing; ``datetime.max`` takes all loads that are left and so is the final pull.
         """
         ends = self._noted("begun")
         if not ends or until > ends[-1]:
@@ -91,6 +91,9 @@ class WithStoredBaseline(Source):
     def read(self, name: str, scope: Scope = EVERYTHING) -> DataFrame:
         return self.own.read(name, scope)
 
+    def for_one_job(self) -> Source:
+        return WithStoredBaseline(self.own.for_one_job(), self.baseline)
+
     def warehouse_totals(self, scope: Scope = EVERYTHING, loads: Loads = ALL_LOADS) -> DataFrame:
         if loads != ALL_LOADS:
             return self.own.warehouse_totals(scope, loads)

@@ -57,6 +57,9 @@ class WithWarehouse(Source):
         theirs = self.warehouse.read(name, scope)
         return both_copies(one_copy(own, PRIMARY), one_copy(theirs, BASELINE))
 
+    def for_one_job(self) -> Source:
+        return WithWarehouse(self.own.for_one_job(), self.warehouse.for_one_job())
+
     def warehouse_totals(self, scope: Scope = EVERYTHING, loads: Loads = ALL_LOADS) -> DataFrame:
         return self.warehouse.warehouse_totals(scope, loads)
 

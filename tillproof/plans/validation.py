@@ -102,6 +102,7 @@ class Validation:
     @classmethod
     def of_fact(cls, source: Source, scope: Scope) -> Validation:
         """Validate a scope through every stage of the fact build."""
+        source = source.for_one_job()
         builder = FactBuilder(check_inputs(load_inputs(source, scope)), layout=CHECKED_LAYOUT)
         return replace(cls.of_quantities(source, scope), build=builder.stages_to_check)
 
@@ -112,6 +113,7 @@ class Validation:
         The verdicts are those of ``of_fact``; the stages that are left out have no counts. A scope
         without a range of days has the brand-days that occur on either side.
         """
+        source = source.for_one_job()
         lines = typed_lines(source.read("pos_lines", scope))
         baseline = source.warehouse_totals(scope)
         days = brand_days_in(lines, baseline) if scope.days is None else _calendar(source, scope)
@@ -138,12 +140,7 @@ class Validation:
         items = join_per_key(compare_checked(totals, baseline), failed, BRAND_DAY, "left_anti")
         items = materialize(items, "items")
         summaries = materialize(_summaries(days, counts, items, faults), "summaries")
-        for day in summaries.where("failure_reason IS NOT NULL OR bad_amount_lines > 0").collect():
-            if day.failure_reason:
-                logger.error("brand %s failed on %d: %s", *day[:2], day.failure_reason)
-            if day.bad_amount_lines:
-                message = "brand %s can't be built on %d: an amount is too large on %d kept line(s)"
-                logger.error(message, *day[:2], day.bad_amount_lines)
+        _report_faults(summaries)
         return Outcome(summaries, items)
 
     def _total_and_count(self) -> list[DataFrame]:
@@ -204,6 +201,16 @@ def validate(source: Source, logs: RunLogs, scope: Scope) -> Outcome:
     return outcome
 
 
+def _report_faults(summaries: DataFrame) -> None:
+    faulty = summaries.where("failure_reason IS NOT NULL OR bad_amount_lines > 0")
+    for day in faulty.collect():
+        if day.failure_reason:
+            logger.error("brand %s failed on %d: %s", day.brand, day.date_skey, day.failure_reason)
+        if day.bad_amount_lines:
+            message = "brand %s can't be built on %d: an amount is too large on %d kept line(s)"
+            logger.error(message, day.brand, day.date_skey, day.bad_amount_lines)
+
+
 def _failure_reason(lines: Column, text: Column, sync_id: Column) -> Column:
     """Aggregate: what to report of a number of lines with unreadable quantities."""
     message = "unreadable qty on %d kept line(s), first '%s' at sync_id %d"

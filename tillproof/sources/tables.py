@@ -1,6 +1,8 @@
 """Sources that hand out the input tables by name, each in its declared layout."""
 
-from dataclasses import dataclass, field
+from __future__ import annotations
+
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 from urllib.parse import unquote
 
@@ -20,6 +22,10 @@ class Source(Protocol):
     def read(self, name: str, scope: Scope = EVERYTHING) -> DataFrame:
         """A table's rows within the scope. A table that lacks a declared column is rejected."""
 
+    def for_one_job(self) -> Source:
+        """The source as a job should use it that reads a table several times."""
+        return self
+
     def warehouse_totals(self, scope: Scope = EVERYTHING, loads: Loads = ALL_LOADS) -> DataFrame:
         """The warehouse's ``line_count`` and ``baseline_qty`` per item and day."""
         return baseline_totals(loads.select(self.read("warehouse_fact", scope)))
@@ -31,19 +37,21 @@ class Source(Protocol):
 
 @dataclass(frozen=True)
 class ParquetFolder(Source):
-    """A folder that holds each table as a Parquet file or folder called ``<name>.parquet``.
-
-    A table's files are listed once, when it is first read, so all parts of a job see the same.
-    """
+    """A folder that holds each table as a Parquet file or folder called ``<name>.parquet``."""
 
     spark: SparkSession
     folder: str
-    _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
+    _opened: dict[str, DataFrame] | None = field(default=None, repr=False, compare=False)
 
     def read(self, name: str, scope: Scope = EVERYTHING) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = self._open(name)
-        return scope.select(self._opened[name])
+        opened = {} if self._opened is None else self._opened
+        if name not in opened:
+            opened[name] = self._open(name)
+        return scope.select(opened[name])
+
+    def for_one_job(self) -> Source:
+        """A view that lists each table's files only once, and so doesn't see later ones."""
+        return replace(self, _opened={}) if self._opened is None else self
 
     def _open(self, name: str) -> DataFrame:
         path = f"{self.folder}/{name}.parquet"

@@ -12,7 +12,7 @@ They are then fixed, so a text's score doesn't depend on which texts share its p
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,10 +22,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillproof.llm.arrays import item_sums, mix, ranges, structs, utf8
+from tillproof.llm.arrays import mix, owners, ranges, run_starts, structs, utf8
 from tillproof.llm.columns import valid_text, with_fields
 from tillproof.llm.counting import count_slots, count_values
-from tillproof.llm.tasks import chunked_udf
+from tillproof.llm.tasks import ROW_SIZE, chunked_udf
 from tillproof.llm.words import is_space
 from tillproof.sources.scratch import materialize
 
@@ -33,7 +33,8 @@ MAX_ORDER = 5
 END = 0xFF
 
 _INPUTS = MAX_ORDER + 2  # one for each order, and a bias
-_CONFIDENCE_STEPS = (2, 6, 40)
+_CONFIDENCE_STEPS = (1, 2, 6, 40)
+_CONFIDENCE_MASK = 7
 _GATES = _INPUTS * (len(_CONFIDENCE_STEPS) + 1) * 8
 _PRIOR = np.float32(0.4)
 _MAX_STRETCH = 12
@@ -42,12 +43,13 @@ _LEARNING_RATE = 0.05
 _MAP_INERTIA = 30.0
 _STREAM_EVENTS = 250_000
 _BATCH_EVENTS = 4096
+_SPARE_BITS = 64 - 8 * (MAX_ORDER + 1)
 
 
 class MixingModel(NamedTuple):
-    """Counts of zeros and ones by hashed context, the mixer's weights and the probability map."""
+    """The predictions by hashed context, the mixer's weights and the probability map."""
 
-    counts: Broadcast
+    predictions: Broadcast
     weights: np.ndarray
     refinements: np.ndarray
 
@@ -95,7 +97,9 @@ def train(docs: DataFrame, max_table_bits: int = 22) -> MixingModel:
     for at, value in learned.groupBy("at").agg(F.sum("sum") / F.sum("uses")).collect():
         parameters[at] = value
     weights, refinements = np.split(parameters, [weights.size])
-    return MixingModel(counts, weights.reshape(_INPUTS, _GATES), refinements)
+    counts.destroy()
+    predictions = docs.sparkSession.sparkContext.broadcast(_predictions(*table.T))
+    return MixingModel(predictions, weights.reshape(_INPUTS, _GATES), refinements)
 
 
 def score(docs: DataFrame, model: MixingModel) -> DataFrame:
@@ -107,15 +111,21 @@ def score(docs: DataFrame, model: MixingModel) -> DataFrame:
 
     def kernel(texts: pa.Array) -> pa.Array:
         events, bounds = text_events(texts)
-        events = pa.array(events).dictionary_encode()
-        costs = event_costs(model, events.dictionary.to_numpy())
-        bits = item_sums(costs[events.indices.to_numpy()], bounds)
+        # With its text's number in the spare bits, one sort brings equal events together.
+        events <<= _SPARE_BITS
+        events |= owners(bounds)
+        events.sort()
+        text = events.astype(np.uint16)
+        events = (events.view(np.uint64) >> _SPARE_BITS).view(np.int64)
+        firsts = np.flatnonzero(run_starts(events))
+        costs = event_costs(model, events[firsts])
+        bits = np.bincount(text, np.repeat(costs, np.diff(firsts, append=len(events))))
         return structs(
             bits=bits, bits_per_byte=bits / np.diff(bounds), log10_probability=-bits * math.log10(2)
         )
 
     fields = "bits double, bits_per_byte double, log10_probability double"
-    return with_fields(docs, chunked_udf(kernel, fields, 4 << 20)(valid_text()))
+    return with_fields(docs, chunked_udf(kernel, fields, ROW_SIZE << _SPARE_BITS)(valid_text()))
 
 
 def text_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -140,10 +150,10 @@ def text_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def event_costs(model: MixingModel, events: np.ndarray) -> np.ndarray:
     """The bits that the model spends on the last byte of each event."""
-    costs = np.empty(len(events))
+    costs, table = np.empty(len(events)), model.predictions.value
     for start in range(0, len(events), _BATCH_EVENTS):
         batch = slice(start, start + _BATCH_EVENTS)
-        bits = _predict(model.counts.value, events[batch])
+        bits = _predict(events[batch], len(table), lambda slots, _: table.take(slots))
         stretch = _mixed(model.weights, bits)
         one = (_squash(stretch) + _refined(model.refinements, *_map_points(bits, stretch))) / 2
         chances = np.where(bits.values, one, 1 - one)
@@ -164,27 +174,33 @@ def _slots(events: np.ndarray, nodes: np.ndarray, size: int) -> Iterator[np.ndar
         yield (mix(context, order) & np.uint64(size - 257)).view(np.int64) + nodes
 
 
-def _predict(counts: np.ndarray, events: np.ndarray, leave_out: bool = False) -> _Bits:
-    """Look the bits up. With ``leave_out``, as if their own occurrence hadn't been counted.
+def _predictions(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The log-odds of a one, as the bits of floats whose lowest give a confidence, 0 if unseen."""
+    confidence = sum((zeros + ones >= step).view(np.uint8) for step in _CONFIDENCE_STEPS)
+    odds = np.log((ones + _PRIOR) / (zeros + _PRIOR))
+    return odds.view(np.int32) & ~_CONFIDENCE_MASK | confidence
 
-    The gate is made of how many contexts have been seen, how often the longest of them, and the
-    bit's place in its byte.
+
+def _predict(
+    events: np.ndarray, size: int, look_up: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> _Bits:
+    """Ask each predictor about the bits; ``look_up`` gets their slots and their values.
+
+    The gate is made of how many contexts have been seen, the confidence of the longest of them, and
+    the bit's place in its byte.
     """
     values, nodes = _split_bytes(events)
-    own = values.ravel().astype(np.float32)
-    inputs = np.ones((_INPUTS, values.size), np.float32)
-    seen, least = np.zeros(values.size, np.uint8), np.full(values.size, np.inf, np.float32)
-    for order, slot in enumerate(_slots(events, nodes, len(counts))):
-        zeros, ones = counts.take(slot.ravel(), axis=0).T
-        if leave_out:
-            zeros, ones = zeros - (1 - own), ones - own
-        np.log((ones + _PRIOR) / (zeros + _PRIOR), out=inputs[order])
-        total = zeros + ones
-        seen += total > 0
-        least = np.where(total > 0, total, least)
-    confidence = sum((least >= step).view(np.uint8) for step in _CONFIDENCE_STEPS)
+    values = values.ravel().astype(np.float32)
+    inputs = np.ones((_INPUTS, len(values)), np.float32)
+    seen, confidence = np.zeros((2, len(values)), np.uint8)
+    for order, slots in enumerate(_slots(events, nodes, size)):
+        found = look_up(slots.ravel(), values)
+        inputs[order] = (found & ~_CONFIDENCE_MASK).view(np.float32)
+        own = found.astype(np.uint8) & _CONFIDENCE_MASK
+        seen += own > 0
+        confidence = confidence * (own == 0) + own
     gates = (seen * (len(_CONFIDENCE_STEPS) + 1) + confidence).astype(np.intp) * 8
-    return _Bits(own, nodes.ravel(), inputs, gates + np.repeat(np.arange(8), len(events)))
+    return _Bits(values, nodes.ravel(), inputs, gates + np.repeat(np.arange(8), len(events)))
 
 
 def _mixed(weights: np.ndarray, bits: _Bits) -> np.ndarray:
@@ -220,13 +236,19 @@ def _learn(counts: np.ndarray, stream: pa.Table) -> pa.Table:
     The mixer follows its gradient at AdaGrad's pace, and each point of the map moves to the mean of
     the bits that fell near it. Parameters come back weighted by how much they were used.
     """
+
+    def without_own_bit(slots: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """What the counts would say if this occurrence, like one in a new text, weren't in them."""
+        zeros, ones = counts.take(slots, axis=0).T
+        return _predictions(zeros - (1 - values), ones - values)
+
     events, frequencies = stream["value"].to_numpy(), stream["count"].to_numpy()
     weights, refinements = _untrained()
     squares, gate_uses = np.ones(weights.shape), np.zeros(_GATES)
     map_uses = np.full(len(refinements), _MAP_INERTIA)
     for step in np.array_split(np.argsort(mix(events)), min(1000, len(events) // 8 + 1)):
-        bits, times = _predict(counts, events[step], leave_out=True), np.tile(frequencies[step], 8)
-        stretch = _mixed(weights, bits)
+        bits = _predict(events[step], len(counts), without_own_bit)
+        stretch, times = _mixed(weights, bits), np.tile(frequencies[step], 8)
         errors = (bits.values - _squash(stretch)) * times
         slopes = np.array([np.bincount(bits.gates, errors * row, _GATES) for row in bits.inputs])
         squares += slopes**2

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillproof.llm.arrays import run_starts
 
 CHUNK_SIZE = 2 << 20
-_ROW_SIZE = 16
+# What a row counts for besides its length, so that short rows can't come in any number.
+ROW_SIZE = 64
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_SIZE) -> Iterator[list[pa.Array]]:
@@ -47,6 +48,8 @@ def chunked_udf(
 
 def _split(columns: Sequence[pa.Array], size: int) -> Iterator[list[pa.Array]]:
     measure = pc.list_value_length if pa.types.is_nested(columns[0].type) else pc.binary_length
-    ends = np.cumsum(measure(columns[0]).fill_null(0).to_numpy() + _ROW_SIZE, dtype=np.int64)
+    ends = np.cumsum(measure(columns[0]).fill_null(0).to_numpy() + ROW_SIZE, dtype=np.int64)
     for start, end in pairwise([*np.flatnonzero(run_starts(ends // size)), len(ends)]):
         yield [column[start:end] for column in columns]
+    # Workers serve task after task, and Arrow's pool would keep the most that any of them took.
+    pa.default_memory_pool().release_unused()

@@ -1,19 +1,14 @@
 import random
 import re
 
-import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import awkward_corpus, by_id, corpus, least_reachable, prose
 from tests.support import bag
 from tillproof.llm.edit_distance import edit_distance, within_edits
-from tillproof.llm.line_dedup import (
-    MAX_DISTANCE,
-    describe_lines,
-    remove_repeated_lines,
-    repeated_lines,
-)
+from tillproof.llm.line_dedup import remove_repeated_lines, repeated_lines
 
 
 def table_distance(one, other):
@@ -33,6 +28,26 @@ def with_typos(line, count, chance):
     return line
 
 
+def with_edits(line, places, kinds, chance):
+    """A made-up corruption that substitutes, inserts or deletes a character at each place."""
+    for at in sorted(places, reverse=True):
+        put = {"s": "ж", "i": "ж" + line[at], "d": ""}[chance.choice(kinds)]
+        line = line[:at] + put + line[at + 1 :]
+    return line
+
+
+def least_similar(lines, percent):
+    """Each line's first connected one, by the edit distance of all pairs."""
+    plain = [" ".join(re.findall(r"\w+", line)) for line in lines]
+
+    def are_linked(a, b):
+        shorter, longer = sorted((len(plain[a]), len(plain[b])))
+        limit = percent * longer // 100
+        return longer - shorter <= limit and edit_distance(plain[a], plain[b]) <= limit
+
+    return least_reachable(range(len(lines)), are_linked)
+
+
 @settings(deadline=None)
 @given(st.text("abé", max_size=80), st.text("abé", max_size=80))
 def test_edit_distance_equals_the_plain_table(one, other):
@@ -45,35 +60,40 @@ def test_groups_equal_those_from_comparing_all_pairs(spark):
     chance = random.Random(0)
     originals = [prose(n, chance.choice([2, 8, 30, 300])) for n in range(25)]
     lines = [with_typos(chance.choice(originals), chance.randrange(4), chance) for _ in range(240)]
-    described = describe_lines(pa.array(lines), pa.array(range(len(lines))))
-    hashes = described["simhash"].flatten().to_numpy().view("u4").reshape(len(lines), 8).tolist()
-    plain = [" ".join(re.findall(r"\w+", line)) for line in lines]
-
-    def are_linked(a, b):
-        differences = [(x ^ y).bit_count() for x, y in zip(hashes[a], hashes[b])]
-        return (
-            min(differences) == 0
-            and sum(differences) <= MAX_DISTANCE
-            and 100 * edit_distance(plain[a], plain[b]) <= 15 * max(len(plain[a]), len(plain[b]))
-        )
-
-    least = least_reachable(range(len(lines)), are_linked)
+    least = least_similar(lines, 15)
     docs = corpus(spark, ["\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)])
     expected = [(*divmod(n, 4), divmod(root, 4)) for n, root in least.items() if n != root]
     assert bag(repeated_lines(docs)) == bag(expected)
     assert len(expected) > len(lines) - len(set(lines)) + 50
 
 
-def test_most_mistyped_copies_go_and_unrelated_or_reordered_lines_stay(spark):
+@pytest.mark.parametrize("percent, block_chars", [(15, 1 << 20), (15, 400), (40, 1 << 20)])
+def test_lines_of_any_length_link_up_to_the_threshold_and_no_further(spark, percent, block_chars):
+    chance, lines = random.Random(2), ["a", "b", "ab" * 100, "ba" * 95, "x" * 300, "x" * 256]
+    for length in (5, 7, 14, 20, 47, 60, 100, 200, 600):
+        for kinds in ("s", "i", "d", "sid"):
+            edits = length * percent // (100 - percent if kinds == "i" else 100)
+            even = [n * length // edits for n in range(edits)]
+            scattered = [chance.sample(range(length), n) for n in (edits, edits + 1)]
+            for places in (even, range(edits), *scattered):
+                line = prose(len(lines), length).replace(" ", "e")[:length]
+                lines += [line, with_edits(line, places, kinds, chance)]
+    least = least_similar(lines, percent)
+    expected = [(n, 0, (root, 0)) for n, root in least.items() if n != root]
+    found = repeated_lines(corpus(spark, lines), 1 - percent / 100, block_chars)
+    assert bag(found) == bag(expected)
+    assert len(expected) >= 9 * 4 * 3
+
+
+def test_all_mistyped_copies_go_and_unrelated_or_reordered_lines_stay(spark):
     chance, lines = random.Random(1), [prose(n, 70) for n in range(100)]
     copies = [with_typos(line, 1, chance) for line in lines]
     long_words = [f"longword{n * 7919}" for n in range(0, 9000, 300)]
     reordered = [" ".join(long_words), " ".join(reversed(long_words))]
     docs = corpus(spark, map("\n".join, (lines, copies, reordered)))
-    for block_bits, at_least in ((32, 50), (16, 97)):
-        found = by_id(remove_repeated_lines(docs, block_bits=block_bits))
-        assert found[0].removed_lines == found[2].removed_lines == []
-        assert len(found[1].removed_lines) >= at_least
+    found = by_id(remove_repeated_lines(docs))
+    assert found[0].removed_lines == found[2].removed_lines == []
+    assert len(found[1].removed_lines) == len(copies)
 
 
 def test_the_first_occurrence_stays_with_its_layout(spark):

@@ -1,50 +1,38 @@
 """Removing lines that occur elsewhere in a corpus, exactly or with small changes.
 
 Lines are normalised to their words' letters and digits in lower case, and equal ones are merged at
-once. Each distinct line has a SimHash that is cut into blocks. Lines that share a block are
-compared by edit similarity, and each connected group of similar lines keeps its first occurrence.
-
-By the pigeonhole principle, lines whose SimHashes differ in fewer bits than there are blocks always
-share one. Lines that differ more are found less often, as SimHash is an estimate; but no line is
-removed without a verified chain of similar lines to the one that stays.
+once. Distinct lines are joined by edit similarity, which misses no similar pair, and each connected
+group of similar lines keeps its first occurrence.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillproof.llm.arrays import bounds_of, flattened, item_sums, lists, mix, owners, ranges
+from tillproof.llm.arrays import bounds_of, item_sums, lists, mix, owners, ranges
 from tillproof.llm.columns import identified_texts, let, valid_text
-from tillproof.llm.edit_distance import within_edits
-from tillproof.llm.linking import connect_buckets
-from tillproof.llm.lookups import broadcast_if_few, look_up, with_both
-from tillproof.llm.shared_keys import PACKED, bucket_count, pack_keys, sharing_holders
-from tillproof.llm.tasks import chunked_udf, map_chunks
-from tillproof.llm.words import split_words
+from tillproof.llm.edit_join import BLOCK_CHARS, similar_links
+from tillproof.llm.lookups import broadcast_if_few, look_up
+from tillproof.llm.tasks import map_chunks
+from tillproof.llm.words import Words, split_words
+from tillproof.operators.graphs import least_connected
 from tillproof.operators.joins import join_per_key
 from tillproof.sources.scratch import materialize
 
-SIMHASH_BITS = 256
-# Lines whose SimHashes differ in more bits than this share a block only by chance.
-MAX_DISTANCE = SIMHASH_BITS // 4
-
-_SHORT_WORD = 4
-_LINES = "doc_id bigint, line_no int, node bigint, length bigint, simhash array<bigint>"
+_LINES = "doc_id bigint, line_no int, node bigint, length bigint"
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_similarity: float = 0.85, block_bits: int = 32
+    docs: DataFrame, min_similarity: float = 0.85, block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
     """Replace ``text`` by the lines that ``repeated_lines`` leaves, and add ``removed_lines``.
 
     That is the ascending numbers of the lines that went. A text that loses all of them is empty.
     Null texts, and rows without an id, stay as they are.
     """
-    repeats = repeated_lines(docs, min_similarity, block_bits)
+    repeats = repeated_lines(docs, min_similarity, block_chars)
     numbers = repeats.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")))
     rows, removed = look_up(docs, numbers)
 
@@ -62,7 +50,7 @@ def remove_repeated_lines(
 
 
 def repeated_lines(
-    docs: DataFrame, min_similarity: float = 0.85, block_bits: int = 32
+    docs: DataFrame, min_similarity: float = 0.85, block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
     """Each ``doc_id`` and ``line_no`` whose group has an earlier line, with that one as ``kept``.
 
@@ -70,25 +58,17 @@ def repeated_lines(
     number, so a document's repeats of its own lines go too. Lines without a letter or digit never
     do. Similarity is 1 less the edits per character of the longer normalised line.
 
-    ``block_bits`` is 16, 32 or 64. Shorter blocks find more of the changed lines, but should have
-    more values than the corpus has distinct lines, or unrelated ones meet by chance.
+    ``block_chars`` bounds the text that a task indexes; the result doesn't depend on it.
     """
-    if block_bits not in (16, 32, 64) or not 0 < min_similarity <= 1:
-        raise ValueError("blocks have 16, 32 or 64 bits, and the similarity is above 0 and up to 1")
+    if block_chars < 1 or not 0 < min_similarity <= 1:
+        raise ValueError("blocks have a positive size, and the similarity is above 0 and up to 1")
     texts = identified_texts(docs)
     lines = materialize(map_chunks(texts, describe_lines, _LINES), "lines")
     place = F.struct("doc_id", "line_no")
 
-    blocks = materialize(_shared_blocks(lines, block_bits), "blocks")
-    involved = broadcast_if_few(materialize(blocks.select("node").distinct(), "nodes"))
-    first = F.min(F.struct(place.alias("place"), F.struct("length", "simhash").alias("trait")))
-    examples = lines.join(involved, "node", "left_semi").groupBy("node").agg(first.alias("first"))
-    examples = materialize(examples.select("node", "first.place.*", "first.trait"), "examples")
-    members = materialize(blocks.join(examples.select("node", "trait"), "node"), "members")
-    wordings = materialize(_wordings(texts, examples), "wordings")
-    components = connect_buckets(
-        members, partial(_may_link, min_similarity), partial(_verified, min_similarity, wordings)
-    )
+    wordings = map_chunks(texts.select("text"), _wordings, "node bigint, line string")
+    links = similar_links(wordings, lines.select("length"), min_similarity, block_chars)
+    components = least_connected(materialize(links, "links"))
 
     grouped = join_per_key(lines, broadcast_if_few(components), ["node"])
     grouped = grouped.select("doc_id", "line_no", F.coalesce("least", "node").alias("component"))
@@ -98,100 +78,32 @@ def repeated_lines(
 
 
 def describe_lines(texts: pa.Array, ids: pa.Array) -> pa.RecordBatch:
-    """The place, hash, length and SimHash of each line that has a normalised word."""
+    """The place, hash and length of each line that has a normalised word."""
     lines = pc.split_pattern(texts, "\n")
     line_counts = lines.value_lengths().to_numpy()
     words = split_words(lines.flatten()).folded()
     worded = np.flatnonzero(np.diff(words.bounds))
-    bounds = np.append(words.bounds[worded], len(words.codes))
-    hashes, lengths = words.hashes(), pc.utf8_length(words.vocabulary).to_numpy()[words.codes]
-    keys = item_sums(mix(hashes + ranges(0, np.diff(bounds)).view(np.uint64)), bounds)
-
-    # A short word is in too many lines to say much, so it is hashed together with the next one.
-    with_next = lengths <= _SHORT_WORD
-    with_next[bounds[1:] - 1] = False
-    features = hashes + np.roll(hashes, -1) * (3 * with_next).astype(np.uint64)
-    seeds = range(SIMHASH_BITS // 64)
-    simhashes = np.column_stack([_majority(mix(features, n), bounds, mix(keys, n)) for n in seeds])
+    lengths = pc.utf8_length(words.vocabulary).to_numpy()[words.codes]
     return pa.record_batch(
         {
             "doc_id": ids.take(owners(bounds_of(line_counts))[worded]),
             "line_no": ranges(0, line_counts)[worded].astype(np.int32),
-            "node": keys.view(np.int64),
-            "length": item_sums(lengths.astype(np.int64) + 1, bounds) - 1,
-            "simhash": lists(simhashes.ravel(), np.arange(len(bounds)) * len(seeds)),
+            "node": _nodes(words)[worded],
+            "length": item_sums(lengths.astype(np.int64) + 1, words.bounds)[worded] - 1,
         }
     )
 
 
-def normalised(lines: pa.Array) -> pa.Array:
-    """Each line's words, as letters and digits in lower case, with single spaces between them."""
-    words = split_words(lines).folded()
-    return pc.binary_join(lists(words.vocabulary.take(words.codes), words.bounds), " ")
-
-
-def _majority(hashes: np.ndarray, bounds: np.ndarray, tie_breakers: np.ndarray) -> np.ndarray:
-    """For each line, the bits that most of its hashes have.
-
-    One addition counts eight bits, each in a byte of its own, so lines are summed in parts that are
-    too short for a byte to overflow.
-    """
-    sizes = np.diff(bounds)
-    n_parts = (sizes + 254) // 255
-    part_starts = np.repeat(bounds[:-1], n_parts) + 255 * ranges(0, n_parts)
-    part_bounds, result = bounds_of(n_parts), np.zeros(len(sizes), np.uint64)
-    lanes = np.uint64(0x0101010101010101)
-    for shift in np.arange(8, dtype=np.uint64):
-        parts = np.add.reduceat(hashes >> shift & lanes, part_starts).view(np.uint8)
-        ones = item_sums(parts.reshape(-1, 8).astype(np.int64), part_bounds)
-        casting_votes = (tie_breakers >> shift & lanes).view(np.uint8).reshape(-1, 8)
-        result |= (2 * ones + casting_votes > sizes[:, None]).ravel().view(np.uint64) << shift
-    return result.view(np.int64)
-
-
-def _shared_blocks(lines: DataFrame, block_bits: int) -> DataFrame:
-    """For each SimHash block that several distinct lines have, a ``bucket`` of their nodes."""
-    buckets, n_blocks = bucket_count(lines.sparkSession), SIMHASH_BITS // block_bits
-
-    def block_keys(simhashes: pa.Array, nodes: pa.Array) -> pa.RecordBatch:
-        blocks = flattened(simhashes)[0].view(f"u{block_bits // 8}").reshape(-1, n_blocks)
-        keys = blocks * np.uint64(n_blocks + 1) + np.arange(n_blocks, dtype=np.uint64)
-        return pack_keys(keys.ravel(), np.repeat(nodes.to_numpy(), n_blocks), buckets)
-
-    packed = map_chunks(lines.select("simhash", "node"), block_keys, PACKED)
-    return sharing_holders(packed, buckets).toDF("bucket", "node").distinct()
+def _nodes(words: Words) -> np.ndarray:
+    """A hash of each line's words in their order."""
+    places = ranges(0, np.diff(words.bounds)).view(np.uint64)
+    return item_sums(mix(words.hashes() + places), words.bounds).view(np.int64)
 
 
-def _wordings(texts: DataFrame, examples: DataFrame) -> DataFrame:
-    """The normalised ``line`` of each node, read from the place where it first occurs."""
-    places = broadcast_if_few(examples.select("doc_id"))
-    wanted = examples.groupBy("doc_id").agg(F.collect_list(F.struct("node", "line_no")).alias("at"))
-
-    def picked(lines: Column) -> Column:
-        return F.transform("at", lambda at: at.withField("line", F.get(lines, at["line_no"])))
-
-    found = let(F.split("text", "\n"), picked)
-    lines = texts.join(places, "doc_id", "left_semi").join(wanted, "doc_id").select(F.inline(found))
-    return lines.select("node", chunked_udf(normalised, "string")("line").alias("line"))
-
-
-def _max_edits(min_similarity: float, one_length: Column, other_length: Column) -> Column:
-    return F.floor(F.greatest(one_length, other_length) * (1 - min_similarity) + 1e-9)
-
-
-def _may_link(min_similarity: float, one: Column, other: Column) -> Column:
-    distance = sum(
-        F.bit_count(one["simhash"][n].bitwiseXOR(other["simhash"][n]))
-        for n in range(SIMHASH_BITS // 64)
-    )
-    max_edits = _max_edits(min_similarity, one["length"], other["length"])
-    return (F.abs(one["length"] - other["length"]) <= max_edits) & (distance <= MAX_DISTANCE)
-
-
-def _verified(min_similarity: float, wordings: DataFrame, pairs: DataFrame) -> DataFrame:
-    def are_near(*columns: pa.Array) -> pa.Array:
-        return pa.array(map(within_edits, *(column.to_pylist() for column in columns)), pa.bool_())
-
-    max_edits = _max_edits(min_similarity, F.length("line"), F.length("other_line"))
-    near = chunked_udf(are_near, "boolean")("line", "other_line", max_edits)
-    return with_both(pairs, wordings).where(near).select("node", "other")
+def _wordings(texts: pa.Array) -> pa.RecordBatch:
+    """Each distinct ``node`` of some texts, with its normalised, single-spaced ``line``."""
+    words = split_words(pc.split_pattern(texts, "\n").flatten()).folded()
+    worded = np.flatnonzero(np.diff(words.bounds))
+    nodes, firsts = np.unique(_nodes(words)[worded], return_index=True)
+    lines = pc.binary_join(lists(words.vocabulary.take(words.codes), words.bounds), " ")
+    return pa.record_batch({"node": nodes, "line": lines.take(worded[firsts])})

@@ -1,6 +1,7 @@
 import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,15 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import awkward_corpus, by_id, corpus, prose, sql_rows, stored
 from tillproof.llm import context_mixing, queries, queries_sql, unigrams
+from tillproof.llm.context_counts import count_contexts, map_counts
 from tillproof.llm.context_mixing import event_costs, text_events
 
 
+def counted(spark, events):
+    columns = np.unique(events, return_counts=True)
+    return spark.createDataFrame(pa.table(list(columns), ["value", "count"]))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     phrases = [f"{prose(n, 30)} one two three four {prose(-n, 30)}" for n in range(1, 300)]
@@ -31,9 +38,44 @@ def test_events_are_each_byte_with_the_five_before_it(texts):
 
 
 @pytest.mark.parametrize("context", [b"\xff" * 5, b"kalo ", b"e two", b"qqqqq"])
-def test_the_chances_of_all_next_bytes_add_up_to_one(model, context):
+def test_the_chances_of_all_next_bytes_add_up_to_one(spark, model, context):
     events = np.arange(256) << 40 | int.from_bytes(context, "little")
-    assert (2 ** -event_costs(model, events)).sum() == pytest.approx(1, abs=1e-4)
+    costs = event_costs(model, counted(spark, events)).toArrow()["cost"].to_numpy()
+    assert (2**-costs).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_unseen_contexts_take_no_counts_from_seen_ones(spark, model):
+    # Training has none of these bytes, so what follows costs the same after each of them.
+    texts = [chr(byte) + rest for byte in range(0x10, 0x1C) for rest in ("", " ka lo mi")]
+    found = by_id(context_mixing.score(corpus(spark, texts), model))
+    added = [found[n + 1].bits - found[n].bits for n in range(0, len(texts), 2)]
+    assert added == pytest.approx([added[0]] * len(added), abs=1e-4)
+
+
+def test_context_counts_equal_those_from_plain_counting(spark, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    known, asking = (text_events(pa.array([prose(n, 200), "é語" * n]))[0] for n in (1, 2))
+
+    def contexts(event):
+        *before, byte = event.to_bytes(6, "little")
+        return [(*before[5 - k :], n, byte >> 8 - n) for k in range(6) for n in range(9)]
+
+    def listed(events, found):
+        return found.reshape(-1, len(events)).T.tolist()
+
+    plain = Counter(context for event in known.tolist() for context in contexts(event))
+    counts = count_contexts(counted(spark, known))
+    rows = map_counts(counted(spark, asking), counts, listed, "array<bigint>").collect()
+    assert {row.value: row.result for row in rows} == {
+        event: [plain[context] for context in contexts(event)] for event in asking.tolist()
+    }
+
+
+def test_mixed_scores_do_not_depend_on_what_is_broadcast(spark, model):
+    docs = corpus(spark, [None, "é 語", *(prose(n % 4, 100) for n in range(6))])
+    found = (by_id(context_mixing.score(docs, model, n)) for n in (0, 500, 1 << 20))
+    joined, mixed, broadcast = ([rows[n].bits for n in range(8)] for rows in found)
+    assert joined == pytest.approx(broadcast) and mixed == pytest.approx(broadcast)
 
 
 def test_held_out_text_costs_little_more_than_its_entropy_and_noise_far_more(spark, model):

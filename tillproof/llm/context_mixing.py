@@ -1,6 +1,6 @@
 """Scoring texts by the bits that a context-mixing compressor spends on them.
 
-A text is coded bit by bit. Six predictors look up counts under hashes of the last 0 to 5 bytes. A
+A text is coded bit by bit. Six predictors look up the exact counts for the last 0 to 5 bytes. A
 logistic mixer combines them with weights from a set that a gate selects, and an adaptive
 probability map refines the result (Mahoney, "Adaptive Weighing of Context Models for Lossless Data
 Compression", 2005).
@@ -12,24 +12,24 @@ They are then fixed, so a text's score doesn't depend on which texts share its p
 """
 
 import math
-from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillproof.llm.arrays import mix, owners, ranges, run_starts, structs, utf8
-from tillproof.llm.columns import valid_text, with_fields
-from tillproof.llm.counting import count_slots, count_values
+from tillproof.llm.arrays import lists, mix, owners, ranges, run_starts, structs, utf8
+from tillproof.llm.columns import unused_name, valid_text, with_fields
+from tillproof.llm.context_counts import MAX_ORDER, ContextCounts, count_contexts, map_counts
+from tillproof.llm.counting import count_values
 from tillproof.llm.tasks import ROW_SIZE, chunked_udf
+from tillproof.llm.unigrams import most_frequent
 from tillproof.llm.words import is_space
+from tillproof.operators.joins import join_per_key
 from tillproof.sources.scratch import materialize
 
-MAX_ORDER = 5
 END = 0xFF
 
 _INPUTS = MAX_ORDER + 2  # one for each order, and a bias
@@ -47,9 +47,9 @@ _SPARE_BITS = 64 - 8 * (MAX_ORDER + 1)
 
 
 class MixingModel(NamedTuple):
-    """The predictions by hashed context, the mixer's weights and the probability map."""
+    """The counts by context, the mixer's weights and the probability map."""
 
-    predictions: Broadcast
+    counts: ContextCounts
     weights: np.ndarray
     refinements: np.ndarray
 
@@ -63,54 +63,52 @@ class _Bits(NamedTuple):
     gates: np.ndarray
 
 
-def train(docs: DataFrame, max_table_bits: int = 22) -> MixingModel:
+def train(docs: DataFrame) -> MixingModel:
     """Learn from all texts, a null one as empty and a repeated one as often as it occurs.
 
-    The count table grows with the corpus up to ``2**max_table_bits`` slots of 8 bytes, which bounds
-    what is broadcast; contexts then share slots. With no texts, each byte costs 8 bits.
+    The counts are a stored table that grows with the corpus. With no texts, each byte costs 8 bits.
     """
 
-    def count_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(text_events(texts)[0], return_counts=True)
-
-    events = materialize(count_values(docs.select(valid_text()), count_events, "bigint"), "events")
-    distinct = events.count()
-    slots = (1 << min(max_table_bits, (64 * distinct + 255).bit_length())) + 256
-
-    def count_bits(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        event, weights = batch["value"].to_numpy(), np.tile(batch["count"].to_numpy() * 1.0, 8)
-        values, nodes = _split_bytes(event)
-        for slot in _slots(event, nodes, slots):
-            yield (2 * slot + values).ravel(), weights
-
-    table = count_slots(events, count_bits, 2 * slots).reshape(slots, 2)
-    counts = docs.sparkSession.sparkContext.broadcast(table)
+    def without_own_bits(events: np.ndarray, found: np.ndarray) -> pa.Array:
+        """What the counts would say if this occurrence, like one in a new text, weren't in them."""
+        rows = np.ascontiguousarray(_predictions(events, found - 1).T)
+        packed = pa.binary(rows[0].nbytes), len(rows), [None, pa.py_buffer(rows)]
+        return pa.Array.from_buffers(*packed).cast(pa.binary())
 
+    events = _count_events(docs)
+    distinct, counts = events.count(), count_contexts(events)
     stream = F.pmod(F.xxhash64("value"), F.lit(distinct // _STREAM_EVENTS + 1))
     learned = (
-        events.withColumn("stream", stream)
+        map_counts(events, counts, without_own_bits, "binary")
+        .withColumn("stream", stream)
         .groupBy("stream")
-        .applyInArrow(lambda rows: _learn(counts.value, rows), "at bigint, sum double, uses double")
+        .applyInArrow(_learn, "at bigint, sum double, uses double")
     )
     weights, refinements = _untrained()
     parameters = np.concatenate([weights.ravel(), refinements])
     for at, value in learned.groupBy("at").agg(F.sum("sum") / F.sum("uses")).collect():
         parameters[at] = value
     weights, refinements = np.split(parameters, [weights.size])
-    counts.destroy()
-    predictions = docs.sparkSession.sparkContext.broadcast(_predictions(*table.T))
-    return MixingModel(predictions, weights.reshape(_INPUTS, _GATES), refinements)
+    return MixingModel(counts, weights.reshape(_INPUTS, _GATES), refinements)
 
 
-def score(docs: DataFrame, model: MixingModel) -> DataFrame:
+def score(docs: DataFrame, model: MixingModel, broadcast_events: int = 1 << 21) -> DataFrame:
     """Add each text's total ``bits``, ``bits_per_byte`` and ``log10_probability``.
 
     What is coded is the text's words with A to Z in lower case, each followed by a space, and then
-    an end mark. A null or blank text is the end mark alone. Nothing is shuffled.
+    an end mark. A null or blank text is the end mark alone. The costs of the most frequent events
+    are broadcast and the rest are joined; the result doesn't depend on ``broadcast_events``.
     """
-
-    def kernel(texts: pa.Array) -> pa.Array:
-        events, bounds = text_events(texts)
+    costs = materialize(event_costs(model, _count_events(docs)), "costs")
+    common = most_frequent(costs, broadcast_events)
+    values, _, common_costs = (column.to_numpy() for column in common)
+    order = np.argsort(values)
+    # A last value above all events gives every search a place to end.
+    table = np.append(values[order], 1 << 62), np.append(common_costs[order], 0)
+    frequent = docs.sparkSession.sparkContext.broadcast(table)
+
+    def score_frequent(texts: pa.Array) -> pa.Array:
+        (known, known_costs), (events, bounds) = frequent.value, text_events(texts)
         # With its text's number in the spare bits, one sort brings equal events together.
         events <<= _SPARE_BITS
         events |= owners(bounds)
@@ -118,14 +116,35 @@ def score(docs: DataFrame, model: MixingModel) -> DataFrame:
         text = events.astype(np.uint16)
         events = (events.view(np.uint64) >> _SPARE_BITS).view(np.int64)
         firsts = np.flatnonzero(run_starts(events))
-        costs = event_costs(model, events[firsts])
-        bits = np.bincount(text, np.repeat(costs, np.diff(firsts, append=len(events))))
+        places, times = known.searchsorted(events[firsts]), np.diff(firsts, append=len(events))
+        found = known[places] == events[firsts]
+        rare = ranges(firsts[~found], times[~found])
+        rare = rare[np.argsort(text[rare], kind="stable")]
         return structs(
-            bits=bits, bits_per_byte=bits / np.diff(bounds), log10_probability=-bits * math.log10(2)
+            n_bytes=np.diff(bounds),
+            frequent_bits=np.bincount(text, np.repeat(known_costs[places] * found, times)),
+            rare=lists(events[rare], text[rare].searchsorted(np.arange(len(bounds)))),
         )
 
-    fields = "bits double, bits_per_byte double, log10_probability double"
-    return with_fields(docs, chunked_udf(kernel, fields, ROW_SIZE << _SPARE_BITS)(valid_text()))
+    key, result = unused_name("digest"), unused_name("result")
+    keyed = docs.withColumn(key, F.unhex(F.sha2(F.coalesce(valid_text(), F.lit("")), 256)))
+    parts = "n_bytes bigint, frequent_bits double, rare array<bigint>"
+    begin = chunked_udf(score_frequent, parts, ROW_SIZE << _SPARE_BITS)
+    begun = with_fields(keyed.select(key, "text"), begin(valid_text())).drop("text")
+    # Stored rows keep their numbers, which are a shorter key for the many rare events.
+    begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()), "bits")
+
+    rare = join_per_key(begun.select("row", F.explode("rare").alias("value")), costs, ["value"])
+    rare = rare.groupBy("row").agg(F.sum("cost").alias("rare_bits"))
+    bits = F.col("frequent_bits") + F.col("rare_bits")
+    fields = F.struct(
+        bits.alias("bits"),
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
+        (-bits * math.log10(2)).alias("log10_probability"),
+    )
+    finished = begun.join(rare, "row", "left").fillna(0)
+    finished = finished.groupBy(key).agg(F.min(fields).alias(result))
+    return with_fields(join_per_key(keyed, finished, [key]), F.col(result)).drop(key, result)
 
 
 def text_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -148,17 +167,25 @@ def text_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return events, bounds - MAX_ORDER * np.arange(len(bounds))
 
 
-def event_costs(model: MixingModel, events: np.ndarray) -> np.ndarray:
-    """The bits that the model spends on the last byte of each event."""
-    costs, table = np.empty(len(events)), model.predictions.value
-    for start in range(0, len(events), _BATCH_EVENTS):
-        batch = slice(start, start + _BATCH_EVENTS)
-        bits = _predict(events[batch], len(table), lambda slots, _: table.take(slots))
-        stretch = _mixed(model.weights, bits)
-        one = (_squash(stretch) + _refined(model.refinements, *_map_points(bits, stretch))) / 2
+def event_costs(model: MixingModel, events: DataFrame) -> DataFrame:
+    """Add to events, with ``value`` and a positive ``count``, their byte's ``cost`` in bits."""
+    counts, weights, refinements = model
+
+    def costs(values: np.ndarray, found: np.ndarray) -> np.ndarray:
+        bits = _predict(values, _predictions(values, found))
+        stretch = _mixed(weights, bits)
+        one = (_squash(stretch) + _refined(refinements, *_map_points(bits, stretch))) / 2
         chances = np.where(bits.values, one, 1 - one)
-        costs[batch] = -np.log2(chances).reshape(8, -1).sum(axis=0, dtype=np.float64)
-    return costs
+        return -np.log2(chances).reshape(8, -1).sum(axis=0, dtype=np.float64)
+
+    return map_counts(events, counts, costs, "double").withColumnRenamed("result", "cost")
+
+
+def _count_events(docs: DataFrame) -> DataFrame:
+    def count(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(text_events(texts)[0], return_counts=True)
+
+    return materialize(count_values(docs.select(valid_text()), count, "bigint"), "events")
 
 
 def _split_bytes(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,24 +194,18 @@ def _split_bytes(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return marked & 1, marked >> 1
 
 
-def _slots(events: np.ndarray, nodes: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """For each order, where each bit is counted. The nodes of one context lie close together."""
-    for order in range(MAX_ORDER + 1):
-        context = events >> 8 * (MAX_ORDER - order) & (1 << 8 * order) - 1
-        yield (mix(context, order) & np.uint64(size - 257)).view(np.int64) + nodes
-
-
-def _predictions(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+def _predictions(events: np.ndarray, found: np.ndarray) -> np.ndarray:
     """The log-odds of a one, as the bits of floats whose lowest give a confidence, 0 if unseen."""
+    totals, agreeing = found[:, :-1], found[:, 1:]
+    ones = np.where(_split_bytes(events)[0], agreeing, totals - agreeing)
+    zeros, ones = (totals - ones).astype(np.float32), ones.astype(np.float32)
     confidence = sum((zeros + ones >= step).view(np.uint8) for step in _CONFIDENCE_STEPS)
     odds = np.log((ones + _PRIOR) / (zeros + _PRIOR))
     return odds.view(np.int32) & ~_CONFIDENCE_MASK | confidence
 
 
-def _predict(
-    events: np.ndarray, size: int, look_up: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> _Bits:
-    """Ask each predictor about the bits; ``look_up`` gets their slots and their values.
+def _predict(events: np.ndarray, predictions: np.ndarray) -> _Bits:
+    """Arrange the ``predictions``, which come by order, bit and event, for the mixer.
 
     The gate is made of how many contexts have been seen, the confidence of the longest of them, and
     the bit's place in its byte.
@@ -193,8 +214,7 @@ def _predict(
     values = values.ravel().astype(np.float32)
     inputs = np.ones((_INPUTS, len(values)), np.float32)
     seen, confidence = np.zeros((2, len(values)), np.uint8)
-    for order, slots in enumerate(_slots(events, nodes, size)):
-        found = look_up(slots.ravel(), values)
+    for order, found in enumerate(predictions.reshape(MAX_ORDER + 1, -1)):
         inputs[order] = (found & ~_CONFIDENCE_MASK).view(np.float32)
         own = found.astype(np.uint8) & _CONFIDENCE_MASK
         seen += own > 0
@@ -230,24 +250,20 @@ def _untrained() -> tuple[np.ndarray, np.ndarray]:
     return weights, np.tile(identity, 256)
 
 
-def _learn(counts: np.ndarray, stream: pa.Table) -> pa.Table:
+def _learn(stream: pa.Table) -> pa.Table:
     """Predict a stream's events in a hashed order, a few at a time, adapting after each step.
 
     The mixer follows its gradient at AdaGrad's pace, and each point of the map moves to the mean of
     the bits that fell near it. Parameters come back weighted by how much they were used.
     """
-
-    def without_own_bit(slots: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """What the counts would say if this occurrence, like one in a new text, weren't in them."""
-        zeros, ones = counts.take(slots, axis=0).T
-        return _predictions(zeros - (1 - values), ones - values)
-
     events, frequencies = stream["value"].to_numpy(), stream["count"].to_numpy()
+    packed = b"".join(b"".join(chunk.to_pylist()) for chunk in stream["result"].chunks)
+    predictions = np.frombuffer(packed, np.int32).reshape(-1, 8, MAX_ORDER + 1)
     weights, refinements = _untrained()
     squares, gate_uses = np.ones(weights.shape), np.zeros(_GATES)
     map_uses = np.full(len(refinements), _MAP_INERTIA)
     for step in np.array_split(np.argsort(mix(events)), min(1000, len(events) // 8 + 1)):
-        bits = _predict(events[step], len(counts), without_own_bit)
+        bits = _predict(events[step], predictions[step].T)
         stretch, times = _mixed(weights, bits), np.tile(frequencies[step], 8)
         errors = (bits.values - _squash(stretch)) * times
         slopes = np.array([np.bincount(bits.gates, errors * row, _GATES) for row in bits.inputs])

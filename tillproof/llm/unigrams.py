@@ -42,7 +42,7 @@ def score(docs: DataFrame, counts: DataFrame, broadcast_tokens: int = 1 << 18) -
     """
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     short = counts.where(F.octet_length("value") <= 64)
-    frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(short, broadcast_tokens))
+    frequent = docs.sparkSession.sparkContext.broadcast(most_frequent(short, broadcast_tokens))
 
     def score_frequent(texts: pa.Array) -> pa.Array:
         (values, frequencies), (vocabulary, codes, bounds) = frequent.value, _tokens(texts)
@@ -79,7 +79,7 @@ def score(docs: DataFrame, counts: DataFrame, broadcast_tokens: int = 1 << 18) -
     return with_fields(join_per_key(keyed, finished, [key]), F.col(result)).drop(key, result)
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> tuple[pa.Array, pa.Array]:
+def most_frequent(counts: DataFrame, limit: int) -> tuple[pa.Array, pa.Array]:
     """The tokens from the lowest power of two in frequency that at most ``limit`` of them reach."""
     level = F.floor(F.log2("count"))
     taken, lowest = 0, 64

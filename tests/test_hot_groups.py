@@ -5,11 +5,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import frame
+from tests.rows import frame, lines, sold
 from tests.support import bag
+from tests.task_sizes import finished_tasks
 from tillproof.operators import groups
 from tillproof.operators.groups import ANY_GROUPS, SMALL_GROUPS, WINDOW_ROWS_SETTING
 from tillproof.operators.joins import join_per_key, never_broadcast
+from tillproof.operators.sales_reports import combo_mix
 
 BOTH_WAYS = pytest.mark.parametrize("way", [SMALL_GROUPS, ANY_GROUPS], ids=["windowed", "spread"])
 
@@ -92,3 +94,15 @@ def test_a_join_to_an_aggregate_splits_the_hot_key(spark, settings):
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="bigint on one side, int on the other"):
         join_per_key(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
+def test_more_combos_make_more_tasks_and_not_larger_ones(spark, settings):
+    settings(groups.TASK_ROWS_SETTING, 100)
+    combos = (
+        sold(n, "MT"[n % 2], ticket_id=n // 10, ticket_seq=n // 2, ticket_sub_seq=n % 2)
+        for n in range(1_200)
+    )
+    with finished_tasks(spark) as tasks:
+        mix = bag(combo_mix(lines(spark, *combos)))
+    assert mix == bag([("B", "M", "T", 600, 600, 1.0)])
+    assert 0 < max(task.rows_from_shuffle for task in tasks) < 200

@@ -6,9 +6,11 @@ which no task ever holds a whole group. Both ways give the same result.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from math import ceil
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillproof.functions.columns import ColumnOrName, aliased
@@ -20,6 +22,10 @@ from tillproof.sources.scratch import materialize
 WINDOW_ROWS_SETTING = "spark.tillproof.maxWindowRows"
 DEFAULT_WINDOW_ROWS = 20_000
 
+# Small groups are gathered into so many tasks that each gets no more rows than this on average.
+TASK_ROWS_SETTING = "spark.tillproof.maxTaskRows"
+DEFAULT_TASK_ROWS = 250_000
+
 # An aggregate that can be applied again to its own partial results: sum, min or max.
 Mergeable = Callable[[str], Column]
 
@@ -57,13 +63,22 @@ class Groups(Protocol):
         """Add the column ``name``: 1 plus the group's rows with a greater value of ``by``."""
 
 
+@dataclass(frozen=True)
 class WindowedGroups(Groups):
-    """For groups known to be small: windows, which share one shuffle."""
+    """For groups known to be small: windows, which share one shuffle.
+
+    Without a number of ``tasks``, Spark chooses it.
+    """
+
+    tasks: int | None = None
 
     def gather(self, rows, keys):
-        return rows.repartition(*keys)
+        return rows.repartition(self.tasks, *keys) if self.tasks else rows.repartition(*keys)
 
     def attach(self, rows, per_key, keys):
+        if self.tasks:
+            # If the sides were divided differently, Spark might shuffle the gathered rows again.
+            per_key = self.gather(per_key, keys)
         return rows.join(never_broadcast(per_key), list(keys), "left")
 
     def with_totals(self, rows, keys, **totals):
@@ -165,14 +180,16 @@ def split_hot_groups(
     rows many times, so those of the hot groups are written down at once.
     """
     sizes = measure_groups(rows, keys) if sizes is None else sizes
+    rows_by_heat = dict(sizes.groupBy(F.isnotnull("hot_group")).sum("group_rows").collect())
+    windowed = _windowed_groups(rows.sparkSession, rows_by_heat.get(False, 0))
+    if True not in rows_by_heat:
+        return [(rows, windowed)]
     hot = sizes.select("hot_group").dropna()
-    if hot.isEmpty():
-        return [(rows, SMALL_GROUPS)]
     hashed = rows.withColumn("hot_group", F.xxhash64(*keys))
     small, large = (
         hashed.join(hot, "hot_group", how).drop("hot_group") for how in ("left_anti", "left_semi")
     )
-    return [(small, SMALL_GROUPS), (materialize(large, "hot-rows"), ANY_GROUPS)]
+    return [(small, windowed), (materialize(large, "hot-rows"), ANY_GROUPS)]
 
 
 def per_group(
@@ -180,3 +197,16 @@ def per_group(
 ) -> DataFrame:
     """Run a step that groups by ``keys``, or by finer keys, the cheapest way that is safe."""
     return stack(step(part, groups) for part, groups in split_hot_groups(rows, keys))
+
+
+def _windowed_groups(spark: SparkSession, row_count: int) -> Groups:
+    """The way to work on so many rows of small groups, in whole waves of bounded tasks.
+
+    Spark sizes tasks by compressed bytes and never makes more than its shuffle partitions, so the
+    sorts and hash tables of a task would grow with the input.
+    """
+    limit = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wave = min(spark.sparkContext.defaultParallelism, partitions)
+    waves = ceil(row_count / (limit * wave))
+    return WindowedGroups(waves * wave) if waves > 1 else SMALL_GROUPS

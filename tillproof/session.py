@@ -1,5 +1,6 @@
 """Spark sessions and their settings. The library works with any session, not only its own."""
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -34,6 +35,12 @@ def create_session(
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """The bytes that a size setting such as ``64MB`` stands for."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit or "b")
+
+
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a setting a value within the block. It must be one on which no result depends.

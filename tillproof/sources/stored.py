@@ -11,7 +11,7 @@ from tillproof.keys import BRAND_DAY
 from tillproof.operators.rows import stack
 from tillproof.schemas import Layout, conform, from_rows, no_rows
 from tillproof.scope import Scope
-from tillproof.session import temporary_setting
+from tillproof.session import bytes_setting, temporary_setting
 from tillproof.sources import folders
 from tillproof.sources.formats import PARQUET, FileFormat, stream_reader
 from tillproof.sources.scratch import materialize
@@ -27,6 +27,11 @@ _PUBLISHED = "_PUBLISHED"
 
 _SMALL_FILE_BYTES = 4 * 2**20
 _SMALLEST_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+# A task sorts its rows by partition before it writes them. Rows that were widened after their
+# shuffle then take some twenty times their shuffled bytes, and a task of the usual size spills.
+_WIDENING_TASK_BYTES = 16 * 2**20
 
 
 def partition_keys(rows: DataFrame, name: str = "date_skey") -> list[int]:
@@ -99,12 +104,19 @@ class StoredTable:
         """Make ``rows`` the whole content of their partitions and leave all others untouched.
 
         Partitions in which ``covering`` has rows are replaced too, if need be by nothing. Rows
-        that went through ``balance`` before they were widened need no second shuffle.
+        that went through ``balance`` before they were widened need no second shuffle, and are
+        written in smaller tasks.
         """
         self.finish_merge()
         if covering is not None and self.exists():
             self.clear(self._matching(self._partitions(covering), rows, "left_anti"))
-        self._write(rows if balanced else self.balance(rows), "overwrite")
+        if not balanced:
+            self._write(self.balance(rows), "overwrite")
+            return
+        spark = rows.sparkSession
+        task_bytes = min(bytes_setting(spark, _TASK_BYTES_SETTING), _WIDENING_TASK_BYTES)
+        with temporary_setting(spark, _TASK_BYTES_SETTING, str(task_bytes)):
+            self._write(rows, "overwrite")
 
     def replace_within(self, scope: Scope, rows: DataFrame) -> None:
         """Make ``rows`` all that a table of days holds for a scope, and leave the rest as it is.

@@ -56,8 +56,9 @@ def ticket_totals(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
 
     ``qty_differs`` compares the quantities. Store and channel are the least that either side names.
     """
+    kept = per_group(lines, TICKET, lambda rows, groups: kept_lines(groups.gather(rows, TICKET)))
     return (
-        both_sides(kept_lines(lines), warehouse)
+        both_sides(kept, warehouse)
         .groupBy(*TICKET)
         .agg(
             *side_counts("lines"),

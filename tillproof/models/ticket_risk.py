@@ -21,6 +21,7 @@ from tillproof.functions.columns import aliased
 from tillproof.functions.dates import SECONDS_PER_HOUR, second_of_day
 from tillproof.keys import SOLD_LINE, TICKET, TICKET_COLUMNS
 from tillproof.operators.completeness import is_late
+from tillproof.operators.groups import Groups, per_group
 from tillproof.operators.sides import both_sides, of_candidate, side_totals, sides_agree
 from tillproof.scope import day_key
 from tillproof.sources.scratch import materialize
@@ -74,14 +75,7 @@ class RiskModel:
 
 def ticket_traits(lines: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Each ticket of the feed with its traits. The warehouse supplies only ``is_mismatch``."""
-    kept = lines.groupBy(*SOLD_LINE).agg(
-        F.min_by("qty", "sync_id").alias("qty"),
-        F.min_by("has_bad_qty", "sync_id").alias("has_bad_qty"),
-        F.min(second_of_day("trans_time")).alias("second_of_day"),
-        F.bool_and(is_late()).alias("is_late"),
-        F.min("xref").alias("xref"),
-        F.count("*").alias("copies"),
-    )
+    kept = per_group(lines, TICKET, _sold_lines)
     traits = {name: F.coalesce(trait, F.lit(False)) for name, trait in _traits().items()}
     return (
         both_sides(kept, warehouse)
@@ -106,6 +100,19 @@ def score_tickets(
     )
 
 
+def _sold_lines(lines: DataFrame, groups: Groups) -> DataFrame:
+    """Each kept line with what the traits need to know of it and of its copies."""
+    gathered = groups.gather(lines, TICKET)
+    return gathered.groupBy(*SOLD_LINE).agg(
+        F.min_by("qty", "sync_id").alias("qty"),
+        F.min_by("has_bad_qty", "sync_id").alias("has_bad_qty"),
+        F.min(second_of_day("trans_time")).alias("second_of_day"),
+        F.bool_and(is_late()).alias("is_late"),
+        F.min("xref").alias("xref"),
+        F.count("*").alias("copies"),
+    )
+
+
 def _traits() -> dict[str, Column]:
     """Aggregates over a ticket's rows. Warehouse rows are null in all that they look at."""
     qty, line_count = of_candidate("qty"), F.count("copies")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillproof.concurrency import side_by_side
 from tillproof.keys import BRAND_DAY
+from tillproof.operators.calendar import brand_days_in
 from tillproof.operators.item_comparison import item_counts
 from tillproof.operators.joins import join_per_key
 from tillproof.operators.lines import typed_lines
@@ -48,18 +49,28 @@ def publish(source: Source, release: Release, scope: Scope = EVERYTHING) -> Data
 
     The release then holds exactly this run's outcome for the scope: a day that passes loses its
     hold, and one that no longer does is withdrawn. Returns each brand-day's faults and ``outcome``.
+
+    The lines are staged before their lookups and measures widen them. The checks and the release
+    both read the fact of those staged lines, and its wide rows are written only once.
     """
     inputs = check_inputs(load_inputs(source, scope))
-    stages = FactBuilder(inputs, layout=CHECKED_LAYOUT).stages(typed_lines(inputs.pos_lines))
-    staged = materialize(stages["final_rows"], "staged-fact")
-    checks = materialize(_checks(staged, source.warehouse_totals(scope)), "checks")
+    builder = FactBuilder(inputs, layout=CHECKED_LAYOUT)
+    staged = materialize(builder.merged_lines(typed_lines(inputs.pos_lines)), "staged-lines")
+    fact = builder.fact_of(staged)
+    checks = materialize(_checks(fact, source.warehouse_totals(scope)), "checks")
 
     passes = F.col("outcome") == PUBLISHED
-    passed = join_per_key(staged, checks.where(passes), BRAND_DAY, "left_semi")
-    faulty = staged.where("has_bad_qty OR has_bad_amount").select(*_FAULTY_LAYOUT)
+    faulty = fact.where("has_bad_qty OR has_bad_amount").select(*_FAULTY_LAYOUT)
+
+    def release_days() -> None:
+        days = checks.where(passes).select(*BRAND_DAY)
+        if release.fact.exists():
+            release.fact.clear(scope.select(brand_days_in(release.fact.read())).subtract(days))
+        builder.store_merged(join_per_key(staged, days, BRAND_DAY, "left_semi"), release.fact)
+
     side_by_side(
         source.spark,
-        lambda: release.fact.replace_within(scope, passed),
+        release_days,
         lambda: release.held_days.replace_within(scope, checks.where(~passes)),
         lambda: release.faulty_lines.replace_within(scope, faulty),
     )

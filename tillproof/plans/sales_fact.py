@@ -70,7 +70,18 @@ class FactBuilder:
 
         A kept line with an amount too large for the fact raises an error, and nothing is stored.
         """
-        merged = self._across_lines(_placed_parts(lines))["merged_rows"]
+        self.store_merged(self.merged_lines(lines), table)
+
+    def merged_lines(self, lines: DataFrame) -> DataFrame:
+        """The lines after all stages that look at several together, while they are still narrow."""
+        return self._across_lines(_placed_parts(lines))["merged_rows"]
+
+    def fact_of(self, merged: DataFrame) -> DataFrame:
+        """The fact that the remaining stages make of ``merged_lines``."""
+        return self._line_by_line(merged)["final_rows"]
+
+    def store_merged(self, merged: DataFrame, table: StoredTable) -> None:
+        """Like ``store``, for whole brand-days of ``merged_lines``."""
         kept = self._line_by_line(table.balance(merged))["deduped_rows"]
         table.replace(measures.refuse_bad_amounts(kept), balanced=True)
 

@@ -1,6 +1,7 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import awkward_corpus, by_id, corpus, least_reachable, prose
 from tests.support import bag
 from tillproof.llm.edit_distance import edit_distance, within_edits
+from tillproof.llm.edit_join import _Shelf
 from tillproof.llm.line_dedup import remove_repeated_lines, repeated_lines
 
 
@@ -110,3 +112,10 @@ def test_odd_rows_stay_as_they_are(spark):
     docs = awkward_corpus(spark)
     assert bag(remove_repeated_lines(docs).drop("removed_lines")) == bag(docs)
     assert remove_repeated_lines(corpus(spark, [])).count() == 0
+
+
+def test_the_index_of_lines_takes_six_bytes_a_character():
+    lines = [prose(n, 200)[:199] + "\U00020000" for n in range(300)]
+    shelf = _Shelf(pa.record_batch({"node": range(300), "line": lines}), 0.85, 0)
+    assert sum(part.nbytes for part in shelf.index(shelf.width)) <= 6 * sum(map(len, lines))
+    assert [shelf.line(n) for n in range(300)] == lines

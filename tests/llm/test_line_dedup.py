@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import awkward_corpus, by_id, corpus, least_reachable, prose
 from tests.support import bag
+from tests.task_sizes import finished_tasks
 from tillproof.llm.edit_distance import edit_distance, within_edits
 from tillproof.llm.edit_join import _Shelf
 from tillproof.llm.line_dedup import remove_repeated_lines, repeated_lines
@@ -119,3 +120,14 @@ def test_the_index_of_lines_takes_six_bytes_a_character():
     shelf = _Shelf(pa.record_batch({"node": range(300), "line": lines}), 0.85, 0)
     assert sum(part.nbytes for part in shelf.index(shelf.width)) <= 6 * sum(map(len, lines))
     assert [shelf.line(n) for n in range(300)] == lines
+
+
+def test_lines_that_visit_many_blocks_are_shuffled_compressed(spark):
+    # Made-up lines of one length, so that each visits half of all blocks on average.
+    chance, blocks = random.Random(3), 4 * spark.sparkContext.defaultParallelism
+    lines = [chance.randbytes(100).hex() for _ in range(4_000)]
+    with finished_tasks(spark) as tasks:
+        found = bag(repeated_lines(corpus(spark, ["\n".join(lines), lines[7][1:]])))
+    assert found == bag([(1, 0, (0, 7))])
+    visiting_chars = sum(map(len, lines)) * (blocks + 1) / 2
+    assert sum(task.bytes_to_shuffle for task in tasks) < 0.75 * visiting_chars

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from tests.rows import DAY, lines, sold, table, write_tables
 from tests.support import bag, by_key, data_files, executed_steps, final_plan
+from tests.task_sizes import finished_tasks
 from tillproof.fact_layout import FACT_ALIASES, FACT_COLUMNS, FACT_LAYOUT, SYNC_ID_COLUMN
 from tillproof.operators import lookups
-from tillproof.operators.groups import WINDOW_ROWS_SETTING
+from tillproof.operators.groups import TASK_ROWS_SETTING, WINDOW_ROWS_SETTING
 from tillproof.operators.lines import typed_lines
 from tillproof.operators.time_bands import with_day_part
 from tillproof.plans.inputs import check_inputs, load_inputs
@@ -16,6 +17,7 @@ from tillproof.plans.sales_fact import FactBuilder, build_sales_fact, fact_table
 from tillproof.queries import fact as queries
 from tillproof.schemas import STAGE_COUNTS
 from tillproof.scope import Scope
+from tillproof.sources import stored
 from tillproof.sources.tables import ParquetFolder
 
 
@@ -65,6 +67,22 @@ def test_the_feed_is_shuffled_once(spark, small_dir):
     assert sum(step.startswith("FileScan parquet [sync_id") for step in plan) == 1
 
 
+def test_a_large_day_is_built_in_small_tasks_from_two_shuffles(
+    spark, settings, tmp_path, monkeypatch
+):
+    settings("spark.sql.shuffle.partitions", 50)
+    settings(TASK_ROWS_SETTING, 100)
+    monkeypatch.setattr(stored, "_WIDENING_TASK_BYTES", 2_000)
+    feed = [sold(number, ticket_id=number // 10, ticket_seq=number) for number in range(1_200)]
+    data_dir = write_tables(tmp_path / "in", pos_lines=feed)
+    fact = fact_table(spark, str(tmp_path / "fact"))
+    with finished_tasks(spark) as tasks:
+        build_sales_fact(ParquetFolder(spark, data_dir), fact)
+    assert bag(fact.read(), "ticket_seq") == bag([(number,) for number in range(1_200)])
+    assert max(task.rows_from_shuffle for task in tasks) < 400
+    assert sum(task.rows_to_shuffle for task in tasks) < 2.5 * 1_200
+
+
 def test_a_hot_ticket_costs_one_more_scan_of_the_feed(spark, settings, tmp_path):
     settings("spark.sql.maxMetadataStringLength", 1_000)
     feed = [sold(number, ticket_id=max(number, 9)) for number in range(12)] + [sold(11)]

@@ -83,6 +83,23 @@ def test_a_large_day_is_built_in_small_tasks_from_two_shuffles(
     assert sum(task.rows_to_shuffle for task in tasks) < 2.5 * 1_200
 
 
+@pytest.mark.parametrize("days", [2, 20])
+def test_the_wide_rows_are_written_without_a_sort_ahead(spark, settings, tmp_path, days):
+    settings("spark.sql.shuffle.partitions", 1)
+    first = DAY // 100 * 100 + 1
+    expected = [(number, first + number % days) for number in range(60)]
+    feed = [sold(number, ticket_id=number, day=day) for number, day in expected]
+    data_dir = write_tables(tmp_path / "in", pos_lines=feed)
+    fact = fact_table(spark, str(tmp_path / "fact"))
+    with executed_steps(spark) as plans:
+        build_sales_fact(ParquetFolder(spark, data_dir), fact)
+    assert any(step.startswith("WriteFiles") for step in plans[-1])
+    assert not [step for step in plans[-1] if step.startswith("Sort [date_skey")]
+    assert bag(fact.read(), "ticket_id", "date_skey") == bag(expected)
+    assert len(fact.read().inputFiles()) == days
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_a_hot_ticket_costs_one_more_scan_of_the_feed(spark, settings, tmp_path):
     settings("spark.sql.maxMetadataStringLength", 1_000)
     feed = [sold(number, ticket_id=max(number, 9)) for number in range(12)] + [sold(11)]

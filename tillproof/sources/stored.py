@@ -28,9 +28,12 @@ _PUBLISHED = "_PUBLISHED"
 _SMALL_FILE_BYTES = 4 * 2**20
 _SMALLEST_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
-# A task sorts its rows by partition before it writes them. Rows that were widened after their
-# shuffle then take some twenty times their shuffled bytes, and a task of the usual size spills.
+# Rows that were widened after their shuffle take some twenty times their shuffled bytes, and spill
+# if a task sorts them by partition. So it keeps a file open for each partition instead, and sorts
+# only what is left when it has so many. Small tasks bound both that sort and the files' buffers.
+_OPEN_FILES = 16
 _WIDENING_TASK_BYTES = 16 * 2**20
 
 
@@ -105,7 +108,7 @@ class StoredTable:
 
         Partitions in which ``covering`` has rows are replaced too, if need be by nothing. Rows
         that went through ``balance`` before they were widened need no second shuffle, and are
-        written in smaller tasks.
+        written as they come, in smaller tasks.
         """
         self.finish_merge()
         if covering is not None and self.exists():
@@ -115,7 +118,10 @@ class StoredTable:
             return
         spark = rows.sparkSession
         task_bytes = min(bytes_setting(spark, _TASK_BYTES_SETTING), _WIDENING_TASK_BYTES)
-        with temporary_setting(spark, _TASK_BYTES_SETTING, str(task_bytes)):
+        with (
+            temporary_setting(spark, _TASK_BYTES_SETTING, str(task_bytes)),
+            temporary_setting(spark, _OPEN_FILES_SETTING, str(_OPEN_FILES)),
+        ):
             self._write(rows, "overwrite")
 
     def replace_within(self, scope: Scope, rows: DataFrame) -> None:

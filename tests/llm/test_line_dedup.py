@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,9 @@ from hypothesis import strategies as st
 from tests.llm.corpora import awkward_corpus, by_id, corpus, least_reachable, prose
 from tests.support import bag
 from tests.task_sizes import finished_tasks
-from tillproof.llm.edit_distance import edit_distance, within_edits
+from tillproof.llm import edit_join
+from tillproof.llm.arrays import item_sums
+from tillproof.llm.edit_distance import edit_distance, pairs_within_edits, within_edits
 from tillproof.llm.edit_join import _Shelf
 from tillproof.llm.line_dedup import remove_repeated_lines, repeated_lines
 
@@ -131,3 +134,57 @@ def test_lines_that_visit_many_blocks_are_shuffled_compressed(spark):
     assert found == bag([(1, 0, (0, 7))])
     visiting_chars = sum(map(len, lines)) * (blocks + 1) / 2
     assert sum(task.bytes_to_shuffle for task in tasks) < 0.75 * visiting_chars
+
+
+def shelf_of(lines, first=0):
+    return _Shelf(pa.record_batch({"node": range(len(lines)), "line": lines}), 0.85, first)
+
+
+@pytest.mark.parametrize("length, edits", [(3, 2), (40, 6), (430, 75), (900, 250)])
+def test_many_pairs_are_verified_at_once_up_to_their_limits(length, edits):
+    chance, pairs = random.Random(length), []
+    for n in range(120):
+        line = "".join(chance.choices(["a", "ab", "abcdefé\U00020000"][n % 3], k=length))
+        places = range(edits) if n % 5 == 0 else chance.sample(range(length), edits)
+        edited = with_edits(line, places, ["s", "i", "d", "sid"][n % 4], chance)
+        pairs.append(sorted((line, edited), key=len))
+    shorter, longer = (shelf_of(side).spans(np.arange(len(side))) for side in zip(*pairs))
+    distances = np.array([edit_distance(*pair) for pair in pairs])
+    for slack in (0, -1, np.arange(len(pairs)) % 7 - 3):
+        limits = distances + slack
+        assert (pairs_within_edits(longer, shorter, limits) == (distances <= limits)).all()
+
+
+def test_unrelated_lines_share_few_segments(monkeypatch):
+    # Made-up lines from a dozen syllables, in which chance matches abound.
+    chance, syllables = random.Random(4), "an er ing tion th re ou st ble ly en ment".split()
+    lines = ["".join(chance.choices(syllables, k=160))[:320] for _ in range(2_000)]
+    totals = []
+
+    def noted(values, bounds):
+        totals.append(values.sum())
+        return item_sums(values, bounds)
+
+    monkeypatch.setattr(edit_join, "item_sums", noted)
+    assert links_within_a_block(lines) == []
+    assert 0 < sum(totals) < 0.6 * len(lines) ** 2
+
+
+def test_a_large_group_of_near_copies_is_linked_by_few_comparisons(monkeypatch):
+    chance, line, compared = random.Random(5), prose(0, 200)[:200], []
+    lines = sorted({with_typos(line, 3, chance) for _ in range(1_500)})
+
+    def noted(longer, shorter, limits):
+        compared.append(len(limits))
+        return pairs_within_edits(longer, shorter, limits)
+
+    monkeypatch.setattr(edit_join, "pairs_within_edits", noted)
+    assert len(links_within_a_block(lines)) == len(lines) - 1
+    assert sum(compared) < 20 * len(lines)
+
+
+def links_within_a_block(lines):
+    plain = pa.record_batch({"node": range(len(lines)), "line": lines}).serialize()
+    parcel = pa.compress(plain, "zstd", asbytes=True)
+    block = pa.record_batch({"block": [0], "home": [0], "size": [plain.size], "parcel": [parcel]})
+    return [link for links in edit_join._link_blocks(0.85, [block]) for link in links.to_pylist()]

@@ -15,6 +15,7 @@ from tillproof.llm.arrays import item_sums
 from tillproof.llm.edit_distance import edit_distance, pairs_within_edits, within_edits
 from tillproof.llm.edit_join import _Shelf
 from tillproof.llm.line_dedup import remove_repeated_lines, repeated_lines
+from tillproof.sources.scratch import materialize
 
 
 def table_distance(one, other):
@@ -136,6 +137,36 @@ def test_lines_that_visit_many_blocks_are_shuffled_compressed(spark):
     assert sum(task.bytes_to_shuffle for task in tasks) < 0.75 * visiting_chars
 
 
+def test_a_line_takes_disk_once_however_many_blocks_it_visits(spark):
+    # Made-up lines of one length, so that each visits half of all blocks on average.
+    chance = random.Random(6)
+    lines = [chance.randbytes(200).hex() for _ in range(3_000)]
+    docs = materialize(corpus(spark, ["\n".join(lines), lines[7][1:]]), "docs")
+    chars = sum(map(len, lines))
+    with finished_tasks(spark) as tasks:
+        found = bag(repeated_lines(docs, block_chars=chars // 40))
+    assert found == bag([(1, 0, (0, 7))])
+    assert sum(task.bytes_to_shuffle + task.bytes_written for task in tasks) < chars
+
+
+def test_blocks_have_their_own_tasks_and_lose_no_link_between_jobs(spark, monkeypatch):
+    # Made-up lines, each with a copy that lacks some of its first characters.
+    chance, blocks = random.Random(7), 10 * spark.sparkContext.defaultParallelism
+    lines = [chance.randbytes(50).hex() for _ in range(2_000)]
+    lines += [line[1 + n % 15 :] for n, line in enumerate(lines)]
+    nodes, texts = {line: n for n, line in enumerate(lines)}, corpus(spark, lines).select("text")
+
+    def lines_of(some):
+        return pa.record_batch({"node": [nodes[line] for line in some.to_pylist()], "line": some})
+
+    monkeypatch.setattr(edit_join, "_BLOCKS_PER_JOB", 1)
+    lengths, block_chars = texts.selectExpr("length(text) AS length"), len("".join(lines)) // blocks
+    with finished_tasks(spark) as tasks:
+        links = bag(edit_join.similar_links(texts, lines_of, lengths, 0.85, block_chars))
+    assert links == bag([(n, n + 2_000) for n in range(2_000)])
+    assert 0 < max(task.rows_written for task in tasks) < 500
+
+
 def shelf_of(lines, first=0):
     return _Shelf(pa.record_batch({"node": range(len(lines)), "line": lines}), 0.85, first)
 

@@ -10,6 +10,7 @@ class Task(NamedTuple):
     rows_to_shuffle: int
     bytes_to_shuffle: int
     rows_written: int
+    bytes_written: int
 
 
 @contextmanager
@@ -35,5 +36,6 @@ def finished_tasks(spark):
                         metrics.shuffleWriteMetrics().recordsWritten(),
                         metrics.shuffleWriteMetrics().bytesWritten(),
                         metrics.outputMetrics().recordsWritten(),
+                        metrics.outputMetrics().bytesWritten(),
                     )
                 )

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from tillproof.llm.arrays import item_sums
 from tillproof.llm.edit_distance import edit_distance, pairs_within_edits, within_edits
 from tillproof.llm.edit_join import _Shelf
 from tillproof.llm.line_dedup import remove_repeated_lines, repeated_lines
+from tillproof.llm.words import folded_texts, split_words
 from tillproof.sources.scratch import materialize
 
 
@@ -201,6 +203,51 @@ def test_unrelated_lines_share_few_segments(monkeypatch):
     assert 0 < sum(totals) < 0.6 * len(lines) ** 2
 
 
+def test_segments_shared_by_chance_seldom_make_a_pair_worth_screening(monkeypatch):
+    # Made-up lines from a dozen syllables, in which chance matches abound.
+    chance, syllables = random.Random(8), "an er ing tion th re ou st ble ly en ment".split()
+    lines = ["".join(chance.choices(syllables, k=160))[:320] for _ in range(2_000)]
+    pairs, screened = [], edit_join._screened
+
+    def noted(longer, shorter, ones, others):
+        pairs.append(len(ones))
+        return screened(longer, shorter, ones, others)
+
+    monkeypatch.setattr(edit_join, "_screened", noted)
+    assert links_within_a_block(lines) == []
+    assert 0 < sum(pairs) < 5 * len(lines)
+
+
+@pytest.mark.parametrize("percent", [5, 15, 22, 30])
+@pytest.mark.parametrize("shortest", [20, 100, 400])
+def test_the_index_finds_every_copy_at_the_threshold_among_many_lines(percent, shortest):
+    # Made-up lines, each with a copy that has as many edits as it may have.
+    chance, lines = random.Random(shortest), []
+    letters = "abcdefghijklmnopqrstuvwxyzé語\U00020000"
+    for n in range(400):
+        length = chance.randrange(shortest, shortest * 13 // 10)
+        kinds = ["s", "i", "d", "sid"][n % 4]
+        edits = length * percent // (100 - percent if kinds == "i" else 100)
+        even = [at * length // edits for at in range(edits)]
+        from_the_end = [length - 1 - at for at in even]
+        in_twos = [even[at // 2 * 2] + at % 2 for at in range(edits)]
+        places = chance.choice([even, from_the_end, in_twos, chance.sample(range(length), edits)])
+        line = "".join(chance.choices(letters, k=length))
+        lines += [line, with_edits(line, places, kinds, chance)]
+    links = links_within_a_block(lines, 1 - percent / 100)
+    assert sorted(sorted(link.values()) for link in links) == [[n, n + 1] for n in range(0, 800, 2)]
+
+
+@settings(deadline=None)
+@given(st.lists(st.text() | st.text("aZ9É İ.-_\0\t\r\x1c\xa0\u0301“語"), max_size=8))
+def test_folding_whole_texts_equals_folding_their_words(texts):
+    texts = pa.array(texts, pa.string())
+    words = split_words(texts).folded()
+    folded = words.vocabulary.take(words.codes).to_pylist()
+    expected = [" ".join(folded[start:end]) for start, end in pairwise(words.bounds)]
+    assert folded_texts(texts).to_pylist() == expected
+
+
 def test_a_large_group_of_near_copies_is_linked_by_few_comparisons(monkeypatch):
     chance, line, compared = random.Random(5), prose(0, 200)[:200], []
     lines = sorted({with_typos(line, 3, chance) for _ in range(1_500)})
@@ -214,8 +261,9 @@ def test_a_large_group_of_near_copies_is_linked_by_few_comparisons(monkeypatch):
     assert sum(compared) < 20 * len(lines)
 
 
-def links_within_a_block(lines):
+def links_within_a_block(lines, min_similarity=0.85):
     plain = pa.record_batch({"node": range(len(lines)), "line": lines}).serialize()
     parcel = pa.compress(plain, "zstd", asbytes=True)
     block = pa.record_batch({"block": [0], "home": [0], "size": [plain.size], "parcel": [parcel]})
-    return [link for links in edit_join._link_blocks(0.85, [block]) for link in links.to_pylist()]
+    found = edit_join._link_blocks(min_similarity, [block])
+    return [link for links in found for link in links.to_pylist()]

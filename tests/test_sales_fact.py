@@ -1,5 +1,6 @@
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,45 @@ def test_a_large_day_is_built_in_small_tasks_from_two_shuffles(
     assert sum(task.rows_to_shuffle for task in tasks) < 2.5 * 1_200
 
 
+def test_unique_lines_are_stored_from_one_shuffle_that_divides_only_large_days(
+    spark, settings, tmp_path
+):
+    settings(TASK_ROWS_SETTING, 500)
+    feed = [sold(number, ticket_id=number // 5, ticket_seq=number) for number in range(1_000)]
+    feed += [sold(number, day=DAY + 1 + number % 5) for number in range(1_000, 1_200)]
+    data_dir = write_tables(tmp_path / "in", pos_lines=feed)
+    fact = fact_table(spark, str(tmp_path / "fact"))
+    with finished_tasks(spark) as tasks:
+        build_sales_fact(ParquetFolder(spark, data_dir), fact)
+    assert bag(fact.read(), SYNC_ID_COLUMN) == bag([(str(number),) for number in range(1_200)])
+    assert sum(task.rows_to_shuffle for task in tasks) < 1.5 * 1_200
+    assert max(task.rows_written for task in tasks) < 300
+    assert [len(data_files(fact.path, f"date_skey={DAY + n}/*")) for n in range(1, 6)] == [1] * 5
+
+
+def test_odd_lines_are_stored_as_the_stages_build_them(spark, settings, tmp_path):
+    settings(TASK_ROWS_SETTING, 20)
+    settings(WINDOW_ROWS_SETTING, 5)
+    priced = {"orig_sales_amt": 10, "disc_amt": 1, "currency_code": "MOP"}
+    feed = [sold(n, ticket_id=n // 2, ticket_sub_seq=n % 2, **priced) for n in range(16)]
+    feed += [feed[0], sold(20, None, ticket_id=1, **priced), sold(21, None, ticket_id=1)]
+    feed += [sold(n, f"I{n % 2}", ticket_id=8, ticket_seq=n // 4, **priced) for n in range(31, 38)]
+    # The corrupted quantity and time are made up for the test.
+    feed += [sold(40, "", "x", brand="", trans_time="25:61"), sold(41, qty=None, trans_time=None)]
+    orders = [
+        {"update_id": n, "order_no": f"W{n}", "brand": "B", "date_skey": day, "ticket_id": ticket}
+        for n, (day, ticket) in enumerate(product([DAY, DAY + 1], [None, 0, *range(9)]))
+    ]
+    rates = [{"rate_skey": 1, "currency_code": "MOP", "month_key": DAY // 100, "rate": "0.5"}]
+    data_dir = write_tables(
+        tmp_path / "in", pos_lines=feed, online_orders=orders, currency_rates=rates
+    )
+    fact = fact_table(spark, str(tmp_path / "fact"))
+    build_sales_fact(ParquetFolder(spark, data_dir), fact)
+    settings(WINDOW_ROWS_SETTING, 100)
+    assert bag(fact.read()) == bag(stages_of(spark, data_dir)["final_rows"])
+
+
 @pytest.mark.parametrize("days", [2, 20])
 def test_the_wide_rows_are_written_without_a_sort_ahead(spark, settings, tmp_path, days):
     settings("spark.sql.shuffle.partitions", 1)

build_sales_fact: store the fact from one shuffle of its lines

Symptom: Storing the fact of 0.05 GB of input wrote 342 MB of shuffle and read 491 MB.
Evidence: Every line was shuffled twice, by ticket (145 MB) and then, wider, by brand and day (187 MB), only to keep a day in few files.
Fix: Gather tickets day by day into tasks sized from the measured rows, so the task that gathers a line also writes it; only repeated lines and hot tickets move again, into files of their own. Time bands and rates are looked up ahead of the shuffle, so the writing task holds fewer lookups.
Effect: at 1 GB of input CPU 2065 -> 1849 s, shuffle 3.46 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.15 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 388 -> 805 MB; at 6 GB of input CPU 8494 -> 8539 s, shuffle 20.94 -> 9.70 GB, spill 8.31 -> 7.98 GB, read 6.34 -> 6.32 GB, longest task 27 -> 39 s, peak JVM execution memory of a task 906 -> 1007 MB; with hot keys, at 1 GB of input CPU 2336 -> 2297 s, shuffle 3.21 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.13 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 303 -> 738 MB.

@@ -26,6 +26,11 @@ DEFAULT_WINDOW_ROWS = 20_000
 TASK_ROWS_SETTING = "spark.tillproof.maxTaskRows"
 DEFAULT_TASK_ROWS = 250_000
 
+# A task of clustered groups also holds the files that it writes, and so gets only a share of those
+# rows. Clusters are divided among tasks in whole pieces, so a task may get one piece more.
+_CLUSTERED_TASK_SHARE = 0.4
+_PIECE_SHARE = 0.1
+
 # An aggregate that can be applied again to its own partial results: sum, min or max.
 Mergeable = Callable[[str], Column]
 
@@ -98,6 +103,48 @@ class WindowedGroups(Groups):
         return rows.withColumn(name, F.rank().over(greatest_first).cast("bigint"))
 
 
+@dataclass(frozen=True, kw_only=True)
+class ClusteredGroups(WindowedGroups):
+    """For small groups that should stay near the others of their cluster, such as a day's tickets.
+
+    The clusters are laid end to end, and each task takes ``task_rows`` of that sequence. So a small
+    cluster ends up in one task, and a large one in as many as it fills. ``spans`` has a row for
+    each value of the keys ``per``. It decides only where a group goes, and never a result.
+    """
+
+    per: Sequence[str]
+    spans: DataFrame
+    task_rows: int
+    piece_rows: int
+
+    def gather(self, rows, keys):
+        # The groups of a cluster without a span are spread over all tasks.
+        start = F.coalesce("_span_start", F.lit(0))
+        length = F.coalesce("_span_rows", F.lit(self.tasks * self.task_rows))
+        piece = F.floor(F.pmod(F.xxhash64(*keys), length) / self.piece_rows)
+        task = ((start + piece * self.piece_rows) / self.task_rows).cast("int")
+        spanned = join_per_key(rows, self.spans, self.per, nulls_pair=True)
+        placed = spanned.withColumn("_task", task).drop("_span_start", "_span_rows")
+        return placed.repartitionById(self.tasks, "_task")
+
+    def attach(self, rows, per_key, keys):
+        return SMALL_GROUPS.attach(rows, self.gather(per_key, keys), self._in_task(keys))
+
+    def with_totals(self, rows, keys, **totals):
+        return super().with_totals(rows, self._in_task(keys), **totals)
+
+    def with_order(self, rows, keys, by, name):
+        return super().with_order(rows, self._in_task(keys), by, name)
+
+    @staticmethod
+    def _in_task(keys: Sequence[str]) -> list[str]:
+        """Keys of the same groups, by which Spark can tell that they are gathered already.
+
+        The first key keeps its place, since sorts are fastest if that tells most rows apart.
+        """
+        return [keys[0], "_task", *keys[1:]]
+
+
 class SpreadGroups(Groups):
     """For groups of any size: their rows stay spread over many tasks.
 
@@ -199,6 +246,28 @@ def per_group(
     return stack(step(part, groups) for part, groups in split_hot_groups(rows, keys))
 
 
+def clustered_groups(sizes: DataFrame, per: Sequence[str]) -> Groups:
+    """The way to work on small groups that keeps those with the same ``per`` in few tasks.
+
+    ``sizes`` are their ``measure_groups`` per these keys.
+    """
+    spark, small = sizes.sparkSession, sizes.where(F.isnull("hot_group"))
+    row_count = small.agg(F.sum("group_rows")).first()[0] or 1
+    limit = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wave = min(spark.sparkContext.defaultParallelism, partitions)
+    tasks = wave * ceil(row_count / (limit * _CLUSTERED_TASK_SHARE * wave))
+    end = F.sum("group_rows").over(Window.partitionBy("hot_group").orderBy(*per))
+    start, length = end - F.col("group_rows"), F.col("group_rows")
+    return ClusteredGroups(
+        tasks,
+        per=per,
+        spans=small.select(*per, start.alias("_span_start"), length.alias("_span_rows")),
+        task_rows=ceil(row_count / tasks),
+        piece_rows=ceil(limit * _PIECE_SHARE),
+    )
+
+
 def _windowed_groups(spark: SparkSession, row_count: int) -> Groups:
     """The way to work on so many rows of small groups, in whole waves of bounded tasks.
 

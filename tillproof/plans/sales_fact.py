@@ -2,15 +2,18 @@
 
 Everything that looks across lines stays within a ticket. So item roles, online orders and duplicate
 handling all work on one shuffle of the feed, by ticket. Tickets too large for one task are set
-apart and go through the same stages without being gathered. Storing the fact takes a second
-shuffle, by brand and day, so that a day doesn't end up in a file from every task.
+apart and go through the same stages without being gathered.
+
+A stored day shouldn't end up in a file from every task. So for storing, that same shuffle keeps the
+tickets of a brand-day together, and lines are written by the task that gathered them. Only repeated
+lines and those of hot tickets are shuffled again, by brand and day.
 
 Keys, lookups and measures make a line several times wider, and so they come last, after all
 shuffles. Surplus copies are marked early but dropped only at the end, which lets every stage before
 that be checked against the number of input rows.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -22,7 +25,7 @@ from tillproof.keys import BRAND_DAY, TICKET
 from tillproof.operators import duplicates, lookups, measures, time_bands
 from tillproof.operators.attributes import DEFAULT_RULES, AttributeRules, with_sales_attributes
 from tillproof.operators.calendar import brand_days_in
-from tillproof.operators.groups import Groups, measure_groups, split_hot_groups
+from tillproof.operators.groups import Groups, clustered_groups, measure_groups, split_hot_groups
 from tillproof.operators.lines import kept_lines, typed_lines, with_business_keys, with_item_roles
 from tillproof.operators.rows import stack
 from tillproof.plans.inputs import Inputs, check_inputs, load_inputs
@@ -70,19 +73,32 @@ class FactBuilder:
 
         A kept line with an amount too large for the fact raises an error, and nothing is stored.
         """
-        self.store_merged(self.merged_lines(lines), table)
+        self.store_merged(self.merged_lines(lines, table), table, prepared=True)
 
-    def merged_lines(self, lines: DataFrame) -> DataFrame:
-        """The lines after all stages that look at several together, while they are still narrow."""
-        return self._across_lines(_placed_parts(lines))["merged_rows"]
+    def merged_lines(self, lines: DataFrame, table: StoredTable | None = None) -> DataFrame:
+        """The lines after all stages that look at several together, while they are still narrow.
+
+        With a ``table`` they come *prepared* for it: balanced, and with their day part, hour range
+        and rate. These add only a number each to the shuffle, and the tasks that both sort and
+        write the lines are spared three lookups.
+        """
+        if table is None:
+            return self._across_lines(_placed_parts(lines))["merged_rows"]
+        sizes = measure_groups(lines, TICKET, per=BRAND_DAY)
+        rated = self._with_hour_and_rate(time_bands.with_day_part(lines, self.inputs.day_parts))
+        parts = _placed_parts(rated, sizes, clustered_groups(sizes, BY_BRAND_DAY))
+        return self._across_lines(parts, table.balance)["merged_rows"]
 
     def fact_of(self, merged: DataFrame) -> DataFrame:
         """The fact that the remaining stages make of ``merged_lines``."""
         return self._line_by_line(merged)["final_rows"]
 
-    def store_merged(self, merged: DataFrame, table: StoredTable) -> None:
+    def store_merged(
+        self, merged: DataFrame, table: StoredTable, *, prepared: bool = False
+    ) -> None:
         """Like ``store``, for whole brand-days of ``merged_lines``."""
-        kept = self._line_by_line(table.balance(merged))["deduped_rows"]
+        balanced = merged if prepared else table.balance(merged)
+        kept = self._line_by_line(balanced, prepared=prepared)["deduped_rows"]
         table.replace(measures.refuse_bad_amounts(kept), balanced=True)
 
     def stages(self, lines: DataFrame) -> Stages:
@@ -108,11 +124,20 @@ class FactBuilder:
         stages = {"input_rows": lines, **across, **self._line_by_line(across["merged_rows"])}
         return {name: stages[name] for name in STAGE_COUNTS}
 
-    def _across_lines(self, placed: Iterable[tuple[DataFrame, Groups]]) -> Stages:
-        """The stages that look at several lines together, up to the merge of the branches."""
+    def _across_lines(
+        self,
+        placed: Iterable[tuple[DataFrame, Groups]],
+        balance: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> Stages:
+        """The stages that look at several lines together, up to the merge of the branches.
+
+        The unique lines of small tickets are merged where they lie, all others after ``balance``.
+        """
         parts = [self._within_tickets(*part) for part in placed]
         stages = {name: stack(part[name] for part in parts) for name in parts[0]}
-        merged = duplicates.merge_branches(stages["unique_rows"], stages["finalized_rows"])
+        small, *hot = (part["unique_rows"] for part in parts)
+        unique = stack([small, *map(balance, hot)])
+        merged = duplicates.merge_branches(unique, balance(stages["finalized_rows"]))
         return {**stages, "merged_rows": merged}
 
     def _within_tickets(self, placed: DataFrame, groups: Groups) -> Stages:
@@ -129,17 +154,20 @@ class FactBuilder:
             "finalized_rows": duplicates.finalize_duplicates(allocated, groups),
         }
 
-    def _line_by_line(self, merged: DataFrame) -> Stages:
+    def _with_hour_and_rate(self, lines: DataFrame) -> DataFrame:
+        banded = time_bands.with_hour_range(lines, self.inputs.hour_ranges)
+        return lookups.with_rate(banded, self.inputs.currency_rates)
+
+    def _line_by_line(self, merged: DataFrame, *, prepared: bool = False) -> Stages:
         """The stages that widen each line on its own."""
         inputs = self.inputs
-        timed = time_bands.with_day_part(merged, inputs.day_parts)
+        timed = merged if prepared else time_bands.with_day_part(merged, inputs.day_parts)
         keyed = with_business_keys(timed)
+        rated = keyed if prepared else self._with_hour_and_rate(keyed)
         enriched = (
-            keyed.transform(time_bands.with_hour_range, inputs.hour_ranges)
-            .transform(lookups.with_store, inputs.store_locations)
+            rated.transform(lookups.with_store, inputs.store_locations)
             .transform(lookups.with_channel, inputs.sales_channels)
             .transform(lookups.with_items, inputs.item_master, inputs.scd_items)
-            .transform(lookups.with_rate, inputs.currency_rates)
         )
         measured = (
             enriched.transform(measures.with_converted_amounts)
@@ -161,11 +189,15 @@ class FactBuilder:
 
 
 def _placed_parts(
-    lines: DataFrame, sizes: DataFrame | None = None
+    lines: DataFrame, sizes: DataFrame | None = None, small_groups: Groups | None = None
 ) -> list[tuple[DataFrame, Groups]]:
-    """The lines with duplicates marked and roles assigned, apart for small and for hot tickets."""
+    """The lines with duplicates marked and roles assigned, apart for small and for hot tickets.
+
+    ``small_groups`` is the way to work on the small ones, if not the usual one.
+    """
+    (small, windowed), *hot = split_hot_groups(lines, TICKET, sizes)
     parts = []
-    for rows, groups in split_hot_groups(lines, TICKET, sizes):
+    for rows, groups in [(small, small_groups or windowed), *hot]:
         marked = duplicates.mark_duplicates(groups.gather(rows, TICKET), groups)
         parts.append((with_item_roles(marked, groups), groups))
     return parts

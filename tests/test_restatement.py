@@ -1,7 +1,7 @@
 import pytest
 
 from tests.rows import DAY, sold, write_tables
-from tests.support import bag
+from tests.support import bag, data_files
 from tests.task_sizes import finished_tasks
 from tillproof.operators.groups import TASK_ROWS_SETTING
 from tillproof.plans.inputs import check_inputs, load_inputs
@@ -14,6 +14,52 @@ from tillproof.sources.tables import ParquetFolder
 TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
+def stored_before_a_correction(spark, folder, feed):
+    """The arguments of ``restate``, after MOP has gone from 1 to 2 and CNY has lost its rate."""
+
+    def source(name, **by_currency):
+        rates = [
+            {"rate_skey": skey, "currency_code": code, "month_key": DAY // 100, "rate": rate}
+            for skey, (code, rate) in enumerate(by_currency.items())
+        ]
+        data_dir = write_tables(folder / name, pos_lines=feed, currency_rates=rates)
+        return ParquetFolder(spark, data_dir)
+
+    old, new = source("old", HKD=1, MOP=1, CNY=1), source("new", HKD=1, MOP=2, CNY=None)
+    fact = fact_table(spark, str(folder / "fact"))
+    build_sales_fact(old, fact)
+    return fact, check_inputs(load_inputs(new)), old.read("currency_rates")
+
+
+def paid(sync_id, currency, **values):
+    return sold(sync_id, orig_sales_amt=1, currency_code=currency, **values)
+
+
+def test_lines_at_unchanged_rates_are_not_shuffled_to_find_the_days(spark, tmp_path):
+    feed = [paid(n, "HKD", ticket_id=n // 10, ticket_seq=n) for n in range(1_000)]
+    arguments = stored_before_a_correction(spark, tmp_path, [*feed, paid(-1, "MOP", day=DAY + 1)])
+    with finished_tasks(spark) as tasks:
+        effect = restate(*arguments)
+    assert bag(effect) == bag([("B", DAY, 1_000, 0, 1_000, 1_000), ("B", DAY + 1, 1, 1, 1, 2)])
+    assert sum(task.rows_to_shuffle for task in tasks) < 500
+
+
+def test_only_the_rate_of_the_kept_copy_decides_what_is_restated(spark, tmp_path):
+    copies = [("HKD", "MOP"), ("MOP", "HKD"), (None, "MOP"), ("MOP", "MOP"), ("CNY", "HKD")]
+    feed = [
+        paid(2 * n + copy, currency, item_code=None, ticket_id=1, day=DAY + n)
+        for n, currencies in enumerate(copies)
+        for copy, currency in enumerate(currencies)
+    ]
+    fact, inputs, old_rates = stored_before_a_correction(spark, tmp_path, feed * 2)
+    files = data_files(fact.path)
+    effect = restate(fact, inputs, old_rates)
+    figures = [(0, 1, 1), (1, 1, 2), (0, 0, 0), (1, 1, 2), (1, 1, 0)]
+    assert bag(effect) == bag([("B", DAY + n, 1, *day) for n, day in enumerate(figures)])
+    untouched = {file.parent.parent.name for file in files & data_files(fact.path)}
+    assert untouched == {f"date_skey={DAY}", f"date_skey={DAY + 2}"}
+
+
 def test_a_large_day_is_restated_in_small_tasks(spark, settings, tmp_path, monkeypatch):
     feed = [sold(n, orig_sales_amt=1, currency_code="MOP") for n in range(1_200)]
 

restate_exchange_rates: compare rates before dropping copies

Symptom: Storing and restating the fact of 0.05 GB of input wrote 637 MB of shuffle and read 891 MB.
Evidence: Besides the two fact builds, all 2.4 million lines were shuffled (54 MB) to drop copies before rates were compared, although only 0.27 million had a changed rate.
Fix: Compare rates first and drop copies among the changed lines only. Brand-days on which a ticket mixes changed and unchanged rates keep all their rows, so the same copy wins as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3431 -> 2934 s, shuffle 6.48 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.43 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 388 -> 805 MB; at 6 GB of input CPU 14517 -> 13264 s, shuffle 39.24 -> 17.33 GB, spill 13.04 -> 13.23 GB, read 7.79 -> 8.14 GB, longest task 26 -> 40 s, peak JVM execution memory of a task 906 -> 1007 MB; with hot keys, at 1 GB of input CPU 3596 -> 4025 s, shuffle 5.99 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 3.24 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 303 -> 738 MB.

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillproof.concurrency import side_by_side
 from tillproof.functions.amounts import or_zero, total
-from tillproof.keys import BRAND_DAY
-from tillproof.operators.calendar import within
+from tillproof.keys import BRAND_DAY, SOLD_LINE, TICKET
+from tillproof.operators.calendar import brand_days_in, within
+from tillproof.operators.joins import join_per_key
 from tillproof.operators.lines import kept_lines, typed_lines
 from tillproof.operators.lookups import with_rate
 from tillproof.plans.inputs import Inputs
@@ -25,8 +26,7 @@ def restate(
     Returns every stored brand-day's lines, those restated, and its net sales before and after.
     """
     lines, keys = typed_lines(inputs.pos_lines), list(BRAND_DAY)
-    at_old_rates = with_rate(kept_lines(lines), old_rates).withColumnRenamed("rate", "old_rate")
-    changed = with_rate(at_old_rates, inputs.currency_rates).where("rate IS DISTINCT FROM old_rate")
+    changed = _changed_lines(lines, old_rates, inputs.currency_rates)
     before, restated = side_by_side(
         fact.spark,
         lambda: materialize(scope.select(_net_sales(fact.read())), "net-sales"),
@@ -49,6 +49,25 @@ def restate(
     )
 
 
+def _changed_lines(lines: DataFrame, old_rates: DataFrame, new_rates: DataFrame) -> DataFrame:
+    """The keys of the kept lines whose rate differs between two tables of rates.
+
+    Rows at an unchanged rate are left out before copies are dropped, which spares them a shuffle.
+    But copies may name different currencies, and an unchanged one may displace a changed one. So
+    all rows take part on the brand-days on which some ticket has rows of both kinds.
+    """
+    at_old_rates = with_rate(lines, old_rates).withColumnRenamed("rate", "old_rate")
+    compared = with_rate(at_old_rates, new_rates).selectExpr(
+        *SOLD_LINE, "sync_id", "rate IS DISTINCT FROM old_rate AS is_changed"
+    )
+    is_mixed = F.bool_or("is_changed") & ~F.bool_and("is_changed")
+    tickets = compared.groupBy(*TICKET).agg(is_mixed.alias("is_mixed"))
+    mixed_days = brand_days_in(tickets.where("is_mixed")).withColumn("on_mixed_day", F.lit(True))
+    days = materialize(mixed_days, "mixed-days")
+    marked = join_per_key(compared, days, BRAND_DAY, nulls_pair=True)
+    return kept_lines(marked.where("is_changed OR on_mixed_day")).where("is_changed")
+
+
 def _net_sales(fact: DataFrame) -> DataFrame:
     return fact.groupBy(*BRAND_DAY).agg(
         F.count("*").alias("line_count"), total("net_sales_amt_hkd").alias("net")

@@ -92,6 +92,22 @@ def test_any_order_and_a_crash_give_the_same_result(spark, awkward_dir, tmp_path
     assert not (tmp_path / "progress" / "state").exists()
 
 
+def test_landing_finds_days_and_bad_lines_in_one_pass_and_lands_in_another(spark, tmp_path):
+    job = LineLanding(spark, str(tmp_path))
+    # The unreadable quantities are made up for the test.
+    bad = [sold(3, None, "x"), sold(4, "", "", day=DAY + 2, remark="torn")]
+    feed = [sold(1), sold(2, None, None, day=DAY + 1), *bad] * 2
+    delivery = deliver(job, "pos_lines", arrow_table(TABLES["pos_lines"], feed))
+    query = job.start(arrivals(spark, "pos_lines", str(delivery.parent)))
+    query.awaitTermination()
+    expected = bag([(1, "landed"), (2, "landed"), (3, "quarantined"), (4, "quarantined")])
+    assert bag(receive(job), "sync_id", "destination") == expected
+    assert bag(receive(job, *feed), "sync_id", "destination") == expected
+    quarantined = bag(job.quarantined.read(), "date_skey", "item_code", "raw_qty", "remark")
+    assert quarantined == bag([(DAY, None, "x", None), (DAY + 2, "", "", "torn")])
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 2 * len(feed)
+
+
 def test_a_file_with_an_old_time_stamp_is_not_skipped(spark, tmp_path):
     job = LineLanding(spark, str(tmp_path))
     receive(job, sold(1))

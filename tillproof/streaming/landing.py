@@ -9,6 +9,7 @@ from tillproof.operators.joins import never_broadcast
 from tillproof.operators.lines import typed_lines
 from tillproof.operators.rows import stack
 from tillproof.schemas import TYPED_LINE_LAYOUT
+from tillproof.sources.scratch import materialize
 from tillproof.sources.stored import StoredTable, partition_keys
 from tillproof.streaming.job import StreamJob
 
@@ -29,11 +30,12 @@ class LineLanding(StreamJob):
         return typed_lines(raw_lines)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        days, bad = partition_keys(batch), F.col("has_bad_qty")
+        screened = materialize(_days_and_bad_lines(batch), "screened")
+        days, bad = partition_keys(screened), F.col("has_bad_qty")
         side_by_side(
             self.spark,
             lambda: _append_new(self.landed, batch.where(~bad), days),
-            lambda: _append_new(self.quarantined, batch.where(bad), days),
+            lambda: _append_new(self.quarantined, screened.where(bad), days),
         )
 
     def result(self) -> DataFrame:
@@ -45,6 +47,16 @@ class LineLanding(StreamJob):
         )
 
 
+def _days_and_bad_lines(batch: DataFrame) -> DataFrame:
+    """The lines with a bad quantity, and for all others one row per day that holds only the day.
+
+    Every use of a batch reads and types all columns of its files, so one pass finds both.
+    """
+    bad = F.col("has_bad_qty")
+    blanked = {name: F.when(bad, F.col(name)) for name in batch.columns if name != "date_skey"}
+    return batch.withColumns(blanked).distinct()
+
+
 def _append_new(table: StoredTable, lines: DataFrame, days: list[int]) -> None:
     known = never_broadcast(table.read_folders(days).select("sync_id"))
     table.append(lines.dropDuplicates(["sync_id"]).join(known, "sync_id", "left_anti"))
